@@ -16,6 +16,11 @@ def statement(name: str) -> str:
     return standalone(_files()[name].read_text(encoding="utf-8"))
 
 
+def statements() -> dict[str, str]:
+    """All statements by name."""
+    return {name: statement(name) for name in _files()}
+
+
 def standalone(sql: str) -> str:
     """Put the files that some SQL uses, directly or not, in front of it as a ``WITH`` clause."""
     used: dict[str, str] = {}

@@ -8,7 +8,7 @@ storage's lifecycle rules. A table has one writer at a time.
 
 from collections.abc import Callable, Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,7 @@ from freightstar.sources.folders import Location
 from freightstar.sources.literal import literal_table
 
 _MARKER = "_PUBLISHED"
+_VERSION = "v[0-9]*"
 
 
 class Versions:
@@ -27,8 +28,7 @@ class Versions:
 
     def published(self) -> list[str]:
         """The finished versions, oldest first."""
-        markers = self._folder.glob(f"v[0-9]*/{_MARKER}")
-        return [marker.removesuffix(f"/{_MARKER}") for marker in markers]
+        return _published(self._folder, _VERSION)
 
     def latest(self) -> str | None:
         """The newest finished version, if there is one."""
@@ -37,70 +37,79 @@ class Versions:
     def contents(self, pattern: str) -> list[str]:
         """The entries of the finished versions that match a pattern, oldest first."""
         published = set(self.published())
-        entries = self._folder.glob(f"v[0-9]*/{pattern}")
+        entries = self._folder.glob(f"{_VERSION}/{pattern}")
         return [entry for entry in entries if entry.rpartition("/")[0] in published]
 
     def draft(self) -> str:
         """A path for the next version, past every finished or abandoned one."""
-        taken = (int(path.rpartition("/v")[2]) for path in self._folder.glob("v[0-9]*"))
+        taken = (int(path.rpartition("/v")[2]) for path in self._folder.glob(_VERSION))
         return f"{self._folder.path}/v{max(taken, default=0) + 1:09d}"
 
     def publish(self, draft: str) -> None:
         """Make a written draft count."""
         Location(self._spark, f"{draft}/{_MARKER}").mark()
 
+    def write(self, writer: DataFrameWriter) -> None:
+        """Write the next version and publish it."""
+        draft = self.draft()
+        writer.parquet(draft)
+        self.publish(draft)
+
+
+class SnapshotTable:
+    """A table that is replaced whole."""
 
-class _VersionedTable:
     def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
         self._spark = spark
         self._schema = schema
         self._versions = Versions(spark, folder)
 
-    def _scan(self, paths: Collection[str]) -> DataFrame:
-        if not paths:
-            return literal_table(self._spark, [], self._schema)
-        reader = self._spark.read.schema(self._schema).option("recursiveFileLookup", True)
-        return reader.parquet(*paths)
-
-    def _write(self, rows: DataFrame, *partition_by: str) -> None:
-        draft = self._versions.draft()
-        rows.write.partitionBy(*partition_by).parquet(draft)
-        self._versions.publish(draft)
-
-
-class SnapshotTable(_VersionedTable):
-    """A table that is replaced whole."""
+    def exists(self) -> bool:
+        """Whether any version has been published."""
+        return self._versions.latest() is not None
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        return self._scan(self._versions.published()[-1:])
+        """The current rows; none before the first version."""
+        return _scan(self._spark, self._schema, self._versions.published()[-1:])
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the current ones."""
-        self._write(rows.to(self._schema))
+        self._versions.write(rows.to(self._schema).write)
 
 
-class BatchLog(_VersionedTable):
+class BatchLog:
     """A table to which a stream appends each of its batches once, even if it replays one."""
 
-    def read(self, batch_id: int | None = None) -> DataFrame:
-        """All rows, or those of one batch."""
-        batches = self._versions.published()
-        return self._scan(batches if batch_id is None else [batches[batch_id]])
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType) -> None:
+        self._spark = spark
+        self._folder = folder
+        self._schema = schema
+
+    def read(self) -> DataFrame:
+        """The rows of all batches."""
+        batches = _published(Location(self._spark, self._folder), f"batch-*/{_VERSION}")
+        return _scan(self._spark, self._schema, batches)
+
+    def read_batch(self, batch_id: int) -> DataFrame:
+        """The rows of one batch; none if it is not there."""
+        return self._batch(batch_id).read()
+
+    def read_last(self) -> DataFrame:
+        """The rows of the newest batch."""
+        batches = _published(Location(self._spark, self._folder), f"batch-*/{_VERSION}")
+        return _scan(self._spark, self._schema, batches[-1:])
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows of a batch unless it is there. Batches are numbered from 0."""
-        expected = len(self._versions.published())
-        if batch_id > expected:
-            raise ValueError(f"got batch {batch_id} before batch {expected}")
-        if batch_id == expected:
-            self._write(rows.to(self._schema))
-        else:
-            # A stateful stream saves its state only while the rows of the batch are computed.
-            rows.write.format("noop").mode("append").save()
-
-
-class KeyedTable(_VersionedTable):
+        """Add the rows of a batch, unless that batch is there already."""
+        batch = self._batch(batch_id)
+        if not batch.exists():
+            batch.replace(rows)
+
+    def _batch(self, batch_id: int) -> SnapshotTable:
+        return SnapshotTable(self._spark, f"{self._folder}/batch-{batch_id:012d}", self._schema)
+
+
+class KeyedTable:
     """A table that is changed by key, at the cost of the buckets that a change touches.
 
     Each version holds only the buckets it rewrote, and a bucket's newest version counts.
@@ -110,14 +119,16 @@ class KeyedTable(_VersionedTable):
     def __init__(
         self, spark: SparkSession, folder: str, schema: StructType, bucket: Column
     ) -> None:
-        super().__init__(spark, folder, schema)
+        self._spark = spark
+        self._schema = schema
+        self._versions = Versions(spark, folder)
         self.bucket = bucket
 
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all buckets or of some."""
         newest = {int(path.rpartition("=")[2]): path for path in self._versions.contents("bucket=*")}
         wanted = newest.keys() if buckets is None else newest.keys() & set(buckets)
-        return self._scan([newest[bucket] for bucket in wanted])
+        return _scan(self._spark, self._schema, [newest[bucket] for bucket in wanted])
 
     def create(self, rows: DataFrame) -> None:
         """Store the first rows of a new table."""
@@ -150,7 +161,7 @@ class KeyedTable(_VersionedTable):
 
     def _write_buckets(self, rows: DataFrame) -> None:
         bucketed = rows.to(self._schema).withColumn("bucket", self.bucket)
-        self._write(bucketed.hint("rebalance", "bucket"), "bucket")
+        self._versions.write(bucketed.hint("rebalance", "bucket").write.partitionBy("bucket"))
 
 
 def id_bucket(column: str, run_length: int = 2**20, buckets: int = 1024) -> Column:
@@ -159,3 +170,13 @@ def id_bucket(column: str, run_length: int = 2**20, buckets: int = 1024) -> Colu
     Runs of consecutive ids share a bucket, so changes to recent records touch few of them.
     """
     return F.pmod(F.floor(F.col(column) / run_length), F.lit(buckets)).cast("int")
+
+
+def _published(folder: Location, pattern: str) -> list[str]:
+    return [marker.removesuffix(f"/{_MARKER}") for marker in folder.glob(f"{pattern}/{_MARKER}")]
+
+
+def _scan(spark: SparkSession, schema: StructType, folders: Collection[str]) -> DataFrame:
+    if not folders:
+        return literal_table(spark, [], schema)
+    return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)

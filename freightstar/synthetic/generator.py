@@ -1,0 +1,146 @@
+"""Dirty raw tables of any size, made on the executors and the same for the same seed."""
+
+from dataclasses import dataclass, replace
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from freightstar.functions.draws import Draws
+from freightstar.operators.joins import grid, lookup
+from freightstar.rules import DEFAULT_SEED, REGION_SPELLINGS
+from freightstar.schemas import MONEY, RAW
+from freightstar.sources.tables import Tables
+from freightstar.synthetic.defects import damage_customers, damage_shipments, with_nulls
+
+# The labels that generated rows draw from.
+SEGMENTS = ("Retail", "Wholesale", "Distributor")
+CUSTOMER_COUNTRIES = ("Canada", "USA", "South Korea", "Japan")
+CATEGORIES = ("Electronics", "Food", "Industrial", "Agriculture")
+SUPPLIER_COUNTRIES = ("China", "USA", "Vietnam", "Germany")
+CARRIERS = ("DHL", "FedEx", "UPS", "Maersk")
+
+
+@dataclass(frozen=True)
+class Generator:
+    """The size, period and seed of a generated business. Ids run from 1 without gaps."""
+
+    customer_count: int = 500
+    product_count: int = 100
+    supplier_count: int = 40
+    warehouse_count: int = 8
+    order_count: int = 20_000
+    first_day: date = date(2023, 1, 1)
+    last_day: date = date(2024, 12, 31)
+    stock_range: tuple[int, int] = (0, 500)
+    seed: int = DEFAULT_SEED
+
+    def scaled(self, factor: float) -> "Generator":
+        """The same business with ``factor`` times the customers, products, suppliers and orders."""
+        counts = ("customer_count", "product_count", "supplier_count", "order_count")
+        return replace(self, **{name: max(1, round(getattr(self, name) * factor)) for name in counts})
+
+    def tables(self, spark: SparkSession) -> Tables:
+        """All seven raw tables."""
+        products, warehouses = self.products(spark), self.warehouses(spark)
+        orders = self.orders(products)
+        return {
+            "customers": self.customers(spark),
+            "products": products,
+            "suppliers": self.suppliers(spark),
+            "warehouses": warehouses,
+            "orders": orders,
+            "shipments": self.shipments(orders),
+            "inventory": self.inventory(products, warehouses),
+        }
+
+    def customers(self, spark: SparkSession) -> DataFrame:
+        """Customers whose regions are misspelt and unrelated to their country; some come twice."""
+        draws = Draws(self.seed, "customer_id")
+        customers = _ids(spark, "customer_id", self.customer_count).withColumns(
+            {
+                "segment": draws.choice("segment", SEGMENTS),
+                "country": draws.choice("customer country", CUSTOMER_COUNTRIES),
+                "region": draws.choice("customer region", list(REGION_SPELLINGS)),
+            }
+        )
+        line_no = F.col("customer_id") + (F.col("copy_no") - 1) * F.lit(self.customer_count)
+        damaged = damage_customers(customers, self.seed).withColumn("line_no", line_no)
+        return damaged.to(RAW["customers"])
+
+    def products(self, spark: SparkSession) -> DataFrame:
+        """Products with a list price from 10 to 500."""
+        draws = Draws(self.seed, "product_id")
+        return _ids(spark, "product_id", self.product_count).withColumns(
+            {
+                "category": draws.choice("category", CATEGORIES),
+                "base_price": draws.real("list price", 10, 500).cast(MONEY),
+            }
+        )
+
+    def suppliers(self, spark: SparkSession) -> DataFrame:
+        """Suppliers of one product each; a tenth of them give no lead time."""
+        draws = Draws(self.seed, "supplier_id")
+        suppliers = _ids(spark, "supplier_id", self.supplier_count).withColumns(
+            {
+                "product_id": draws.integer("supplied product", 1, self.product_count),
+                "country": draws.choice("supplier country", SUPPLIER_COUNTRIES),
+                "lead_time_days": draws.integer("lead time", 5, 30).cast("double"),
+            }
+        )
+        return with_nulls(suppliers, ["lead_time_days"], draws.chance("no lead time", 0.1))
+
+    def warehouses(self, spark: SparkSession) -> DataFrame:
+        """Warehouses in the two regions."""
+        draws = Draws(self.seed, "warehouse_id")
+        return _ids(spark, "warehouse_id", self.warehouse_count).withColumns(
+            {
+                "warehouse_name": F.format_string("Warehouse_%d", "warehouse_id"),
+                "region": draws.choice("warehouse region", list(REGION_SPELLINGS)),
+            }
+        )
+
+    def orders(self, products: DataFrame) -> DataFrame:
+        """Orders priced within a tenth of the list price; one in twenty has no price."""
+        draws = Draws(self.seed, "order_id")
+        orders = _ids(products.sparkSession, "order_id", self.order_count).withColumns(
+            {
+                "order_date": draws.day("order date", self.first_day, self.last_day),
+                "customer_id": draws.integer("buyer", 1, self.customer_count),
+                "product_id": draws.integer("ordered product", 1, self.product_count),
+                "quantity": draws.poisson("quantity", mean=5) + 1,
+            }
+        )
+        listed = lookup(orders, products.select("product_id", "base_price"), "product_id")
+        price = (F.col("base_price") * draws.real("price factor", 0.9, 1.1)).try_cast(MONEY)
+        priced = listed.withColumn("unit_price", price).drop("base_price")
+        return with_nulls(priced, ["unit_price"], draws.chance("no price", 0.05))
+
+    def shipments(self, orders: DataFrame) -> DataFrame:
+        """One shipment per order, under the order's id; some have blank or inverted dates."""
+        draws = Draws(self.seed, "order_id")
+        ship_date = draws.days_after("handling", "order_date", 1, 3)
+        shipments = orders.select(
+            F.col("order_id").alias("shipment_id"),
+            "order_id",
+            draws.integer("origin", 1, self.warehouse_count).alias("warehouse_id"),
+            ship_date.alias("ship_date"),
+            draws.days_after("transit", ship_date, 3, 10).alias("delivery_date"),
+            draws.choice("carrier", CARRIERS).alias("carrier"),
+        )
+        return damage_shipments(shipments, self.seed).drop("defect")
+
+    def inventory(self, products: DataFrame, warehouses: DataFrame) -> DataFrame:
+        """One stock count of every product in every warehouse, each at a moment of its own."""
+        draws = Draws(self.seed, "warehouse_id", "product_id")
+        return grid(products.select("product_id"), warehouses, "warehouse_id").select(
+            "warehouse_id",
+            "product_id",
+            draws.integer("stock", *self.stock_range).cast("int").alias("stock_level"),
+            draws.integer("reorder point", 50, 150).cast("int").alias("reorder_point"),
+            draws.moment("count", self.first_day, self.last_day).alias("inventory_date"),
+        )
+
+
+def _ids(spark: SparkSession, name: str, count: int) -> DataFrame:
+    return spark.range(1, count + 1).toDF(name)

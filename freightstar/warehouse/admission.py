@@ -74,12 +74,19 @@ def screen_counts(
         {
             "unknown_product": _is_known("product"),
             "unknown_warehouse": _is_known("warehouse"),
-            "no_stock_level": F.col("stock_quantity").isNotNull(),
-            "bad_date": rules.in_calendar(F.col("inventory_date")),
+            **count_requirements(rules),
         },
     )
 
 
+def count_requirements(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
+    """Those requirements of a stock count that can be judged without its parents."""
+    return {
+        "no_stock_level": F.col("stock_quantity").isNotNull(),
+        "bad_date": rules.in_calendar(F.col("inventory_date")),
+    }
+
+
 def _link(rows: DataFrame, parent: DataFrame, name: str) -> DataFrame:
     return lookup(rows, parent.withColumn(f"_known_{name}", F.lit(True)), f"{name}_id", "left")
 

@@ -17,11 +17,9 @@ from freightstar.warehouse.admission import screen_counts
 SHELF = ("warehouse_id", "product_id")
 
 
-def usable_counts(
-    inventory: DataFrame, products: DataFrame, warehouses: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """The raw counts that the warehouse admits, recounts included, with their parents' columns."""
-    staged = inventory.select(
+def as_counts(inventory: DataFrame) -> DataFrame:
+    """Raw stock rows as staged, plus the moment and the raw level, which decide between recounts."""
+    return inventory.select(
         *SHELF,
         clip_lower("stock_level").alias("stock_quantity"),
         F.col("reorder_point").alias("reorder_level"),
@@ -29,7 +27,13 @@ def usable_counts(
         F.col("inventory_date").alias("counted_at"),
         "stock_level",
     )
-    admitted = screen_counts(staged, products, warehouses, rules).accepted()
+
+
+def admitted_counts(
+    inventory: DataFrame, products: DataFrame, warehouses: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The raw counts that the warehouse admits, recounts included, with their parents' columns."""
+    admitted = screen_counts(as_counts(inventory), products, warehouses, rules).accepted()
     return admitted.withColumnRenamed("inventory_date", "count_date")
 
 

@@ -12,7 +12,7 @@ from freightstar.sources.raw import raw_tables
 from freightstar.sources.tables import Tables
 from freightstar.sources.versioned import Versions
 from freightstar.warehouse.admission import screen_orders, screen_raw_shipments, screen_suppliers
-from freightstar.warehouse.stock import usable_counts
+from freightstar.warehouse.stock import admitted_counts
 
 
 class SupplyChain:
@@ -86,7 +86,7 @@ class SupplyChain:
     @cached_property
     def counts(self) -> DataFrame:
         """Every admitted stock count, with the columns of its product and warehouse."""
-        return usable_counts(self.raw["inventory"], self.products, self.warehouses, self.rules)
+        return admitted_counts(self.raw["inventory"], self.products, self.warehouses, self.rules)
 
     def _shipments_of(self, orders: DataFrame) -> DataFrame:
         return admitted_shipments(self.raw["shipments"], orders, self.warehouses, self.rules)
