@@ -1,10 +1,13 @@
 """Constraints as queries: each returns what violates it, so that it can be shown or enforced."""
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
+
+from freightstar.functions.numbers import or_zero
 
 
 def per_column(
@@ -21,14 +24,42 @@ def per_column(
     return rows.agg(F.array(*results).alias("columns")).select(F.inline("columns"))
 
 
-def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The values of a key that occur more than once, with their ``row_count``."""
-    counts = rows.groupBy(key).agg(F.count("*").alias("row_count"))
-    return counts.where(F.col("row_count") > 1)
+def key_violations(
+    rows: DataFrame, unique: Sequence[str], parent_keys: Mapping[str, DataFrame]
+) -> DataFrame:
+    """The rows that violate each key: ``rule``, ``column_name`` and the number of ``violations``.
+
+    The ``unique`` columns must repeat no value. Each other column in ``parent_keys`` must hold only
+    null or values of its one-column parent. All values are counted in one aggregation, so a table
+    with many keys is still read and shuffled only once.
+    """
+    columns = [*unique, *parent_keys]
+    types = {rows.schema[name].dataType for name in columns}
+    common = "bigint" if all(isinstance(kind, IntegralType) for kind in types) else "string"
+    values = F.posexplode(F.array(*(F.col(name).cast(common) for name in columns)))
+    sightings = [rows.select(values.alias("place", "value"), F.lit(1).alias("uses"))]
+    for name, parent in parent_keys.items():
+        sightings.append(parent.select(F.lit(columns.index(name)), parent[0].cast(common), F.lit(0)))
+
+    is_unique_key = F.col("place") < len(unique)
+    is_orphan = ~F.col("in_parent") & F.col("value").isNotNull()
+    offending = (
+        reduce(DataFrame.union, sightings)
+        .groupBy("place", "value")
+        .agg(F.sum("uses").alias("violations"), (F.min("uses") == 0).alias("in_parent"))
+        .where(F.when(is_unique_key, F.col("violations") > 1).otherwise(is_orphan))
+    )
+
+    def measures(name: str) -> dict[str, Column]:
+        own = F.when(F.col("place") == columns.index(name), F.col("violations"))
+        rule = "unique" if name in unique else "foreign_key"
+        return {"rule": F.lit(rule), "violations": or_zero(F.sum(own))}
 
+    return per_column(offending, columns, measures)
 
-def conflicting_keys(rows: DataFrame, key: str) -> DataFrame:
-    """Like ``repeated_keys``, with the number of different rows in ``version_count``.
+
+def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The values of a key that occur more than once, with ``row_count`` and ``version_count``.
 
     One version means plain copies, which are safe to collapse. More mean a conflict.
     """

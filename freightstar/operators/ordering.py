@@ -1,6 +1,7 @@
 """Ranks, running totals and row numbers over a whole table, without sorting it in one task."""
 
 from collections.abc import Sequence
+from decimal import localcontext
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,6 +12,8 @@ from freightstar.sources.scratch import materialize
 
 SLICE = "_slice"
 
+_DECIMAL_DIGITS = 38
+
 
 def range_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Cut the rows, in the given order, into slices of about equal size, numbered in ``SLICE``.
@@ -37,18 +40,26 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], **values: Col
 
 
 def surrogate_keys(rows: DataFrame, name: str, start: int = 1) -> DataFrame:
-    """Number the rows from ``start`` without gaps or repeats, in a new first column.
+    """Store the rows and number them from ``start`` without gaps or repeats, in a new first column.
 
-    The rows are stored once, and a row's key is its position in its file plus the rows of the
-    files before it. That takes no shuffle and no sort, tells identical rows apart, and gives a row
-    the same key however often the result is read or a task is retried. Which row gets which key
-    is arbitrary, so facts must be loaded against the dimensions that were built with them.
+    Which row gets which key is arbitrary, so facts must be loaded against the dimensions that were
+    built with them.
     """
-    stored = materialize(rows).withColumns(
+    return number_stored_rows(materialize(rows), name, start)
+
+
+def number_stored_rows(scan: DataFrame, name: str, start: int = 1) -> DataFrame:
+    """Number the rows of a scan of whole Parquet files, with no row filtered out.
+
+    A row's number is its position in its file plus the rows of the files before it. That takes no
+    shuffle and no sort, tells identical rows apart, and is the same however often the result is
+    read or a task is retried.
+    """
+    placed = scan.withColumns(
         {SLICE: F.col("_metadata.file_name"), "_position": F.col("_metadata.row_index")}
     )
-    key = F.col("_before_rows") + F.col("_position") + start
-    return _with_earlier_totals(stored, {"rows": F.lit(1)}).select(key.alias(name), *rows.columns)
+    number = (F.col("_before_rows") + F.col("_position") + start).alias(name)
+    return _with_earlier_totals(placed, {"rows": F.lit(1)}).select(number, *scan.columns)
 
 
 def top_per_group(
@@ -68,12 +79,10 @@ def _with_earlier_totals(sliced: DataFrame, values: dict[str, Column]) -> DataFr
 
     What is collected and broadcast has one row per slice, and so per task that wrote the rows.
     """
-    sums = sliced.groupBy(SLICE).agg(
-        *(F.sum(value).alias(f"_before_{name}") for name, value in values.items())
-    )
+    names = [f"_before_{name}" for name in values]
+    sums = sliced.groupBy(SLICE).agg(*map(F.sum, values.values())).toDF(SLICE, *names)
     slices = sorted(sums.collect())
-    before = (
-        accumulate((row[name] for row in slices), initial=0) for name in sums.columns[1:]
-    )
+    with localcontext(prec=_DECIMAL_DIGITS):
+        before = [list(accumulate((row[name] for row in slices), initial=0)) for name in names]
     offsets = zip((row[SLICE] for row in slices), *before)
     return sliced.join(F.broadcast(literal_table(sliced.sparkSession, offsets, sums.schema)), SLICE)

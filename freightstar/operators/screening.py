@@ -43,10 +43,14 @@ class Screening:
         return self.judged().where(F.col("reason").isNotNull())
 
     def split(self, *columns: str) -> tuple[DataFrame, DataFrame]:
-        """These columns of the accepted and of the rejected rows, computing the rows only once."""
-        judged = materialize(self.judged().select(*columns, "reason"))
-        is_accepted = F.col("reason").isNull()
-        return judged.where(is_accepted).drop("reason"), judged.where(~is_accepted)
+        """These columns of the accepted and of the rejected rows, computing the rows only once.
+
+        Each of the two is a scan of scratch files of its own.
+        """
+        judged = self.judged().select(*columns, "reason", F.isnull("reason").alias("accepted"))
+        stored = materialize(judged, "accepted")
+        accepted, rejected = stored.where("accepted"), stored.where("NOT accepted")
+        return accepted.select(*columns), rejected.select(*columns, "reason")
 
 
 def _without_helpers(rows: DataFrame) -> DataFrame:

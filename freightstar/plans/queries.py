@@ -50,8 +50,7 @@ def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the three facts and reconcile staged, repeated, rejected and loaded rows."""
     load = StarLoad(Warehouse(spark, *scratch_database(spark)))
     load.load_staging(clean_tables(raw_tables(spark, data_dir)))
-    load.load_dimensions()
-    load.load_facts()
+    load.load_star()
     return control_totals.fact_totals(load.warehouse)
 
 

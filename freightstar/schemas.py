@@ -118,6 +118,11 @@ class Table:
     split_by: str | None = None
     cluster_by: tuple[str, ...] = ()
 
+    @property
+    def attributes(self) -> list[str]:
+        """All columns but the primary key."""
+        return [name for name in self.schema.names if name != self.primary_key]
+
 
 _STAGED = {
     **CLEAN,

@@ -27,8 +27,7 @@ def calendar(spark: SparkSession, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def members(table: Table, rows: DataFrame) -> DataFrame:
     """The distinct members of a dimension that occur in the rows, still without keys."""
-    columns = [name for name in table.schema.names if name != table.primary_key]
-    return rows.select(*columns).distinct()
+    return rows.select(*table.attributes).distinct()
 
 
 def build_dimension(table: Table, rows: DataFrame) -> DataFrame:

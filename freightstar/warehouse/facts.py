@@ -1,79 +1,33 @@
-"""The facts of the star schema, built from admitted rows that carry their parents' keys.
-
-Each fact comes with the natural ids of its parents as well; storing it keeps only the columns of
-its declared schema.
-"""
+"""Completing the foreign keys of admitted rows, which already carry those of their parents."""
 
 from pyspark.sql import DataFrame
 
 from freightstar.functions.dates import date_key
 from freightstar.operators.joins import fan_out
-from freightstar.operators.ordering import surrogate_keys
 
 
-def order_facts(orders: DataFrame, first_key: int = 1) -> DataFrame:
-    """One keyed row per order."""
-    facts = orders.select(
-        "order_id",
-        date_key("order_date").alias("order_date_key"),
-        "customer_key",
-        "product_key",
-        "customer_id",
-        "product_id",
-        "quantity",
-        "unit_price",
-        "revenue",
-    )
-    return surrogate_keys(facts, "order_key", first_key)
+def order_facts(orders: DataFrame) -> DataFrame:
+    """Orders with the key of their date."""
+    return orders.withColumn("order_date_key", date_key("order_date"))
 
 
 def shipment_facts(shipments: DataFrame, carriers: DataFrame) -> DataFrame:
-    """One keyed row per shipment, given the carrier dimension.
+    """Shipments with the keys of their carrier and their two dates.
 
     A carrier that the dimension lacks leaves ``carrier_key`` null, which stops a load instead of
     losing the shipment.
     """
-    facts = shipments.join(carriers, "carrier_name", "left").select(
-        "shipment_id",
-        "order_key",
-        date_key("ship_date").alias("ship_date_key"),
-        date_key("delivery_date").alias("delivery_date_key"),
-        "warehouse_key",
-        "carrier_key",
-        "order_id",
-        "warehouse_id",
-        "carrier_name",
-        "delivery_days",
-        "on_time_flag",
+    return shipments.join(carriers, "carrier_name", "left").withColumns(
+        {"ship_date_key": date_key("ship_date"), "delivery_date_key": date_key("delivery_date")}
     )
-    return surrogate_keys(facts, "shipment_key")
 
 
 def inventory_facts(counts: DataFrame, suppliers: DataFrame) -> DataFrame:
-    """One keyed row per stock count and supplier of its product.
+    """Stock counts with the key of their day, repeated for each supplier of their product.
 
     Every supplier carries the whole count, and a product without one has no rows. The fact answers
     "what stock depends on this supplier?"; it must not be summed across suppliers.
     """
-    dated = counts.select(
-        date_key("inventory_date").alias("date_key"),
-        "product_key",
-        "warehouse_key",
-        "product_id",
-        "warehouse_id",
-        "stock_quantity",
-        "reorder_level",
-    )
+    dated = counts.withColumn("date_key", date_key("inventory_date"))
     sources = suppliers.select("product_id", "supplier_key", "supplier_id")
-    facts = fan_out(dated, sources, "product_id").select(
-        "date_key",
-        "product_key",
-        "warehouse_key",
-        "supplier_key",
-        "product_id",
-        "warehouse_id",
-        "supplier_id",
-        "stock_quantity",
-        "reorder_level",
-    )
-    return surrogate_keys(facts, "inventory_key")
+    return fan_out(dated, sources, "product_id")

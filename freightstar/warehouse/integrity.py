@@ -5,9 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from freightstar.functions.numbers import or_zero
-from freightstar.operators.combine import stack
-from freightstar.operators.constraints import missing_values, orphans, repeated_keys
+from freightstar.operators.constraints import key_violations, missing_values
 from freightstar.schemas import Table
 
 
@@ -18,28 +16,17 @@ class IntegrityError(Exception):
 def audit(table: Table, rows: DataFrame, read_parent: Callable[[Table], DataFrame]) -> DataFrame:
     """One row per constraint of a table, with the number of rows that violate it.
 
-    ``rule`` is ``unique``, ``required`` or ``foreign_key``.
+    ``rule`` is ``required``, ``unique`` or ``foreign_key``.
     """
-
-    def tally(rule: str, column: str, offenders: DataFrame) -> DataFrame:
-        return offenders.agg(
-            F.lit(rule).alias("rule"),
-            F.lit(column).alias("column_name"),
-            or_zero(F.sum("row_count")).alias("violations"),
-        )
-
-    nulls = missing_values(rows, [table.primary_key, *table.required])
-    results = [
-        nulls.select(
-            F.lit("required").alias("rule"), "column_name", F.col("null_count").alias("violations")
-        )
-    ]
-    for key in filter(None, (table.primary_key, table.natural_key)):
-        results.append(tally("unique", key, repeated_keys(rows, key)))
-    for key in table.foreign_keys:
-        unresolved = orphans(rows, key.column, read_parent(key.parent), key.parent.primary_key)
-        results.append(tally("foreign_key", key.column, unresolved))
-    return stack(results)
+    nulls = missing_values(rows, [table.primary_key, *table.required]).select(
+        F.lit("required").alias("rule"), "column_name", F.col("null_count").alias("violations")
+    )
+    unique = [key for key in (table.primary_key, table.natural_key) if key]
+    parent_keys = {
+        key.column: read_parent(key.parent).select(key.parent.primary_key)
+        for key in table.foreign_keys
+    }
+    return nulls.unionByName(key_violations(rows, unique, parent_keys))
 
 
 def enforce(table: Table, rows: DataFrame, read_parent: Callable[[Table], DataFrame]) -> None:

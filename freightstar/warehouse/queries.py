@@ -61,7 +61,10 @@ def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact: each admitted order once, with the keys of its customer and product."""
     customers, products = _together(spark, data_dir, dim_customer, dim_product)
     orders = raw_tables(spark, data_dir)["orders"].distinct()
-    return facts.order_facts(screen_orders(orders, customers, products).accepted())
+    rows = facts.order_facts(screen_orders(orders, customers, products).accepted())
+    keys = ("order_id", "order_date_key", "customer_key", "product_key")
+    values = ("customer_id", "product_id", "quantity", "unit_price", "revenue")
+    return surrogate_keys(rows.select(*keys, *values), "order_key")
 
 
 def fact_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +73,10 @@ def fact_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, _keyed_orders, dim_warehouse, dim_carrier
     )
     shipments = admitted_shipments(raw_tables(spark, data_dir)["shipments"], orders, warehouses)
-    return facts.shipment_facts(shipments, carriers)
+    rows = facts.shipment_facts(shipments, carriers)
+    keys = ("order_key", "ship_date_key", "delivery_date_key", "warehouse_key", "carrier_key")
+    values = ("order_id", "warehouse_id", "carrier_name", "delivery_days", "on_time_flag")
+    return surrogate_keys(rows.select("shipment_id", *keys, *values), "shipment_key")
 
 
 def fact_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +85,10 @@ def fact_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, dim_product, dim_warehouse, dim_supplier
     )
     counts = staged_tables(clean_tables(raw_tables(spark, data_dir)))["inventory"]
-    return facts.inventory_facts(screen_counts(counts, products, warehouses).accepted(), suppliers)
+    rows = facts.inventory_facts(screen_counts(counts, products, warehouses).accepted(), suppliers)
+    keys = ("date_key", "product_key", "warehouse_key", "supplier_key")
+    values = ("product_id", "warehouse_id", "supplier_id", "stock_quantity", "reorder_level")
+    return surrogate_keys(rows.select(*keys, *values), "inventory_key")
 
 
 def fact_stock(spark: SparkSession, data_dir: str) -> DataFrame:

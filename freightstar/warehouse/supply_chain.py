@@ -75,7 +75,9 @@ class SupplyChain:
     @cached_property
     def orders(self) -> DataFrame:
         """One row per admitted order, with the columns of its customer and product."""
-        once_each = self.raw["orders"].distinct()
+        # A join on the id would add this filter to one use of the view only. With it in all of
+        # them, a plan that uses the orders twice shuffles them once.
+        once_each = self.raw["orders"].where(F.col("order_id").isNotNull()).distinct()
         return screen_orders(once_each, self.customers, self.products, self.rules).accepted()
 
     @cached_property
