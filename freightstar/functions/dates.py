@@ -8,6 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from freightstar.functions import as_column
+from freightstar.functions.numbers import quotient
 
 
 def date_key(day: Column | str) -> Column:
@@ -15,12 +16,6 @@ def date_key(day: Column | str) -> Column:
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
-def day_of_key(key: Column | str) -> Column:
-    """The day that a ``yyyyMMdd`` key stands for."""
-    key = as_column(key)
-    return F.make_date(_quotient(key, 10000), _quotient(key, 100) % 100, key % 100)
-
-
 def month_index(day: Column | str) -> Column:
     """The number of a day's month, counted from January of year 0."""
     return F.year(day) * 12 + F.month(day) - 1
@@ -93,7 +88,7 @@ def calendar_attributes(day: Column | str) -> dict[str, Column]:
 
 
 def _quotient(value: Column, divisor: int) -> Column:
-    return F.floor(value / divisor).cast("int")
+    return quotient(value, divisor).cast("int")
 
 
 def _year_and_month(year: Column, month: Column) -> Column:

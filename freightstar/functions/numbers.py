@@ -24,6 +24,11 @@ def or_zero(value: Column | str) -> Column:
     return F.coalesce(value, F.lit(0))
 
 
+def quotient(dividend: Column, divisor: Column | int) -> Column:
+    """Integer division towards zero, as a ``bigint``. Unlike ``/``, it loses no digits."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """A quotient in floating point; null when the denominator is 0."""
     return F.try_divide(as_column(numerator).cast("double"), as_column(denominator).cast("double"))

@@ -1,16 +1,15 @@
 """Models of the prices that were actually charged; filled ones are left out."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freightstar.operators.combine import stack
-from freightstar.operators.joins import lookup
+from freightstar.operators.sigma_clipping import clipped
 from freightstar.sources.scratch import materialize
 
-_WIDE_INTEGER = "decimal(38,0)"
-
 
-def elasticity(orders: DataFrame, by: list[str], min_orders: int = 30) -> DataFrame:
+def elasticity(orders: DataFrame, by: Sequence[str], min_orders: int = 30) -> DataFrame:
     """Each group's least-squares line of log quantity on log price relative to the list price.
 
     Prices below half or above one and a half times the list price are taken for typing errors. A
@@ -38,75 +37,15 @@ def outliers(orders: DataFrame, deviations: int = 3) -> DataFrame:
     A gross error widens the deviation enough to hide smaller ones, so the test is repeated on what
     is left until it removes nothing. ``round_no`` is the pass that removed an order, and
     ``typical_price`` the mean of the prices that stayed.
-
-    What a product has left is always a range of prices, so a pass stores only one row of sums per
-    product. Products drop out as they settle, and their orders are never gathered.
     """
-    cents = F.col("cents")
-    priced = materialize(
-        orders.where(~F.col("price_filled")).select(
-            "order_id", "product_id", "unit_price", _cents("unit_price").alias("cents")
-        )
-    )
-    is_unsettled = _is_far(F.col("low"), deviations) | _is_far(F.col("high"), deviations)
-    passes, kept = [], priced
-    while True:
-        passes.append(materialize(_moments(kept).withColumn("unsettled", is_unsettled)))
-        unsettled = passes[-1].where("unsettled")
-        if unsettled.isEmpty():
-            break
-        stays = cents.between(F.col("low"), F.col("high")) & ~_is_far(cents, deviations)
-        kept = lookup(priced, unsettled, "product_id", where=stays)
-
-    ranges = (
-        stack(passes)
-        .groupBy("product_id")
-        .agg(
-            F.collect_list(F.struct("low", "high")).alias("ranges"),
-            F.max("low").alias("low"),
-            F.min("high").alias("high"),
-            F.min_by(F.col("total").cast("double") / F.col("n") / 100, "n").alias("typical_price"),
-        )
-        .where(F.size("ranges") > 1)
-    )
-    passes_entered = F.size(F.filter("ranges", lambda span: cents.between(span.low, span.high)))
-    is_removed = ~cents.between(F.col("low"), F.col("high"))
-    return lookup(priced, ranges, "product_id", where=is_removed).select(
-        "order_id", "product_id", "unit_price", passes_entered.alias("round_no"), "typical_price"
+    charged = orders.where(~F.col("price_filled")).select("order_id", "product_id", "unit_price")
+    in_cents = materialize(charged.withColumn("cents", _cents("unit_price")))
+    return clipped(in_cents, "product_id", "cents", deviations).select(
+        *charged.columns,
+        F.col("pass_no").alias("round_no"),
+        (F.col("final_mean") / 100).alias("typical_price"),
     )
 
 
 def _cents(amount: str) -> Column:
     return (F.col(amount) * 100).cast("bigint")
-
-
-def _moments(priced: DataFrame) -> DataFrame:
-    """Per product: the mean as ``centre + excess / n``, and the squares about that whole number."""
-    cents, n, total = F.col("cents").cast(_WIDE_INTEGER), F.col("n"), F.col("total")
-    sums = priced.groupBy("product_id").agg(
-        F.count("*").alias("n"),
-        F.min("cents").alias("low"),
-        F.max("cents").alias("high"),
-        F.sum(cents).alias("total"),
-        F.try_sum(cents * cents).alias("squares"),
-        F.stddev_pop("cents").alias("deviation"),
-    )
-    centre, excess = F.expr("total div n"), total % n
-    spread = F.col("squares") - F.try_multiply(centre, total + excess)
-    return sums.withColumns({"centre": centre, "excess": excess, "spread": spread})
-
-
-def _is_far(cents: Column, deviations: int) -> Column:
-    """Whether a price is strictly more than so many standard deviations from the mean.
-
-    With d its distance from the centre, e the excess and k the deviations, that is
-    ``(n d - e)² > k² (n spread - e²)``. Divided by n, both sides fit in 38 digits, so a price right
-    on the limit is judged exactly. Floating point decides only if even these sums overflow.
-    """
-    n, excess, k_squared = F.col("n"), F.col("excess"), deviations**2
-    distance = (cents - F.col("centre")).cast(_WIDE_INTEGER)
-    lead = F.try_multiply(distance, n * distance - 2 * excess)
-    room = F.try_multiply(F.col("spread"), F.lit(k_squared)) - lead
-    exactly = F.coalesce(F.try_multiply(n, room) < (k_squared + 1) * excess * excess, room < 0)
-    roughly = F.abs(distance - excess / n) > deviations * F.col("deviation")
-    return F.coalesce(exactly, roughly)

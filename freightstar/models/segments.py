@@ -29,14 +29,19 @@ def rfm_clusters(orders: DataFrame, clusters: int = 5, seed: int = DEFAULT_SEED)
     today = extent(totals, "last_order")[1]
     recency = F.datediff(F.lit(today), "last_order").alias("recency_days")
     customers = totals.select("customer_id", recency, "order_count", "revenue")
+    all_alike = customers.withColumn("cluster_no", F.lit(1))
     if today is None:
-        return customers.withColumn("cluster_no", F.lit(1))
-
-    features = _standardised(customers, [F.log1p(clip_lower(name)) for name in customers.columns[1:]])
-    cells = customers.groupBy(*(F.floor(value * _CELLS_PER_DEVIATION) for value in features)).agg(
-        array_to_vector(F.array(*map(F.avg, features))).alias("features"),
-        F.count("*").alias("weight"),
+        return all_alike
+
+    logarithms = [F.log1p(clip_lower(name)) for name in ("recency_days", "order_count", "revenue")]
+    features = _standardised(customers, logarithms)
+    cells = materialize(
+        customers.groupBy(*(F.floor(value * _CELLS_PER_DEVIATION) for value in features))
+        .agg(F.array(*map(F.avg, features)).alias("centre"), F.count("*").alias("weight"))
+        .select(array_to_vector(F.col("centre")).alias("features"), "weight")
     )
+    if cells.count() == 1:
+        return all_alike
     model = KMeans(k=clusters, seed=seed, weightCol="weight", tol=0.01).fit(cells)
 
     revenues = [centre[-1] for centre in model.clusterCenters()]
