@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from freightstar.cleaning import labels, tables, uploads
 from freightstar.operators.combine import stack
-from freightstar.sources.raw import raw_tables
+from freightstar.sources.raw import raw_tables, read_raw
 from freightstar.sources.scratch import scratch_folder
 
 
@@ -36,7 +36,7 @@ def clean_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each typed customer region in standard spelling, and whether the country overrides it."""
-    return tables.compare_regions(raw_tables(spark, data_dir)["customers"])
+    return tables.compare_regions(read_raw(spark, data_dir, "customers"))
 
 
 def resolve_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,9 +64,9 @@ def stage_inventory_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each field of each upload turns out to have."""
-    return uploads.infer_types(raw_tables(spark, data_dir)["csv_lines"])
+    return uploads.infer_types(read_raw(spark, data_dir, "csv_lines"))
 
 
 def _ingest(spark: SparkSession, data_dir: str, feed: uploads.Feed) -> uploads.Ingested:
     folder = f"{scratch_folder(spark, 'uploads')}/{feed.name}"
-    return uploads.ingest(raw_tables(spark, data_dir)["csv_lines"], feed, folder)
+    return uploads.ingest(read_raw(spark, data_dir, "csv_lines"), feed, folder)

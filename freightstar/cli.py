@@ -19,7 +19,7 @@ from freightstar.sources.raw import raw_tables, read_raw, write_raw
 from freightstar.synthetic.generator import Generator
 from freightstar.warehouse.database import Warehouse
 from freightstar.warehouse.integrity import IntegrityError
-from freightstar.warehouse.supply_chain import SupplyChain
+from freightstar.warehouse.supply_chain import save_views
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -55,21 +55,21 @@ def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _stage(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the clean CSV outputs into the staging tables."""
-    warehouse = Warehouse(spark, args.database, args.root)
+    warehouse = Warehouse.open(spark, args.database, args.root)
     StarLoad(warehouse).load_staging(read_clean_layer(spark, args.clean_dir))
     return control_totals.staging_totals(warehouse)
 
 
 def _load_dimensions(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the six dimensions from the staging tables."""
-    load = StarLoad(Warehouse(spark, args.database, args.root))
+    load = StarLoad(Warehouse.open(spark, args.database, args.root))
     load.load_dimensions()
     return control_totals.dimension_totals(load.warehouse, load.staging)
 
 
 def _load_facts(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the three facts from the staging tables, against the stored dimensions."""
-    warehouse = Warehouse(spark, args.database, args.root)
+    warehouse = Warehouse.open(spark, args.database, args.root)
     StarLoad(warehouse).load_facts()
     return control_totals.fact_totals(warehouse)
 
@@ -84,26 +84,26 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _verify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Count the stored rows that violate each key and required column."""
-    return control_totals.constraint_report(Warehouse(spark, args.database, args.root))
+    return control_totals.constraint_report(Warehouse.open(spark, args.database, args.root))
 
 
 def _append_orders(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Add the new orders of a folder to the stored order fact."""
-    warehouse = Warehouse(spark, args.database, args.root)
+    warehouse = Warehouse.open(spark, args.database, args.root)
     append_orders(warehouse, read_raw(spark, args.data_dir, "orders"), args.load_no)
     return warehouse.read(FACT_ORDERS).groupBy("load_no").count().orderBy("load_no")
 
 
 def _merge_customers(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge the customer change messages of a folder into the stored dimension."""
-    warehouse = Warehouse(spark, args.database, args.root)
+    warehouse = Warehouse.open(spark, args.database, args.root)
     merged = merge_customer_updates(warehouse, read_raw(spark, args.data_dir, "customer_updates"))
     return merged.groupBy("outcome").count()
 
 
 def _save_views(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the joined views that reports read, so that each report need not build them."""
-    SupplyChain(raw_tables(spark, args.data_dir)).save(args.views_dir)
+    save_views(spark, raw_tables(spark, args.data_dir), args.views_dir)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:

@@ -70,7 +70,8 @@ def seasonal_forecast(orders: DataFrame, by: Sequence[str], first: date, last: d
     daily = materialize(by_day.agg(F.sum("quantity").alias("units")))
     history = daily.where(day < 0)
     ahead = F.explode(F.sequence(F.lit(0), F.lit(horizon - 1)))
-    series = side_by_side([*by, "day"], daily, history.select(*by).distinct().withColumn("day", ahead))
+    days_ahead = history.select(*by).distinct().withColumn("day", ahead)
+    series = side_by_side([*by, "day"], daily, days_ahead)
 
     group = Window.partitionBy(*by)
 
@@ -78,7 +79,8 @@ def seasonal_forecast(orders: DataFrame, by: Sequence[str], first: date, last: d
         return or_zero(F.sum(F.when(day.between(end - days, end - 1), F.col("units"))).over(group))
 
     reach = _SEASON_SPAN // 2
-    last_season = F.sum("units").over(group.orderBy(day).rangeBetween(-_YEAR - reach, -_YEAR + reach))
+    a_year_earlier = group.orderBy(day).rangeBetween(-_YEAR - reach, -_YEAR + reach)
+    last_season = F.sum("units").over(a_year_earlier)
     growth = ratio(sold_before(0, _GROWTH_SPAN), sold_before(-_YEAR, _GROWTH_SPAN))
     level = F.coalesce(
         F.when(growth.between(*_PLAUSIBLE_GROWTH), growth * or_zero(last_season) / _SEASON_SPAN),

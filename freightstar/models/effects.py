@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightstar.operators.combine import stack
+from freightstar.operators.joins import broadcast_if_small
 from freightstar.operators.ordering import surrogate_keys
 from freightstar.sources.scratch import materialize
 
@@ -20,7 +21,9 @@ from freightstar.sources.scratch import materialize
 MAX_SHARED_EFFECTS = 1_000_000
 
 
-def transit_effects(shipments: DataFrame, penalty: float = 10, tolerance: float = 1e-4) -> DataFrame:
+def transit_effects(
+    shipments: DataFrame, penalty: float = 10, tolerance: float = 1e-4
+) -> DataFrame:
     """One row per carrier, warehouse and customer, with its mean days and its ``effect_days``.
 
     The effects explain observed transit times beyond their overall mean, with ``penalty`` times
@@ -36,7 +39,7 @@ def transit_effects(shipments: DataFrame, penalty: float = 10, tolerance: float
     )
     summary = parcels.alias("shipment_count"), (days / parcels).alias("mean_days")
     listed = routes.unpivot(["parcels", "days"], ["carrier", "warehouse"], "factor", "member_label")
-    members = surrogate_keys(listed.groupBy("factor", "member_label").agg(*summary), "slot", start=0)
+    members = surrogate_keys(listed.groupBy("factor", "member_label").agg(*summary), "slot", 0)
     size, mean = members.agg(
         F.count("*"), F.sum(F.col("mean_days") * F.col("shipment_count")) / F.sum("shipment_count")
     ).first()
@@ -45,7 +48,7 @@ def transit_effects(shipments: DataFrame, penalty: float = 10, tolerance: float
 
     for factor in ("carrier", "warehouse"):
         slots = members.where(F.col("factor") == factor).select("member_label", "slot")
-        routes = routes.join(F.broadcast(slots.toDF(factor, f"{factor}_slot")), factor)
+        routes = routes.join(broadcast_if_small(slots.toDF(factor, f"{factor}_slot"), size), factor)
     excess = F.col("days") - F.col("parcels") * F.lit(mean)
     shared = _shared_effects(routes, members, excess, penalty, tolerance)
 
@@ -63,7 +66,7 @@ def conjugate_gradients(
     diagonal: np.ndarray,
     tolerance: float,
 ) -> np.ndarray:
-    """Solve ``multiply(x) = target``, until every residual over ``diagonal`` is within tolerance."""
+    """Solve ``multiply(x) = target`` until each residual over ``diagonal`` is within tolerance."""
     solution, residual = np.zeros_like(target), target
     direction = scaled = residual / diagonal
     while np.abs(scaled).max(initial=0) > tolerance:
@@ -89,7 +92,7 @@ def _shared_effects(
         left = cached.withColumn("amount", amount).withColumn(
             "left", F.col("amount") - F.col("parcels") * absorbed
         )
-        by_slot = left.select(F.explode(F.array("carrier_slot", "warehouse_slot")).alias("slot"), "left")
+        by_slot = left.withColumn("slot", F.explode(F.array("carrier_slot", "warehouse_slot")))
         return _vector(by_slot.groupBy("slot").agg(F.sum("left")))
 
     try:

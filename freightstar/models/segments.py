@@ -47,7 +47,8 @@ def rfm_clusters(orders: DataFrame, clusters: int = 5, seed: int = DEFAULT_SEED)
     revenues = [centre[-1] for centre in model.clusterCenters()]
     richest_first = sorted(range(len(revenues)), key=revenues.__getitem__, reverse=True)
     cluster_no = F.array_position(F.lit(richest_first), F.col("prediction")).cast("int")
-    assigned = model.transform(customers.withColumn("features", array_to_vector(F.array(*features))))
+    points = customers.withColumn("features", array_to_vector(F.array(*features)))
+    assigned = model.transform(points)
     return assigned.select(*customers.columns, cluster_no.alias("cluster_no"))
 
 

@@ -39,7 +39,8 @@ def key_violations(
     values = F.posexplode(F.array(*(F.col(name).cast(common) for name in columns)))
     sightings = [rows.select(values.alias("place", "value"), F.lit(1).alias("uses"))]
     for name, parent in parent_keys.items():
-        sightings.append(parent.select(F.lit(columns.index(name)), parent[0].cast(common), F.lit(0)))
+        place = F.lit(columns.index(name))
+        sightings.append(parent.select(place, parent[0].cast(common), F.lit(0)))
 
     is_unique_key = F.col("place") < len(unique)
     is_orphan = ~F.col("in_parent") & F.col("value").isNotNull()

@@ -1,12 +1,20 @@
 """Joins that keep their tasks even when one key holds much of a table."""
 
 import math
+import zlib
 from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
+    """Have a narrow table of a known size broadcast; a larger one is joined by shuffle."""
+    return F.broadcast(table) if row_count <= BROADCAST_ROW_LIMIT else table
+
 
 def lookup(
     rows: DataFrame,
@@ -20,13 +28,18 @@ def lookup(
     Spark broadcasts ``table`` if it measures it as small, and otherwise shuffles both sides. It
     can split an oversized partition only if both sides come straight out of a shuffle and no
     later step relies on how the result is partitioned. A plain join with a table that was just
-    deduplicated on the id fails the first condition, and grouping by the id afterwards fails the
-    second. Comparing the ids' bitwise complements matches the same rows and meets both.
+    deduplicated on the id fails the first condition, and grouping or joining by the id afterwards
+    fails the second. So both ids have some bits flipped, chosen anew for each pair of tables: that
+    matches the same rows, under a partitioning that no other step shares.
 
     Null ids match nothing. ``where`` is a further condition on the columns of both sides.
     """
     aliases = {key: f"_matched_{key}" for key in ([on] if isinstance(on, str) else on)}
-    conditions = [F.bitwise_not(key) == F.bitwise_not(alias) for key, alias in aliases.items()]
+    flipped_bits = zlib.crc32(repr((rows.columns, table.columns)).encode()) % 4095 + 1
+    conditions = [
+        F.col(key).bitwiseXOR(flipped_bits) == F.col(alias).bitwiseXOR(flipped_bits)
+        for key, alias in aliases.items()
+    ]
     if where is not None:
         conditions.append(where)
     return rows.join(table.withColumnsRenamed(aliases), conditions, how).drop(*aliases.values())
@@ -85,12 +98,11 @@ def grid(rows: DataFrame, members: DataFrame, member: str, block_size: int = 102
     the cells appear only when those are unpacked, so the grid itself is never shuffled here.
     """
     values = members.select(member).distinct()
-    blocks = max(1, math.ceil(values.count() / block_size))
+    value_count = values.count()
+    blocks = max(1, math.ceil(value_count / block_size))
     packed = values.groupBy(F.pmod(F.hash(member), F.lit(blocks)).alias("_block")).agg(
         F.collect_list(member).alias("_members")
     )
     spread = rows.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    if blocks == 1:
-        packed = F.broadcast(packed)
-    cells = lookup(spread, packed, "_block")
+    cells = lookup(spread, broadcast_if_small(packed, value_count), "_block")
     return cells.select(*rows.columns, F.explode("_members").alias(member))

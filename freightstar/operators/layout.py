@@ -30,5 +30,5 @@ def cluster(
     )
     curved = rows.withColumns(cells).withColumn("_curve", F.expr(interleaved)).drop(*cells)
     order = (folder_column, "_curve", tiebreak)
-    ranged = curved.repartitionByRange(files, *order) if files else curved.repartitionByRange(*order)
+    ranged = curved.repartitionByRange(*([files] if files else []), *order)
     return ranged.sortWithinPartitions(folder_column, "_curve").drop("_curve")

@@ -7,6 +7,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from freightstar.operators.joins import broadcast_if_small
 from freightstar.sources.literal import literal_table
 from freightstar.sources.scratch import materialize
 
@@ -77,12 +78,13 @@ def top_per_group(
 def _with_earlier_totals(sliced: DataFrame, values: dict[str, Column]) -> DataFrame:
     """Add ``_before_<name>``: each value's sum over all earlier slices.
 
-    What is collected and broadcast has one row per slice, and so per task that wrote the rows.
+    What is collected has one row per slice, and so per task that wrote the rows.
     """
     names = [f"_before_{name}" for name in values]
     sums = sliced.groupBy(SLICE).agg(*map(F.sum, values.values())).toDF(SLICE, *names)
     slices = sorted(sums.collect())
     with localcontext(prec=_DECIMAL_DIGITS):
         before = [list(accumulate((row[name] for row in slices), initial=0)) for name in names]
-    offsets = zip((row[SLICE] for row in slices), *before)
-    return sliced.join(F.broadcast(literal_table(sliced.sparkSession, offsets, sums.schema)), SLICE)
+    rows = zip((row[SLICE] for row in slices), *before)
+    offsets = literal_table(sliced.sparkSession, rows, sums.schema)
+    return sliced.join(broadcast_if_small(offsets, len(slices)), SLICE)

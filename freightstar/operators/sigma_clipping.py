@@ -10,6 +10,8 @@ Sums of squared 18-digit values outgrow Spark's 38 digits, so values are split i
 halves and V is kept as the three sums of products of those.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,9 +40,9 @@ def clipped(rows: DataFrame, group: str, value: str, deviations: int) -> DataFra
     x, low, high = F.col(value), F.col("_low"), F.col("_high")
     is_unsettled = _is_far(low, deviations) | _is_far(high, deviations)
     stays = x.between(low, high) & ~_is_far(x, deviations)
-    passes, kept = [], rows
+    moments, passes, kept = _moments(group, x), [], rows
     while True:
-        passes.append(materialize(_moments(kept, group, x).withColumn("_unsettled", is_unsettled)))
+        passes.append(materialize(moments(kept).withColumn("_unsettled", is_unsettled)))
         unsettled = passes[-1].where("_unsettled")
         if unsettled.isEmpty():
             break
@@ -62,24 +64,28 @@ def clipped(rows: DataFrame, group: str, value: str, deviations: int) -> DataFra
     return removed.select(*rows.columns, F.size(entered).alias("pass_no"), "final_mean")
 
 
-def _moments(rows: DataFrame, group: str, x: Column) -> DataFrame:
+def _moments(group: str, x: Column) -> Callable[[DataFrame], DataFrame]:
+    """A function that reduces rows to each group's count, range, mean and sums of squares."""
     halves = _halves(x)
     products = (halves[one] * halves[other] for _, one, other in _SQUARE_TERMS)
-    raw = rows.groupBy(group).agg(
+    aggregates = (
         F.count("*").cast(_WIDE).alias("_n"),
         F.min(x).alias("_low"),
         F.max(x).alias("_high"),
-        F.array(*(F.sum(half.cast(_WIDE)) for half in halves)).alias("sums"),
-        F.array(*(F.sum(product.cast(_WIDE)) for product in products)).alias("products"),
+        F.array(*(F.sum(half.cast(_WIDE)) for half in halves)).alias("_sums"),
+        F.array(*(F.sum(product.cast(_WIDE)) for product in products)).alias("_spread"),
     )
-    n, sums, centre = F.col("_n"), F.col("sums"), _halves(F.col("_centre"))
+    n, sums, centre = F.col("_n"), F.col("_sums"), _halves(F.col("_centre"))
     total = sums[0] * _HALF + sums[1]
-    about_centre = (
-        F.col("products")[place] - centre[one] * sums[other] - centre[other] * (sums[one] - n * centre[one])
-        for place, (_, one, other) in enumerate(_SQUARE_TERMS)
-    )
     mean = {"_centre": quotient(total, n), "_excess": total % n, "_mean": total.cast("double") / n}
-    return raw.withColumns(mean).withColumn("_spread", F.array(*about_centre)).drop("sums", "products")
+
+    def about_centre(place: int) -> Column:
+        _, one, other = _SQUARE_TERMS[place]
+        shift = centre[one] * sums[other] + centre[other] * (sums[one] - n * centre[one])
+        return F.col("_spread")[place] - shift
+
+    spread = {"_spread": F.array(*map(about_centre, range(len(_SQUARE_TERMS))))}
+    return lambda rows: rows.groupBy(group).agg(*aggregates).withColumns(mean).withColumns(spread)
 
 
 def _is_far(x: Column, deviations: int) -> Column:

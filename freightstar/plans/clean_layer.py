@@ -28,18 +28,22 @@ def write_clean_layer(
     Location(spark, clean_dir).make_folder()
 
     def export(name: str) -> tuple[str, DataFrame]:
-        write_csv(clean[name], _clean_path(clean_dir, name))
+        write_csv(clean[name], _clean_path(clean_dir, name), mode="overwrite")
         return name, written[name]
 
     exported = dict(run_together(spark, [partial(export, name) for name in clean]))
     report_path = f"{clean_dir}/{QUALITY_REPORT.name}.csv"
-    write_csv(quality_report(exported).coalesce(1), report_path)
+    write_csv(quality_report(exported).coalesce(1), report_path, mode="overwrite")
     return read_csv(spark, report_path, QUALITY_REPORT.schema)
 
 
 def read_clean_layer(spark: SparkSession, clean_dir: str) -> Tables:
     """The clean CSV outputs, read by position. A field that does not fit its type fails the job."""
-    return LazyTables(CLEAN, lambda name: read_csv(spark, _clean_path(clean_dir, name), CLEAN[name]))
+
+    def read(name: str) -> DataFrame:
+        return read_csv(spark, _clean_path(clean_dir, name), CLEAN[name])
+
+    return LazyTables(CLEAN, read)
 
 
 def _clean_path(clean_dir: str, name: str) -> str:

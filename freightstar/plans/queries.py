@@ -41,14 +41,14 @@ def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     # Cleaning never changes a carrier, so the shipments need not be joined to their orders here.
     carriers = raw["shipments"].withColumnRenamed("carrier", "carrier_name")
     staging = ChainMap({"shipments": carriers}, staged_tables(clean_tables(raw)))
-    warehouse = Warehouse(spark, *scratch_database(spark))
+    warehouse = Warehouse.open(spark, *scratch_database(spark))
     StarLoad(warehouse, staging=staging).load_dimensions()
     return control_totals.dimension_totals(warehouse, staging)
 
 
 def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the three facts and reconcile staged, repeated, rejected and loaded rows."""
-    load = StarLoad(Warehouse(spark, *scratch_database(spark)))
+    load = StarLoad(Warehouse.open(spark, *scratch_database(spark)))
     load.load_staging(clean_tables(raw_tables(spark, data_dir)))
     load.load_star()
     return control_totals.fact_totals(load.warehouse)
@@ -61,7 +61,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store orders and shipments by month, rewrite the latest month, and list every month."""
-    warehouse = Warehouse(spark, *scratch_database(spark))
+    warehouse = Warehouse.open(spark, *scratch_database(spark))
     load = StarLoad(warehouse, staging=staged_tables(clean_tables(raw_tables(spark, data_dir))))
     load.load_dimensions(table for table in DIMENSIONS if table is not DIM_SUPPLIER)
     load.load_orders_and_shipments()
@@ -78,6 +78,6 @@ def cluster_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the customer dimension, merge the change messages into it and return the result."""
     raw = raw_tables(spark, data_dir)
-    warehouse = Warehouse(spark, *scratch_database(spark))
+    warehouse = Warehouse.open(spark, *scratch_database(spark))
     StarLoad(warehouse, staging=staged_tables(clean_tables(raw))).load_dimensions([DIM_CUSTOMER])
     return merge_customer_updates(warehouse, raw["customer_updates"])

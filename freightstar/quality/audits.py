@@ -91,7 +91,8 @@ def uncounted_shelves(raw: Tables) -> DataFrame:
         shipped.select(*SHELF, F.lit(1).alias("shipment_count")),
         raw["inventory"].select(*SHELF, F.lit(1).alias("count_rows")),
     )
-    shelves = grid(raw["products"].select("product_id").distinct(), raw["warehouses"], "warehouse_id")
+    products = raw["products"].select("product_id").distinct()
+    shelves = grid(products, raw["warehouses"], "warehouse_id")
     return (
         shelves.join(activity, list(SHELF), "left")
         .where(or_zero("count_rows") == 0)

@@ -53,7 +53,7 @@ def repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def stock_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each product's stock the supplier-grain inventory fact loses or repeats."""
     raw = raw_tables(spark, data_dir)
-    return audits.stock_fanout(SupplyChain(raw).counts, raw["suppliers"])
+    return audits.stock_fanout(SupplyChain.from_raw(raw).counts, raw["suppliers"])
 
 
 def stock_grid_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,8 +24,8 @@ def overview(chain: SupplyChain, by: Sequence[str] = ("category",)) -> DataFrame
     period = Period.covering(flows)
     held = average_stock(chain.counts, period, by)
     groups = materialize(side_by_side(by, flows.drop("first_day", "last_day"), held))
-    total = side_by_side([], groups.drop(*by))
-    rows = stack([groups.withColumn("is_total", F.lit(False)), total.withColumn("is_total", F.lit(True))])
+    total = side_by_side([], groups.drop(*by)).withColumn("is_total", F.lit(True))
+    rows = stack([groups.withColumn("is_total", F.lit(False)), total])
     return with_stock_ratios(rows, period.days).select(
         "is_total",
         *by,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freightstar.functions.numbers import percent
 from freightstar.reports.sales import estimates, revenue, trends
+from freightstar.sources.raw import read_raw
 from freightstar.warehouse.dimensions import calendar
 from freightstar.warehouse.history import as_of_order_date
 from freightstar.warehouse.supply_chain import SupplyChain
@@ -16,8 +17,8 @@ def revenue_by_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_segment_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue by the segment and region that each customer had when it ordered."""
-    chain = SupplyChain.open(spark, data_dir)
-    orders = as_of_order_date(chain.orders, chain.raw["customer_updates"])
+    updates = read_raw(spark, data_dir, "customer_updates")
+    orders = as_of_order_date(_orders(spark, data_dir), updates)
     by = ["segment", "region"]
     return trends.monthly(orders, by).select("year_month", *by, "order_count", "revenue")
 
@@ -42,6 +43,16 @@ def revenue_period_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.period_change(_orders(spark, data_dir), ["product_id"])
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each category's yearly change in revenue is volume, price or product range."""
+    return trends.yearly_bridge(_orders(spark, data_dir), ["category"])
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's new customers order again in each of the following months."""
+    return trends.retention(_orders(spark, data_dir))
+
+
 def rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's revenue over the trailing 30 days, on each day that it ordered."""
     return trends.trailing(_orders(spark, data_dir), ["customer_id"], days=30)
@@ -82,7 +93,7 @@ def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     summed its own rows, and would name fewer than twenty products when demand is flat.
     """
     top = revenue.quarterly_leaders(_orders(spark, data_dir), "product_id", "order_count", count=20)
-    return top.withColumnsRenamed({"order_count": "order_estimate", "group_total": "quarter_orders"})
+    return top.toDF("year_quarter", "rank_no", "product_id", "order_estimate", "quarter_orders")
 
 
 def _orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,8 +31,9 @@ def cube(orders: DataFrame) -> DataFrame:
     per subset, and that is made of each customer's totals, not of its orders.
     """
     cell = ("total_mask", "region", "segment", "category", "year_quarter")
-    orders = orders.withColumns({"total_mask": F.lit(0), "year_quarter": quarter_index("order_date")})
-    bought = _with_subtotals(total_revenue(orders, ["customer_id", *cell]), category=2, year_quarter=1)
+    finest = {"total_mask": F.lit(0), "year_quarter": quarter_index("order_date")}
+    totals = total_revenue(orders.withColumns(finest), ["customer_id", *cell])
+    bought = _with_subtotals(totals, category=2, year_quarter=1)
     buyers = side_by_side(["customer_id", *cell], bought).drop("customer_id")
     counted = side_by_side(cell, buyers.withColumn("customer_count", F.lit(1)))
     return (

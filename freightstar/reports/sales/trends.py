@@ -1,14 +1,22 @@
 """Revenue over time. Orders are first summed per day or month, so windows stay short."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightstar.functions.dates import month_index, month_label
-from freightstar.functions.numbers import or_zero, percent, ratio
-from freightstar.operators.time_series import period_to_date, trailing_totals, with_earlier_periods
+from freightstar.functions.numbers import money_sum, or_zero, percent, ratio
+from freightstar.operators.combine import side_by_side
+from freightstar.operators.time_series import (
+    extent,
+    period_to_date,
+    trailing_totals,
+    with_earlier_periods,
+)
 from freightstar.reports.sales.revenue import total_revenue
+from freightstar.schemas import MONEY_TOTAL
 from freightstar.sources.scratch import materialize
 
 
@@ -57,6 +65,62 @@ def period_change(orders: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def yearly_bridge(orders: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's change in revenue from one year to the next, split into three effects.
+
+    For a product that sold units in both years, ``volume_effect`` is the change in units at the
+    earlier mean price, and ``price_effect`` the rest. The change of any other product, such as a
+    new or discontinued one, is ``range_effect``. The effects add up to the change, to the cent.
+    """
+    product = list(dict.fromkeys([*by, "product_id"]))
+    yearly = materialize(total_revenue(orders, [*product, F.year("order_date").alias("year")]))
+    first_year, last_year = extent(yearly, "year")
+    year, units, revenue = F.col("year"), F.col("units"), F.col("revenue")
+    carried = yearly.select(
+        *product, (year + 1).alias("year"), units.alias("old_units"), revenue.alias("old_revenue")
+    )
+    old_units, old_revenue = F.col("old_units"), F.col("old_revenue")
+    is_comparable = (units > 0) & (old_units > 0)
+    scaled = (units - old_units) * old_revenue
+    whole_cents = scaled - scaled % (old_units * Decimal("0.01"))
+    effects = {
+        "volume_effect": F.col("volume"),
+        "price_effect": revenue - old_revenue - F.col("volume"),
+        "range_effect": F.when(~is_comparable, revenue - old_revenue),
+    }
+    return (
+        side_by_side([*product, "year"], yearly, carried)
+        .where((year > first_year) & (year <= last_year))
+        .withColumn("volume", F.when(is_comparable, (whole_cents / old_units).cast(MONEY_TOTAL)))
+        .groupBy(*by, "year")
+        .agg(
+            F.sum(old_revenue).alias("prev_year_revenue"),
+            *(or_zero(money_sum(effect)).alias(name) for name, effect in effects.items()),
+            F.sum(revenue).alias("revenue"),
+        )
+    )
+
+
+def retention(orders: DataFrame) -> DataFrame:
+    """For the customers who first ordered in each month, how many ordered in each later one."""
+    month = month_index("order_date").alias("month")
+    cohort = F.min("month").over(Window.partitionBy("customer_id"))
+    cohort_size = F.max("active_customers").over(Window.partitionBy("cohort"))
+    return (
+        total_revenue(orders, ["customer_id", month])
+        .withColumn("cohort", cohort)
+        .groupBy("cohort", "month")
+        .agg(F.count("*").alias("active_customers"), F.sum("revenue").alias("revenue"))
+        .select(
+            month_label("cohort").alias("first_month"),
+            (F.col("month") - F.col("cohort")).alias("months_since"),
+            "active_customers",
+            percent("active_customers", cohort_size).alias("retention_pct"),
+            "revenue",
+        )
+    )
+
+
 def _daily(orders: DataFrame, by: Sequence[str]) -> DataFrame:
     totals = total_revenue(orders, [*by, "order_date"])
     return totals.drop("units").withColumnRenamed("revenue", "day_revenue")

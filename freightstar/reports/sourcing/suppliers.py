@@ -54,9 +54,9 @@ def risk_scores(
     """
     by = ["product_id"]
     products = side_by_side(by, punctuality(chain.shipments, by), at_risk(chain.counts, by, as_of))
-    shortest, longest = (F.lit(end).cast("double") for end in extent(chain.suppliers, "lead_time_days"))
+    shortest, longest = extent(chain.suppliers, F.col("lead_time_days").cast("double"))
     parts = {
-        "lead_score": ratio(F.col("lead_time_days") - shortest, longest - shortest),
+        "lead_score": ratio(F.col("lead_time_days") - shortest, F.lit(longest) - shortest),
         "late_share": ratio(F.col("shipment_count") - F.col("on_time_count"), "shipment_count"),
         "at_risk_share": ratio("at_risk_count", "position_count"),
     }
@@ -71,7 +71,7 @@ def risk_scores(
 
 
 def exposure(chain: SupplyChain) -> DataFrame:
-    """Products and revenue by how they are sourced: by nobody, one supplier, one country or more."""
+    """Products and revenue by their sources: none, one supplier, one country or several."""
     origin = F.struct("country")
     sources = chain.suppliers.groupBy("product_id").agg(
         F.count("*").alias("suppliers"),

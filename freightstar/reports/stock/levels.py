@@ -11,6 +11,7 @@ from freightstar.functions.numbers import money_sum, or_zero
 from freightstar.operators.joins import lookup_as_of
 from freightstar.operators.time_series import extent, levels_from_changes
 from freightstar.rules import REPORT_DATE
+from freightstar.schemas import MONEY_TOTAL
 from freightstar.sources.scratch import materialize
 from freightstar.warehouse.stock import SHELF, closing_counts, positions, snapshots
 from freightstar.warehouse.supply_chain import SupplyChain
@@ -77,6 +78,28 @@ def empty_spells(counts: DataFrame) -> DataFrame:
     )
 
 
+def idle(chain: SupplyChain, as_of: date = REPORT_DATE, days: int = 180) -> DataFrame:
+    """The positions that hold stock but have shipped nothing for ``days`` days, or ever."""
+    last_shipped = (
+        chain.shipments.where(F.col("ship_date") <= F.lit(as_of))
+        .groupBy(*SHELF)
+        .agg(F.max("ship_date").alias("last_ship_date"))
+    )
+    stock, idle_days = F.col("stock_quantity"), F.datediff(F.lit(as_of), "last_ship_date")
+    return (
+        positions(chain.counts, as_of, ["base_price"])
+        .join(last_shipped, list(SHELF), "left")
+        .where((stock > 0) & (idle_days.isNull() | (idle_days >= days)))
+        .select(
+            *SHELF,
+            stock,
+            (stock * F.col("base_price")).cast(MONEY_TOTAL).alias("stock_value"),
+            "last_ship_date",
+            idle_days.alias("idle_days"),
+        )
+    )
+
+
 def at_shipment(chain: SupplyChain) -> DataFrame:
     """Each shipment with the last count of its shelf, and whether that covered the order."""
     matched = lookup_as_of(

@@ -36,6 +36,11 @@ def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return levels.empty_spells(SupplyChain.open(spark, data_dir).counts)
 
 
+def dead_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock that has not shipped from its warehouse for half a year, and its list value."""
+    return levels.idle(SupplyChain.open(spark, data_dir))
+
+
 def stock_at_shipment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shipment with the last known stock of its product in its warehouse."""
     return levels.at_shipment(SupplyChain.open(spark, data_dir))

@@ -63,9 +63,9 @@ def average_stock(counts: DataFrame, period: Period, by: Sequence[str]) -> DataF
 
 def with_stock_ratios(totals: DataFrame, days: Column) -> DataFrame:
     """Add ``turnover`` and ``days_of_inventory`` to units sold and held over so many days."""
-    held = F.col("avg_units_held")
+    held, sold = F.col("avg_units_held"), F.col("units_sold")
     return totals.withColumns(
-        {"turnover": ratio("units_sold", held), "days_of_inventory": ratio(days * held, "units_sold")}
+        {"turnover": ratio(sold, held), "days_of_inventory": ratio(days * held, sold)}
     )
 
 

@@ -16,9 +16,9 @@ _NULL_MARKER = "﷐null﷑"
 _DIALECT = {"header": True, "quote": '"', "escape": '"'}
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write rows as a folder of headed CSV files, in place of an earlier output."""
-    rows.write.mode("overwrite").options(
+def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
+    """Write rows as a folder of headed CSV files, under one of Spark's save modes."""
+    rows.write.mode(mode).options(
         **_DIALECT,
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,

@@ -1,5 +1,7 @@
 """The few file-system calls that jobs need, on any store that Spark can reach."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -29,13 +31,22 @@ class Location:
         """Create this folder and its parents, unless they are there."""
         self._store.mkdirs(self._path)
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.path)
-        self.make_folder()
-        self._store.deleteOnExit(self._path)
-
     def mark(self) -> None:
         """Create an empty file. It appears whole or not at all, so it can record a step as done."""
         self._store.create(self._path, False).close()
+
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder that is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self.make_folder()
+        self._store.deleteOnExit(self._path)
+
+    def __enter__(self) -> "TemporaryFolder":
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._store.delete(self._path, True)
+        self._store.cancelDeleteOnExit(self._path)

@@ -35,12 +35,12 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def write_raw(rows: DataFrame, folder: str, name: str, file_format: str = "parquet") -> None:
-    """Write one raw table where ``read_raw`` will find it, as ``parquet`` or ``csv``."""
+    """Write a new raw table where ``read_raw`` will find it, as ``parquet`` or ``csv``."""
     rows, path = rows.to(_SCHEMAS[name]), f"{folder}/raw_{name}.{file_format}"
     if file_format == "csv":
         write_csv(rows, path)
     elif file_format == "parquet":
-        rows.write.mode("overwrite").parquet(path)
+        rows.write.parquet(path)
     else:
         raise ValueError(f"unknown file format: {file_format}")
 

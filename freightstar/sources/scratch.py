@@ -1,18 +1,17 @@
 """Intermediate results in the cluster's shared checkpoint folder, safe from executor loss."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightstar.sources.folders import Location
+from freightstar.sources.folders import TemporaryFolder
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    folder = Location(spark, f"{_shared_root(spark)}/{purpose}-{uuid.uuid4().hex}")
-    folder.make_temporary_folder()
-    return folder.path
+    return TemporaryFolder(spark, _shared_root(spark), purpose).path
 
 
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
@@ -27,6 +26,14 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_table(spark: SparkSession, rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, but read through ``spark`` and kept only until the block ends."""
+    with TemporaryFolder(spark, _shared_root(spark), "rows") as folder:
+        rows.write.parquet(f"{folder.path}/table")
+        yield spark.read.schema(rows.schema).parquet(f"{folder.path}/table")
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

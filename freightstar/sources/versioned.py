@@ -49,6 +49,12 @@ class Versions:
         """Make a written draft count."""
         Location(self._spark, f"{draft}/{_MARKER}").mark()
 
+    def start(self) -> str:
+        """Publish an empty version, for contents that record by themselves what is complete."""
+        folder = self.draft()
+        self.publish(folder)
+        return folder
+
     def write(self, writer: DataFrameWriter) -> None:
         """Write the next version and publish it."""
         draft = self.draft()
@@ -126,7 +132,8 @@ class KeyedTable:
 
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all buckets or of some."""
-        newest = {int(path.rpartition("=")[2]): path for path in self._versions.contents("bucket=*")}
+        written = self._versions.contents("bucket=*")
+        newest = {int(path.rpartition("=")[2]): path for path in written}
         wanted = newest.keys() if buckets is None else newest.keys() & set(buckets)
         return _scan(self._spark, self._schema, [newest[bucket] for bucket in wanted])
 

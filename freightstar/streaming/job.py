@@ -1,4 +1,4 @@
-"""What the streaming jobs share: saved progress, keyed state and batches that are safe to replay."""
+"""What the streaming jobs share: saved progress, keyed state and batches that can be replayed."""
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from freightstar.rules import DEFAULT_RULES, Rules
-from freightstar.sources.versioned import SnapshotTable
+from freightstar.sources.scratch import temporary_table
 
 # A row counts however late it comes, so there is no watermark and state grows with the keys seen.
 # RocksDB keeps that state on disk instead of on the heap, and saves only what a batch changed.
@@ -32,8 +32,6 @@ class StreamJob(ABC):
     A job that is started on the same folder resumes where the last one stopped.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> None:
         self.spark = spark
         self.folder = folder
@@ -56,15 +54,14 @@ class StreamJob(ABC):
 
         def store_and_apply(batch: DataFrame, batch_id: int) -> None:
             # State is saved while the batch is computed, so that must happen once and in full.
-            stored = SnapshotTable(self.spark, f"{self.folder}/changes/{batch_id}", batch.schema)
-            stored.replace(batch)
-            self.apply(stored.read(), batch_id)
+            with temporary_table(self.spark, batch) as stored:
+                self.apply(stored, batch_id)
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         with _defaults(self.spark, _STATE_SETTINGS):
             return (
                 self.changes()
-                .writeStream.outputMode(self.output_mode)
+                .writeStream.outputMode("update")
                 .option("checkpointLocation", f"{self.folder}/progress")
                 .trigger(**trigger)
                 .foreachBatch(store_and_apply)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from freightstar.functions.dates import date_key
 from freightstar.operators.combine import side_by_side
+from freightstar.operators.dedupe import first_arrivals
 from freightstar.operators.screening import Screening
 from freightstar.reports.sales.revenue import total_revenue
 from freightstar.rules import DEFAULT_RULES, Rules
@@ -44,7 +45,7 @@ class _OrderStream(StreamJob):
         self._products = products
 
     def changes(self) -> DataFrame:
-        return self._orders.dropDuplicates(["order_id"])
+        return first_arrivals(self._orders, ["order_id"])
 
     def _screen(self, batch: DataFrame) -> Screening:
         return screen_orders(batch, self._customers, self._products, self.rules)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from freightstar.cleaning.tables import rate_deliveries, repair_dates
 from freightstar.operators.combine import stack
-from freightstar.operators.dedupe import last_per_key
+from freightstar.operators.dedupe import first_arrivals, last_per_key
 from freightstar.operators.joins import lookup
 from freightstar.operators.time_series import extent
 from freightstar.rules import DEFAULT_RULES, Rules
@@ -21,7 +21,11 @@ _ORDERS = schema_of(order_id=BIGINT, order_date=DAY, customer_id=BIGINT)
 _WAITING = schema_of(shipment_id=BIGINT, order_id=BIGINT, ship_date=DAY, delivery_date=DAY)
 _FLAGGED = schema_of(*_WAITING, delivery_days=INT, region=TEXT, on_time_flag=INT)
 _OPEN_COUNTS = schema_of(
-    carrier=TEXT, warehouse_id=BIGINT, shipment_count=BIGINT, open_count=BIGINT, oldest_open_date=DAY
+    carrier=TEXT,
+    warehouse_id=BIGINT,
+    shipment_count=BIGINT,
+    open_count=BIGINT,
+    oldest_open_date=DAY,
 )
 
 
@@ -50,8 +54,8 @@ class ShipmentFlagStream(StreamJob):
 
     def changes(self) -> DataFrame:
         # Orders are the rows without a shipment id.
-        identity = ["order_id", "shipment_id"]
-        return self._arrivals.where(F.col("order_id").isNotNull()).dropDuplicates(identity)
+        matchable = self._arrivals.where(F.col("order_id").isNotNull())
+        return first_arrivals(matchable, ["order_id", "shipment_id"])
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         is_order = F.col("shipment_id").isNull()
@@ -63,9 +67,8 @@ class ShipmentFlagStream(StreamJob):
         too_early = lookup(new_shipments, known_orders, "order_id", "left_anti")
         # An order is new only once, so a shipment that waited for it is matched only once.
         waited = _within_ids_of(new_orders, self._waiting.read())
-        matched = stack(
-            [lookup(new_shipments, known_orders, "order_id"), lookup(waited, new_orders, "order_id")]
-        )
+        meetings = ((new_shipments, known_orders), (waited, new_orders))
+        matched = stack(lookup(shipments, orders, "order_id") for shipments, orders in meetings)
         located = lookup(matched, self._regions, "customer_id", "left")
         flagged = rate_deliveries(repair_dates(located, self.rules), self.rules)
         run_together(
@@ -87,8 +90,6 @@ class OpenShipmentStream(StreamJob):
     subtraction. So counts are kept per bucket of shipments, and a batch recounts those it touched.
     """
 
-    output_mode = "update"
-
     def __init__(self, messages: DataFrame, folder: str) -> None:
         super().__init__(messages.sparkSession, folder)
         self._messages = messages

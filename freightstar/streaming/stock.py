@@ -27,8 +27,6 @@ class StockPositionStream(StreamJob):
     The state holds each shelf's newest count, so one that arrives late never replaces it.
     """
 
-    output_mode = "update"
-
     def __init__(
         self,
         inventory: DataFrame,

@@ -38,7 +38,9 @@ def with_repeats(rows: DataFrame, key: str, count: int) -> DataFrame:
     return rows.withColumn("copy_no", F.lit(1)).unionByName(copies)
 
 
-def damage_customers(customers: DataFrame, seed: int = DEFAULT_SEED, repeats: int = 10) -> DataFrame:
+def damage_customers(
+    customers: DataFrame, seed: int = DEFAULT_SEED, repeats: int = 10
+) -> DataFrame:
     """Respell the regions of clean customers, and repeat the first few of them."""
     respelt = with_variants(customers, "region", REGION_SPELLINGS, Draws(seed, "customer_id"))
     return with_repeats(respelt, "customer_id", repeats)

@@ -38,7 +38,8 @@ class Generator:
     def scaled(self, factor: float) -> "Generator":
         """The same business with ``factor`` times the customers, products, suppliers and orders."""
         counts = ("customer_count", "product_count", "supplier_count", "order_count")
-        return replace(self, **{name: max(1, round(getattr(self, name) * factor)) for name in counts})
+        scaled = {name: max(1, round(getattr(self, name) * factor)) for name in counts}
+        return replace(self, **scaled)
 
     def tables(self, spark: SparkSession) -> Tables:
         """All seven raw tables."""

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from freightstar.operators.joins import lookup
 from freightstar.operators.ordering import running_totals
-from freightstar.sources.raw import raw_tables
+from freightstar.sources.raw import read_raw
 from freightstar.synthetic.defects import damage_customers, damage_shipments
 from freightstar.synthetic.generator import Generator
 from freightstar.warehouse.supply_chain import SupplyChain
@@ -13,7 +13,7 @@ from freightstar.warehouse.supply_chain import SupplyChain
 
 def inject_shipment_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shipment once, some with blanked or inverted dates, to exercise the repair rules."""
-    return damage_shipments(raw_tables(spark, data_dir)["shipments"].distinct())
+    return damage_shipments(read_raw(spark, data_dir, "shipments").distinct())
 
 
 def inject_customer_defects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,13 +24,13 @@ def inject_customer_defects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """As many test orders as there are real ones, for the real customers and price list."""
-    chain = SupplyChain(raw_tables(spark, data_dir))
+    chain = SupplyChain.open(spark, data_dir)
     customers = _numbered(chain.customers.select("customer_id"), "customer_id")
     products = _numbered(chain.products, "product_id")
     generator = Generator(
         customer_count=customers.count(),
         product_count=products.count(),
-        order_count=chain.raw["orders"].count(),
+        order_count=read_raw(spark, data_dir, "orders").count(),
     )
     orders = _with_real_ids(generator.orders(products), customers, "customer_id")
     return _with_real_ids(orders, products, "product_id")
@@ -38,9 +38,9 @@ def generate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def generate_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """A test shipment for each real order, from one of the real warehouses."""
-    chain = SupplyChain(raw_tables(spark, data_dir))
+    chain = SupplyChain.open(spark, data_dir)
     warehouses = _numbered(chain.warehouses, "warehouse_id")
-    orders = chain.raw["orders"].select("order_id", "order_date").distinct()
+    orders = read_raw(spark, data_dir, "orders").select("order_id", "order_date").distinct()
     shipments = Generator(warehouse_count=warehouses.count()).shipments(orders)
     return _with_real_ids(shipments, warehouses, "warehouse_id")
 

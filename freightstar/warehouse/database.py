@@ -1,6 +1,7 @@
 """The stored warehouse: Parquet tables that are written, checked and only then published."""
 
 import re
+from typing import Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from freightstar.sources.versioned import Versions
 from freightstar.warehouse.integrity import IntegrityError, enforce
 
 MONTH = "year_month"
+BUILDS_SUFFIX = ".builds"
 
 _WITHDRAWN = "_WITHDRAWN"
 
@@ -27,33 +29,32 @@ class Warehouse:
     so the surrogate keys of two builds never meet. What is complete is recorded in those folders
     and not only in the catalog, which lets a new application pick up where another stopped. Tables
     are external: dropping one, or the database, removes no data.
-
-    Args:
-        root: Where builds are kept; ``spark.sql.warehouse.dir`` by default.
-        rebuild: Drop the database and start an empty build, instead of opening the latest.
     """
 
-    def __init__(
-        self, spark: SparkSession, database: str, root: str | None = None, rebuild: bool = False
-    ) -> None:
-        if not re.fullmatch(r"\w+", database, re.ASCII):
-            raise ValueError(f"not a valid database name: {database!r}")
+    def __init__(self, spark: SparkSession, database: str, folder: str) -> None:
         self.spark = spark
-        self.database = database.lower()
-        root = root or spark.conf.get("spark.sql.warehouse.dir")
-        builds = Versions(spark, f"{root}/{self.database}.builds")
-        if rebuild:
-            spark.sql(f"DROP DATABASE IF EXISTS `{self.database}` CASCADE")
-        latest = None if rebuild else builds.latest()
-        self.folder = latest or builds.draft()
-        home = _quoted(f"{self.folder}/_database")
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {home}")
-        if latest is None:
-            builds.publish(self.folder)
-            return
-        for table in ALL_TABLES:
-            if path := self.location(table):
-                self._register(table, path)
+        self.database = database
+        self.folder = folder
+
+    @classmethod
+    def open(cls, spark: SparkSession, database: str, root: str | None = None) -> Self:
+        """Open the latest build, or start the first. ``root`` is by default Spark's warehouse."""
+        builds = _builds(spark, database, root)
+        warehouse = cls(spark, database, builds.latest() or builds.start())
+        warehouse._attach()
+        return warehouse
+
+    @classmethod
+    def recreate(cls, spark: SparkSession, database: str, root: str | None = None) -> Self:
+        """Drop the database, if it is there, and start an empty build."""
+        builds = _builds(spark, database, root)
+        if spark.catalog.databaseExists(database):
+            tables = spark.catalog.listTables(database)
+            if managed := [table.name for table in tables if table.tableType == "MANAGED"]:
+                raise ValueError(f"dropping {database} would delete the data of {managed}")
+            spark.sql(f"DROP DATABASE `{database}` CASCADE")
+        builds.start()
+        return cls.open(spark, database, root)
 
     def location(self, table: Table) -> str | None:
         """The folder of a table's current version, or ``None`` if the table is not complete."""
@@ -86,7 +87,10 @@ class Warehouse:
         return draft
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Check rows with new keys and add them as new files, leaving the stored ones untouched."""
+        """Check rows with new keys and add them as new files, leaving the stored ones untouched.
+
+        A stop while Spark moves the files into place can leave only some of the rows added.
+        """
         if not self.has(table):
             self.store(table, rows)
             return
@@ -116,6 +120,15 @@ class Warehouse:
             Location(self.spark, f"{path}/{_WITHDRAWN}").mark()
             self.spark.sql(f"DROP TABLE IF EXISTS {self._name(table)}")
 
+    def _attach(self) -> None:
+        """Make the catalog show the complete tables of this build."""
+        home = _quoted(f"{self.folder}/_database")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {home}")
+        begun = Location(self.spark, self.folder).glob("*")
+        for table in ALL_TABLES:
+            if f"{self.folder}/{table.name}" in begun and (path := self.location(table)):
+                self._register(table, path)
+
     def _register(self, table: Table, path: str) -> None:
         name, columns = self._name(table), _stored_schema(table).toDDL()
         split = f"PARTITIONED BY ({MONTH})" if table.split_by else ""
@@ -133,6 +146,13 @@ class Warehouse:
         return Versions(self.spark, f"{self.folder}/{table.name}")
 
 
+def _builds(spark: SparkSession, database: str, root: str | None) -> Versions:
+    if not re.fullmatch(r"\w+", database, re.ASCII):
+        raise ValueError(f"not a valid database name: {database!r}")
+    root = root or spark.conf.get("spark.sql.warehouse.dir")
+    return Versions(spark, f"{root}/{database.lower()}{BUILDS_SUFFIX}")
+
+
 def _stored_schema(table: Table) -> StructType:
     return schema_of(*table.schema, **{MONTH: TEXT}) if table.split_by else table.schema
 

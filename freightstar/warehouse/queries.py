@@ -19,7 +19,7 @@ from freightstar.schemas import (
     QUARANTINE,
 )
 from freightstar.session import run_together
-from freightstar.sources.raw import raw_tables
+from freightstar.sources.raw import raw_tables, read_raw
 from freightstar.sources.scratch import scratch_folder
 from freightstar.sources.versioned import SnapshotTable
 from freightstar.warehouse import facts
@@ -53,14 +53,14 @@ def dim_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The carrier dimension: every name on a shipment, exactly as written, null included."""
-    shipments = raw_tables(spark, data_dir)["shipments"]
+    shipments = read_raw(spark, data_dir, "shipments")
     return build_dimension(DIM_CARRIER, shipments.withColumnRenamed("carrier", "carrier_name"))
 
 
 def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact: each admitted order once, with the keys of its customer and product."""
     customers, products = _together(spark, data_dir, dim_customer, dim_product)
-    orders = raw_tables(spark, data_dir)["orders"].distinct()
+    orders = read_raw(spark, data_dir, "orders").distinct()
     rows = facts.order_facts(screen_orders(orders, customers, products).accepted())
     keys = ("order_id", "order_date_key", "customer_key", "product_key")
     values = ("customer_id", "product_id", "quantity", "unit_price", "revenue")
@@ -72,7 +72,7 @@ def fact_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     orders, warehouses, carriers = _together(
         spark, data_dir, _keyed_orders, dim_warehouse, dim_carrier
     )
-    shipments = admitted_shipments(raw_tables(spark, data_dir)["shipments"], orders, warehouses)
+    shipments = admitted_shipments(read_raw(spark, data_dir, "shipments"), orders, warehouses)
     rows = facts.shipment_facts(shipments, carriers)
     keys = ("order_key", "ship_date_key", "delivery_date_key", "warehouse_key", "carrier_key")
     values = ("order_id", "warehouse_id", "carrier_name", "delivery_days", "on_time_flag")
@@ -100,17 +100,18 @@ def fact_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every customer, with the period in which it was valid."""
-    chain = SupplyChain.open(spark, data_dir)
-    return customer_versions(chain.customers, chain.raw["customer_updates"])
+    customers = SupplyChain.open(spark, data_dir).customers
+    return customer_versions(customers, read_raw(spark, data_dir, "customer_updates"))
 
 
 def quarantine_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the orders and shipments that a load would reject, and list their ids and reasons."""
-    chain = SupplyChain(raw_tables(spark, data_dir))
+    raw = raw_tables(spark, data_dir)
+    chain = SupplyChain.from_raw(raw)
     folder = scratch_folder(spark, "quarantine")
-    orders = screen_orders(chain.raw["orders"].distinct(), chain.customers, chain.products)
+    orders = screen_orders(raw["orders"].distinct(), chain.customers, chain.products)
     verdicts = orders.judged().withColumn("order_loaded", F.col("reason").isNull()).drop("reason")
-    shipments = screen_raw_shipments(chain.raw["shipments"].distinct(), verdicts, chain.warehouses)
+    shipments = screen_raw_shipments(raw["shipments"].distinct(), verdicts, chain.warehouses)
 
     def set_aside(name: str, rejected: DataFrame, id_column: str) -> DataFrame:
         table = SnapshotTable(spark, f"{folder}/{name}", QUARANTINE[name].schema)

@@ -18,7 +18,7 @@ SHELF = ("warehouse_id", "product_id")
 
 
 def as_counts(inventory: DataFrame) -> DataFrame:
-    """Raw stock rows as staged, plus the moment and the raw level, which decide between recounts."""
+    """Raw stock rows as staged, plus the moment and raw level that decide between recounts."""
     return inventory.select(
         *SHELF,
         clip_lower("stock_level").alias("stock_quantity"),

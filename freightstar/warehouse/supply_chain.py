@@ -1,100 +1,98 @@
 """The cleaned and admitted data under its natural ids, which all reports and models read."""
 
-from functools import cached_property, partial
+from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightstar.cleaning.tables import clean_customers, fill_lead_times
 from freightstar.rules import DEFAULT_RULES, Rules
-from freightstar.session import run_together
+from freightstar.schemas import RAW
 from freightstar.sources.raw import raw_tables
-from freightstar.sources.tables import Tables
+from freightstar.sources.tables import LazyTables, Tables
 from freightstar.sources.versioned import Versions
 from freightstar.warehouse.admission import screen_orders, screen_raw_shipments, screen_suppliers
+from freightstar.warehouse.database import BUILDS_SUFFIX, Warehouse
+from freightstar.warehouse.star_views import star_views
 from freightstar.warehouse.stock import admitted_counts
 
 
+@dataclass(frozen=True)
 class SupplyChain:
     """The rows of the star schema, with the attributes of their parents and no surrogate keys.
 
-    Each view is a lazy plan over the raw tables, and Spark prunes the columns that a report does
-    not use. To run many reports, ``save`` the views once and ``open`` that folder: the
-    deduplication and the joins are then paid for only once.
+    Each view is a lazy plan, and Spark prunes the columns that a report does not use.
     """
 
-    def __init__(self, raw: Tables, rules: Rules = DEFAULT_RULES) -> None:
-        self.raw = raw
-        self.rules = rules
+    views: Tables
+    rules: Rules = DEFAULT_RULES
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> "SupplyChain":
-        """Read a folder of raw tables, or one that ``save`` wrote under the same rules."""
-        chain = cls(raw_tables(spark, folder), rules)
+    def from_raw(cls, raw: Tables, rules: Rules = DEFAULT_RULES) -> Self:
+        """Views that clean and join the raw tables as they are read."""
+        return cls(_raw_views(raw, rules, keep=lambda name, view: view), rules)
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> Self:
+        """Views of a folder of raw tables, of saved views, or of a warehouse's builds."""
+        root, _, name = str(folder).rstrip("/").rpartition("/")
+        if name.endswith(BUILDS_SUFFIX):
+            warehouse = Warehouse.open(spark, name.removesuffix(BUILDS_SUFFIX), root or ".")
+            return cls(star_views(warehouse, rules), rules)
         if saved := _saved_views(spark, folder).latest():
-            for name in (*_INDEPENDENT_VIEWS, "shipments"):
-                setattr(chain, name, spark.read.parquet(f"{saved}/{name}"))
-        return chain
-
-    def save(self, folder: str) -> None:
-        """Store all views, and read the stored ones from here on. They appear together."""
-        spark = self.products.sparkSession
-        versions = _saved_views(spark, folder)
-        draft = versions.draft()
-
-        def store(name: str, view: DataFrame) -> None:
-            view.write.parquet(f"{draft}/{name}")
-            setattr(self, name, spark.read.schema(view.schema).parquet(f"{draft}/{name}"))
-
-        run_together(
-            spark, [partial(store, name, getattr(self, name)) for name in _INDEPENDENT_VIEWS]
-        )
-        store("shipments", self._shipments_of(self.orders))
-        versions.publish(draft)
-
-    @cached_property
+            return cls(LazyTables(RAW, lambda view: spark.read.parquet(f"{saved}/{view}")), rules)
+        return cls.from_raw(raw_tables(spark, folder), rules)
+
+    @property
     def customers(self) -> DataFrame:
         """One row per customer, with its segment, country and region."""
-        return clean_customers(self.raw["customers"], self.rules)
+        return self.views["customers"]
 
-    @cached_property
+    @property
     def products(self) -> DataFrame:
         """One row per product, with its category and base price."""
-        return self.raw["products"].distinct()
+        return self.views["products"]
 
-    @cached_property
+    @property
     def warehouses(self) -> DataFrame:
         """One row per warehouse, with its name and its region as typed."""
-        return self.raw["warehouses"].distinct()
+        return self.views["warehouses"]
 
-    @cached_property
+    @property
     def suppliers(self) -> DataFrame:
         """One row per supplier of a product, with its lead time and whether that was missing."""
-        return screen_suppliers(fill_lead_times(self.raw["suppliers"])).accepted().distinct()
+        return self.views["suppliers"]
 
-    @cached_property
+    @property
     def orders(self) -> DataFrame:
         """One row per admitted order, with the columns of its customer and product."""
-        # A join on the id would add this filter to one use of the view only. With it in all of
-        # them, a plan that uses the orders twice shuffles them once.
-        once_each = self.raw["orders"].where(F.col("order_id").isNotNull()).distinct()
-        return screen_orders(once_each, self.customers, self.products, self.rules).accepted()
+        return self.views["orders"]
 
-    @cached_property
+    @property
     def shipments(self) -> DataFrame:
         """One row per admitted shipment, with the columns of its order and warehouse."""
-        return self._shipments_of(self.orders)
+        return self.views["shipments"]
 
-    @cached_property
+    @property
     def counts(self) -> DataFrame:
         """Every admitted stock count, with the columns of its product and warehouse."""
-        return admitted_counts(self.raw["inventory"], self.products, self.warehouses, self.rules)
+        return self.views["inventory"]
+
 
-    def _shipments_of(self, orders: DataFrame) -> DataFrame:
-        return admitted_shipments(self.raw["shipments"], orders, self.warehouses, self.rules)
+def save_views(spark: SparkSession, raw: Tables, folder: str, rules: Rules = DEFAULT_RULES) -> None:
+    """Store the views, so that many reports pay for the deduplication and the joins only once."""
+    versions = _saved_views(spark, folder)
+    draft = versions.draft()
 
+    def store(name: str, view: DataFrame) -> DataFrame:
+        view.write.parquet(f"{draft}/{name}")
+        return spark.read.schema(view.schema).parquet(f"{draft}/{name}")
 
-_INDEPENDENT_VIEWS = ("customers", "products", "warehouses", "suppliers", "orders", "counts")
+    # Asking for a view stores it, and the views that build on it then read the stored rows.
+    list(_raw_views(raw, rules, keep=store).values())
+    versions.publish(draft)
 
 
 def admitted_shipments(
@@ -118,5 +116,34 @@ def admitted_shipments(
     )
 
 
+def _raw_views(raw: Tables, rules: Rules, keep: Callable[[str, DataFrame], DataFrame]) -> Tables:
+    def suppliers() -> DataFrame:
+        return screen_suppliers(fill_lead_times(raw["suppliers"])).accepted().distinct()
+
+    def orders() -> DataFrame:
+        # A join on the id would add this filter to one use of the view only. With it in all of
+        # them, a plan that uses the orders twice shuffles them once.
+        once_each = raw["orders"].where(F.col("order_id").isNotNull()).distinct()
+        return screen_orders(once_each, views["customers"], views["products"], rules).accepted()
+
+    def shipments() -> DataFrame:
+        return admitted_shipments(raw["shipments"], views["orders"], views["warehouses"], rules)
+
+    def inventory() -> DataFrame:
+        return admitted_counts(raw["inventory"], views["products"], views["warehouses"], rules)
+
+    builders = {
+        "customers": lambda: clean_customers(raw["customers"], rules),
+        "products": lambda: raw["products"].distinct(),
+        "suppliers": suppliers,
+        "warehouses": lambda: raw["warehouses"].distinct(),
+        "orders": orders,
+        "shipments": shipments,
+        "inventory": inventory,
+    }
+    views = LazyTables(builders, lambda name: keep(name, builders[name]()))
+    return views
+
+
 def _saved_views(spark: SparkSession, folder: str) -> Versions:
     return Versions(spark, f"{folder}/supply_chain")

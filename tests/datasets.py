@@ -27,7 +27,7 @@ _FIELDS = {
     "id": ["1", "2", "02", '"3"', "", "9223372036854775807", "9223372036854775808", "-5"],
     "money": ["9.5", "-1.25", "3", "", "1.234", "5.", ".5", "1e3", "9" * 16, "9" * 17],
     "day": ["2024-02-29", '"2023-01-05"', "", "2023-02-29", "2024-1-5", "2024-01-05 10:00:00"],
-    "moment": ["2024-03-10 02:30:00", "2024-03-10", "", "2024-03-10 24:00:00", "2024-03-10T01:00:00"],
+    "moment": ["2024-03-10 02:30:00", "2024-03-10", "", "2024-03-10 24:00:00", "2024-03-10T01"],
     "text": ["Shop", '"a, ""b"""', "", '""', " NA ", '""""', 'a"b', '"open', '"a"b', "y" * 20_000],
 }
 _FEED_FIELDS = {
@@ -75,11 +75,13 @@ def awkward_tables(seed: int = 1) -> RowsByTable:
 
     prices = [Decimal(cents) / 100 for cents in (950, 999, 1000, 1001, 1100)]
     odd_prices = [None, None, Decimal(0), Decimal("-3.10"), Decimal(5), Decimal(15), Decimal(10**7)]
+    list_prices = [Decimal(10), None, LARGEST_PRICE, Decimal(0), *prices * 2]
+    odd_moments = [None, datetime(2026, 1, 1), datetime(2023, 2, 1)]
     lead_times = [None, float("nan"), float("inf"), 3e9, -2.5, 0.0, 12.5, 0.49]
     tables = {
         "products": [
             (key, dice.mostly(["Food", "Tools"], ODD_TEXTS, 0.3), price)
-            for key, price in zip(products, [Decimal(10), None, LARGEST_PRICE, Decimal(0), *prices * 2])
+            for key, price in zip(products, list_prices)
         ],
         "suppliers": [
             (
@@ -113,12 +115,13 @@ def awkward_tables(seed: int = 1) -> RowsByTable:
                 dice.key(products[1:]),
                 dice.mostly([0, 0, 5, 10, 20, 40], [None, -1, -7, INT_MIN, INT_MAX]),
                 dice.mostly([10, 20], [None, None, -1, 0, INT_MIN, INT_MAX]),
-                dice.mostly([dice.moment()], [None, datetime(2026, 1, 1), datetime(2023, 2, 1)], 0.05),
+                dice.mostly([dice.moment()], odd_moments, 0.05),
             )
             for _ in range(500)
         ],
         "customer_updates": [
-            (key, dice.key([*customers, 90, 91], 0), *customer(), dice.moment()) for key in range(120)
+            (key, dice.key([*customers, 90, 91], 0), *customer(), dice.moment())
+            for key in range(120)
         ],
         "shipment_updates": [
             (key, dice.key([*shipments[:30], *range(5)], 0), *shipment(), dice.moment())
@@ -148,7 +151,7 @@ class _Dice(random.Random):
 
     def day(self) -> date:
         """A day close to one on which some period begins."""
-        edge = self.choice([date(2023, 10, 1), date(2024, 3, 1), date(2024, 7, 1), date(2025, 1, 1)])
+        edge = date(*self.choice([(2023, 10), (2024, 3), (2024, 7), (2025, 1)]), 1)
         return edge + timedelta(self.mostly(range(-2, 2), range(-95, 20), 0.3))
 
     def moment(self) -> datetime:
@@ -161,5 +164,6 @@ class _Dice(random.Random):
         return rows
 
     def csv_line(self, feed: str) -> str:
-        line = ",".join(self.mostly(_FIELDS[kind][:3], _FIELDS[kind], 0.3) for kind in _FEED_FIELDS[feed])
+        spellings = (_FIELDS[kind] for kind in _FEED_FIELDS[feed])
+        line = ",".join(self.mostly(texts[:3], texts, 0.3) for texts in spellings)
         return self.mostly([line], ["", f"{line},", f"{line}\n", line[:-3], line.replace(",", ";")])

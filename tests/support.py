@@ -19,7 +19,9 @@ DATASETS = ("sf0.01", "awkward", "empty")
 
 def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence]) -> DataFrame:
     """A DataFrame of the rows, with a schema given as such or as DDL."""
-    return literal_table(spark, rows, StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    return literal_table(spark, rows, schema)
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
@@ -36,7 +38,8 @@ def plan_of(result: DataFrame) -> str:
 def files_below(folder: str) -> dict[str, int]:
     """The data files below a local folder, with the times at which they were last written."""
     root = Path(folder.removeprefix("file:"))
-    return {str(path.relative_to(root)): path.stat().st_mtime_ns for path in root.rglob("*.parquet")}
+    files = root.rglob("*.parquet")
+    return {str(path.relative_to(root)): path.stat().st_mtime_ns for path in files}
 
 
 def outcomes_of(*queries: Query, on: Sequence[str] = DATASETS):
@@ -56,7 +59,7 @@ class Outcome:
     result: pa.Table
 
     def sql(self, text: str, uses: str = "") -> list[tuple]:
-        """Run SQL over ``result``, the raw tables and the library's statements named in ``uses``."""
+        """Run SQL over ``result``, the raw tables and the statements named in ``uses``."""
         text = plain_sql.standalone(f"-- uses: {uses}\n{text}") if uses else text
         return self._connect().sql(text).fetchall()
 
@@ -71,11 +74,11 @@ class Outcome:
         connection.execute(f"CREATE TABLE expected AS {statement}")
         expected = connection.table("expected")
         actual = connection.from_arrow(self.result.drop_columns(list(beside)))
-        assert list(zip(actual.columns, actual.types)) == list(zip(expected.columns, expected.types))
+        assert (actual.columns, actual.types) == (expected.columns, expected.types)
 
         inexact = {name for name, kind in zip(expected.columns, expected.types) if kind == "DOUBLE"}
         order = ", ".join(sorted(expected.columns, key=inexact.__contains__))
-        actual_rows, expected_rows = actual.order(order).fetchall(), expected.order(order).fetchall()
+        actual_rows, expected_rows = (rows.order(order).fetchall() for rows in (actual, expected))
         assert len(actual_rows) == len(expected_rows)
         assert actual_rows or self.dataset == "empty"
         for got, wanted in zip(actual_rows, expected_rows):

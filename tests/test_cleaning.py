@@ -34,7 +34,8 @@ def test_first_line_of_a_customer_stands_and_country_decides_the_region(cleaned)
 
 
 def test_lead_times_prices_and_stock_are_repaired(cleaned):
-    assert rows_of(cleaned["suppliers"], "supplier_id", "lead_time_days") == [(1, 10), (2, 15), (3, 20)]
+    lead_times = rows_of(cleaned["suppliers"], "supplier_id", "lead_time_days")
+    assert lead_times == [(1, 10), (2, 15), (3, 20)]
     revenues = [revenue for _, revenue in rows_of(cleaned["orders"], "order_id", "revenue")]
     assert revenues == [19, Decimal("599.97"), 26, 41, 10, None]
     assert rows_of(cleaned["inventory"], "stock_level") == [(0,), (30,), (40,), (70,), (100,)]
@@ -76,8 +77,8 @@ def test_cleaning_twice_changes_nothing_more(spark, folders, name):
     "given, expected", [([10.0, 15.0, None], [10, 15, 13]), ([None, float("nan")], [None, None])]
 )
 def test_median_fills_lead_times_if_there_is_one(spark, given, expected):
-    suppliers = frame(spark, RAW["suppliers"], [(key, 1, "", days) for key, days in enumerate(given)])
-    filled = tables.clean_suppliers(suppliers)
+    suppliers = [(key, 1, "", days) for key, days in enumerate(given)]
+    filled = tables.clean_suppliers(frame(spark, RAW["suppliers"], suppliers))
     assert rows_of(filled, "supplier_id", "lead_time_days") == [*enumerate(expected)]
 
 
@@ -127,12 +128,13 @@ def test_rare_spellings_join_a_common_label_and_real_neighbours_stay_apart(spark
         ("", 1, "", "canonical"),
         ("?", 900, "?", "canonical"),
     ]
-    counts = [("country", label, count) for label, count, *_ in cases] + [("carrier", "Austrlia", 1)]
+    expected = [("country", label, name, rule, count) for label, count, name, rule in cases]
+    expected.append(("carrier", "Austrlia", "Austrlia", "canonical", 1))
+    counts = [(kind, label, count) for kind, label, *_, count in expected]
     resolved = labels.canonical_labels(
         frame(spark, "label_kind string, label string, row_count bigint", counts)
     )
-    expected = [("country", label, canonical, rule, count) for label, count, canonical, rule in cases]
-    assert rows_of(resolved) == [("carrier", "Austrlia", "Austrlia", "canonical", 1), *sorted(expected)]
+    assert rows_of(resolved) == sorted(expected)
 
 
 @outcomes_of(resolve_label_variants)

@@ -1,6 +1,6 @@
 """Approximate and sampled results stay within their stated error."""
 
-import pytest
+from pytest import approx
 
 from freightstar.quality.queries import raw_column_profile
 from freightstar.reports.logistics.delivery import audit_sample
@@ -19,7 +19,7 @@ def test_profile_counts_exactly_and_estimates_closely(outcome):
             f"SELECT count(*), count({value}), count(DISTINCT {value}) FROM {table}"
         )
         assert (row_count, null_count) == (rows, rows - present)
-        assert estimate == pytest.approx(distinct, rel=0.05)
+        assert estimate == approx(distinct, rel=0.05)
 
 
 @outcomes_of(approx_active_customers)
@@ -32,7 +32,7 @@ def test_buyers_count_once_in_every_period(outcome):
            GROUP BY ALL ORDER BY 1, 2, 3""",
         uses="admitted_orders",
     )
-    expected = [(*row[:-1], pytest.approx(row[-1], rel=0.05)) for row in exact]
+    expected = [(*row[:-1], approx(row[-1], rel=0.05)) for row in exact]
     assert outcome.sql("FROM result ORDER BY 1, 2, 3") == expected
 
 
@@ -49,7 +49,8 @@ def test_quantiles_are_revenues_of_about_the_right_rank(outcome):
         assert count == len(ranked)
         for fraction, quantile in zip((0.5, 0.9, 0.99), quantiles, strict=True):
             slack = 0.001 * count + 1
-            assert quantile in {value for rank, value in ranked if abs(rank - fraction * count) <= slack}
+            near = {value for rank, value in ranked if abs(rank - fraction * count) <= slack}
+            assert quantile in near
 
 
 @outcomes_of(audit_sample_shipments)
@@ -67,7 +68,7 @@ def test_sample_represents_each_warehouse(outcome):
                   avg(on_time_flag)
            FROM result GROUP BY ALL ORDER BY 1"""
     ) == [
-        (site, size, [*range(1, min(size, 200) + 1)], pytest.approx(size), pytest.approx(share, abs=0.18))
+        (site, size, [*range(1, min(size, 200) + 1)], approx(size), approx(share, abs=0.18))
         for site, size, share in sorted(strata)
     ]
 

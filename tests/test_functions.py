@@ -96,6 +96,7 @@ def test_weeks_start_on_sunday_and_on_new_year(check):
 def test_date_keys_convert_both_ways(check):
     keys = {date(2024, 2, 29): 20240229, date(1999, 12, 31): 19991231, None: None}
     check(dates.date_key, "date", keys)
+    check(dates.day_of_key, "int", {key: day for day, key in keys.items()})
     check(dates.month_label_of_key, "int", {20240229: "2024-02", None: None})
 
 

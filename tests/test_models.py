@@ -16,44 +16,45 @@ from freightstar.warehouse.supply_chain import SupplyChain
 from tests.support import frame, outcomes_of, rows_of
 
 CUTOFF = queries.TRAINING_CUTOFF
+SHIPMENTS = "admitted_shipments"
 OBSERVED = "coalesce(raw_delivery >= raw_ship, false)"
 TRAINING = f"admitted_shipments WHERE {OBSERVED} AND delivery_date < '{CUTOFF}'"
 
 
 def assert_rows_are(outcome, sql, uses, predicted):
     outcome.assert_equals(standalone(f"-- uses: {uses}\n{sql}"), beside=[predicted])
-    assert outcome.sql(f"FROM result WHERE (isfinite({predicted}) AND {predicted} >= 0) IS NOT TRUE") == []
+    is_sound = f"isfinite({predicted}) AND {predicted} >= 0"
+    assert outcome.sql(f"FROM result WHERE ({is_sound}) IS NOT TRUE") == []
 
 
 @outcomes_of(queries.late_shipment_model)
 def test_every_held_out_shipment_gets_a_probability(outcome):
     held_out = f"""SELECT shipment_id, 1 - on_time_flag AS is_late FROM admitted_shipments
                    WHERE {OBSERVED} AND ship_date >= '{CUTOFF}'"""
-    assert_rows_are(outcome, held_out, "admitted_shipments", "late_probability")
+    assert_rows_are(outcome, held_out, SHIPMENTS, "late_probability")
     assert outcome.sql("FROM result WHERE late_probability > 1") == []
 
 
 @outcomes_of(queries.late_shipment_model, on=["sf0.01"])
 def test_late_model_beats_the_overall_late_share(outcome):
-    relative_error = f"""SELECT avg((late_probability - is_late) ^ 2)
-                                / avg(((SELECT avg(1 - on_time_flag) FROM {TRAINING}) - is_late) ^ 2)
-                         FROM result"""
-    assert outcome.value(relative_error, uses="admitted_shipments") <= 0.85
+    late_share = outcome.value(f"SELECT avg(1 - on_time_flag) FROM {TRAINING}", SHIPMENTS)
+    relative_error = f"avg((late_probability - is_late) ^ 2) / avg(({late_share} - is_late) ^ 2)"
+    assert outcome.value(f"SELECT {relative_error} FROM result") <= 0.85
 
 
 @outcomes_of(queries.delivery_days_model)
 def test_held_out_and_repaired_shipments_get_a_transit_time(outcome):
-    wanted = f"""SELECT shipment_id, if({OBSERVED}, 'holdout', 'repaired') AS row_kind, delivery_days
+    wanted = f"""SELECT shipment_id, if({OBSERVED}, 'holdout', 'repaired') AS row_kind,
+                        delivery_days
                  FROM admitted_shipments WHERE NOT {OBSERVED} OR ship_date >= '{CUTOFF}'"""
-    assert_rows_are(outcome, wanted, "admitted_shipments", "predicted_days")
+    assert_rows_are(outcome, wanted, SHIPMENTS, "predicted_days")
 
 
 @outcomes_of(queries.delivery_days_model, on=["sf0.01"])
 def test_transit_model_beats_the_median(outcome):
-    relative_error = f"""SELECT avg(abs(predicted_days - delivery_days))
-                                / avg(abs((SELECT median(delivery_days) FROM {TRAINING}) - delivery_days))
-                         FROM result WHERE row_kind = 'holdout'"""
-    assert outcome.value(relative_error, uses="admitted_shipments") <= 0.85
+    median = outcome.value(f"SELECT median(delivery_days) FROM {TRAINING}", SHIPMENTS)
+    error = f"avg(abs(predicted_days - delivery_days)) / avg(abs({median} - delivery_days))"
+    assert outcome.value(f"SELECT {error} FROM result WHERE row_kind = 'holdout'") <= 0.85
 
 
 @outcomes_of(queries.stockout_model)
@@ -68,15 +69,17 @@ def test_every_recent_snapshot_gets_a_probability(outcome):
 
 @outcomes_of(queries.stockout_model, on=["sf0.01"])
 def test_stockout_model_ranks_empty_shelves_first(outcome):
-    area_under_curve = """SELECT avg((sign(e.stockout_probability - s.stockout_probability) + 1) / 2)
-                          FROM result e JOIN result s ON e.next_empty = s.next_empty + 1"""
+    area_under_curve = """
+        SELECT avg((sign(e.stockout_probability - s.stockout_probability) + 1) / 2)
+        FROM result e JOIN result s ON e.next_empty = s.next_empty + 1"""
     assert outcome.value(area_under_curve) >= 0.7
 
 
 @outcomes_of(queries.demand_forecast)
 def test_every_known_category_gets_a_forecast_for_every_day(outcome):
     cells = """SELECT c.category, forecast_date, coalesce(sum(quantity), 0)::BIGINT AS actual_units
-               FROM (SELECT DISTINCT category, DATE '2024-10-01' + unnest(range(92))::INTEGER AS forecast_date
+               FROM (SELECT DISTINCT category,
+                            DATE '2024-10-01' + unnest(range(92))::INTEGER AS forecast_date
                      FROM admitted_orders WHERE order_date < '2024-10-01') c
                LEFT JOIN admitted_orders o
                  ON o.category IS NOT DISTINCT FROM c.category AND order_date = forecast_date
@@ -89,7 +92,8 @@ def test_forecast_beats_the_daily_mean(outcome):
     relative_error = """
         SELECT sum(abs(forecast_units - actual_units)) / sum(abs(daily_mean - actual_units))
         FROM result r JOIN (
-            SELECT category, sum(quantity) / (DATE '2024-10-01' - min(min(order_date)) OVER ()) AS daily_mean
+            SELECT category,
+                   sum(quantity) / (DATE '2024-10-01' - min(min(order_date)) OVER ()) AS daily_mean
             FROM admitted_orders WHERE order_date < '2024-10-01' GROUP BY category
         ) m ON r.category IS NOT DISTINCT FROM m.category"""
     assert outcome.value(relative_error, uses="admitted_orders") <= 0.9
@@ -97,7 +101,8 @@ def test_forecast_beats_the_daily_mean(outcome):
 
 @outcomes_of(queries.customer_clusters)
 def test_every_buyer_gets_a_cluster(outcome):
-    buyers = """SELECT customer_id, (max(max(order_date)) OVER () - max(order_date))::INTEGER AS recency_days,
+    buyers = """SELECT customer_id,
+                       (max(max(order_date)) OVER () - max(order_date))::INTEGER AS recency_days,
                        count(*) AS order_count, sum(revenue) AS revenue
                 FROM admitted_orders GROUP BY customer_id"""
     assert_rows_are(outcome, buyers, "admitted_orders", "cluster_no")
@@ -106,7 +111,8 @@ def test_every_buyer_gets_a_cluster(outcome):
 @outcomes_of(queries.customer_clusters, on=["sf0.01"])
 def test_five_clusters_explain_most_of_the_spread(outcome):
     table = outcome.result.to_pandas()
-    features = np.log1p(table[["recency_days", "order_count", "revenue"]].astype(float).clip(lower=0))
+    measures = table[["recency_days", "order_count", "revenue"]].astype(float)
+    features = np.log1p(measures.clip(lower=0))
     features = (features - features.mean()) / features.std(ddof=0)
     within = features - features.groupby(table.cluster_no).transform("mean")
     assert set(table.cluster_no) == {1, 2, 3, 4, 5}
@@ -120,7 +126,7 @@ def test_each_transit_effect_is_the_best_given_the_others(outcome):
         f"""WITH members AS (
                 SELECT shipment_id, delivery_days, avg(delivery_days) OVER () AS overall,
                        unnest(['carrier', 'warehouse', 'customer']) AS factor,
-                       unnest([carrier_name, warehouse_id::VARCHAR, customer_id::VARCHAR]) AS member_label
+                       unnest([carrier_name, warehouse_id::TEXT, customer_id::TEXT]) AS member_label
                 FROM admitted_shipments WHERE {OBSERVED}
             ), residuals AS (
                 SELECT *, delivery_days - overall + effect_days
@@ -130,7 +136,7 @@ def test_each_transit_effect_is_the_best_given_the_others(outcome):
             SELECT shipment_count = count(*) AND abs(mean_days - avg(delivery_days)) < 1e-9
                    AND abs(effect_days - sum(unexplained) / (count(*) + 10)) < 2e-4
             FROM residuals GROUP BY factor, member_label, shipment_count, mean_days, effect_days""",
-        uses="admitted_shipments",
+        uses=SHIPMENTS,
     )
     assert checked == [(True,)] * outcome.result.num_rows
 
@@ -138,20 +144,19 @@ def test_each_transit_effect_is_the_best_given_the_others(outcome):
 def test_transit_effects_equal_a_dense_ridge_solution(cluster):
     dice = random.Random(3)
     parcels = [
-        (dice.choice("ABC"), dice.randrange(4), dice.choice([0, dice.randrange(15)]), dice.randrange(20))
-        for _ in range(300)
+        (dice.choice("ABC"), dice.randrange(4), customer, dice.randrange(20))
+        for customer in [0] * 150 + dice.choices(range(15), k=150)
     ]
     columns = "carrier_name string, warehouse_id bigint, customer_id bigint, delivery_days int"
     shipments = frame(cluster, columns, parcels).withColumn("date_source", F.lit("observed"))
     fitted = rows_of(effects.transit_effects(shipments), "factor", "member_label", "effect_days")
 
     factors = ["carrier", "warehouse", "customer"]
-    design = np.array(
-        [[str(row[factors.index(factor)]) == label for factor, label, _ in fitted] for row in parcels],
-        dtype=float,
-    )
+    members = [(factors.index(factor), label) for factor, label, _ in fitted]
+    design = np.array([[int(str(row[at]) == label) for at, label in members] for row in parcels])
     days = np.array([row[-1] for row in parcels])
-    ridge = np.linalg.solve(design.T @ design + 10 * np.eye(len(fitted)), design.T @ (days - days.mean()))
+    normal_matrix = design.T @ design + 10 * np.eye(len(members))
+    ridge = np.linalg.solve(normal_matrix, design.T @ (days - days.mean()))
     assert [effect for *_, effect in fitted] == pytest.approx(ridge, abs=1e-3)
 
 
@@ -176,7 +181,7 @@ def test_outliers_equal_clipping_in_exact_fractions(spark):
     orders, expected = [], []
     for product, all_cents in enumerate(cents_by_product):
         kept = {product * 1000 + place: Fraction(cents) for place, cents in enumerate(all_cents)}
-        orders += [(order, product, Decimal(int(cents)) / 100, False) for order, cents in kept.items()]
+        orders += [(order, product, Decimal(int(kept[order])) / 100, False) for order in kept]
         removed = []
         while True:
             mean = sum(kept.values()) / len(kept)
@@ -187,7 +192,8 @@ def test_outliers_equal_clipping_in_exact_fractions(spark):
             removed.append(far)
             kept = {order: cents for order, cents in kept.items() if order not in far}
         typical = pytest.approx(float(mean / 100))
-        expected += [(order, no, typical) for no, far in enumerate(removed, start=1) for order in far]
+        for pass_no, far in enumerate(removed, start=1):
+            expected += [(order, pass_no, typical) for order in far]
 
     columns = "order_id bigint, product_id bigint, unit_price decimal(18,2), price_filled boolean"
     found = prices.outliers(frame(spark, columns, orders))
@@ -200,14 +206,16 @@ def test_forecast_follows_season_growth_and_weekday_and_ignores_later_orders(spa
     def units(day):
         offset = (day - first).days
         in_season = -60 <= (offset + 182) % 364 - 182 < 60
-        return (6 if day.weekday() < 5 else 1) * (30 if in_season else 10) * (2 if offset >= -240 else 1)
+        growth = 2 if offset >= -240 else 1
+        return (6 if day.weekday() < 5 else 1) * (30 if in_season else 10) * growth
 
     past = [first - timedelta(back) for back in range(1, 729)]
     orders = [("seasonal", day, units(day)) for day in past]
     orders += [("seasonal", first, 10**6), ("new", first, 5)]
     columns = "category string, order_date date, quantity int"
-    forecast = demand.seasonal_forecast(frame(spark, columns, orders), ["category"], first, first + timedelta(13))
     days = [first + timedelta(ahead) for ahead in range(14)]
+    sold = frame(spark, columns, orders)
+    forecast = demand.seasonal_forecast(sold, ["category"], first, days[-1])
     assert rows_of(forecast, "category", "forecast_date", "forecast_units") == [
         ("seasonal", day, pytest.approx(units(day), rel=0.03)) for day in days
     ]

@@ -40,17 +40,18 @@ def test_lookup_splits_a_hot_id_that_a_plain_join_leaves_in_one_task(cluster, ho
         cluster.conf.set(f"spark.sql.adaptive.{setting}", value)
     cluster.conf.set("spark.sql.shuffle.partitions", "32")
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 1000)
-    facts = cluster.range(60_000, numPartitions=8).select(key.alias("key"), F.rand(1).alias("amount"))
+    facts = cluster.range(60_000, numPartitions=8).select(key, F.rand(1)).toDF("key", "amount")
     members = cluster.range(900).groupBy(F.col("id").alias("key")).agg(F.count("*").alias("weight"))
 
-    def totals(joined):
-        result = joined.groupBy("key").agg(F.sum(F.col("amount") * F.col("weight")))
-        return dict(result.collect()), "skew=true" in plan_of(result)
+    def totals(join):
+        twice = join(join(facts, members, "key", how), members.toDF("key", "bonus"), "key", how)
+        result = twice.groupBy("key").agg(F.sum(F.col("amount") * F.col("weight") + F.col("bonus")))
+        return dict(result.collect()), plan_of(result).count("skew=true")
 
-    plain, is_plain_split = totals(facts.join(members, "key", how))
-    looked_up, is_lookup_split = totals(joins.lookup(facts, members, "key", how))
+    plain, plain_splits = totals(lambda rows, *arguments: rows.join(*arguments))
+    looked_up, lookup_splits = totals(joins.lookup)
     assert looked_up == pytest.approx(plain)
-    assert is_lookup_split and not is_plain_split
+    assert (plain_splits, lookup_splits) == (0, 2)
 
 
 def test_as_of_lookup_finds_the_latest_earlier_state(cluster, dice):
@@ -78,7 +79,9 @@ def test_fan_out_spreads_a_hot_id_over_tasks(cluster):
     rows = [(0, number) for number in range(100)] + [(1, 0), (1, 0), (2, 0), (None, 0)]
     partners = [(0, number) for number in range(200)] + [(1, 5), (3, 5), (None, 5)]
     repeated = joins.fan_out(
-        frame(cluster, "key int, own int", rows), frame(cluster, "key int, other int", partners), "key"
+        frame(cluster, "key int, own int", rows),
+        frame(cluster, "key int, other int", partners),
+        "key",
     )
     expected = [(key, own, other) for key, own in rows for of, other in partners[:-1] if key == of]
     assert rows_of(repeated) == sorted(expected)
@@ -103,7 +106,8 @@ def test_keys_tell_copies_apart_and_survive_any_split_of_the_files(cluster):
     cluster.conf.set("spark.sql.files.maxRecordsPerFile", "700")
     cluster.conf.set("parquet.block.size", "1024")
     unstable = F.when(F.col("id") % 3 > 0, F.expr("uuid()")).alias("value")
-    keyed = ordering.surrogate_keys(cluster.range(5000, numPartitions=3).select(unstable), "key", 11)
+    rows = cluster.range(5000, numPartitions=3).select(unstable)
+    keyed = ordering.surrogate_keys(rows, "key", start=11)
     first_reading = rows_of(keyed)
     assert [key for key, _ in first_reading] == [*range(11, 5011)]
     cluster.conf.set("spark.sql.files.maxPartitionBytes", "8k")
@@ -126,7 +130,9 @@ def test_median_stays_exact_while_it_is_narrowed_down(spark, values):
 
 
 def test_histogram_quantile_interpolates_like_numpy(spark, dice):
-    histogram = [(group, value, dice.randint(1, 4)) for group in range(8) for value in range(0, 3 * group + 1, 3)]
+    histogram = [
+        (group, 3 * step, dice.randint(1, 4)) for group in range(8) for step in range(group + 1)
+    ]
     rows = frame(spark, "group int, value int, uses bigint", [*histogram, (3, None, 50)])
     found = quantiles.with_quantile(rows, ["group"], "value", "uses", 0.9, "p90")
     for group, p90 in rows_of(found, "group", "p90"):
@@ -174,9 +180,14 @@ def test_screening_gives_the_first_reason_and_takes_null_for_unmet(spark):
 
 
 def test_key_violations_are_counted_per_constraint(spark):
-    rows = frame(spark, "key bigint, name string, parent int", [(1, "a", 1), (1, "b", 9), (2, None, 9), (3, "c", None)])
+    values = [(1, "a", 1), (1, "b", 9), (2, None, 9), (3, "c", None)]
+    rows = frame(spark, "key bigint, name string, parent int", values)
     found = constraints.key_violations(rows, ["key", "name"], {"parent": spark.range(3)})
-    assert rows_of(found) == [("key", "unique", 2), ("name", "unique", 0), ("parent", "foreign_key", 2)]
+    assert rows_of(found) == [
+        ("key", "unique", 2),
+        ("name", "unique", 0),
+        ("parent", "foreign_key", 2),
+    ]
 
 
 def test_values_that_a_type_would_change_are_counted(spark):

@@ -17,7 +17,7 @@ from tests.support import Outcome
 
 @pytest.fixture
 def replay(spark, folders, tmp_path):
-    """Stream tables in three batches. The job dies after applying the second, before saving that."""
+    """Stream tables in three batches. The job dies between applying the second and saving that."""
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "2")
     chain = SupplyChain.open(session, folders["awkward"])
@@ -93,7 +93,8 @@ def test_positions_hold_the_newest_count(replay, assert_equals):
         replay(StockPositionStream, ["inventory"], ["products", "warehouses"]).read(),
         "stock_snapshots",
         """SELECT DISTINCT ON (warehouse_id, product_id)
-                  warehouse_id, product_id, inventory_date AS counted_at, stock_quantity, reorder_level,
+                  warehouse_id, product_id, inventory_date AS counted_at,
+                  stock_quantity, reorder_level,
                   CASE WHEN stock_quantity = 0 THEN 'stockout'
                        WHEN stock_quantity <= reorder_level THEN 'reorder' ELSE 'ok' END AS alert
            FROM stock_snapshots ORDER BY count_date DESC""",

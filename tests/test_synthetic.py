@@ -46,7 +46,8 @@ def test_values_stay_in_their_domains(generated):
     assert set(orders.customer_id) == set(generated["customers"].customer_id)
     assert set(orders.warehouse_id) == set(generated["warehouses"].warehouse_id)
     assert set(orders.carrier) == set(CARRIERS)
-    assert orders.order_date.dt.date.agg(["min", "max"]).tolist() == [date(2023, 1, 1), date(2024, 12, 31)]
+    assert orders.order_date.dt.date.between(date(2023, 1, 1), date(2024, 12, 31)).all()
+    assert orders.order_date.nunique() == 731
     assert (orders.quantity.min(), orders.quantity.mean()) == (1, pytest.approx(6, abs=0.1))
     assert orders.base_price.between(10, 500).all()
     relative_prices = orders.unit_price.astype(float) / orders.base_price.astype(float)
@@ -76,7 +77,8 @@ def test_rows_depend_on_the_seed_but_not_on_partitioning(spark):
 
 
 def test_fewer_rows_than_repeats_are_all_repeated(spark):
-    assert rows_of(defects.with_repeats(spark.range(2), "id", 10)) == [(0, 1), (0, 2), (1, 1), (1, 2)]
+    repeated = defects.with_repeats(spark.range(2), "id", 10)
+    assert rows_of(repeated) == [(0, 1), (0, 2), (1, 1), (1, 2)]
 
 
 @outcomes_of(queries.inject_shipment_defects)
@@ -121,7 +123,8 @@ def test_generated_orders_use_real_customers_and_products(outcome):
 @outcomes_of(queries.generate_shipments)
 def test_each_real_order_gets_one_shipment_from_a_real_warehouse(outcome):
     shipped = "SELECT order_id FROM result SEMI JOIN raw_warehouses USING (warehouse_id) ORDER BY 1"
-    assert outcome.sql(shipped) == outcome.sql("SELECT DISTINCT order_id FROM raw_orders ORDER BY 1")
+    ordered = "SELECT DISTINCT order_id FROM raw_orders ORDER BY 1"
+    assert outcome.sql(shipped) == outcome.sql(ordered)
 
 
 @outcomes_of(queries.generate_stock_counts)

@@ -30,7 +30,7 @@ from freightstar.schemas import (
 from freightstar.sources.raw import raw_tables
 from freightstar.warehouse.database import MONTH, Warehouse
 from freightstar.warehouse.integrity import IntegrityError
-from freightstar.warehouse.supply_chain import SupplyChain
+from freightstar.warehouse.supply_chain import save_views
 from tests.support import files_below, frame, rows_of
 
 TRACE = [
@@ -60,7 +60,7 @@ def built(spark, folders, root):
 def warehouse(spark, built, root, tmp_path):
     """A copy of the built warehouse to change, opened as a new application would open it."""
     shutil.copytree(root / "example.builds", tmp_path / "copied.builds")
-    yield Warehouse(spark, "copied", str(tmp_path))
+    yield Warehouse.open(spark, "copied", str(tmp_path))
     spark.sql("DROP DATABASE copied CASCADE")
 
 
@@ -110,9 +110,16 @@ def test_strict_refresh_refuses_before_it_drops_or_writes(spark, folders, built,
     assert spark.catalog.tableExists("example.fact_orders")
 
 
+def test_rebuild_refuses_to_delete_a_table_that_someone_else_stored(spark, warehouse, tmp_path):
+    spark.range(1).write.saveAsTable("copied.notes")
+    with pytest.raises(ValueError, match="notes"):
+        Warehouse.recreate(spark, "copied", str(tmp_path))
+    assert rows_of(spark.table("copied.notes")) == [(0,)]
+
+
 def test_database_name_cannot_carry_sql(spark):
     with pytest.raises(ValueError, match="database name"):
-        Warehouse(spark, "a` CASCADE; --")
+        Warehouse.open(spark, "a` CASCADE; --")
 
 
 def test_stopped_rebuild_resumes_without_redoing_or_mixing(spark, folders, warehouse, tmp_path):
@@ -172,9 +179,11 @@ def test_one_month_is_read_and_rewritten_by_itself(warehouse):
 
 def test_append_adds_only_new_orders_and_rewrites_nothing(spark, warehouse):
     day, price = date(2023, 1, 9), Decimal(1)
-    known, corrected, new, bad = [(key, day, 1, 1, 1, price) for key in (1, 5, 7)] + [(8, day, 1, 1, None, price)]
+    known, corrected, new = ((key, day, 1, 1, 1, price) for key in (1, 5, 7))
+    bad = (8, day, 1, 1, None, price)
     batch = frame(spark, RAW["orders"], [known, corrected, new, new, bad])
-    stored, files = rows_of(warehouse.read(FACT_ORDERS)), files_below(warehouse.location(FACT_ORDERS))
+    stored = rows_of(warehouse.read(FACT_ORDERS))
+    files = files_below(warehouse.location(FACT_ORDERS))
 
     append_orders(warehouse, batch, load_no=2)
     once = files_below(warehouse.location(FACT_ORDERS))
@@ -191,7 +200,8 @@ def test_append_adds_only_new_orders_and_rewrites_nothing(spark, warehouse):
 def test_customer_merge_keeps_keys_and_ignores_an_older_message_that_comes_later(spark, warehouse):
     def merge(*messages):
         updates = frame(spark, RAW_FEEDS["customer_updates"], messages)
-        return {row.customer_id: row for row in merge_customer_updates(warehouse, updates).collect()}
+        merged = merge_customer_updates(warehouse, updates)
+        return {row.customer_id: row for row in merged.collect()}
 
     keys = dict(rows_of(warehouse.read(DIM_CUSTOMER), "customer_id", "customer_key"))
     moved = (1, 2, None, "Canada", "apac", datetime(2024, 5, 2))
@@ -216,15 +226,18 @@ def test_shipment_corrections_replace_guesses_in_any_order(spark, folders, tmp_p
     newer = [message(1, 5, delivered=20, written=9), message(2, 9, delivered=2, written=1)]
     mixed = [message(3, 5, delivered=3, written=8), message(4, 9, delivered=4, written=1)]
     for batch in (newer, mixed, newer):
-        register.merge(frame(spark, RAW_FEEDS["shipment_updates"], batch), raw["orders"], clean["customers"])
+        updates = frame(spark, RAW_FEEDS["shipment_updates"], batch)
+        register.merge(updates, raw["orders"], clean["customers"])
 
     merged = rows_of(register.read(), "outcome", "shipment_id", "delivery_days", "on_time_flag")
-    assert [row for row in merged if row[0] != "kept"] == [("inserted", 9, 3, 1), ("replaced", 5, 19, 0)]
+    changed = [row for row in merged if row[0] != "kept"]
+    assert changed == [("inserted", 9, 3, 1), ("replaced", 5, 19, 0)]
     assert len(merged) == 9
 
 
-def test_saved_views_give_the_same_reports_without_the_raw_tables(spark, folders, tmp_path):
-    SupplyChain.open(spark, folders["example"]).save(str(tmp_path))
+def test_raw_tables_saved_views_and_the_star_give_the_same_report(spark, folders, built, root):
+    save_views(spark, raw_tables(spark, folders["example"]), str(root / "views"))
     from_raw = rows_of(executive_overview(spark, folders["example"]))
-    assert rows_of(executive_overview(spark, str(tmp_path))) == from_raw
     assert from_raw[-1][:5] == (True, None, Decimal("685.97"), 10, 210)
+    assert rows_of(executive_overview(spark, str(root / "views"))) == from_raw
+    assert rows_of(executive_overview(spark, str(root / "example.builds"))) == from_raw
