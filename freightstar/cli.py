@@ -5,6 +5,7 @@ import inspect
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from freightstar.catalog import find_queries
@@ -28,14 +29,14 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, show its result and return the exit status."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, query in find_queries().items():
-            print(f"{name:30} {_summary(query)}")
+        queries = find_queries().items()
+        print("".join(f"{name:30} {_summary(query)}\n" for name, query in queries), end="")
         return 0
     spark = build_session(args.master)
     try:
         result = args.run(spark, args)
-    except (FileNotFoundError, IntegrityError) as error:
-        print(f"freightstar: {error}", file=sys.stderr)
+    except (AnalysisException, FileNotFoundError, IntegrityError) as error:
+        print(f"freightstar: {str(error).splitlines()[0]}", file=sys.stderr)
         return 1
     if result is not None:
         result.show(args.show, truncate=False)

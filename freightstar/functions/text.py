@@ -53,4 +53,4 @@ def known_region(label: Column | str) -> Column:
 
 def standard_region(label: Column | str) -> Column:
     """One spelling per region label: a sales region's name, or else the label in title case."""
-    return F.coalesce(known_region(label), title_case(strip(label)))
+    return F.coalesce(known_region(label), title_case(F.lower(strip(label))))

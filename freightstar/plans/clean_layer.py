@@ -23,7 +23,10 @@ def write_clean_layer(
     The outputs are ``clean_<table>.csv`` and ``data_quality_report.csv``; a later run replaces
     them. The report is taken from the written files, so it describes what a reader will get.
     """
-    clean = clean_tables(raw_tables(spark, raw_dir), rules)
+    raw = raw_tables(spark, raw_dir)
+    # All inputs are opened first, so that a missing one leaves the earlier outputs whole.
+    run_together(spark, [partial(raw.get, name) for name in raw])
+    clean = clean_tables(raw, rules)
     written = read_clean_layer(spark, clean_dir)
     Location(spark, clean_dir).make_folder()
 

@@ -52,9 +52,11 @@ def sales(orders: DataFrame, by: Sequence[str]) -> DataFrame:
 def average_stock(counts: DataFrame, period: Period, by: Sequence[str]) -> DataFrame:
     """The ``avg_units_held`` of each warehouse and product, labelled by ``by`` and ready to sum."""
     day, units = F.col("count_date"), F.col("stock_quantity")
-    held = F.coalesce(F.avg(F.when(day >= F.lit(period.first), units)), F.max_by(units, day))
+    mean_within = F.avg(F.when(day.between(period.first, period.last), units))
+    last_known = F.max_by(units, F.when(day <= period.last, day))
+    held = F.coalesce(mean_within, last_known, F.lit(0))
     return (
-        snapshots(counts.where(day <= F.lit(period.last)), by)
+        snapshots(counts, by)
         .groupBy(*dict.fromkeys([*SHELF, *by]))
         .agg(held.alias("avg_units_held"))
         .select(*by, "avg_units_held")
@@ -80,7 +82,7 @@ def turnover(chain: SupplyChain, by: Sequence[str], period: Period | None = None
         by,
         chain.products.select(*by),
         sold.select(*by, "units_sold"),
-        average_stock(chain.counts, period, by),
+        average_stock(chain.counts.where(F.col("count_date") <= period.last), period, by),
     )
     return with_stock_ratios(totals, period.days)
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from freightstar.functions.numbers import quotient
 from freightstar.sources.folders import Location
 from freightstar.sources.literal import literal_table
 
@@ -176,7 +177,7 @@ def id_bucket(column: str, run_length: int = 2**20, buckets: int = 1024) -> Colu
 
     Runs of consecutive ids share a bucket, so changes to recent records touch few of them.
     """
-    return F.pmod(F.floor(F.col(column) / run_length), F.lit(buckets)).cast("int")
+    return F.pmod(quotient(F.col(column), run_length), F.lit(buckets)).cast("int")
 
 
 def _published(folder: Location, pattern: str) -> list[str]:

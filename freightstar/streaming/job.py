@@ -1,13 +1,12 @@
 """What the streaming jobs share: saved progress, keyed state and batches that can be replayed."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from freightstar.rules import DEFAULT_RULES, Rules
+from freightstar.session import session_defaults
 from freightstar.sources.scratch import temporary_table
 
 # A row counts however late it comes, so there is no watermark and state grows with the keys seen.
@@ -58,7 +57,7 @@ class StreamJob(ABC):
                 self.apply(stored, batch_id)
 
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        with _defaults(self.spark, _STATE_SETTINGS):
+        with session_defaults(self.spark, _STATE_SETTINGS):
             return (
                 self.changes()
                 .writeStream.outputMode("update")
@@ -71,16 +70,3 @@ class StreamJob(ABC):
     def catch_up(self) -> None:
         """Process everything that has arrived, and stop."""
         self.start().awaitTermination()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply those settings that the session leaves open, while a stream takes its copy of them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -67,7 +67,9 @@ class Warehouse:
 
     def read(self, table: Table) -> DataFrame:
         """A table's rows. Facts also have ``year_month``; a filter on it skips other months."""
-        return self.spark.table(self._name(table))
+        if path := self.location(table):
+            return self._scan(table, path)
+        raise FileNotFoundError(f"{self.database}.{table.name} has not been loaded")
 
     def read_or_empty(self, table: Table) -> DataFrame:
         """A table's rows, or none if it has not been stored yet."""
@@ -76,7 +78,7 @@ class Warehouse:
     def store(self, table: Table, rows: DataFrame) -> None:
         """Replace a table, or raise ``IntegrityError`` and leave it as it was."""
         draft = self.write_draft(table, rows)
-        enforce(table, self.spark.read.schema(_stored_schema(table)).parquet(draft), self.read)
+        enforce(table, self._scan(table, draft), self.read)
         self._versions(table).publish(draft)
         self._register(table, draft)
 
@@ -104,11 +106,12 @@ class Warehouse:
         Without ``rows`` the month's own rows are laid out afresh, which merges the small files of
         many appends. Corrected rows must keep their keys.
         """
-        if rows is None:
-            rows = self.read(table).where(F.col(MONTH) == month)
-        rows = materialize(rows.to(table.schema))
-        if not rows.where(month_label_of_key(table.split_by) != month).isEmpty():
-            raise IntegrityError(f"not all rows for {table.name} lie in {month}")
+        stored = self.read(table).where(F.col(MONTH) == month)
+        rows = materialize((stored if rows is None else rows).to(table.schema))
+        old = stored.select(table.primary_key, MONTH)
+        new = rows.select(table.primary_key, month_label_of_key(table.split_by))
+        if not old.exceptAll(new).union(new.exceptAll(old)).isEmpty():
+            raise IntegrityError(f"the rows of {table.name} must keep their keys and month {month}")
         enforce(table, rows, self.read)
         writer = _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.location(table))
@@ -139,6 +142,9 @@ class Warehouse:
         if table.split_by:
             self.spark.catalog.recoverPartitions(name)
 
+    def _scan(self, table: Table, path: str) -> DataFrame:
+        return self.spark.read.schema(_stored_schema(table)).parquet(path)
+
     def _name(self, table: Table) -> str:
         return f"`{self.database}`.`{table.name}`"
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from pathlib import PurePosixPath
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,10 +38,9 @@ class SupplyChain:
     @classmethod
     def open(cls, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> Self:
         """Views of a folder of raw tables, of saved views, or of a warehouse's builds."""
-        root, _, name = str(folder).rstrip("/").rpartition("/")
-        if name.endswith(BUILDS_SUFFIX):
-            warehouse = Warehouse.open(spark, name.removesuffix(BUILDS_SUFFIX), root or ".")
-            return cls(star_views(warehouse, rules), rules)
+        name = PurePosixPath(folder)
+        if name.suffix == BUILDS_SUFFIX and (build := Versions(spark, folder).latest()):
+            return cls(star_views(Warehouse(spark, name.stem, build), rules), rules)
         if saved := _saved_views(spark, folder).latest():
             return cls(LazyTables(RAW, lambda view: spark.read.parquet(f"{saved}/{view}")), rules)
         return cls.from_raw(raw_tables(spark, folder), rules)

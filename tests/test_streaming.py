@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from freightstar.plain_sql import standalone
+from freightstar.plain_sql import statement
 from freightstar.sources.raw import stream_raw
 from freightstar.streaming.orders import DailyRevenueStream, OrderFactStream
 from freightstar.streaming.shipments import OpenShipmentStream, ShipmentFlagStream
@@ -51,64 +51,37 @@ def replay(spark, folders, tmp_path):
 
 @pytest.fixture
 def assert_equals(folders):
-    def compare(rows, uses, sql):
-        outcome = Outcome("stream", "awkward", folders["awkward"], rows.toArrow())
-        outcome.assert_equals(standalone(f"-- uses: {uses}\n{sql}") if uses else sql)
+    def compare(rows, sql):
+        Outcome("stream", "awkward", folders["awkward"], rows.toArrow()).assert_equals(sql)
 
     return compare
 
 
 def test_each_order_is_loaded_or_rejected_exactly_once(replay, assert_equals):
     job = replay(OrderFactStream, ["orders"], ["customers", "products"])
-    assert_equals(job.read(), "fact_orders", "FROM fact_orders")
+    assert_equals(job.read(), statement("fact_orders"))
     assert_equals(
         job.rejected().select("order_id", "reason"),
-        "quarantine_fact_rows",
-        """SELECT record_id AS order_id, reason FROM quarantine_fact_rows
-           WHERE table_name = 'fact_orders'""",
+        f"""SELECT record_id AS order_id, reason FROM ({statement("quarantine_fact_rows")})
+            WHERE table_name = 'fact_orders'""",
     )
 
 
 def test_daily_revenue_counts_late_orders_and_no_copies(replay, assert_equals):
-    assert_equals(
-        replay(DailyRevenueStream, ["orders"], ["customers", "products"]).read(),
-        "admitted_orders",
-        """SELECT order_date, category, count(*) AS order_count, sum(quantity)::BIGINT AS units,
-                  sum(revenue) AS revenue
-           FROM admitted_orders GROUP BY order_date, category""",
-    )
+    job = replay(DailyRevenueStream, ["orders"], ["customers", "products"])
+    assert_equals(job.read(), statement("daily_revenue"))
 
 
 def test_shipments_meet_their_orders_whichever_comes_first(replay, assert_equals):
-    assert_equals(
-        replay(ShipmentFlagStream, ["shipments", "orders"], ["customers"]).read(),
-        "clean_shipments",
-        """SELECT DISTINCT * EXCLUDE (warehouse_id, carrier, customer_id)
-           FROM clean_shipments SEMI JOIN raw_orders USING (order_id)""",
-    )
+    job = replay(ShipmentFlagStream, ["shipments", "orders"], ["customers"])
+    assert_equals(job.read(), statement("flagged_shipments"))
 
 
 def test_positions_hold_the_newest_count(replay, assert_equals):
-    assert_equals(
-        replay(StockPositionStream, ["inventory"], ["products", "warehouses"]).read(),
-        "stock_snapshots",
-        """SELECT DISTINCT ON (warehouse_id, product_id)
-                  warehouse_id, product_id, inventory_date AS counted_at,
-                  stock_quantity, reorder_level,
-                  CASE WHEN stock_quantity = 0 THEN 'stockout'
-                       WHEN stock_quantity <= reorder_level THEN 'reorder' ELSE 'ok' END AS alert
-           FROM stock_snapshots ORDER BY count_date DESC""",
-    )
+    job = replay(StockPositionStream, ["inventory"], ["products", "warehouses"])
+    assert_equals(job.read(), statement("current_positions"))
 
 
 def test_shipments_count_only_in_the_group_of_their_newest_message(replay, assert_equals):
-    assert_equals(
-        replay(OpenShipmentStream, ["shipment_updates"]).read(),
-        None,
-        """SELECT carrier, warehouse_id, count(*) AS shipment_count,
-                  count(*) - count(delivery_date) AS open_count,
-                  min(ship_date) FILTER (delivery_date IS NULL) AS oldest_open_date
-           FROM (SELECT DISTINCT ON (shipment_id) * FROM raw_shipment_updates
-                 ORDER BY updated_at DESC, update_id DESC)
-           GROUP BY carrier, warehouse_id""",
-    )
+    job = replay(OpenShipmentStream, ["shipment_updates"])
+    assert_equals(job.read(), statement("open_shipments"))

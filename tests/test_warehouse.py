@@ -102,8 +102,10 @@ def test_rows_that_break_a_constraint_are_never_published(built, column, value,
     assert built.location(FACT_ORDERS) == before
 
 
-def test_strict_refresh_refuses_before_it_drops_or_writes(spark, folders, built, root):
+def test_refresh_refuses_bad_input_before_it_drops_or_writes(spark, folders, built, root):
     before = files_below(str(root))
+    with pytest.raises(FileNotFoundError):
+        refresh(spark, str(root / "mistyped"), "example", str(root))
     with pytest.raises(IntegrityError, match=r"Orders.unit_price \(1 rows\)"):
         refresh(spark, folders["example"], "example", str(root), strict=True)
     assert files_below(str(root)) == before
@@ -163,7 +165,7 @@ def test_supplier_without_a_product_is_set_aside(spark, warehouse):
 
 
 def test_one_month_is_read_and_rewritten_by_itself(warehouse):
-    february = warehouse.read(FACT_ORDERS).where(F.col(MONTH) == "2023-02")
+    february = warehouse.spark.table("copied.fact_orders").where(F.col(MONTH) == "2023-02")
     assert all("=2023-02/" in path for path in february.inputFiles())
 
     before = files_below(warehouse.location(FACT_ORDERS))
@@ -173,8 +175,10 @@ def test_one_month_is_read_and_rewritten_by_itself(warehouse):
     quantities = rows_of(warehouse.read(FACT_ORDERS), "order_id", "quantity")
     assert quantities == [(1, 2), (2, 9), (3, 1), (4, 4)]
 
-    with pytest.raises(IntegrityError, match="2024-01"):
-        warehouse.rewrite_month(FACT_INVENTORY, "2024-01", warehouse.read(FACT_INVENTORY))
+    inventory = warehouse.read(FACT_INVENTORY)
+    for too_many_or_few in (inventory, inventory.where("stock_quantity = 0")):
+        with pytest.raises(IntegrityError, match="2024-01"):
+            warehouse.rewrite_month(FACT_INVENTORY, "2024-01", too_many_or_few)
 
 
 def test_append_adds_only_new_orders_and_rewrites_nothing(spark, warehouse):
