@@ -39,7 +39,7 @@ def clean_customers(customers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
 
     Typed regions contradict the country too often to be trusted; see ``compare_regions``.
     """
-    first = first_per_key(customers.drop("region"), ["customer_id"], ["line_no"])
+    first = first_per_key(customers, "customer_id", "line_no")
     return first.drop("line_no").withColumn("region", rules.region_of(F.col("country")))
 
 

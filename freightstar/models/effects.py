@@ -83,7 +83,9 @@ def _shared_effects(
 ) -> np.ndarray:
     # Partitioned and sorted by customer once, so that the steps shuffle only their small sums.
     cached = routes.select("customer_id", "carrier_slot", "warehouse_slot", "parcels", "days")
-    cached = cached.repartition("customer_id").sortWithinPartitions("customer_id").persist()
+    partitions = max(len(routes.inputFiles()), 1)
+    cached = cached.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
+    cached.persist()
     customer = Window.partitionBy("customer_id")
 
     def left_by_customers(amount: Column) -> np.ndarray:

@@ -4,22 +4,26 @@ These are aggregations, not windows: each task first reduces its own rows to one
 with very many rows sends one row per task through the shuffle. They also work on streams.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def first_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
-) -> DataFrame:
-    """Each key's row with the lowest ``order``. Rows that tie in ``order`` must be copies."""
-    return _pick(rows, keys, order, F.min_by)
+def first_per_key(rows: DataFrame, key: str, position: str) -> DataFrame:
+    """Each key's row with the lowest ``position``, which must be unique and never null.
+
+    Columns are picked one by one, so that Spark reads only those that a query goes on to use.
+    """
+    others = (name for name in rows.columns if name != key)
+    return rows.groupBy(key).agg(*(F.min_by(name, position).alias(name) for name in others))
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Each key's row with the highest ``order``, in which null is lower than any value."""
-    return _pick(rows, keys, order, F.max_by)
+def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's row with the highest ``order``. Rows that tie in ``order`` must be copies."""
+    others = (name for name in rows.columns if name not in keys)
+    last = F.max_by(F.struct(*others), F.struct(*order)).alias("_last")
+    return rows.groupBy(*keys).agg(last).select(*keys, "_last.*")
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -37,14 +41,3 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
         .where("_is_new")
         .select(*stream.columns)
     )
-
-
-def _pick(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    choose: Callable[[Column, Column], Column],
-) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys]
-    chosen = choose(F.struct(*others), F.struct(*order)).alias("_chosen")
-    return rows.groupBy(*keys).agg(chosen).select(*keys, "_chosen.*")

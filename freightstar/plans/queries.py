@@ -6,6 +6,8 @@ read back from what was stored. That shows what a load would do before it touche
 
 import uuid
 from collections import ChainMap
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +32,25 @@ from freightstar.warehouse.database import MONTH, Warehouse
 from freightstar.warehouse.staging import staged_tables
 
 
-def scratch_database(spark: SparkSession) -> tuple[str, str]:
-    """An unused database name, and a root for it that lasts until the application ends."""
-    return f"trial_{uuid.uuid4().hex}", scratch_folder(spark, "warehouse")
+@contextmanager
+def scratch_database(spark: SparkSession) -> Iterator[tuple[str, str]]:
+    """An unused database name and a root for it.
+
+    The name leaves the catalog with the block. The files stay until the application ends, so
+    results that read them remain valid.
+    """
+    name = f"trial_{uuid.uuid4().hex}"
+    try:
+        yield name, scratch_folder(spark, "warehouse")
+    finally:
+        spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")
+
+
+@contextmanager
+def scratch_warehouse(spark: SparkSession) -> Iterator[Warehouse]:
+    """An empty warehouse in a scratch database."""
+    with scratch_database(spark) as (name, root):
+        yield Warehouse.open(spark, name, root)
 
 
 def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,43 +59,48 @@ def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     # Cleaning never changes a carrier, so the shipments need not be joined to their orders here.
     carriers = raw["shipments"].withColumnRenamed("carrier", "carrier_name")
     staging = ChainMap({"shipments": carriers}, staged_tables(clean_tables(raw)))
-    warehouse = Warehouse.open(spark, *scratch_database(spark))
-    StarLoad(warehouse, staging=staging).load_dimensions()
-    return control_totals.dimension_totals(warehouse, staging)
+    with scratch_warehouse(spark) as warehouse:
+        StarLoad(warehouse, staging=staging).load_dimensions()
+        return control_totals.dimension_totals(warehouse, staging)
 
 
 def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the three facts and reconcile staged, repeated, rejected and loaded rows."""
-    load = StarLoad(Warehouse.open(spark, *scratch_database(spark)))
-    load.load_staging(clean_tables(raw_tables(spark, data_dir)))
-    load.load_star()
-    return control_totals.fact_totals(load.warehouse)
+    with scratch_warehouse(spark) as warehouse:
+        load = StarLoad(warehouse)
+        load.load_staging(clean_tables(raw_tables(spark, data_dir)))
+        load.load_star()
+        return control_totals.fact_totals(warehouse)
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the whole warehouse and return its control totals for every calendar month."""
-    return control_totals.monthly_totals(refresh(spark, data_dir, *scratch_database(spark)))
+    with scratch_database(spark) as (name, root):
+        return control_totals.monthly_totals(refresh(spark, data_dir, name, root))
 
 
 def cluster_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store orders and shipments by month, rewrite the latest month, and list every month."""
-    warehouse = Warehouse.open(spark, *scratch_database(spark))
-    load = StarLoad(warehouse, staging=staged_tables(clean_tables(raw_tables(spark, data_dir))))
-    load.load_dimensions(table for table in DIMENSIONS if table is not DIM_SUPPLIER)
-    load.load_orders_and_shipments()
-
-    def rewrite_latest_month(table: Table) -> None:
-        if latest := extent(warehouse.read(table), MONTH)[1]:
-            warehouse.rewrite_month(table, latest)
-
-    clustered = (FACT_ORDERS, FACT_SHIPMENTS)
-    run_together(spark, [partial(rewrite_latest_month, table) for table in clustered])
-    return control_totals.month_folders(warehouse, clustered)
+    staging = staged_tables(clean_tables(raw_tables(spark, data_dir)))
+    facts = (FACT_ORDERS, FACT_SHIPMENTS)
+    with scratch_warehouse(spark) as warehouse:
+        load = StarLoad(warehouse, staging=staging)
+        load.load_dimensions(table for table in DIMENSIONS if table is not DIM_SUPPLIER)
+        load.load_orders_and_shipments()
+        run_together(spark, [partial(_rewrite_latest_month, warehouse, fact) for fact in facts])
+        return control_totals.month_folders(warehouse, facts)
 
 
 def upsert_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the customer dimension, merge the change messages into it and return the result."""
     raw = raw_tables(spark, data_dir)
-    warehouse = Warehouse.open(spark, *scratch_database(spark))
-    StarLoad(warehouse, staging=staged_tables(clean_tables(raw))).load_dimensions([DIM_CUSTOMER])
-    return merge_customer_updates(warehouse, raw["customer_updates"])
+    staging = staged_tables(clean_tables(raw))
+    with scratch_warehouse(spark) as warehouse:
+        StarLoad(warehouse, staging=staging).load_dimensions([DIM_CUSTOMER])
+        return merge_customer_updates(warehouse, raw["customer_updates"])
+
+
+def _rewrite_latest_month(warehouse: Warehouse, fact: Table) -> None:
+    _, latest = extent(warehouse.read(fact), MONTH)
+    if latest:
+        warehouse.rewrite_month(fact, latest)

@@ -134,9 +134,9 @@ def _raw_views(raw: Tables, rules: Rules, keep: Callable[[str, DataFrame], DataF
 
     builders = {
         "customers": lambda: clean_customers(raw["customers"], rules),
-        "products": lambda: raw["products"].distinct(),
+        "products": lambda: raw["products"].dropDuplicates(["product_id"]),
         "suppliers": suppliers,
-        "warehouses": lambda: raw["warehouses"].distinct(),
+        "warehouses": lambda: raw["warehouses"].dropDuplicates(["warehouse_id"]),
         "orders": orders,
         "shipments": shipments,
         "inventory": inventory,

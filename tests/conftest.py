@@ -1,14 +1,12 @@
 """The shared session and data sets, and query results that are computed once for all tests."""
 
 import os
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from freightstar.session import build_session
 from tests.datasets import awkward_tables, write_tables
-from tests.support import Outcome, plan_of
+from tests.support import QueryRunner
 from tests.worked_example import write_example
 
 
@@ -50,31 +48,15 @@ def folders(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def plans():
-    """The physical plans of the shared results, and of all that was stored on the way to them."""
-    return []
-
-
-@pytest.fixture(scope="session")
-def _all_outcomes(request, spark, folders, plans):
-    """Run the queries that the selected tests ask for, several at a time."""
-
-    def run(query, dataset):
-        result = query(spark, folders[dataset])
-        plans.append(plan_of(result))
-        return Outcome(query.__name__, dataset, folders[dataset], result.toArrow())
-
-    def write_and_record(writer, *args, write=DataFrameWriter.parquet, **options):
-        plans.append(plan_of(writer._df))
-        write(writer, *args, **options)
-
-    calls = (item.callspec.params for item in request.session.items if hasattr(item, "callspec"))
-    wanted = dict.fromkeys(call["outcome"] for call in calls if "outcome" in call)
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
-        patch.setattr(DataFrameWriter, "parquet", write_and_record)
-        return {key: pool.submit(run, *key) for key in wanted}
+def runner(spark, folders):
+    return QueryRunner(spark, folders)
 
 
 @pytest.fixture
-def outcome(request, _all_outcomes):
-    return _all_outcomes[request.param].result()
+def outcome(request, runner):
+    """The result that a test asks for. The first test to ask runs those of its whole suite."""
+    if request.param not in runner.outcomes:
+        suite = (item for item in request.session.items if item.path.parent == request.path.parent)
+        calls = (item.callspec.params for item in suite if hasattr(item, "callspec"))
+        runner.run_all(dict.fromkeys(call["outcome"] for call in calls if "outcome" in call))
+    return runner.outcomes[request.param].result()

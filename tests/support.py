@@ -1,13 +1,14 @@
 """Helpers for building small DataFrames and for checking results with DuckDB."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from freightstar import plain_sql
@@ -93,5 +94,32 @@ class Outcome:
         return connection
 
 
+class QueryRunner:
+    """Runs queries several at a time, and notes the plans of all they return or store."""
+
+    def __init__(self, spark: SparkSession, folders: Mapping[str, str]) -> None:
+        self._spark = spark
+        self._folders = folders
+        self.outcomes: dict[tuple[Query, str], Future[Outcome]] = {}
+        self.plans: list[str] = []
+
+    def run_all(self, runs: Iterable[tuple[Query, str]]) -> None:
+        """Run each query on its data set. A failure is raised when that outcome is asked for."""
+        write = DataFrameWriter.parquet
+
+        def note_and_write(writer, *arguments, **options):
+            self.plans.append(plan_of(writer._df))
+            write(writer, *arguments, **options)
+
+        with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+            patch.setattr(DataFrameWriter, "parquet", note_and_write)
+            self.outcomes |= {run: pool.submit(self._run, *run) for run in runs}
+
+    def _run(self, query: Query, dataset: str) -> Outcome:
+        result = query(self._spark, self._folders[dataset])
+        self.plans.append(plan_of(result))
+        return Outcome(query.__name__, dataset, self._folders[dataset], result.toArrow())
+
+
 def _within_float_error(value):
     return pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value

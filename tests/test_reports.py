@@ -117,7 +117,8 @@ def test_filters_and_column_choices_reach_the_scans(cluster, folders):
     orders = SupplyChain.open(cluster, folders["sf0.01"]).orders
     plan = plan_of(revenue.total_revenue(orders.where("order_date >= '2024-10-01'"), ["region"]))
     assert "GreaterThanOrEqual(order_date,2024-10-01)" in plan
-    assert "struct<line_no:bigint,customer_id:bigint,segment:string,country:string>" in plan
+    assert "struct<line_no:bigint,customer_id:bigint,country:string>" in plan
+    assert "struct<product_id:bigint,base_price:decimal(18,2)>" in plan
 
 
 def test_plan_that_uses_the_orders_twice_reads_them_once(spark, folders):
