@@ -11,7 +11,7 @@ from freightstar.functions.numbers import clip_lower, line_amount, whole_number,
 from freightstar.functions.text import standard_region
 from freightstar.operators.combine import stack
 from freightstar.operators.dedupe import first_per_key
-from freightstar.operators.joins import lookup
+from freightstar.operators.joins import lookup, lookup_with_copies
 from freightstar.operators.quantiles import exact_median
 from freightstar.rules import DEFAULT_RULES, Rules
 from freightstar.schemas import CLEAN
@@ -76,9 +76,8 @@ def with_list_price(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Add ``base_price`` to the orders that lack a price. The many others skip the join."""
     unpriced = F.col("unit_price").isNull()
     price_list = products.select("product_id", "base_price").distinct()
-    return stack(
-        [orders.where(~unpriced), lookup(orders.where(unpriced), price_list, "product_id", "left")]
-    )
+    listed = lookup_with_copies(orders.where(unpriced), price_list, "product_id", "left")
+    return stack([orders.where(~unpriced), listed])
 
 
 def fill_prices(orders: DataFrame) -> DataFrame:
@@ -98,7 +97,7 @@ def clean_shipments(
 
     Columns beyond those of the raw table are carried along at the end.
     """
-    linked = lookup(shipments, order_origins(orders, customers), "order_id", "left")
+    linked = lookup_with_copies(shipments, order_origins(orders, customers), "order_id", "left")
     standard = CLEAN["shipments"].names
     carried = (name for name in shipments.columns if name not in standard)
     return rate_deliveries(repair_dates(linked, rules), rules).select(*standard, *carried)

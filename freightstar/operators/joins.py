@@ -8,8 +8,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from freightstar.operators.combine import stack
+
 BROADCAST_ROW_LIMIT = 1_000_000
 
+# An id is crowded if it has at least this many rows, and at least one in a hundred of all.
+CROWD_ROWS = 100_000
+_MOST_CROWDS = 100
+
 
 def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
     """Have a narrow table of a known size broadcast; a larger one is joined by shuffle."""
@@ -45,6 +51,17 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), conditions, how).drop(*aliases.values())
 
 
+def lookup_with_copies(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """A ``lookup`` for rows that still hold their copies, at the cost of a pass over their ids.
+
+    Adaptive execution measures partitions in compressed bytes, and copies compress so well that a
+    task full of them looks small. So crowded ids are counted here, and their rows are not shuffled
+    at all: their few matches are broadcast.
+    """
+    ordinary, crowds = _join_crowds(rows, table, on, how)
+    return stack([lookup(ordinary, table, on, how), *crowds])
+
+
 def lookup_as_of(
     rows: DataFrame,
     states: DataFrame,
@@ -83,12 +100,14 @@ def fan_out(rows: DataFrame, partners: DataFrame, on: str, block_size: int = 16)
     very many. Here each id's partners are split into blocks of about ``block_size``, and rows are
     repeated per block and spread evenly first. What a task writes then follows what it reads.
     """
+    rows, crowds = _join_crowds(rows, partners, on, "inner")
     block_counts = partners.groupBy(on).agg(F.ceil(F.count("*") / block_size).alias("_blocks"))
     own_block = F.pmod(F.xxhash64(*partners.columns), F.col("_blocks"))
     every_block = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_blocks") - 1))
     blocked = lookup(partners, block_counts, on).withColumn("_block", own_block).drop("_blocks")
     spread = lookup(rows, block_counts, on).withColumn("_block", every_block).drop("_blocks")
-    return lookup(spread.hint("rebalance"), blocked, [on, "_block"]).drop("_block")
+    repeated = lookup(spread.hint("rebalance"), blocked, [on, "_block"]).drop("_block")
+    return stack([repeated, *crowds])
 
 
 def grid(rows: DataFrame, members: DataFrame, member: str, block_size: int = 1024) -> DataFrame:
@@ -106,3 +125,25 @@ def grid(rows: DataFrame, members: DataFrame, member: str, block_size: int = 102
     spread = rows.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     cells = lookup(spread, broadcast_if_small(packed, value_count), "_block")
     return cells.select(*rows.columns, F.explode("_members").alias(member))
+
+
+def _join_crowds(
+    rows: DataFrame, table: DataFrame, on: str, how: str
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Join the rows of crowded ids by broadcast. Returns the other rows, and that result if any."""
+    # Null is sketched as 0, so the two are crowded together; that changes no result.
+    key = F.coalesce(F.col(on), F.lit(0))
+    commonest = F.call_function("approx_top_k", key, F.lit(_MOST_CROWDS), F.lit(5 * _MOST_CROWDS))
+    total, counts = rows.agg(F.count("*"), commonest).first()
+    crowded = [item for item, count in counts if count >= max(CROWD_ROWS, total / _MOST_CROWDS)]
+    if not crowded:
+        return rows, []
+    matches = table.where(F.col(on).isin(crowded))
+    match_count = matches.count()
+    if match_count > BROADCAST_ROW_LIMIT:
+        return rows, []
+    crowd = rows.where(key.isin(crowded))
+    if match_count > len(crowded):
+        # These rows are about to multiply, so they are spread evenly first.
+        crowd = crowd.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.where(~key.isin(crowded)), [lookup(crowd, F.broadcast(matches), on, how)]

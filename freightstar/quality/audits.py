@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from freightstar.cleaning.tables import fill_prices, repair_dates, with_list_price
 from freightstar.functions.numbers import or_zero, within_int_range
 from freightstar.operators.combine import side_by_side, stack
-from freightstar.operators.joins import grid, lookup
+from freightstar.operators.joins import grid, lookup, lookup_with_copies
 from freightstar.rules import DEFAULT_RULES, Rules
 from freightstar.sources.tables import Tables
 from freightstar.warehouse.stock import SHELF
@@ -30,8 +30,8 @@ def repairs_by_rule(raw: Tables, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
     undated = F.col("ship_date").isNull()
     order_dates = raw["orders"].select("order_id", "order_date").distinct()
-    needing_order = lookup(raw["shipments"].where(undated), order_dates, "order_id", "left")
-    shipments = repair_dates(stack([raw["shipments"].where(~undated), needing_order]), rules)
+    linked = lookup_with_copies(raw["shipments"].where(undated), order_dates, "order_id", "left")
+    shipments = repair_dates(stack([raw["shipments"].where(~undated), linked]), rules)
 
     orders = fill_prices(with_list_price(raw["orders"], raw["products"]))
     is_negative = F.col("stock_level") < 0

@@ -5,11 +5,13 @@ row. Each one attaches all columns of the parent tables it is given: attributes
 surrogate keys for a load. Parents must have one row per id.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightstar.cleaning.tables import fill_prices, rate_deliveries, repair_dates
-from freightstar.operators.joins import lookup
+from freightstar.operators.joins import lookup, lookup_with_copies
 from freightstar.operators.screening import Screening
 from freightstar.rules import DEFAULT_RULES, Rules
 
@@ -70,7 +72,7 @@ def screen_counts(
 ) -> Screening:
     """A staged stock count needs a known product and warehouse, a quantity and a calendar day."""
     return Screening(
-        _link(_link_warehouse(counts, warehouses), products, "product"),
+        _link_warehouse(_link(counts, products, "product", lookup_with_copies), warehouses),
         {
             "unknown_product": _is_known("product"),
             "unknown_warehouse": _is_known("warehouse"),
@@ -87,8 +89,8 @@ def count_requirements(rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
     }
 
 
-def _link(rows: DataFrame, parent: DataFrame, name: str) -> DataFrame:
-    return lookup(rows, parent.withColumn(f"_known_{name}", F.lit(True)), f"{name}_id", "left")
+def _link(rows: DataFrame, parent: DataFrame, name: str, join: Callable = lookup) -> DataFrame:
+    return join(rows, parent.withColumn(f"_known_{name}", F.lit(True)), f"{name}_id", "left")
 
 
 def _link_warehouse(rows: DataFrame, warehouses: DataFrame) -> DataFrame:

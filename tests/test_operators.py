@@ -54,6 +54,17 @@ def test_lookup_splits_a_hot_id_that_a_plain_join_leaves_in_one_task(cluster, ho
     assert (plain_splits, lookup_splits) == (0, 2)
 
 
+@pytest.mark.parametrize("crowded", [7, 0, None, 999])
+def test_copies_of_one_row_are_joined_without_meeting_in_one_task(cluster, monkeypatch, crowded):
+    monkeypatch.setattr(joins, "CROWD_ROWS", 500)
+    key = F.when(F.col("id") % 3 == 0, crowded).otherwise(F.col("id") % 500)
+    rows = cluster.range(3000, numPartitions=8).select(key.alias("key"))
+    table = cluster.range(400).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    joined = joins.lookup_with_copies(rows, table, "key", "left")
+    assert rows_of(joined) == rows_of(rows.join(table, "key", "left"))
+    assert max(rows_per_task(joined)) < 500
+
+
 def test_as_of_lookup_finds_the_latest_earlier_state(cluster, dice):
     def day():
         return DAY_ZERO + timedelta(dice.randrange(60))
@@ -75,7 +86,10 @@ def test_as_of_lookup_finds_the_latest_earlier_state(cluster, dice):
     ]
 
 
-def test_fan_out_spreads_a_hot_id_over_tasks(cluster):
+@pytest.mark.parametrize("crowd_rows, broadcast_limit", [(1000, 1000), (50, 1000), (50, 10)])
+def test_fan_out_spreads_a_hot_id_over_tasks(cluster, monkeypatch, crowd_rows, broadcast_limit):
+    monkeypatch.setattr(joins, "CROWD_ROWS", crowd_rows)
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", broadcast_limit)
     rows = [(0, number) for number in range(100)] + [(1, 0), (1, 0), (2, 0), (None, 0)]
     partners = [(0, number) for number in range(200)] + [(1, 5), (3, 5), (None, 5)]
     repeated = joins.fan_out(
