@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from freightstar.llm.text import whole_text
 from freightstar.operators.joins import lookup
 from freightstar.operators.ordering import SLICE, range_slices
 
+ROW_KEY = ["row_id", "row_hash"]
+
 
 def partition_count(spark: SparkSession) -> int:
     """The number of shuffle partitions that the session was given."""
@@ -32,11 +35,26 @@ def totals_before(rows: DataFrame, order: Sequence[Column | str], **values: Colu
     return sliced.join(F.broadcast(lifts), SLICE).withColumns(lifted).drop(SLICE)
 
 
-def lookup_digest(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
-    """Join on a text or binary column so that adaptive execution can split a very common value."""
+def lookup_value(rows: DataFrame, table: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join on text or bytes so that adaptive execution can split a hot value. Null matches null."""
     hashed = F.xxhash64(on)
     table = table.withColumn("_hashed", hashed).withColumnRenamed(on, "_value")
-    same = F.col(on) == F.col("_value")
-    return lookup(rows.withColumn("_hashed", hashed), table, "_hashed", how, same).drop(
-        "_hashed", "_value"
-    )
+    same = F.col(on).eqNullSafe(F.col("_value"))
+    joined = lookup(rows.withColumn("_hashed", hashed), table, "_hashed", how, same)
+    return joined.drop("_hashed", "_value")
+
+
+def row_key(*others: Column | str) -> list[Column]:
+    """The ``ROW_KEY`` columns, by which a document is found again if its id is null or shared.
+
+    Rows have the same key if they agree in ``doc_id``, ``text`` and the other columns given.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    parts = F.coalesce(doc_id, F.lit(0)), F.xxhash64(doc_id, whole_text(), *others)
+    return [part.alias(name) for part, name in zip(parts, ROW_KEY)]
+
+
+def fetch_rows(documents: DataFrame, wanted: DataFrame, *others: Column | str) -> DataFrame:
+    """Add to each wanted ``ROW_KEY`` one document that has it, as the struct ``row``."""
+    keyed = documents.select(*row_key(*others), F.struct("*").alias("row"))
+    return keyed.dropDuplicates(ROW_KEY).join(wanted, ROW_KEY)

@@ -6,14 +6,35 @@ The folder holds ``documents`` (``doc_id``, ``text``, ``source``), ``labels`` (`
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from freightstar.llm.exact_dedup import ExactDedupStream
+from freightstar.llm.mixing import Mix, repeating_weights
 from freightstar.llm.packing import cut_documents, pack_pieces
+from freightstar.llm.quality import LikelihoodRatio, judge_quality
+from freightstar.llm.repeats import remove_repeats
+from freightstar.llm.simhash import near_duplicates
 from freightstar.llm.token_store import TokenStore
 from freightstar.llm.tokenizer import TextEncoder
+from freightstar.llm.toxicity import ClassifierChain
+from freightstar.llm.url_filter import ALLOW, BLOCK, judge_urls
 from freightstar.llm.warc import read_archives, write_archives
+from freightstar.operators.joins import broadcast_if_small
+from freightstar.sources.literal import literal_table
 from freightstar.sources.scratch import scratch_folder
 
 SEQUENCE_TOKENS = 2048
+REPEAT_BYTES = 400
+SHINGLE_WORDS = 3
+BIT_DISTANCE = 2
+TOXIC_THRESHOLD = 0.5
+URL_RULES = (
+    (ALLOW, "com", "/"),
+    (BLOCK, "example.com", "/en/"),
+    (ALLOW, "www.example.com", "/en/"),
+    (BLOCK, "net", "/es/"),
+    (BLOCK, "net", "/fr/"),
+)
 
 
 def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,6 +45,18 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     return _with_checksum(store.documents())
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove all passages of 400 bytes that occur twice, and say what each document loses."""
+    cut = remove_repeats(read_table(spark, folder, "documents"), REPEAT_BYTES)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages as WARC archives, and read back what each record says."""
     archives = scratch_folder(spark, "archives")
@@ -38,6 +71,57 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return plan_sequences(read_table(spark, folder, "documents"))
 
 
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix the sources to their weights, and say how many words each document gives."""
+    return weighted_mix(read_table(spark, folder, "documents")).summary()
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each document its SimHash fingerprint and its group of near duplicates."""
+    grouped = near_duplicates(read_table(spark, folder, "documents"), SHINGLE_WORDS, BIT_DISTANCE)
+    return grouped.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a classifier chain fitted on the labelled ones."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    scored = toxicity_chain(spark, folder).score(documents)
+    toxic = (F.col("toxic_probability") >= TOXIC_THRESHOLD).alias("toxic")
+    return scored.select("doc_id", toxic, "toxic_probability", "spam_probability")
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Allow or block every page by the longest rule that fits its URL; without one, allow it."""
+    columns = StructType.fromDDL("action string, host string, path string")
+    return judge_urls(read_table(spark, folder, "pages"), literal_table(spark, URL_RULES, columns))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream all documents through exact deduplication, and say which row of each text stays."""
+    stream = ExactDedupStream(spark, f"{folder}/documents.parquet", scratch_folder(spark, "copies"))
+    stream.catch_up()
+    return stream.read().withColumnRenamed("digest", "text_sha256")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Judge every document by the base rules and by its likeness to those labelled as good."""
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id")
+    trusted = documents.join(broadcast_if_small(good, good.count()), "doc_id", "left_semi")
+    return judge_quality(documents, LikelihoodRatio.fit(documents, trusted)).drop("text")
+
+
+def toxicity_chain(spark: SparkSession, folder: str) -> ClassifierChain:
+    """The chain for a folder's labels: ``spam``, which is a quality of 0, and then ``toxic``."""
+    labels = read_table(spark, folder, "labels").withColumn("spam", F.col("quality") == 0)
+    return ClassifierChain.fit(read_table(spark, folder, "documents"), labels, ["spam", "toxic"])
+
+
+def weighted_mix(documents: DataFrame) -> Mix:
+    """One and a half times the words, from sources weighted 3, 1, 2 and read at most twice."""
+    return Mix(documents, repeating_weights(documents, (3, 1, 2)), total=1.5, max_repeats=2)
+
+
 def plan_sequences(documents: DataFrame) -> DataFrame:
     """The rows of ``packed_sequences`` for any documents."""
     encoder = TextEncoder.from_file("word_bpe_49k.json", end_id=0, by_word=True)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freightstar.llm.files import MANIFEST, Folder, start_output
-from freightstar.llm.frames import lookup_digest, partition_count, totals_before
+from freightstar.llm.frames import lookup_value, partition_count, totals_before
 from freightstar.llm.text import whole_text
 from freightstar.llm.warc_records import Page, info_record, page_record, read_page_records
 from freightstar.llm.workers import map_rows
@@ -100,7 +100,7 @@ def _repeated_payloads(index: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    return lookup_digest(index, originals, "content").select("page_id", "content", "original")
+    return lookup_value(index, originals, "content").select("page_id", "content", "original")
 
 
 def _sort_into_shards(records: DataFrame, repeats: DataFrame, cuts: list[int]) -> DataFrame:

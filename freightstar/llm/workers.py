@@ -9,7 +9,8 @@ from zipfile import ZipFile
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -59,6 +60,18 @@ def map_rows(
     return map_batches(rows, run, schema)
 
 
+def column_function(
+    spark: SparkSession, step: Callable[[pa.Array], pa.Array], result: str
+) -> Callable[[Column | str], Column]:
+    """A function of one column that runs a step on portions of its values."""
+    ship_library(spark)
+
+    def run(values: pa.Array) -> pa.Array:
+        return pa.concat_arrays([step(portion) for portion in portions(values)])
+
+    return F.arrow_udf(run, result)
+
+
 def runs_of(items: Iterable[Item], size: int, weigh: Callable[[Item], int]) -> Iterator[list[Item]]:
     """Consecutive items in lists, each of which ends as soon as it weighs ``size``."""
     run, weight = [], 0

@@ -3,12 +3,15 @@
 import os
 import random
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from freightstar import plain_sql
 from tests.support import frame
 
 _SYLLABLES = ["ka", "lo", "mi", "né", "su", "tor", "ven", "ß", "qui", "an", "ol", "re"]
@@ -62,3 +65,12 @@ def sample_rows(table: str, *columns: str, scale: str = "sf0.01") -> list[tuple]
 def plain_tokenizer(name: str) -> Tokenizer:
     """A tokenizer straight from its file."""
     return Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
+
+
+def by_plain_sql(name: str, folder: str) -> tuple[list[str], list[tuple]]:
+    """The columns and sorted rows that DuckDB gives for a query's plain statement."""
+    connection = duckdb.connect()
+    for path in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(path)).create_view(path.stem)
+    result = connection.sql(plain_sql.statement(name))
+    return result.columns, in_order(result.fetchall())
