@@ -90,22 +90,12 @@ class _Builder:
         if not len(rows):
             return index
 
-        # Suffixes that gain the same first symbol keep their order, which gives their new rows.
-        symbols = bwt[rows]
-        by_symbol = np.argsort(bwt, kind="stable")
-        is_last = np.zeros(self.size, bool)
-        is_last[rows] = True
-        new_order = np.argsort(symbols, kind="stable")
-        ranks = np.empty_like(rows)
-        ranks[new_order] = np.flatnonzero(is_last.take(by_symbol))
-
-        # Their new neighbours come from the nearest rows with that symbol, above and below.
-        above, below = (by_symbol.take(ranks + step, mode="clip") for step in (-1, 1))
-        above = np.where(bwt[above] == symbols, above, rows)
-        below = np.where(bwt[below] == symbols, below, rows)
+        # Suffixes that gain the same first symbol keep their order, so a row's rank by symbol and
+        # row gives the new row. Its neighbours come from the nearest rows with that symbol.
+        ranks, above, below = _rank_by_symbol(bwt, rows)
         with_above, with_below = _extended_prefixes(lcp, above, rows, below)
 
-        new_rows = ranks + len(rows)
+        new_rows, new_order = ranks + len(rows), np.argsort(ranks)
         self.size += len(rows)
         self._strings, self._rows = strings[new_order], new_rows[new_order]
         is_old = np.ones(self.size, bool)
@@ -117,6 +107,22 @@ class _Builder:
         return Index(new_bwt, new_lcp[:-1])
 
 
+def _rank_by_symbol(bwt: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The rows' ranks, and the nearest rows above and below with the same symbol, or their own."""
+    kind = np.uint32 if len(bwt) < 1 << 24 else np.uint64
+    keys = np.multiply(bwt, len(bwt), dtype=kind)
+    keys += np.arange(len(bwt), dtype=kind)
+    own = keys[rows]
+    keys.sort()
+    ranks = np.searchsorted(keys, own)
+
+    def nearest(step: int) -> np.ndarray:
+        symbols, near = np.divmod(keys.take(ranks + step, mode="clip").astype(np.int64), len(bwt))
+        return np.where(symbols == bwt[rows], near, rows)
+
+    return ranks, nearest(-1), nearest(1)
+
+
 def _extended_prefixes(
     lcp: np.ndarray, above: np.ndarray, rows: np.ndarray, below: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:

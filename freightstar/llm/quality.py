@@ -29,7 +29,7 @@ class LikelihoodRatio:
     log_ratios: list[int] = field(repr=False)
 
     @classmethod
-    def fit(cls, raw: DataFrame, trusted: DataFrame, buckets: int = 10_000) -> "LikelihoodRatio":
+    def fit(cls, raw: DataFrame, trusted: DataFrame, buckets: int = 65_536) -> "LikelihoodRatio":
         """Count the words and word pairs of every ``text`` of both tables.
 
         The trusted counts are smoothed towards the raw distribution, by a few sightings a bucket.
@@ -62,7 +62,7 @@ def judge_quality(
     documents: DataFrame,
     model: LikelihoodRatio,
     *,
-    threshold: float = -0.12,
+    threshold: float = -0.1,
     min_words: int = 50,
     max_repeat_percent: int = 50,
 ) -> DataFrame:
