@@ -7,7 +7,8 @@ A label is reduced to a key in three steps, and the most used label of a key is
    that is used far more often (``Acme Freight, night service``);
 3. *typo*: a key one edit away from a far more common one joins it (``Austrlia``).
 
-Labels are never compared in pairs: keys one edit apart share a pattern, which serves as a join key.
+Keys one edit apart share a pattern, which serves as a join key. A long key would have very many
+long patterns, so it is joined on its two halves instead, one of which an edit leaves whole.
 """
 
 from collections.abc import Mapping, Sequence
@@ -27,8 +28,8 @@ LABEL_COLUMNS: Mapping[str, Sequence[tuple[str, str]]] = {
     "category": (("products", "category"),),
 }
 
-# Between shorter names one edit is no sign of a slip (Iran, Iraq), and longer text is no name.
-_NAME_LENGTHS = (5, 100)
+# The length at which typos stop being found by patterns and start being found by halves.
+_LONG_KEY = 64
 
 
 def count_labels(raw: Tables) -> DataFrame:
@@ -41,11 +42,14 @@ def count_labels(raw: Tables) -> DataFrame:
     return uses.dropna().groupBy("label_kind", "label").agg(F.count("*").alias("row_count"))
 
 
-def canonical_labels(label_counts: DataFrame, dominance: int = 10) -> DataFrame:
+def canonical_labels(
+    label_counts: DataFrame, dominance: int = 10, min_target_length: int = 5
+) -> DataFrame:
     """Add each label's ``canonical_label`` and the ``match_rule`` that led there.
 
     A remark or typo is resolved only towards a label used at least ``dominance`` times as often.
-    A canonical label always maps to itself.
+    The target of a typo also needs ``min_target_length`` letters, since between short names one
+    edit is no sign of a slip (Iran, Iraq). A canonical label always maps to itself.
     """
     if dominance < 2:
         raise ValueError("dominance must be at least 2")
@@ -54,21 +58,24 @@ def canonical_labels(label_counts: DataFrame, dominance: int = 10) -> DataFrame:
         F.sum("row_count").alias("uses"),
         F.min_by("label", F.struct(-F.col("row_count"), F.length("label"), "label")).alias("name"),
     )
+    # Keys with digits have no typos, since "Line 1" and "Line 2" are different things.
+    names = keys.where(F.col("key").rlike(r"\A[\p{L}\p{M}]++\z"))
+    typos = stack(find(names, min_target_length) for find in (_short_typos, _long_typos))
     links = (
-        stack([_remark_links(keys), _typo_links(keys)])
+        stack([_remark_links(keys), typos.withColumn("rule", F.lit("typo"))])
         .where(F.col("target_uses") >= F.col("uses") * dominance)
         .groupBy("label_kind", "key")
         .agg(F.max(F.struct("target_uses", "target", "rule")).alias("best"))
         .select("label_kind", "key", "best.target", "best.rule")
     )
-    names = keys.select(
+    spellings = keys.select(
         "label_kind", F.col("key").alias("target"), F.col("name").alias("canonical_label")
     )
     own_rule = F.when(F.col("label") == F.col("canonical_label"), "canonical")
     return (
         labels.join(_follow_to_the_end(links), ["label_kind", "key"], "left")
         .withColumn("target", F.coalesce("target", "key"))
-        .join(names, ["label_kind", "target"])
+        .join(spellings, ["label_kind", "target"])
         .select(
             "label_kind",
             "label",
@@ -92,12 +99,11 @@ def _remark_links(keys: DataFrame) -> DataFrame:
     )
 
 
-def _typo_links(keys: DataFrame) -> DataFrame:
+def _short_typos(keys: DataFrame, min_target_length: int) -> DataFrame:
     """Link each key to the most used key of each of its patterns.
 
     A pattern is the key with one letter blanked out, with a blank put in, or with two neighbours
     marked and sorted. Keys that share one differ by one wrong, missing, extra or swapped letter.
-    Keys with digits take no part, since ``Line 1`` and ``Line 2`` are different things.
     """
     key, length = F.col("key"), F.length("key")
 
@@ -110,13 +116,42 @@ def _typo_links(keys: DataFrame) -> DataFrame:
         return F.array(with_gap(0, F.lit("_")), with_gap(1, F.lit("_")), with_gap(2, either_way))
 
     patterns = F.flatten(F.transform(F.sequence(F.lit(0), length), patterns_at))
-    listed = keys.where(length.between(*_NAME_LENGTHS) & key.rlike(r"\A[\p{L}\p{M}]++\z")).select(
+    listed = keys.where(length <= _LONG_KEY).select(
         "label_kind", "key", "uses", F.explode(patterns).alias("pattern")
     )
-    leaders = listed.groupBy("label_kind", "pattern").agg(
-        F.max("uses").alias("target_uses"), F.max_by(key, F.struct("uses", key)).alias("target")
+    leader = F.max_by(key, F.struct("uses", key)).alias("target")
+    leaders = (
+        listed.where(length >= min_target_length)
+        .groupBy("label_kind", "pattern")
+        .agg(F.max("uses").alias("target_uses"), leader)
     )
-    return listed.join(leaders, ["label_kind", "pattern"]).withColumn("rule", F.lit("typo"))
+    return listed.join(leaders, ["label_kind", "pattern"])
+
+
+def _long_typos(keys: DataFrame, min_target_length: int) -> DataFrame:
+    """Link each key to the more used ones that share a half of it and are one edit away."""
+    key, target, length = F.col("key"), F.col("target"), F.length("key")
+    # Halves are sized for the shorter key of a pair, and leave room for a swap between them.
+    sizes = [F.floor((length - spare) / 2) for spare in (1, 2)]
+    halves = F.array(*(F.xxhash64(end(key, size)) for end in (F.left, F.right) for size in sizes))
+    listed = keys.where(length >= _LONG_KEY).select(
+        "label_kind", F.explode(F.array_distinct(halves)).alias("half"), "key", "uses"
+    )
+    targets = listed.where(length >= min_target_length).withColumnsRenamed(
+        {"key": "target", "uses": "target_uses"}
+    )
+    pairs = listed.join(targets, ["label_kind", "half"]).where("target_uses > uses")
+
+    letters = F.zip_with(F.split(key, ""), F.split(target, ""), lambda own, its: F.array(own, its))
+    places = F.transform(letters, lambda pair, at: F.struct(at.alias("at"), pair.alias("pair")))
+    changes = F.filter(places, lambda place: ~place["pair"][0].eqNullSafe(place["pair"][1]))
+    first, second = F.get(changes, 0), F.get(changes, 1)
+    is_swap = (
+        (F.size(changes) == 2)
+        & (second["at"] == first["at"] + 1)
+        & (second["pair"] == F.reverse(first["pair"]))
+    )
+    return pairs.where((F.levenshtein(key, target, 1) == 1) | is_swap)
 
 
 def _follow_to_the_end(links: DataFrame) -> DataFrame:

@@ -2,26 +2,30 @@
 
 Rows with equal features carry no more information than their count and mean outcome. So one
 aggregation reduces the training data, and the solver's passes cost the same however many rows
-there were.
+there were. Every value that occurs gets a coefficient, however many there are; a ridge penalty
+keeps those of rare values near 0, which is what unseen ones get.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightstar.functions import as_column
+from freightstar.functions.numbers import INT_MAX
 from freightstar.sources.scratch import materialize
 
 # Each feature is a combination of columns; every value of it gets a coefficient.
 Features = Mapping[str, Sequence[Column | str]]
 
-# Rarer values than these count as average, as unseen ones do. Their rows still train the rest.
-_COEFFICIENTS = 2048
+# Each coefficient is held back as if by this many more rows with an average outcome.
+_PENALTY = 10
 
 
 @dataclass(frozen=True)
@@ -45,15 +49,14 @@ class AdditiveModel:
         count, lowest, highest = cells.agg(F.sum("weight"), F.min("label"), F.max("label")).first()
         if lowest == highest:
             return cls(features, None, prior if lowest is None else lowest)
-        encoder = CountVectorizer(inputCol="_terms", outputCol="_vector", vocabSize=_COEFFICIENTS)
-        regression = GeneralizedLinearRegression(
-            family=family,
-            featuresCol="_vector",
-            weightCol="weight",
-            predictionCol="_prediction",
-            regParam=10 / count,
-            tol=1e-3,
+        if family == "binomial":
+            cells, regression = _by_outcome(cells), LogisticRegression()
+        else:
+            regression = LinearRegression()
+        regression.setParams(
+            weightCol="weight", regParam=_PENALTY / count, standardization=False, tol=1e-4
         )
+        encoder = CountVectorizer(inputCol="_terms", outputCol="features", vocabSize=INT_MAX)
         return cls(features, Pipeline(stages=[encoder, regression]).fit(cells), prior)
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
@@ -61,7 +64,16 @@ class AdditiveModel:
         if self.pipeline is None:
             return rows.withColumn(name, F.lit(float(self.constant)))
         scored = self.pipeline.transform(rows.withColumn("_terms", _terms(self.features)))
-        return scored.select(*rows.columns, F.col("_prediction").alias(name))
+        is_chance = "probability" in scored.columns
+        expected = vector_to_array("probability")[1] if is_chance else F.col("prediction")
+        return scored.select(*rows.columns, expected.alias(name))
+
+
+def _by_outcome(cells: DataFrame) -> DataFrame:
+    """Split each cell's weight between the labels 0 and 1."""
+    outcome = F.explode(F.lit([0.0, 1.0])).alias("outcome")
+    weight = F.col("weight") * (1 - F.abs(F.col("outcome") - F.col("label")))
+    return cells.select("*", outcome).withColumns({"weight": weight, "label": F.col("outcome")})
 
 
 def _terms(features: Features) -> Column:

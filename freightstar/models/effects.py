@@ -1,24 +1,22 @@
 """How many days of transit each carrier, warehouse and customer adds, by ridge regression.
 
-There is one unknown per customer, far too many to hold in one place. But once the carrier and
-warehouse effects are fixed, a customer's effect is just its damped mean residual. Putting that in
-leaves a small linear system in carriers and warehouses alone, which conjugate gradients solve with
-one pass over the data per step. Customer effects never leave the executors.
+Once the carrier and warehouse effects are fixed, a customer's effect is just its damped mean
+residual. Putting that in leaves a linear system in carriers and warehouses alone, which conjugate
+gradients solve with one pass over the data per step. Its vectors are tables with a row per
+``slot``, so there may be any number of members; only dot products reach the driver.
 """
 
 from collections.abc import Callable
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightstar.operators.combine import stack
-from freightstar.operators.joins import broadcast_if_small
+from freightstar.operators.joins import broadcast_if_small, lookup
 from freightstar.operators.ordering import surrogate_keys
 from freightstar.sources.scratch import materialize
 
-# Carriers and warehouses together; their effects travel to the tasks as one vector.
-MAX_SHARED_EFFECTS = 1_000_000
+_SHARED = ("carrier", "warehouse")
 
 
 def transit_effects(
@@ -37,85 +35,95 @@ def transit_effects(
         .agg(F.count("*").alias("parcels"), F.sum("delivery_days").alias("days"))
         .withColumn("warehouse", F.col("warehouse_id").cast("string"))
     )
+    partitions = max(len(routes.inputFiles()), 1)
     summary = parcels.alias("shipment_count"), (days / parcels).alias("mean_days")
-    listed = routes.unpivot(["parcels", "days"], ["carrier", "warehouse"], "factor", "member_label")
+    listed = routes.unpivot(["parcels", "days"], list(_SHARED), "factor", "member_label")
     members = surrogate_keys(listed.groupBy("factor", "member_label").agg(*summary), "slot", 0)
     size, mean = members.agg(
         F.count("*"), F.sum(F.col("mean_days") * F.col("shipment_count")) / F.sum("shipment_count")
     ).first()
-    if size > MAX_SHARED_EFFECTS:
-        raise ValueError(f"{size} carriers and warehouses; unify the carrier names first")
-
-    for factor in ("carrier", "warehouse"):
+    for factor in _SHARED:
         slots = members.where(F.col("factor") == factor).select("member_label", "slot")
         routes = routes.join(broadcast_if_small(slots.toDF(factor, f"{factor}_slot"), size), factor)
-    excess = F.col("days") - F.col("parcels") * F.lit(mean)
-    shared = _shared_effects(routes, members, excess, penalty, tolerance)
 
-    own_effect = F.sum(excess - _explained(shared)) / (parcels + penalty)
-    customers = routes.groupBy(
-        F.lit("customer").alias("factor"), F.col("customer_id").cast("string").alias("member_label")
-    ).agg(*summary, own_effect.alias("effect_days"))
-    others = members.withColumn("effect_days", _entry(shared, "slot")).drop("slot")
-    return stack([others, customers])
+    def explained_by(effects: DataFrame, rows: DataFrame) -> DataFrame:
+        for factor in _SHARED:
+            entries = broadcast_if_small(effects.toDF(f"{factor}_slot", f"{factor}_effect"), size)
+            rows = lookup(rows, entries, f"{factor}_slot")
+        both = F.col("carrier_effect") + F.col("warehouse_effect")
+        return rows.withColumn("explained", F.col("parcels") * both)
 
+    def multiply(effects: DataFrame) -> DataFrame:
+        left = _left_by_customers(explained_by(effects, cached), F.col("explained"), penalty)
+        return left.union(effects.select("slot", penalty * effects[1]))
 
-def conjugate_gradients(
-    multiply: Callable[[np.ndarray], np.ndarray],
-    target: np.ndarray,
-    diagonal: np.ndarray,
-    tolerance: float,
-) -> np.ndarray:
-    """Solve ``multiply(x) = target`` until each residual over ``diagonal`` is within tolerance."""
-    solution, residual = np.zeros_like(target), target
-    direction = scaled = residual / diagonal
-    while np.abs(scaled).max(initial=0) > tolerance:
-        image, energy = multiply(direction), residual @ scaled
-        step = energy / (direction @ image)
-        solution, residual = solution + step * direction, residual - step * image
-        scaled = residual / diagonal
-        direction = scaled + (residual @ scaled) / energy * direction
-    return solution
-
-
-def _shared_effects(
-    routes: DataFrame, members: DataFrame, excess: Column, penalty: float, tolerance: float
-) -> np.ndarray:
+    excess = F.col("days") - F.col("parcels") * F.lit(mean)
     # Partitioned and sorted by customer once, so that the steps shuffle only their small sums.
-    cached = routes.select("customer_id", "carrier_slot", "warehouse_slot", "parcels", "days")
-    partitions = max(len(routes.inputFiles()), 1)
-    cached = cached.repartition(partitions, "customer_id").sortWithinPartitions("customer_id")
-    cached.persist()
-    customer = Window.partitionBy("customer_id")
-
-    def left_by_customers(amount: Column) -> np.ndarray:
-        """Per carrier and warehouse, the part of an amount that customer effects do not absorb."""
-        absorbed = F.sum("amount").over(customer) / (F.sum("parcels").over(customer) + penalty)
-        left = cached.withColumn("amount", amount).withColumn(
-            "left", F.col("amount") - F.col("parcels") * absorbed
-        )
-        by_slot = left.withColumn("slot", F.explode(F.array("carrier_slot", "warehouse_slot")))
-        return _vector(by_slot.groupBy("slot").agg(F.sum("left")))
-
+    cached = routes.drop(*_SHARED).repartition(partitions, "customer_id")
+    cached = cached.sortWithinPartitions("customer_id").persist()
     try:
-        return conjugate_gradients(
-            multiply=lambda effects: left_by_customers(_explained(effects)) + penalty * effects,
-            target=left_by_customers(excess),
-            diagonal=_vector(members.select("slot", "shipment_count")) + penalty,
-            tolerance=tolerance,
-        )
+        diagonal = members.select("slot", F.col("shipment_count") + penalty)
+        target = _left_by_customers(cached, excess, penalty)
+        shared = conjugate_gradients(multiply, target, diagonal, tolerance)
     finally:
         cached.unpersist()
 
+    own_effect = F.sum(excess - F.col("explained")) / (parcels + penalty)
+    label = F.col("customer_id").cast("string").alias("member_label")
+    customers = (
+        explained_by(shared, routes)
+        .groupBy(F.lit("customer").alias("factor"), label)
+        .agg(*summary, own_effect.alias("effect_days"))
+    )
+    return stack([members.join(shared.toDF("slot", "effect_days"), "slot").drop("slot"), customers])
+
+
+def conjugate_gradients(
+    multiply: Callable[[DataFrame], DataFrame],
+    target: DataFrame,
+    diagonal: DataFrame,
+    tolerance: float,
+) -> DataFrame:
+    """Solve ``multiply(x) = target`` until each residual over ``diagonal`` is within tolerance.
 
-def _explained(effects: np.ndarray) -> Column:
-    return F.col("parcels") * (_entry(effects, "carrier_slot") + _entry(effects, "warehouse_slot"))
+    A vector has a ``slot`` and one more column. In the target and in products, a slot may have
+    several rows, which are added up.
+    """
+    solution, residual = F.col("solution"), F.col("residual")
+    direction, image, scale = F.col("direction"), F.col("image"), 1 / F.col("diagonal")
+    state = _beside(diagonal.toDF("slot", "diagonal"), target.toDF("slot", "residual"))
+    state = state.withColumns({"solution": F.lit(0.0), "direction": scale * residual})
+    while True:
+        state = _beside(state, multiply(state.select("slot", direction)).toDF("slot", "image"))
+        worst, curvature, energy, overlap, image_energy = state.agg(
+            F.max(F.abs(scale * residual)),
+            F.sum(direction * image),
+            F.sum(scale * residual * residual),
+            F.sum(scale * residual * image),
+            F.sum(scale * image * image),
+        ).first()
+        if worst is None or worst <= tolerance:
+            return state.select("slot", solution)
+        step = energy / curvature
+        carried = max(1 - step * (2 * overlap - step * image_energy) / energy, 0.0)
+        state = (
+            state.withColumns(
+                {"solution": solution + step * direction, "residual": residual - step * image}
+            )
+            .withColumn("direction", scale * residual + carried * direction)
+            .drop("image")
+        )
 
 
-def _entry(vector: np.ndarray, slot: str) -> Column:
-    # As one string, the vector reaches the JVM in a single call and is parsed once.
-    return F.get(F.from_json(F.lit(str(vector.tolist())), "array<double>"), F.col(slot).cast("int"))
+def _beside(vectors: DataFrame, terms: DataFrame) -> DataFrame:
+    both = stack([vectors, terms])
+    sums = (F.sum(name).alias(name) for name in both.columns[1:])
+    return materialize(both.groupBy("slot").agg(*sums))
 
 
-def _vector(by_slot: DataFrame) -> np.ndarray:
-    return np.array([value for _, value in sorted(by_slot.collect())], dtype=float)
+def _left_by_customers(routes: DataFrame, amount: Column, penalty: float) -> DataFrame:
+    """Per carrier and warehouse, the parts of an amount that customer effects do not absorb."""
+    customer = Window.partitionBy("customer_id")
+    absorbed = F.sum(amount).over(customer) / (F.sum("parcels").over(customer) + penalty)
+    left = routes.withColumn("left", amount - F.col("parcels") * absorbed)
+    return left.select(F.explode(F.array("carrier_slot", "warehouse_slot")).alias("slot"), "left")

@@ -28,10 +28,8 @@ def predicted_days(shipments: DataFrame, cutoff: date, rules: Rules = DEFAULT_RU
     """Predicted transit days of the ``holdout`` shipments, and of all with ``repaired`` dates."""
     shipments = _model_input(shipments)
     training = shipments.where(_is_observed() & (F.col("delivery_date") < F.lit(cutoff)))
-    # A parcel that was lost for months should not lengthen the estimate for its whole lane.
-    ceiling = training.agg(F.percentile_approx("delivery_days", 0.99)).first()[0]
-    usual_days = F.least("delivery_days", F.lit(ceiling))
-    model = AdditiveModel.fit(training, _features(), usual_days, "gaussian", rules.days_to_deliver)
+    days = F.col("delivery_days")
+    model = AdditiveModel.fit(training, _features(), days, "gaussian", rules.days_to_deliver)
     wanted = shipments.where(~_is_observed() | (F.col("ship_date") >= F.lit(cutoff)))
     return model.predict(wanted, "expected").select(
         "shipment_id",

@@ -109,7 +109,18 @@ def test_bad_lines_are_set_aside_whole_and_harm_no_other(spark, tmp_path):
 
 
 def test_rare_spellings_join_a_common_label_and_real_neighbours_stay_apart(spark):
+    long = "Grandduchy" * 15
     cases = [
+        (long, 500, long, "canonical"),
+        (long[:-1], 1, long, "typo"),
+        (f"x{long}", 1, long, "typo"),
+        (f"{long[:75]}ud{long[77:]}", 1, long, "typo"),
+        (f"{long[:100]}xx{long[102:]}", 1, f"{long[:100]}xx{long[102:]}", "canonical"),
+        (long[:64], 500, long[:64], "canonical"),
+        (long[:63], 1, long[:64], "typo"),
+        (long[:65], 1, long[:64], "typo"),
+        ("Japan", 900, "Japan", "canonical"),
+        ("Japn", 2, "Japan", "typo"),
         ("Australia", 5000, "Australia", "canonical"),
         (" AUSTRÁLIA.", 40, "Australia", "formatting"),
         ("Australia (Perth)", 3, "Australia", "remark"),

@@ -259,3 +259,30 @@ def test_few_kinds_of_customer_get_one_cluster_each(spark, revenues, expected):
     orders = [(buyer, CUTOFF, Decimal(revenue)) for buyer, revenue in enumerate(revenues)]
     clustered = segments.rfm_clusters(frame(spark, columns, orders))
     assert rows_of(clustered, "customer_id", "cluster_no") == [*enumerate(expected)]
+
+
+def test_busy_carriers_are_told_apart_among_thousands_of_small_ones(spark):
+    number, day = F.col("id"), F.lit(CUTOFF - timedelta(90))
+    carrier = F.when(number < 10_000, "slow").when(number < 20_000, "fast")
+    days = F.when(number < 10_000, 20).when(number < 20_000, 2).otherwise(number % 20).cast("int")
+    left = F.when(number.isin(0, 10_000), CUTOFF).otherwise(day)
+    shipments = spark.range(25_500).select(
+        number.alias("shipment_id"),
+        (number % 997).alias("customer_id"),
+        carrier.otherwise(number.cast("string")).alias("carrier_name"),
+        *(F.lit(1).alias(name) for name in ("warehouse_id", "warehouse_region")),
+        *(F.lit("any").alias(name) for name in ("country", "region")),
+        left.alias("ship_date"),
+        F.date_add(left, days).alias("delivery_date"),
+        F.lit("observed").alias("date_source"),
+        days.alias("delivery_days"),
+        (days <= 7).cast("int").alias("on_time_flag"),
+    )
+    expected = rows_of(transit.predicted_days(shipments, CUTOFF), "shipment_id", "predicted_days")
+    late = rows_of(transit.late_probabilities(shipments, CUTOFF), "shipment_id", "late_probability")
+    assert dict(expected) == pytest.approx({0: 20, 10_000: 2}, abs=0.1)
+    assert dict(late) == pytest.approx({0: 1, 10_000: 0}, abs=0.02)
+
+    carriers = effects.transit_effects(shipments).where("factor = 'carrier'")
+    added = dict(rows_of(carriers, "member_label", "effect_days"))
+    assert (len(added), added["slow"] - added["fast"]) == (5502, pytest.approx(18, abs=0.1))
