@@ -12,9 +12,10 @@ from freightstar.operators.combine import stack
 
 BROADCAST_ROW_LIMIT = 1_000_000
 
-# An id is crowded if it has at least this many rows, and at least one in a hundred of all.
+# An id is crowded if it has at least this many rows, and a shuffle partition's fair share of all.
 CROWD_ROWS = 100_000
-_MOST_CROWDS = 100
+_FEWEST_SHARES = 100
+_SKETCH_LIMIT = 1_000_000
 
 
 def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
@@ -133,9 +134,12 @@ def _join_crowds(
     """Join the rows of crowded ids by broadcast. Returns the other rows, and that result if any."""
     # Null is sketched as 0, so the two are crowded together; that changes no result.
     key = F.coalesce(F.col(on), F.lit(0))
-    commonest = F.call_function("approx_top_k", key, F.lit(_MOST_CROWDS), F.lit(5 * _MOST_CROWDS))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = max(partitions, _FEWEST_SHARES)
+    sketch_sizes = (F.lit(min(size, _SKETCH_LIMIT)) for size in (shares, 5 * shares))
+    commonest = F.call_function("approx_top_k", key, *sketch_sizes)
     total, counts = rows.agg(F.count("*"), commonest).first()
-    crowded = [item for item, count in counts if count >= max(CROWD_ROWS, total / _MOST_CROWDS)]
+    crowded = [item for item, count in counts if count >= max(CROWD_ROWS, total / shares)]
     if not crowded:
         return rows, []
     matches = table.where(F.col(on).isin(crowded))
@@ -145,5 +149,5 @@ def _join_crowds(
     crowd = rows.where(key.isin(crowded))
     if match_count > len(crowded):
         # These rows are about to multiply, so they are spread evenly first.
-        crowd = crowd.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        crowd = crowd.repartition(partitions)
     return rows.where(~key.isin(crowded)), [lookup(crowd, F.broadcast(matches), on, how)]

@@ -32,21 +32,22 @@ def clipped(rows: DataFrame, group: str, value: str, deviations: int) -> DataFra
 
     ``group`` is an integer id, and ``value`` an integer of up to 18 digits. A pass removes all
     values strictly more than so many population deviations from the mean of what is left, until one
-    removes nothing. ``rows`` is read once per pass, so it should be stored.
+    removes nothing. ``rows`` is read twice, so it should be stored.
 
-    What a group has left is always a range of values, so a pass stores only one row of sums per
-    group. Groups drop out as they settle, and their rows are never gathered.
+    Passes work on each group's distinct values and their counts. Groups drop out as they settle, so
+    a pass reads only those that the one before it changed. No group is ever gathered.
     """
     x, low, high = F.col(value), F.col("_low"), F.col("_high")
     is_unsettled = _is_far(low, deviations) | _is_far(high, deviations)
     stays = x.between(low, high) & ~_is_far(x, deviations)
-    moments, passes, kept = _moments(group, x), [], rows
+    kept = materialize(rows.groupBy(group, value).agg(F.count("*").cast(_WIDE).alias("_rows")))
+    moments, passes = _moments(group, x, F.col("_rows")), []
     while True:
         passes.append(materialize(moments(kept).withColumn("_unsettled", is_unsettled)))
         unsettled = passes[-1].where("_unsettled")
         if unsettled.isEmpty():
             break
-        kept = lookup(rows, unsettled, group, where=stays)
+        kept = materialize(lookup(kept, unsettled, group, where=stays).select(kept.columns))
 
     ranges = (
         stack(passes)
@@ -64,16 +65,16 @@ def clipped(rows: DataFrame, group: str, value: str, deviations: int) -> DataFra
     return removed.select(*rows.columns, F.size(entered).alias("pass_no"), "final_mean")
 
 
-def _moments(group: str, x: Column) -> Callable[[DataFrame], DataFrame]:
-    """A function that reduces rows to each group's count, range, mean and sums of squares."""
+def _moments(group: str, x: Column, count: Column) -> Callable[[DataFrame], DataFrame]:
+    """A function from counted values to each group's size, range, mean and sums of squares."""
     halves = _halves(x)
     products = (halves[one] * halves[other] for _, one, other in _SQUARE_TERMS)
     aggregates = (
-        F.count("*").cast(_WIDE).alias("_n"),
+        F.sum(count).alias("_n"),
         F.min(x).alias("_low"),
         F.max(x).alias("_high"),
-        F.array(*(F.sum(half.cast(_WIDE)) for half in halves)).alias("_sums"),
-        F.array(*(F.sum(product.cast(_WIDE)) for product in products)).alias("_spread"),
+        F.array(*(F.sum(count * half) for half in halves)).alias("_sums"),
+        F.array(*(F.sum(count * product) for product in products)).alias("_spread"),
     )
     n, sums, centre = F.col("_n"), F.col("_sums"), _halves(F.col("_centre"))
     total = sums[0] * _HALF + sums[1]
