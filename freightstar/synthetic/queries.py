@@ -1,13 +1,9 @@
-"""Test data that is modelled on the raw tables of a data folder."""
+"""The rows of a data folder with defects planted in them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from freightstar.operators.joins import lookup
-from freightstar.operators.ordering import running_totals
 from freightstar.sources.raw import read_raw
 from freightstar.synthetic.defects import damage_customers, damage_shipments
-from freightstar.synthetic.generator import Generator
 from freightstar.warehouse.supply_chain import SupplyChain
 
 
@@ -20,43 +16,3 @@ def inject_customer_defects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean customers with respelt regions and ten repeats, to exercise their cleaning."""
     damaged = damage_customers(SupplyChain.open(spark, data_dir).customers)
     return damaged.select("customer_id", "copy_no", "segment", "country", "region")
-
-
-def generate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As many test orders as there are real ones, for the real customers and price list."""
-    chain = SupplyChain.open(spark, data_dir)
-    customers = _numbered(chain.customers.select("customer_id"), "customer_id")
-    products = _numbered(chain.products, "product_id")
-    generator = Generator(
-        customer_count=customers.count(),
-        product_count=products.count(),
-        order_count=read_raw(spark, data_dir, "orders").count(),
-    )
-    orders = _with_real_ids(generator.orders(products), customers, "customer_id")
-    return _with_real_ids(orders, products, "product_id")
-
-
-def generate_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A test shipment for each real order, from one of the real warehouses."""
-    chain = SupplyChain.open(spark, data_dir)
-    warehouses = _numbered(chain.warehouses, "warehouse_id")
-    orders = read_raw(spark, data_dir, "orders").select("order_id", "order_date").distinct()
-    shipments = Generator(warehouse_count=warehouses.count()).shipments(orders)
-    return _with_real_ids(shipments, warehouses, "warehouse_id")
-
-
-def generate_stock_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A test stock count of each real product in each real warehouse."""
-    chain = SupplyChain.open(spark, data_dir)
-    return Generator().inventory(chain.products, chain.warehouses)
-
-
-def _numbered(members: DataFrame, id_column: str) -> DataFrame:
-    """Members under the gapless ids that the generator draws, with their own in ``real_id``."""
-    renamed = members.withColumnRenamed(id_column, "real_id")
-    return running_totals(renamed, ["real_id"], **{id_column: F.lit(1)})
-
-
-def _with_real_ids(rows: DataFrame, numbered: DataFrame, id_column: str) -> DataFrame:
-    matched = lookup(rows, numbered.select(id_column, "real_id"), id_column, "left")
-    return matched.withColumn(id_column, F.col("real_id")).drop("real_id")

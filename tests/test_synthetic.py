@@ -9,7 +9,7 @@ import pytest
 from freightstar.rules import REGION_SPELLINGS
 from freightstar.schemas import RAW
 from freightstar.synthetic import defects, queries
-from freightstar.synthetic.generator import CARRIERS, Generator
+from tests.generator import CARRIERS, Generator
 from tests.support import outcomes_of, rows_of
 
 
@@ -111,25 +111,3 @@ def test_customers_are_respelt_evenly_and_the_first_ten_repeated(outcome):
         typed = [row[-1] for row, source in zip(originals, clean) if source[-1] == region]
         assert set(typed) <= set(spellings)
         assert [*map(typed.count, spellings)] == [binomial(len(typed), 1 / 3)] * 3
-
-
-@outcomes_of(queries.generate_orders)
-def test_generated_orders_use_real_customers_and_products(outcome):
-    known = """SELECT count(DISTINCT order_id) FROM result
-               JOIN raw_customers USING (customer_id) JOIN raw_products USING (product_id)"""
-    assert outcome.value(known) == outcome.value("SELECT count(*) FROM raw_orders")
-
-
-@outcomes_of(queries.generate_shipments)
-def test_each_real_order_gets_one_shipment_from_a_real_warehouse(outcome):
-    shipped = "SELECT order_id FROM result SEMI JOIN raw_warehouses USING (warehouse_id) ORDER BY 1"
-    ordered = "SELECT DISTINCT order_id FROM raw_orders ORDER BY 1"
-    assert outcome.sql(shipped) == outcome.sql(ordered)
-
-
-@outcomes_of(queries.generate_stock_counts)
-def test_each_real_shelf_gets_one_count(outcome):
-    warehouses = outcome.sql("SELECT DISTINCT warehouse_id FROM raw_warehouses ORDER BY 1")
-    products = outcome.sql("SELECT DISTINCT product_id FROM raw_products ORDER BY 1")
-    counted = outcome.sql("SELECT warehouse_id, product_id FROM result ORDER BY ALL")
-    assert counted == [warehouse + product for warehouse in warehouses for product in products]
