@@ -24,20 +24,3 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     others = (name for name in rows.columns if name not in keys)
     last = F.max_by(F.struct(*others), F.struct(*order)).alias("_last")
     return rows.groupBy(*keys).agg(last).select(*keys, "_last.*")
-
-
-def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each key's row once, in the batch of a stream that first brings it. Use the update mode.
-
-    Unlike ``dropDuplicates``, this does not send every copy of a row to the task that holds its
-    state. A batch has one timestamp, also when it is replayed, so a key is new exactly if all its
-    sightings bear the same one.
-    """
-    others = [F.first(name).alias(name) for name in stream.columns if name not in keys]
-    return (
-        stream.withColumn("_seen", F.current_timestamp())
-        .groupBy(*keys)
-        .agg((F.min("_seen") == F.max("_seen")).alias("_is_new"), *others)
-        .where("_is_new")
-        .select(*stream.columns)
-    )

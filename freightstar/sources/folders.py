@@ -1,6 +1,9 @@
 """The few file-system calls that jobs need, on any store that Spark can reach."""
 
+import re
 import uuid
+from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -16,7 +19,11 @@ class Location:
         self.path: str = self._path.toString()
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self.spark, f"{self.path}/{name}")
+        child = object.__new__(Location)
+        child.spark, child._store = self.spark, self._store
+        child._path = self._path.suffix(f"/{name}")
+        child.path = child._path.toString()
+        return child
 
     def exists(self) -> bool:
         """Whether a file or folder is there."""
@@ -35,6 +42,16 @@ class Location:
         """Create an empty file. It appears whole or not at all, so it can record a step as done."""
         self._store.create(self._path, False).close()
 
+    def write_text(self, text: str) -> None:
+        """Create a small file."""
+        with closing(self._store.create(self._path, False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self) -> str:
+        """The contents of a small file."""
+        with closing(self._store.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
 
 class TemporaryFolder(Location):
     """A new, uniquely named folder that is removed when the application ends, if not before."""
@@ -50,3 +67,8 @@ class TemporaryFolder(Location):
     def __exit__(self, *_: object) -> None:
         self._store.delete(self._path, True)
         self._store.cancelDeleteOnExit(self._path)
+
+
+def exact_path(uri: str) -> str:
+    """The path under which a reader finds just the file that Spark reports by this URI."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(uri.replace(":///", ":/", 1)))

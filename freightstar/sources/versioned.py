@@ -6,13 +6,14 @@ the next number. Nothing is overwritten or removed; expiring old versions is lef
 storage's lifecycle rules. A table has one writer at a time.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from freightstar.functions.numbers import quotient
+from freightstar.functions.numbers import or_zero, quotient
 from freightstar.sources.folders import Location
 from freightstar.sources.literal import literal_table
 
@@ -46,9 +47,18 @@ class Versions:
         taken = (int(path.rpartition("/v")[2]) for path in self._folder.glob(_VERSION))
         return f"{self._folder.path}/v{max(taken, default=0) + 1:09d}"
 
-    def publish(self, draft: str) -> None:
-        """Make a written draft count."""
-        Location(self._spark, f"{draft}/{_MARKER}").mark()
+    def publish(self, draft: str, *marks: str) -> None:
+        """Make a written draft count, with further marks such as ``_ADDS`` that say what it is."""
+        for mark in (*marks, _MARKER):
+            Location(self._spark, f"{draft}/{mark}").mark()
+
+    def marks(self) -> dict[str, set[str]]:
+        """The marks of each finished version, oldest first."""
+        found = defaultdict(set)
+        for path in self._folder.glob(f"{_VERSION}/_[A-Z]*"):
+            version, _, mark = path.rpartition("/")
+            found[version].add(mark)
+        return {version: marks for version, marks in found.items() if _MARKER in marks}
 
     def start(self) -> str:
         """Publish an empty version, for contents that record by themselves what is complete."""
@@ -77,7 +87,7 @@ class SnapshotTable:
 
     def read(self) -> DataFrame:
         """The current rows; none before the first version."""
-        return _scan(self._spark, self._schema, self._versions.published()[-1:])
+        return scan_folders(self._spark, self._schema, self._versions.published()[-1:])
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the current ones."""
@@ -94,8 +104,8 @@ class BatchLog:
 
     def read(self) -> DataFrame:
         """The rows of all batches."""
-        batches = _published(Location(self._spark, self._folder), f"batch-*/{_VERSION}")
-        return _scan(self._spark, self._schema, batches)
+        batches = published_batches(Location(self._spark, self._folder))
+        return scan_folders(self._spark, self._schema, batches)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch; none if it is not there."""
@@ -103,8 +113,8 @@ class BatchLog:
 
     def read_last(self) -> DataFrame:
         """The rows of the newest batch."""
-        batches = _published(Location(self._spark, self._folder), f"batch-*/{_VERSION}")
-        return _scan(self._spark, self._schema, batches[-1:])
+        batches = published_batches(Location(self._spark, self._folder))
+        return scan_folders(self._spark, self._schema, batches[-1:])
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add the rows of a batch, unless that batch is there already."""
@@ -136,7 +146,7 @@ class KeyedTable:
         written = self._versions.contents("bucket=*")
         newest = {int(path.rpartition("=")[2]): path for path in written}
         wanted = newest.keys() if buckets is None else newest.keys() & set(buckets)
-        return _scan(self._spark, self._schema, [newest[bucket] for bucket in wanted])
+        return scan_folders(self._spark, self._schema, [newest[bucket] for bucket in wanted])
 
     def create(self, rows: DataFrame) -> None:
         """Store the first rows of a new table."""
@@ -177,14 +187,20 @@ def id_bucket(column: str, run_length: int = 2**20, buckets: int = 1024) -> Colu
 
     Runs of consecutive ids share a bucket, so changes to recent records touch few of them.
     """
-    return F.pmod(quotient(F.col(column), run_length), F.lit(buckets)).cast("int")
+    return F.pmod(quotient(or_zero(column), run_length), F.lit(buckets)).cast("int")
 
 
-def _published(folder: Location, pattern: str) -> list[str]:
-    return [marker.removesuffix(f"/{_MARKER}") for marker in folder.glob(f"{pattern}/{_MARKER}")]
+def published_batches(folder: Location) -> list[str]:
+    """The finished version of each batch below a folder, oldest first."""
+    return _published(folder, f"batch-*/{_VERSION}")
 
 
-def _scan(spark: SparkSession, schema: StructType, folders: Collection[str]) -> DataFrame:
+def scan_folders(spark: SparkSession, schema: StructType, folders: Collection[str]) -> DataFrame:
+    """The rows of any number of Parquet folders."""
     if not folders:
         return literal_table(spark, [], schema)
     return spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*folders)
+
+
+def _published(folder: Location, pattern: str) -> list[str]:
+    return [marker.removesuffix(f"/{_MARKER}") for marker in folder.glob(f"{pattern}/{_MARKER}")]

@@ -24,10 +24,10 @@ _STATE_SETTINGS = {
 class StreamJob(ABC):
     """A stream that keeps its progress and its tables in one shared ``folder``.
 
-    A job has two halves. ``changes`` runs in the stream and uses keyed state to reduce the input to
-    what is new. Each batch of that is stored and handed to ``apply``, which does the joins and
-    writes as an ordinary batch job. There, unlike in a stateful stream, adaptive execution can
-    size broadcasts and split hot keys.
+    A job has two halves. ``changes`` runs in the stream, and may use keyed state to reduce the
+    input. Each batch of that is stored and handed to ``apply``, which does the joins and writes as
+    an ordinary batch job. There, unlike in a stateful stream, adaptive execution can size
+    broadcasts and split hot keys.
 
     A job that is started on the same folder resumes where the last one stopped.
     """
@@ -39,7 +39,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def changes(self) -> DataFrame:
-        """The streaming rows that are new or changed."""
+        """The streaming rows to apply."""
 
     @abstractmethod
     def apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -1,16 +1,20 @@
 """Streams of raw orders, screened against static clean customers and products."""
 
+from abc import abstractmethod
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightstar.functions.dates import date_key
 from freightstar.operators.combine import side_by_side
-from freightstar.operators.dedupe import first_arrivals
 from freightstar.operators.screening import Screening
 from freightstar.reports.sales.revenue import total_revenue
 from freightstar.rules import DEFAULT_RULES, Rules
 from freightstar.schemas import BIGINT, DAY, INT, MONEY, MONEY_TOTAL, QUARANTINE, TEXT, schema_of
-from freightstar.sources.versioned import BatchLog
+from freightstar.session import run_together
+from freightstar.sources.bucket_log import BucketLog
+from freightstar.sources.versioned import BatchLog, id_bucket
 from freightstar.streaming.job import StreamJob
 from freightstar.warehouse.admission import screen_orders
 
@@ -29,7 +33,10 @@ _DAILY_REVENUE = schema_of(
 
 
 class _OrderStream(StreamJob):
-    """A job that sees each order once, however far apart its copies arrive."""
+    """A job that sees each order once, however far apart its copies arrive.
+
+    The stream has no state. The ids seen are stored by range, and a batch reads only its ranges.
+    """
 
     def __init__(
         self,
@@ -45,17 +52,28 @@ class _OrderStream(StreamJob):
         self._products = products
 
     def changes(self) -> DataFrame:
-        return first_arrivals(self._orders, ["order_id"])
+        return self._orders
 
-    def _screen(self, batch: DataFrame) -> Screening:
-        return screen_orders(batch, self._customers, self._products, self.rules)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        ids = schema_of(order_id=BIGINT)
+        seen = BucketLog(self.spark, f"{self.folder}/order_ids", ids, id_bucket("order_id"))
+        buckets = seen.buckets_of(batch)
+        new = batch.dropDuplicates(["order_id"])
+        new = new.join(seen.read_before(batch_id, buckets), "order_id", "left_anti")
+        screening = screen_orders(new, self._customers, self._products, self.rules)
+        remember = partial(seen.append, new, batch_id, buckets)
+        run_together(self.spark, [remember, partial(self._take, screening, batch_id)])
+
+    @abstractmethod
+    def _take(self, new_orders: Screening, batch_id: int) -> None:
+        """Bring the job's own tables up to date with the orders that a batch brings first."""
 
 
 class OrderFactStream(_OrderStream):
     """Cleans orders as they arrive, and appends each to the loaded or to the rejected ones."""
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        judged = self._screen(batch).judged().withColumn("order_date_key", date_key("order_date"))
+    def _take(self, new_orders: Screening, batch_id: int) -> None:
+        judged = new_orders.judged().withColumn("order_date_key", date_key("order_date"))
         judged = judged.select("order_date_key", *QUARANTINE["orders"].schema.names).persist()
         try:
             self._loaded().append(judged.where(F.col("reason").isNull()), batch_id)
@@ -84,9 +102,9 @@ class DailyRevenueStream(_OrderStream):
     before, so a replay counts nothing twice.
     """
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
+    def _take(self, new_orders: Screening, batch_id: int) -> None:
         by, totals = ["order_date", "category"], self._totals()
-        added = total_revenue(self._screen(batch).accepted(), by)
+        added = total_revenue(new_orders.accepted(), by)
         totals.append(side_by_side(by, totals.read_batch(batch_id - 1), added), batch_id)
 
     def read(self) -> DataFrame:

@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 
 from freightstar.cleaning.tables import rate_deliveries, repair_dates
 from freightstar.operators.combine import stack
-from freightstar.operators.dedupe import first_arrivals, last_per_key
+from freightstar.operators.dedupe import last_per_key
 from freightstar.operators.joins import lookup
-from freightstar.operators.time_series import extent
 from freightstar.rules import DEFAULT_RULES, Rules
 from freightstar.schemas import BIGINT, DAY, INT, RAW, TEXT, schema_of
 from freightstar.session import run_together
+from freightstar.sources.bucket_log import BucketLog
+from freightstar.sources.scratch import temporary_table
 from freightstar.sources.versioned import BatchLog, KeyedTable, SnapshotTable, id_bucket
 from freightstar.streaming.job import StreamJob
 from freightstar.warehouse.history import MESSAGE_ORDER
 
 _ORDERS = schema_of(order_id=BIGINT, order_date=DAY, customer_id=BIGINT)
+_SEEN = schema_of(*_ORDERS, shipment_id=BIGINT)
 _WAITING = schema_of(shipment_id=BIGINT, order_id=BIGINT, ship_date=DAY, delivery_date=DAY)
 _FLAGGED = schema_of(*_WAITING, delivery_days=INT, region=TEXT, on_time_flag=INT)
 _OPEN_COUNTS = schema_of(
@@ -33,8 +35,9 @@ class ShipmentFlagStream(StreamJob):
     """Matches shipments with their orders, whichever comes first, and flags on-time delivery.
 
     With no bound on the delay, a stream-to-stream join would hold every row of both sides in state
-    for good, and all parcels of one order in one task. Here the state holds only ids, to drop
-    copies. Orders, and the shipments that came before theirs, wait in stored tables.
+    for good, and all parcels of one order in one task. Here the stream has no state. Orders, the
+    ids of shipments and the shipments that still wait for their order are stored by range of order
+    id, and a batch reads only its own ranges. A shipment stops waiting when it is matched.
     """
 
     def __init__(
@@ -48,40 +51,46 @@ class ShipmentFlagStream(StreamJob):
         super().__init__(shipments.sparkSession, folder, rules)
         self._arrivals = stack([shipments.select(*_WAITING.names), orders.select(*_ORDERS.names)])
         self._regions = customers.select("customer_id", "region")
-        self._orders = BatchLog(self.spark, f"{folder}/orders", _ORDERS)
-        self._waiting = BatchLog(self.spark, f"{folder}/early_shipments", _WAITING)
+        bucket = id_bucket("order_id")
+        self._seen = BucketLog(self.spark, f"{folder}/seen", _SEEN, bucket)
+        self._waiting = BucketLog(self.spark, f"{folder}/early_shipments", _WAITING, bucket)
         self._flagged = BatchLog(self.spark, f"{folder}/shipments", _FLAGGED)
 
     def changes(self) -> DataFrame:
         # Orders are the rows without a shipment id.
-        matchable = self._arrivals.where(F.col("order_id").isNotNull())
-        return first_arrivals(matchable, ["order_id", "shipment_id"])
+        return self._arrivals.where(F.col("order_id").isNotNull())
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        is_order = F.col("shipment_id").isNull()
-        new_orders = batch.where(is_order).select(*_ORDERS.names)
-        new_shipments = batch.where(~is_order).select(*_WAITING.names)
-        self._orders.append(new_orders, batch_id)
-
-        known_orders = _within_ids_of(new_shipments, self._orders.read())
-        too_early = lookup(new_shipments, known_orders, "order_id", "left_anti")
-        # An order is new only once, so a shipment that waited for it is matched only once.
-        waited = _within_ids_of(new_orders, self._waiting.read())
-        meetings = ((new_shipments, known_orders), (waited, new_orders))
-        matched = stack(lookup(shipments, orders, "order_id") for shipments, orders in meetings)
-        located = lookup(matched, self._regions, "customer_id", "left")
-        flagged = rate_deliveries(repair_dates(located, self.rules), self.rules)
-        run_together(
-            self.spark,
-            [
-                partial(self._waiting.append, too_early, batch_id),
-                partial(self._flagged.append, flagged, batch_id),
-            ],
-        )
+        key, is_order = F.struct("order_id", "shipment_id"), F.col("shipment_id").isNull()
+        buckets = self._seen.buckets_of(batch)
+        seen = self._seen.read_before(batch_id, buckets)
+        once_each = batch.withColumn("key", key).dropDuplicates(["key"])
+        unseen = once_each.join(seen.select(key.alias("key")), "key", "left_anti").drop("key")
+
+        with temporary_table(self.spark, unseen) as new:
+            orders = stack([seen, new]).where(is_order).select(_ORDERS.names)
+            arrived = new.where(~is_order).select(_WAITING.names)
+            shipments = stack([self._waiting.read_before(batch_id, buckets), arrived])
+            too_early = lookup(shipments, orders, "order_id", "left_anti")
+            matched = lookup(shipments, orders, "order_id")
+            located = lookup(matched, self._regions, "customer_id", "left")
+            flagged = rate_deliveries(repair_dates(located, self.rules), self.rules)
+            run_together(
+                self.spark,
+                [
+                    partial(self._seen.append, new, batch_id, buckets),
+                    partial(self._waiting.replace, too_early, batch_id, buckets),
+                    partial(self._flagged.append, flagged, batch_id),
+                ],
+            )
 
     def read(self) -> DataFrame:
         return self._flagged.read()
 
+    def waiting(self) -> DataFrame:
+        """The shipments whose order has not come yet."""
+        return self._waiting.read()
+
 
 class OpenShipmentStream(StreamJob):
     """Counts the shipments still under way per carrier and warehouse, from status messages.
@@ -129,8 +138,3 @@ class OpenShipmentStream(StreamJob):
 
     def read(self) -> DataFrame:
         return self._counts.read()
-
-
-def _within_ids_of(batch: DataFrame, stored: DataFrame) -> DataFrame:
-    """Ids rise with time, so a batch's range of order ids lets the scan skip most stored files."""
-    return stored.where(F.col("order_id").between(*extent(batch, "order_id")))

@@ -1,12 +1,16 @@
 """A stream of stock counts."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freightstar.operators.dedupe import last_per_key
 from freightstar.operators.screening import Screening
 from freightstar.rules import DEFAULT_RULES, Rules
 from freightstar.schemas import BIGINT, INT, MOMENT, TEXT, schema_of
-from freightstar.sources.versioned import KeyedTable, id_bucket
+from freightstar.sources.bucket_log import BucketLog
+from freightstar.sources.versioned import id_bucket
 from freightstar.streaming.job import StreamJob
 from freightstar.warehouse.admission import count_requirements, screen_counts
 from freightstar.warehouse.stock import SHELF, as_counts, closing_counts
@@ -18,13 +22,15 @@ _POSITIONS = schema_of(
     stock_quantity=INT,
     reorder_level=INT,
     alert=TEXT,
+    batch_id=BIGINT,
 )
 
 
 class StockPositionStream(StreamJob):
     """Keeps each warehouse's current stock of each product, with an ``alert`` to act on.
 
-    The state holds each shelf's newest count, so one that arrives late never replaces it.
+    The state holds each shelf's newest count, so one that arrives late never replaces it. A batch
+    writes only the positions that it touched, and superseded ones are merged away now and then.
     """
 
     def __init__(
@@ -40,7 +46,8 @@ class StockPositionStream(StreamJob):
         self._products = products
         self._warehouses = warehouses
         bucket = id_bucket("product_id")
-        self._positions = KeyedTable(self.spark, f"{folder}/positions", _POSITIONS, bucket)
+        newest = partial(last_per_key, keys=SHELF, order=["batch_id"])
+        self._positions = BucketLog(self.spark, f"{folder}/positions", _POSITIONS, bucket, newest)
 
     def changes(self) -> DataFrame:
         counts = Screening(as_counts(self._inventory), count_requirements(self.rules))
@@ -51,7 +58,8 @@ class StockPositionStream(StreamJob):
         known = screen_counts(dated, self._products, self._warehouses, self.rules).accepted()
         stock = F.col("stock_quantity")
         alert = F.when(stock == 0, "stockout").when(stock <= F.col("reorder_level"), "reorder")
-        self._positions.upsert(known.withColumn("alert", alert.otherwise("ok")), SHELF)
+        changed = known.withColumns({"alert": alert.otherwise("ok"), "batch_id": F.lit(batch_id)})
+        self._positions.append(changed, batch_id, self._positions.buckets_of(batch))
 
     def read(self) -> DataFrame:
-        return self._positions.read()
+        return self._positions.read().drop("batch_id")

@@ -1,5 +1,6 @@
 """Each stream must end with the batch answer, however its rows arrive and wherever it fails."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,12 +8,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from freightstar.plain_sql import statement
+from freightstar.schemas import RAW
 from freightstar.sources.raw import stream_raw
 from freightstar.streaming.orders import DailyRevenueStream, OrderFactStream
 from freightstar.streaming.shipments import OpenShipmentStream, ShipmentFlagStream
 from freightstar.streaming.stock import StockPositionStream
 from freightstar.warehouse.supply_chain import SupplyChain
-from tests.support import Outcome
+from tests.support import Outcome, files_below, frame, rows_of
 
 
 @pytest.fixture
@@ -70,17 +72,32 @@ def test_each_order_is_loaded_or_rejected_exactly_once(replay, assert_equals):
 def test_daily_revenue_counts_late_orders_and_no_copies(replay, assert_equals):
     job = replay(DailyRevenueStream, ["orders"], ["customers", "products"])
     assert_equals(job.read(), statement("daily_revenue"))
+    assert not Path(job.folder, "progress/state").exists()
 
 
 def test_shipments_meet_their_orders_whichever_comes_first(replay, assert_equals):
     job = replay(ShipmentFlagStream, ["shipments", "orders"], ["customers"])
     assert_equals(job.read(), statement("flagged_shipments"))
+    assert_equals(
+        job.waiting().select("shipment_id"),
+        """SELECT DISTINCT shipment_id FROM raw_shipments ANTI JOIN raw_orders USING (order_id)
+           WHERE order_id IS NOT NULL""",
+    )
+    assert not Path(job.folder, "progress/state").exists()
 
 
-def test_positions_hold_the_newest_count(replay, assert_equals):
+def test_newest_count_stands_and_one_count_writes_one_row(replay, assert_equals, tmp_path):
     job = replay(StockPositionStream, ["inventory"], ["products", "warehouses"])
     assert_equals(job.read(), statement("current_positions"))
 
+    stored = files_below(f"{job.folder}/positions")
+    count = frame(job.spark, RAW["inventory"], [(1, 0, 0, 5, datetime(2025, 12, 31))])
+    pq.write_table(count.toArrow(), tmp_path / "inventory/3.parquet")
+    job.catch_up()
+    [added] = files_below(f"{job.folder}/positions").keys() - stored
+    assert pq.read_metadata(f"{job.folder}/positions/{added}").num_rows == 1
+    assert (1, 0, datetime(2025, 12, 31), 0, 5, "stockout") in rows_of(job.read())
+
 
 def test_shipments_count_only_in_the_group_of_their_newest_message(replay, assert_equals):
     job = replay(OpenShipmentStream, ["shipment_updates"])
