@@ -5,7 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import IntegralType, NumericType, StringType, StructType
 
 from freightstar.functions.numbers import or_zero
 
@@ -109,16 +109,21 @@ def overlong_text(rows: DataFrame, limits: Mapping[str, int], id_column: str) ->
 
 
 def misfit_values(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Per column of a schema, how many values its type cannot hold, or not without change."""
+    """Per column of a schema, how many values its type cannot hold, or not without change.
+
+    Text counts as the number or moment that it spells, so ``12.0`` fits an integer and ``2.5`` not.
+    """
 
     def measures(name: str) -> dict[str, Column]:
-        value = F.col(name)
-        stored = value.try_cast(schema[name].dataType)
-        survives = stored.try_cast(rows.schema[name].dataType).eqNullSafe(value)
+        given, declared = rows.schema[name].dataType, schema[name].dataType
+        if isinstance(given, StringType) and not isinstance(declared, StringType):
+            given = "decimal(38,18)" if isinstance(declared, NumericType) else "timestamp_ntz"
+        value = F.col(name).try_cast(given)
+        survives = value.try_cast(declared).try_cast(given) == value
         return {
-            "declared_type": F.lit(schema[name].dataType.simpleString()),
-            "value_count": F.count(value),
-            "misfit_count": F.count_if(~survives),
+            "declared_type": F.lit(declared.simpleString()),
+            "value_count": F.count(name),
+            "misfit_count": F.count(name) - F.count_if(survives),
         }
 
     return per_column(rows, schema.names, measures)

@@ -1,8 +1,10 @@
 """Business rules that the cleaning, loading and reporting jobs share."""
 
+import json
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import date
+from typing import Self
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -51,6 +53,22 @@ class Rules:
         if self.calendar_start > self.calendar_end:
             raise ValueError("calendar_start must not be after calendar_end")
 
+    def to_json(self) -> str:
+        """The rules as text that ``updated`` reads."""
+        fields = {**vars(self), "delivery_targets": dict(self.delivery_targets)}
+        return json.dumps(fields, default=str)
+
+    def updated(self, changes: str) -> Self:
+        """These rules with the fields of a JSON object in place of their own."""
+        readers = {
+            "north_american_countries": tuple,
+            "calendar_start": date.fromisoformat,
+            "calendar_end": date.fromisoformat,
+        }
+        given = json.loads(changes)
+        given |= {name: read(given[name]) for name, read in readers.items() if name in given}
+        return replace(self, **given)
+
     def region_of(self, country: Column) -> Column:
         """The sales region of a country. Never null: a missing country counts as APAC."""
         return F.when(country.isin(*self.north_american_countries), NORTH_AMERICA).otherwise(APAC)

@@ -6,15 +6,24 @@ such as ``NA`` stays text.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
+
+from freightstar.operators.combine import stack
+from freightstar.sources.folders import exact_path
 
 # Spark reads "" as null unless it is given another null marker. This one is made of Unicode
 # noncharacters, which are reserved for a program's own use.
 _NULL_MARKER = "﷐null﷑"
 _DIALECT = {"header": True, "quote": '"', "escape": '"'}
 
+# A quote opens a field only as its first character; elsewhere, as in 5" pipe, it is plain text.
+_QUOTED = r'(?:[^"]++|"")*+'
+_OPENS = rf'\A(?:(?:"{_QUOTED}"|(?!"))[^,]*+,)*+"{_QUOTED}\z'
+_GOES_ON = rf'\A{_QUOTED}(?:"?\z|",)'
+_OUTSIDE, _INSIDE, _LOST = range(3)
+
 
 def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
     """Write rows as a folder of headed CSV files, under one of Spark's save modes."""
@@ -31,26 +40,42 @@ def read_csv(
     path: str,
     schema: StructType | None = None,
     null_tokens: Sequence[str] = (),
+    *,
+    tokens_in_text: bool = True,
+    position: str | None = None,
 ) -> DataFrame:
     """Read a headed CSV file, or a folder of them.
 
+    Only a file with a line break inside a quoted field is read by a single task. A quote that opens
+    a field and is never closed raises ``ValueError``, since it would swallow the rows after it.
+
     Args:
         schema: Bound to the fields by position, whatever the header says. A field that does not
             fit its type fails the job. Without a schema, Spark infers the types in an extra pass.
-        null_tokens: Texts that mean "no value" in text columns, such as ``N/A``.
+        null_tokens: Texts that mean "no value", such as ``N/A``, in a column of any type.
+        tokens_in_text: Whether they also mean that in text columns, where they could be meant.
+        position: The name of one more column, which sorts the rows in the order of the files.
     """
-    has_text = schema is None or bool(_text_columns(schema))
-    reader = spark.read.options(
-        **_DIALECT,
-        nullValue=_NULL_MARKER,
-        mode="FAILFAST",
-        inferSchema=schema is None,
-        multiLine=has_text and _has_line_breaks_in_fields(spark, path),
+    broken = _files_with_line_breaks(spark, path) if schema is None or _has_text(schema) else []
+    files = {False: [path]}
+    if broken:
+        every_file = map(exact_path, spark.read.text(path).inputFiles())
+        files = {False: [file for file in every_file if file not in broken], True: [*broken]}
+
+    def reader(multi_line: bool) -> DataFrameReader:
+        options = {"nullValue": _NULL_MARKER, "mode": "FAILFAST", "multiLine": multi_line}
+        return spark.read.options(**_DIALECT, **options)
+
+    schema = schema or reader(bool(broken)).csv(path, inferSchema=True).schema
+    columns = [_typed(field, null_tokens, tokens_in_text) for field in schema]
+    if position:
+        place = "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id()
+        columns.append(F.struct(*place).alias(position))
+    return stack(
+        reader(multi_line).csv(paths, schema=as_text(schema)).select(columns)
+        for multi_line, paths in files.items()
+        if paths
     )
-    rows = reader.csv(path, schema=schema)
-    if not null_tokens:
-        return rows
-    return rows.replace(list(null_tokens), None, subset=_text_columns(rows.schema))
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
@@ -58,16 +83,62 @@ def read_header(spark: SparkSession, path: str) -> list[str]:
     return spark.read.options(**_DIALECT).csv(path).columns
 
 
-def _text_columns(schema: StructType) -> list[str]:
-    return [field.name for field in schema if isinstance(field.dataType, StringType)]
+def as_text(schema: StructType) -> StructType:
+    """The schema with every column as text, under which any field fits."""
+    return StructType([StructField(name, StringType()) for name in schema.names])
+
+
+def _has_text(schema: StructType) -> bool:
+    return any(isinstance(field.dataType, StringType) for field in schema)
+
+
+def _typed(field: StructField, null_tokens: Sequence[str], tokens_in_text: bool) -> Column:
+    text = F.col(f"`{field.name.replace('`', '``')}`")
+    if isinstance(field.dataType, StringType):
+        return F.when(~text.isin(*null_tokens if tokens_in_text else ()), text).alias(field.name)
+    complaint = F.concat(F.lit(f"{field.name} is no {field.dataType.simpleString()}: "), text)
+    refusal = F.when(~text.isin("", *null_tokens), F.raise_error(complaint))
+    return F.coalesce(text.try_cast(field.dataType), refusal).alias(field.name)
+
 
+def _files_with_line_breaks(spark: SparkSession, path: str) -> set[str]:
+    """The files in which some line ends inside a quoted field. Looking costs less than parsing."""
+    open_lines = _quoted_lines(spark, path).where(F.col("value").rlike(_OPENS))
+    files = {exact_path(file) for (file,) in open_lines.select("file").distinct().collect()}
+    if files and (unclosed := _unclosed_files(_quoted_lines(spark, *files)).first()):
+        raise ValueError(f"a quote is never closed in {unclosed.file}")
+    return files
 
-def _has_line_breaks_in_fields(spark: SparkSession, path: str) -> bool:
-    """Whether any line leaves a quote open.
 
-    Only such files must be read from start to end by one task. Looking is much cheaper than
-    parsing, and lets every other file, however large, be split across the cluster.
+def _quoted_lines(spark: SparkSession, *paths: str) -> DataFrame:
+    lines = spark.read.text(list(paths)).where(F.col("value").contains('"'))
+    return lines.select("value", "_metadata.file_path", "_metadata.file_block_start").toDF(
+        "value", "file", "split"
+    )
+
+
+def _unclosed_files(lines: DataFrame) -> DataFrame:
+    """The files that end inside a quoted field, or in which a stray quote seems to close one.
+
+    A line moves the reader from each state to another. Those moves are chained within each split
+    of a file and then across its splits, so no task needs a whole file.
     """
-    quotes = F.regexp_count("value", F.lit('"'))
-    lines = spark.read.text(path).where(F.col("value").contains('"'))
-    return lines.where(quotes.bitwiseAND(1) == 1).count() > 0
+    line = F.col("value")
+    moves = F.array(
+        F.when(line.rlike(_OPENS), _INSIDE).otherwise(_OUTSIDE),
+        F.when(~line.rlike(_GOES_ON), _LOST)
+        .when(F.concat(F.lit('"'), line).rlike(_OPENS), _INSIDE)
+        .otherwise(_OUTSIDE),
+        F.lit(_LOST),
+    )
+
+    def chained(order: str) -> Column:
+        def follow(states: Column, step: Column) -> Column:
+            return F.transform(states, lambda state: step[state])
+
+        steps = F.sort_array(F.collect_list(F.struct(order, "moves")))["moves"]
+        return F.aggregate(steps, F.lit([_OUTSIDE, _INSIDE, _LOST]), follow).alias("moves")
+
+    numbered = lines.withColumns({"moves": moves, "line": F.monotonically_increasing_id()})
+    by_file = numbered.groupBy("file", "split").agg(chained("line")).groupBy("file")
+    return by_file.agg(chained("split")).where(F.col("moves")[_OUTSIDE] != _OUTSIDE)

@@ -4,10 +4,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from freightstar.operators.ordering import running_totals
 from freightstar.schemas import CUSTOMER, RAW, RAW_FEEDS
-from freightstar.sources.csv_files import read_csv, read_header, write_csv
+from freightstar.settings import missing_tokens
+from freightstar.sources.csv_files import as_text, read_csv, read_header, write_csv
 from freightstar.sources.folders import Location
 from freightstar.sources.tables import LazyTables, Tables
 
@@ -22,16 +24,25 @@ def raw_tables(spark: SparkSession, folder: str) -> Tables:
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read ``raw_<name>.parquet`` or else ``raw_<name>.csv`` with its declared schema.
 
-    A customer CSV file may do without the ``line_no`` column; file order then stands in for it.
+    In a CSV file, the session's missing-value tokens are null in all columns but those of text. A
+    customer file may do without the ``line_no`` column; file order then stands in for it.
     """
-    schema, stem = _SCHEMAS[name], f"{folder}/raw_{name}"
-    if Location(spark, f"{stem}.parquet").exists():
-        return spark.read.schema(schema).parquet(f"{stem}.parquet")
-    if not Location(spark, f"{stem}.csv").exists():
-        raise FileNotFoundError(f"found neither {stem}.parquet nor {stem}.csv")
-    if name == "customers" and len(read_header(spark, f"{stem}.csv")) == len(CUSTOMER):
-        return _with_line_numbers(read_csv(spark, f"{stem}.csv", CUSTOMER))
-    return read_csv(spark, f"{stem}.csv", schema)
+    path, schema = _find(spark, folder, name)
+    if path.endswith(".parquet"):
+        return spark.read.schema(schema).parquet(path)
+    read = partial(read_csv, spark, path, schema, missing_tokens(spark), tokens_in_text=False)
+    if schema is not CUSTOMER:
+        return read()
+    numbered = running_totals(read(position="position"), ["position"], line_no=F.lit(1))
+    return numbered.select(RAW[name].names)
+
+
+def read_untyped(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A raw table before its declared types apply: CSV as text, and Parquet as it is stored."""
+    path, schema = _find(spark, folder, name)
+    if path.endswith(".parquet"):
+        return spark.read.parquet(path).select(schema.names)
+    return read_csv(spark, path, as_text(schema))
 
 
 def write_raw(rows: DataFrame, folder: str, name: str, file_format: str = "parquet") -> None:
@@ -54,12 +65,12 @@ def stream_raw(
     return reader.parquet(inbox)
 
 
-def _with_line_numbers(scan: DataFrame) -> DataFrame:
-    """Number the records of a file scan in file order, for files that carry no ``line_no``."""
-    position = {
-        "_file": F.col("_metadata.file_path"),
-        "_split": F.col("_metadata.file_block_start"),
-        "_record": F.monotonically_increasing_id(),
-    }
-    numbered = running_totals(scan.withColumns(position), list(position), line_no=F.lit(1))
-    return numbered.select("line_no", *scan.columns)
+def _find(spark: SparkSession, folder: str, name: str) -> tuple[str, StructType]:
+    """A raw table's path, and the columns that it has there."""
+    parquet, csv = (f"{folder}/raw_{name}.{suffix}" for suffix in ("parquet", "csv"))
+    if Location(spark, parquet).exists():
+        return parquet, _SCHEMAS[name]
+    if not Location(spark, csv).exists():
+        raise FileNotFoundError(f"found neither {parquet} nor {csv}")
+    lacks_numbers = name == "customers" and len(read_header(spark, csv)) == len(CUSTOMER)
+    return csv, CUSTOMER if lacks_numbers else _SCHEMAS[name]

@@ -8,13 +8,17 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from freightstar import settings
+from freightstar.quality.queries import check_value_types
 from freightstar.schemas import BIGINT, RAW, TEXT, schema_of
+from freightstar.sources.bucket_log import BucketLog
 from freightstar.sources.csv_files import read_csv, write_csv
 from freightstar.sources.raw import raw_tables, read_raw, write_raw
 from freightstar.sources.scratch import materialize, scratch_folder
 from freightstar.sources.versioned import BatchLog, KeyedTable, SnapshotTable, id_bucket
 from tests.datasets import ODD_TEXTS
 from tests.support import files_below, frame, rows_of
+from tests.worked_example import write_example
 
 NOTES = schema_of(id=BIGINT, note=TEXT)
 
@@ -52,7 +56,7 @@ def test_types_are_inferred_without_a_schema(spark, tmp_path):
 
 def test_field_that_does_not_fit_fails_the_read(spark, tmp_path):
     (tmp_path / "raw_products.csv").write_text("id,category,price\n1,Food,cheap\n")
-    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+    with pytest.raises(Exception, match=r"base_price is no decimal\(18,2\): cheap"):
         read_raw(spark, str(tmp_path), "products").collect()
 
 
@@ -66,6 +70,49 @@ def test_one_large_customer_file_is_split_and_still_numbered_in_order(cluster, t
     assert numbered == [(number, 1000 - number) for number in range(1, 501)]
 
 
+@pytest.mark.parametrize("later", ["plain", '"a, b"', '"NA'])
+def test_unclosed_quote_is_refused_by_file_name(cluster, tmp_path, later):
+    cluster.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    notes = {10: '"NA', 900: later}
+    lines = "".join(f"{number},{notes.get(number, 'plain')}\n" for number in range(1000))
+    (tmp_path / "damaged.csv").write_text(f"id,note\n{lines}")
+    (tmp_path / "sound.csv").write_text('id,note\n1,"two\nlines"\n')
+    with pytest.raises(ValueError, match="damaged.csv"):
+        read_csv(cluster, str(tmp_path), NOTES)
+
+
+def test_only_a_file_with_quoted_line_breaks_is_read_by_one_task(cluster, tmp_path):
+    cluster.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    pipes = [(number, 'Pipe 5"') for number in range(1000)]
+    (tmp_path / "pipes.csv").write_text("id,note\n" + "".join(f"{n},{note}\n" for n, note in pipes))
+    (tmp_path / "a [b].csv").write_text('id,note\n-1,"x' + '\n""y"",' * 1000 + '"\n')
+    rows = read_csv(cluster, str(tmp_path), NOTES)
+    assert rows_of(rows) == [(-1, "x" + '\n"y",' * 1000), *pipes]
+    assert rows.rdd.getNumPartitions() > 5
+
+
+def test_missing_value_tokens_are_null_in_numbers_and_stay_in_text(cluster, tmp_path):
+    (tmp_path / "raw_products.csv").write_text("id,category,price\n1,NA,N/A\n")
+    assert rows_of(read_raw(cluster, str(tmp_path), "products")) == [(1, "NA", None)]
+    cluster.conf.set(settings.MISSING_TOKENS, "-")
+    with pytest.raises(Exception, match="N/A"):
+        read_raw(cluster, str(tmp_path), "products").collect()
+
+
+def test_csv_values_that_their_type_would_change_are_counted(spark, tmp_path):
+    folder = write_example(tmp_path)
+    with open(tmp_path / "raw_orders.csv", "a") as orders:
+        orders.write("7,2024-02-30,1,1,2.5,9.505\n8,2024-02-03,x,1,2.0,9.500\n")
+    misfits = check_value_types(spark, folder).where("misfit_count > 0")
+    assert dict(rows_of(misfits, "column_name", "misfit_count")) == {
+        "order_date": 1,
+        "customer_id": 1,
+        "quantity": 1,
+        "unit_price": 1,
+        "inventory_date": 5,
+    }
+
+
 def test_missing_table_matters_only_when_it_is_used(spark, tmp_path):
     (tmp_path / "raw_products.csv").write_text("id,category,price\n1,Food,2.50\n")
     raw = raw_tables(spark, str(tmp_path))
@@ -117,3 +164,13 @@ def test_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     assert rows_of(table.read()) == [(1, "old"), (11, "old"), (12, "new"), (35, "new")]
     assert before.items() <= after.items()
     assert {Path(name).parent.name for name in after.keys() - before} == {"bucket=1", "bucket=3"}
+
+
+def test_log_merges_a_full_bucket_and_shows_a_replay_the_earlier_rows(spark, tmp_path):
+    log = BucketLog(spark, str(tmp_path), NOTES, id_bucket("id", run_length=10), most_folders=2)
+    for batch_id, keys in [(0, [1, 11]), (1, [2]), (2, [3]), (2, [3])]:
+        rows = frame(spark, NOTES, [(key, "") for key in keys])
+        log.append(rows, batch_id, log.buckets_of(rows))
+    assert rows_of(log.read(), "id") == [(1,), (2,), (3,), (11,)]
+    assert rows_of(log.read_before(2, [0]), "id") == [(1,), (2,)]
+    assert len(log.read().inputFiles()) == 2
