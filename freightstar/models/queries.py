@@ -18,7 +18,8 @@ def late_shipment_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_days_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learned transit times, which can replace the fixed guesses on repaired shipments."""
-    return transit.predicted_days(SupplyChain.open(spark, data_dir).shipments, TRAINING_CUTOFF)
+    chain = SupplyChain.open(spark, data_dir)
+    return transit.predicted_days(chain.shipments, TRAINING_CUTOFF, chain.rules)
 
 
 def transit_effects(spark: SparkSession, data_dir: str) -> DataFrame:

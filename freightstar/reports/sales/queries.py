@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from freightstar.functions.numbers import percent
-from freightstar.reports.sales import estimates, revenue, trends
-from freightstar.sources.raw import read_raw
+from freightstar.reports.sales import baskets, estimates, revenue, trends
 from freightstar.warehouse.dimensions import calendar
 from freightstar.warehouse.history import as_of_order_date
 from freightstar.warehouse.supply_chain import SupplyChain
@@ -17,15 +16,16 @@ def revenue_by_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_segment_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue by the segment and region that each customer had when it ordered."""
-    updates = read_raw(spark, data_dir, "customer_updates")
-    orders = as_of_order_date(_orders(spark, data_dir), updates)
+    chain = SupplyChain.open(spark, data_dir)
+    orders = as_of_order_date(chain.orders, chain.customer_updates, chain.rules)
     by = ["segment", "region"]
     return trends.monthly(orders, by).select("year_month", *by, "order_count", "revenue")
 
 
 def revenue_by_calendar_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's sales beside its calendar attributes, with no day missing."""
-    return trends.on_calendar(_orders(spark, data_dir), calendar(spark))
+    chain = SupplyChain.open(spark, data_dir)
+    return trends.on_calendar(chain.orders, calendar(spark, chain.rules))
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,6 +76,11 @@ def price_realisation(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.price_realisation(_orders(spark, data_dir), ["category", "segment"])
 
 
+def products_ordered_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pairs of products that customers often order on the same day, to be stocked together."""
+    return baskets.frequent_pairs(_orders(spark, data_dir))
+
+
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated distinct buyers of each category per month, quarter and year."""
     return estimates.active_customers(_orders(spark, data_dir), ["category"])

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from freightstar.reports.sourcing import suppliers
+from freightstar.settings import report_date
 from freightstar.warehouse.supply_chain import SupplyChain
 
 
@@ -13,7 +14,7 @@ def supplier_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def supplier_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suppliers scored and ranked by lead time, late shipments and stock at risk."""
-    return suppliers.risk_scores(SupplyChain.open(spark, data_dir))
+    return suppliers.risk_scores(SupplyChain.open(spark, data_dir), as_of=report_date(spark))
 
 
 def sourcing_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

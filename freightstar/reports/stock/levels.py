@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from freightstar.functions.dates import month_index, month_label
 from freightstar.functions.numbers import money_sum, or_zero
+from freightstar.operators.combine import stack
 from freightstar.operators.joins import lookup_as_of
 from freightstar.operators.time_series import extent, levels_from_changes
 from freightstar.rules import REPORT_DATE
@@ -79,17 +80,23 @@ def empty_spells(counts: DataFrame) -> DataFrame:
 
 
 def idle(chain: SupplyChain, as_of: date = REPORT_DATE, days: int = 180) -> DataFrame:
-    """The positions that hold stock but have shipped nothing for ``days`` days, or ever."""
-    last_shipped = (
-        chain.shipments.where(F.col("ship_date") <= F.lit(as_of))
+    """The positions that hold stock but have shipped nothing for ``days`` days.
+
+    The days count from the last shipment, whether the warehouse admits it or not, or from the
+    shelf's first count if that is later.
+    """
+    events = stack([chain.dispatches, chain.counts.select(*SHELF, "count_date")])
+    history = (
+        events.where(F.coalesce("ship_date", "count_date") <= F.lit(as_of))
         .groupBy(*SHELF)
-        .agg(F.max("ship_date").alias("last_ship_date"))
+        .agg(F.max("ship_date").alias("last_ship_date"), F.min("count_date").alias("first_counted"))
     )
-    stock, idle_days = F.col("stock_quantity"), F.datediff(F.lit(as_of), "last_ship_date")
+    stock = F.col("stock_quantity")
+    idle_days = F.datediff(F.lit(as_of), F.greatest("last_ship_date", "first_counted"))
     return (
         positions(chain.counts, as_of, ["base_price"])
-        .join(last_shipped, list(SHELF), "left")
-        .where((stock > 0) & (idle_days.isNull() | (idle_days >= days)))
+        .join(history, list(SHELF))
+        .where((stock > 0) & (idle_days >= days))
         .select(
             *SHELF,
             stock,
@@ -100,6 +107,40 @@ def idle(chain: SupplyChain, as_of: date = REPORT_DATE, days: int = 180) -> Data
     )
 
 
+def reconciliation(chain: SupplyChain) -> DataFrame:
+    """Each two successive snapshots of a shelf, and the change that shipments do not explain.
+
+    Shipments carry no units, so an order's whole quantity leaves with its first one. A positive
+    remainder implies receipts and a negative one a loss. Units are summed per shelf and day first,
+    so the calendar bounds every window.
+    """
+    first = F.min(F.struct("ship_date", "shipment_id", *SHELF, "quantity")).alias("first")
+    leaving = chain.shipments.groupBy("order_id").agg(first).select("first.*")
+    in_order = Window.partitionBy(*SHELF).orderBy("to_date")
+    shipped = F.col("shipped_so_far") - F.lag("shipped_so_far").over(in_order)
+    change = F.col("closing_units").cast("bigint") - F.col("opening_units")
+    return (
+        stack([snapshots(chain.counts), leaving])
+        .groupBy(*SHELF, F.coalesce("count_date", "ship_date").alias("to_date"))
+        .agg(
+            F.max("stock_quantity").alias("closing_units"),
+            or_zero(F.sum("quantity")).alias("units"),
+        )
+        .withColumn("shipped_so_far", F.sum("units").over(in_order))
+        .where(F.col("closing_units").isNotNull())
+        .select(
+            *SHELF,
+            F.lag("to_date").over(in_order).alias("from_date"),
+            "to_date",
+            F.lag("closing_units").over(in_order).alias("opening_units"),
+            "closing_units",
+            shipped.alias("shipped_units"),
+        )
+        .where(F.col("from_date").isNotNull())
+        .withColumn("unexplained_units", change + F.col("shipped_units"))
+    )
+
+
 def at_shipment(chain: SupplyChain) -> DataFrame:
     """Each shipment with the last count of its shelf, and whether that covered the order."""
     matched = lookup_as_of(

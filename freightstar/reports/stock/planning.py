@@ -1,4 +1,4 @@
-"""What to buy, how much to keep in reserve, and what to move between warehouses."""
+"""What to buy, how much to keep in reserve, what to move, and which orders to serve."""
 
 from datetime import date, timedelta
 
@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightstar.functions.numbers import clip_lower, or_zero
+from freightstar.operators.combine import stack
+from freightstar.operators.joins import lookup
+from freightstar.operators.ordering import running_totals
 from freightstar.reports.stock.turnover import Period
 from freightstar.rules import REPORT_DATE
 from freightstar.sources.scratch import materialize
@@ -116,3 +119,38 @@ def transfers(counts: DataFrame, as_of: date = REPORT_DATE) -> DataFrame:
         F.last("taker", ignorenulls=True).over(backwards).alias("to_warehouse_id"),
         (F.col("end") - F.lead("end", default=0).over(backwards)).alias("transfer_units"),
     ).dropna()
+
+
+def allocation(chain: SupplyChain, as_of: date = REPORT_DATE) -> DataFrame:
+    """Share each product's stock among its unshipped orders, oldest first.
+
+    ``available_date`` is when an order can be filled: at once, or when the fastest supplier could
+    deliver. The queues of all products are summed as one, so a best seller's is split over tasks.
+    """
+    day, quantity = F.lit(as_of), F.col("quantity").cast("bigint")
+    shipped = chain.shipments.where(F.col("ship_date") <= day).select("order_id").distinct()
+    turn = ["product_id", "order_date", "order_id"]
+    placed = chain.orders.where((quantity > 0) & (F.col("order_date") <= day))
+    waiting = materialize(placed.join(shipped, "order_id", "left_anti").select(*turn, quantity))
+    queue = running_totals(waiting, turn, wanted=quantity)
+    queue = queue.withColumn("ahead", F.col("wanted") - quantity)
+
+    suppliers = chain.suppliers.where(F.col("lead_time_days") >= 0)
+    products = (
+        stack([queue, positions(chain.counts, as_of), suppliers])
+        .groupBy("product_id")
+        .agg(
+            (F.min("ahead") + or_zero(F.sum("stock_quantity"))).alias("covered"),
+            F.min("lead_time_days").alias("lead_days"),
+        )
+    )
+    allocated = F.least(quantity, clip_lower(F.col("covered") - F.col("ahead")))
+    has_date = F.col("lead_days") <= (date.max - as_of).days
+    available = F.when(allocated == quantity, day).when(has_date, F.date_add(day, "lead_days"))
+    return lookup(queue, products, "product_id").select(
+        "order_id",
+        "product_id",
+        allocated.alias("allocated_units"),
+        (quantity - allocated).alias("short_units"),
+        available.alias("available_date"),
+    )

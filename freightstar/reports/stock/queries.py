@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from freightstar.operators.combine import side_by_side
-from freightstar.reports.stock import levels, planning
+from freightstar.reports.stock import backtest, levels, planning
 from freightstar.reports.stock.turnover import quarterly_turnover, turnover
+from freightstar.settings import report_date
 from freightstar.warehouse.supply_chain import SupplyChain
 
 
@@ -22,7 +23,8 @@ def stock_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every warehouse's stock-outs and positions at or below their reorder level."""
     chain = SupplyChain.open(spark, data_dir)
     by = ["warehouse_id"]
-    return side_by_side(by, chain.warehouses.select(*by), levels.at_risk(chain.counts, by))
+    at_risk = levels.at_risk(chain.counts, by, report_date(spark))
+    return side_by_side(by, chain.warehouses.select(*by), at_risk)
 
 
 def month_end_stock_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +40,7 @@ def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dead_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock that has not shipped from its warehouse for half a year, and its list value."""
-    return levels.idle(SupplyChain.open(spark, data_dir))
+    return levels.idle(SupplyChain.open(spark, data_dir), report_date(spark))
 
 
 def stock_at_shipment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +50,7 @@ def stock_at_shipment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replenishment_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that will be below their reorder level before a supplier could deliver."""
-    return planning.purchases(SupplyChain.open(spark, data_dir))
+    return planning.purchases(SupplyChain.open(spark, data_dir), report_date(spark))
 
 
 def safety_stock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,4 +61,19 @@ def safety_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfers that move surplus stock to the warehouses below their reorder level."""
-    return planning.transfers(SupplyChain.open(spark, data_dir).counts)
+    return planning.transfers(SupplyChain.open(spark, data_dir).counts, report_date(spark))
+
+
+def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successive stock counts against the units shipped between them: receipts and losses."""
+    return levels.reconciliation(SupplyChain.open(spark, data_dir))
+
+
+def backlog_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stock on hand shared among unshipped orders, and when each could be filled."""
+    return planning.allocation(SupplyChain.open(spark, data_dir), report_date(spark))
+
+
+def reorder_policy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fill rate and stock that today's reorder levels would have given on real demand."""
+    return backtest.reorder_policy(SupplyChain.open(spark, data_dir), report_date(spark))

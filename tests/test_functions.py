@@ -1,7 +1,7 @@
 """Column functions, against Python's own and against hand-worked values."""
 
 import csv
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from itertools import product
 
@@ -13,7 +13,8 @@ from freightstar.functions import csv_fields, dates, numbers, text
 from freightstar.functions.draws import Draws
 from freightstar.rules import DEFAULT_RULES, Rules
 from freightstar.schemas import DAY, INT, MONEY
-from tests.support import frame
+from freightstar.warehouse.dimensions import calendar
+from tests.support import frame, rows_of
 
 
 @pytest.fixture
@@ -93,6 +94,23 @@ def test_weeks_start_on_sunday_and_on_new_year(check):
     check(dates.week_number, "date", expected)
 
 
+def test_every_day_of_the_calendar_agrees_with_python(spark):
+    def periods(day):
+        return day.month, (day.month + 2) // 3, day.year
+
+    expected, week = [], 0
+    for day in (date(2019, 1, 1) + timedelta(offset) for offset in range(2557)):
+        (month, quarter, year), day_of_year = periods(day), day.timetuple().tm_yday
+        week = 1 if day_of_year == 1 else week + (day.isoweekday() == 7)
+        before, after = periods(day - timedelta(1)), periods(day + timedelta(1))
+        edges = [int(side[at] != periods(day)[at]) for at in range(3) for side in (before, after)]
+        of_day = int(f"{day:%Y%m%d}"), day, day.day, f"{day:%A}", day.isoweekday() % 7 + 1
+        of_year = day_of_year, week, month, f"{day:%B}", quarter, year
+        labels = f"{day:%Y-%m}", f"{year}-Q{quarter}"
+        expected.append((*of_day, *of_year, *labels, int(day.isoweekday() > 5), *edges))
+    assert rows_of(calendar(spark)) == expected
+
+
 def test_date_keys_convert_both_ways(check):
     keys = {date(2024, 2, 29): 20240229, date(1999, 12, 31): 19991231, None: None}
     check(dates.date_key, "date", keys)

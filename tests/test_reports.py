@@ -1,20 +1,21 @@
 """Reports on a few made-up rows each, with answers that were worked out by hand."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import pytest
 
 from freightstar.reports.logistics import fulfilment
 from freightstar.reports.overview import overview
-from freightstar.reports.sales import revenue, trends
-from freightstar.reports.stock import planning
+from freightstar.reports.sales import baskets, revenue, trends
+from freightstar.reports.stock import levels, planning
+from freightstar.reports.stock.queries import reorder_policy_backtest
 from freightstar.reports.stock.turnover import Period, quarterly_turnover, turnover
 from freightstar.rules import DEFAULT_RULES, Rules
 from freightstar.schemas import RAW
 from freightstar.sources.tables import LazyTables
 from freightstar.warehouse.supply_chain import SupplyChain
-from tests.support import frame, plan_of, rows_of
+from tests.support import frame, outcomes_of, plan_of, rows_of
 
 FOOD, TOOLS, TOYS = 1, 2, 3
 
@@ -77,6 +78,69 @@ def test_largest_need_is_met_first_from_the_largest_surplus(chain_of):
     assert rows_of(moves) == [(FOOD, 1, 3, 6), (FOOD, 2, 3, 1), (FOOD, 2, 4, 3)]
 
 
+def test_stock_is_dead_only_after_half_a_year_on_the_shelf_without_any_shipment(chain_of):
+    first_counts = {1: (2024, 7, 4), 2: (2024, 7, 5), 3: (2023, 1, 1), 4: (2023, 1, 1)}
+    without_carrier = (2, 1, 4, date(2024, 12, 1), None, None)
+    chain = chain_of(
+        orders=orders_of((date(2024, 1, 1), FOOD, 1, 1)),
+        shipments=[(1, 1, 3, date(2024, 6, 30), None, "A"), without_carrier],
+        inventory=[(site, FOOD, 9, 0, datetime(*day)) for site, day in first_counts.items()],
+    )
+    dead = rows_of(levels.idle(chain), "warehouse_id", "last_ship_date", "idle_days")
+    assert dead == [(1, None, 180), (3, date(2024, 6, 30), 184)]
+
+
+def test_retention_follows_each_months_new_customers(spark):
+    purchases = [(1, 11), (1, 11), (2, 11), (1, 13), (3, 12), (3, 13)]
+    rows = [(who, date(2023 + at // 12, at % 12 + 1, 9), 1, Decimal(10)) for who, at in purchases]
+    columns = "customer_id long, order_date date, quantity int, revenue decimal(18,2)"
+    orders = frame(spark, columns, rows)
+    assert rows_of(trends.retention(orders)) == [
+        ("2023-12", 0, 2, 100, 30),
+        ("2023-12", 2, 1, 50, 10),
+        ("2024-01", 0, 1, 100, 10),
+        ("2024-01", 1, 1, 100, 10),
+    ]
+
+
+def test_largest_basket_still_tips_a_pair_over_the_threshold(spark):
+    contents = [range(40), [0, 1], [0, 1], [2, 3], *([product] for product in [*range(40)] * 2)]
+    day = date(2024, 1, 1)
+    rows = [(who, day, item, 1) for who, items in enumerate(contents) for item in items]
+    orders = frame(spark, "customer_id long, order_date date, product_id long, quantity int", rows)
+    lift = pytest.approx(3 * 84 / 25)
+    assert rows_of(baskets.frequent_pairs(orders)) == [(0, 1, 3, 5, 5, 0.6, 0.6, lift)]
+
+
+@outcomes_of(reorder_policy_backtest)
+def test_backtest_equals_a_replay_of_every_single_day(outcome):
+    sums = "product_id, order_date, sum(greatest(quantity, 0))"
+    daily = outcome.sql(f"SELECT {sums} FROM admitted_orders GROUP BY ALL", "admitted_orders")
+    demand = {(product, day): units for product, day, units in daily}
+    dates = sorted(day for _, day in demand)
+    policies = """SELECT * FROM (SELECT product_id, sum(greatest(reorder_level, 0))
+                                 FROM stock_positions GROUP BY ALL)
+                  JOIN (SELECT product_id, min(lead_time_days) FROM dim_supplier
+                        WHERE lead_time_days > 0 GROUP BY ALL) USING (product_id) ORDER BY 1"""
+    expected = []
+    for product, reorder, lead in outcome.sql(policies, "stock_positions, dim_supplier"):
+        days = (dates[-1] - dates[0]).days + 1
+        wanted = [demand.get((product, dates[0] + timedelta(day)), 0) for day in range(days)]
+        stock = target = reorder - -30 * sum(wanted) // days
+        due, served, short, purchases, held = {}, 0, 0, 0, 0
+        for day, units in enumerate(wanted):
+            stock += due.pop(day, 0)
+            served, short = served + min(stock, units), short + (units > stock)
+            stock = max(stock - units, 0)
+            if (position := stock + sum(due.values())) <= reorder:
+                due[day + lead], purchases = target - position, purchases + 1
+            held += stock
+        if total := sum(wanted):
+            rate, mean = pytest.approx(served / total), pytest.approx(held / days)
+            expected.append((product, reorder, lead, total, served, rate, short, purchases, mean))
+    assert outcome.sql("FROM result ORDER BY 1") == expected
+
+
 def test_class_changes_exactly_at_its_share(chain_of):
     day = date(2024, 1, 1)
     orders = orders_of((day, FOOD, 1, "0.80"), (day, TOOLS, 1, "0.15"), (day, TOYS, 1, "0.05"))
