@@ -5,38 +5,40 @@ from pyspark.sql import functions as F
 
 from freightstar.cleaning import labels, tables, uploads
 from freightstar.operators.combine import stack
+from freightstar.settings import session_rules
 from freightstar.sources.raw import raw_tables, read_raw
 from freightstar.sources.scratch import scratch_folder
 
 
 def clean_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per customer, from its first line, with the region that its country implies."""
-    return tables.clean_tables(raw_tables(spark, data_dir))["customers"]
+    return tables.clean_folder(spark, data_dir)["customers"]
 
 
 def clean_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every supplier row, with lead times in whole days and the median in place of missing ones."""
-    return tables.clean_tables(raw_tables(spark, data_dir))["suppliers"]
+    return tables.clean_suppliers(read_raw(spark, data_dir, "suppliers"))
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order row, with the list price in place of a missing one, and its revenue."""
-    return tables.clean_tables(raw_tables(spark, data_dir))["orders"]
+    raw = raw_tables(spark, data_dir)
+    return tables.clean_orders(raw["orders"], raw["products"])
 
 
 def clean_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every shipment row, with repaired dates, its customer's region and an on-time flag."""
-    return tables.clean_tables(raw_tables(spark, data_dir))["shipments"]
+    return tables.clean_folder(spark, data_dir)["shipments"]
 
 
 def clean_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stock count, with negative levels raised to 0."""
-    return tables.clean_tables(raw_tables(spark, data_dir))["inventory"]
+    return tables.clean_folder(spark, data_dir)["inventory"]
 
 
 def standardize_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each typed customer region in standard spelling, and whether the country overrides it."""
-    return tables.compare_regions(read_raw(spark, data_dir, "customers"))
+    return tables.compare_regions(read_raw(spark, data_dir, "customers"), session_rules(spark))
 
 
 def resolve_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:

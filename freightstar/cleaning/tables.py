@@ -4,7 +4,7 @@ Cleaning repairs values and, repeated customers aside, drops nothing. Which rows
 is decided later, in ``freightstar.warehouse.admission``. Cleaning twice changes nothing more.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightstar.functions.numbers import clip_lower, line_amount, whole_number, within_int_range
@@ -14,24 +14,45 @@ from freightstar.operators.dedupe import first_per_key
 from freightstar.operators.joins import lookup, lookup_with_copies
 from freightstar.operators.quantiles import exact_median
 from freightstar.rules import DEFAULT_RULES, Rules
-from freightstar.schemas import CLEAN
+from freightstar.schemas import CLEAN, STAGING
+from freightstar.settings import session_rules
+from freightstar.sources.raw import raw_tables
 from freightstar.sources.tables import LazyTables, Tables
 
 
+def clean_folder(spark: SparkSession, folder: str) -> Tables:
+    """The clean tables of a data folder, under the session's rules."""
+    return clean_tables(raw_tables(spark, folder), session_rules(spark))
+
+
 def clean_tables(raw: Tables, rules: Rules = DEFAULT_RULES) -> Tables:
     """All seven clean tables by name. Products and warehouses pass through unchanged."""
-    cleaners = {
-        "customers": lambda: clean_customers(raw["customers"], rules),
-        "products": lambda: raw["products"],
-        "suppliers": lambda: clean_suppliers(raw["suppliers"]),
-        "warehouses": lambda: raw["warehouses"],
-        "orders": lambda: clean_orders(raw["orders"], raw["products"]),
-        "shipments": lambda: clean_shipments(
-            raw["shipments"], raw["orders"], clean_customers(raw["customers"], rules), rules
-        ),
-        "inventory": lambda: clean_inventory(raw["inventory"]),
-    }
-    return LazyTables(cleaners, lambda name: cleaners[name]())
+    traced = traced_tables(raw, rules)
+    return LazyTables(CLEAN, lambda name: traced[name].select(CLEAN[name].names))
+
+
+def traced_tables(raw: Tables, rules: Rules = DEFAULT_RULES) -> Tables:
+    """The clean tables, each followed by the provenance columns of its staging table."""
+
+    def traced(name: str) -> DataFrame:
+        rows = raw[name]
+        match name:
+            case "customers":
+                rows = clean_customers(rows, rules)
+            case "suppliers":
+                rows = fill_lead_times(rows)
+            case "orders":
+                rows = fill_prices(with_list_price(rows, raw["products"]))
+            case "shipments":
+                rows = rows.withColumn("given_dates", F.struct("ship_date", "delivery_date"))
+                rows = clean_shipments(rows, raw["orders"], tables["customers"], rules)
+            case "inventory":
+                given = {"counted_at": F.col("inventory_date"), "given_level": F.col("stock_level")}
+                rows = clean_inventory(rows.withColumns(given))
+        return rows.select(*CLEAN[name].names, *STAGING[name].provenance.names)
+
+    tables = LazyTables(CLEAN, traced)
+    return tables
 
 
 def clean_customers(customers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -82,11 +103,11 @@ def with_list_price(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 def fill_prices(orders: DataFrame) -> DataFrame:
     """Fill ``unit_price`` from ``base_price``, flag it in ``price_filled`` and add ``revenue``."""
+    is_filled = F.col("unit_price").isNull() & F.col("base_price").isNotNull()
+    if "price_filled" in orders.columns:
+        is_filled |= F.col("price_filled")
     return orders.withColumns(
-        {
-            "unit_price": F.coalesce("unit_price", "base_price"),
-            "price_filled": F.col("unit_price").isNull() & F.col("base_price").isNotNull(),
-        }
+        {"unit_price": F.coalesce("unit_price", "base_price"), "price_filled": is_filled}
     ).withColumn("revenue", line_amount("quantity", "unit_price"))
 
 
@@ -130,6 +151,20 @@ def repair_dates(shipments: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
     return shipments
 
 
+def date_source() -> Column:
+    """How the dates of a row from ``repair_dates`` came about.
+
+    It is ``delivery_filled``, ``reordered``, ``ship_filled`` or ``observed``, whichever applies
+    first. Only observed dates say how long a delivery really took.
+    """
+    return (
+        F.when(F.col("delivery_date_filled"), "delivery_filled")
+        .when(F.col("dates_reordered"), "reordered")
+        .when(F.col("ship_date_filled"), "ship_filled")
+        .otherwise("observed")
+    )
+
+
 def rate_deliveries(shipments: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add ``delivery_days``, and ``on_time_flag`` by the target of the customer's ``region``."""
     days = F.datediff("delivery_date", "ship_date")

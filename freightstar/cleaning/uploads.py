@@ -5,6 +5,7 @@ header and is ignored, since fields are bound by position. Parsing needs no shuf
 large file is spread over as many tasks as its rows are.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -41,11 +42,12 @@ class Ingested:
     quarantine: DataFrame
 
 
-def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """A feed's lines with a ``status``. Good ones carry typed values, bad ones their text.
+def parse_lines(lines: DataFrame, feed: Feed, null_tokens: Sequence[str] = ()) -> DataFrame:
+    """A feed's lines with a ``status``. Good ones carry typed values beside their text.
 
     A line is ``bad_shape`` unless it splits into exactly the feed's fields, and ``bad_value`` if a
-    field does not fit its type or a required one is empty.
+    field does not fit its type or a required one is empty. A field that equals one of the
+    ``null_tokens`` is empty, and ``token_count`` counts those of a good line.
     """
     values, fits = {}, F.lit(True)
     for position, field in enumerate(feed.schema):
@@ -56,16 +58,16 @@ def parse_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     has_shape = F.array_size("_fields").eqNullSafe(len(feed.schema))
     status = F.when(~has_shape, BAD_SHAPE).when(fits, OK).otherwise(BAD_VALUE)
     is_ok = F.col("status") == OK
+    records = _without_tokens(_records(lines.where(F.col("feed") == feed.name)), null_tokens)
     return (
-        _records(lines.where(F.col("feed") == feed.name))
-        .withColumns(values)
+        records.withColumns(values)
         .withColumn("status", status)
         .select(
             "file_id",
             "line_no",
             "status",
-            *(F.when(is_ok, F.col(name)).alias(name) for name in values),
-            F.when(~is_ok, F.col("line_text")).alias("line_text"),
+            *(F.when(is_ok, F.col(name)).alias(name) for name in (*values, "token_count")),
+            "line_text",
         )
     )
 
@@ -75,8 +77,12 @@ def ingest(lines: DataFrame, feed: Feed, folder: str) -> Ingested:
 
     The two are partitions of one write, so either both are there or neither is.
     """
-    parsed = parse_lines(lines, feed).withColumn(
-        "table", F.when(F.col("status") == OK, feed.name).otherwise("quarantine")
+    is_ok = F.col("status") == OK
+    parsed = parse_lines(lines, feed).withColumns(
+        {
+            "line_text": F.when(~is_ok, F.col("line_text")),
+            "table": F.when(is_ok, feed.name).otherwise("quarantine"),
+        }
     )
     parsed.write.partitionBy("table").parquet(folder)
     stored = lines.sparkSession.read.schema(parsed.schema).parquet(folder)
@@ -130,3 +136,11 @@ def infer_types(lines: DataFrame) -> DataFrame:
 
 def _records(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") != 1).withColumn("_fields", split_fields("line_text"))
+
+
+def _without_tokens(records: DataFrame, tokens: Sequence[str]) -> DataFrame:
+    if not tokens:
+        return records.withColumn("token_count", F.lit(0))
+    blanked = F.transform("_fields", lambda text: F.when(text.isin(*tokens), "").otherwise(text))
+    found = F.filter("_fields", lambda text: text.isin(*tokens))
+    return records.withColumns({"_fields": blanked, "token_count": F.size(found)})

@@ -2,22 +2,28 @@
 
 import argparse
 import inspect
+import json
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from freightstar import settings
 from freightstar.catalog import find_queries
+from freightstar.cleaning.tables import traced_tables
 from freightstar.plans import control_totals
 from freightstar.plans.clean_layer import read_clean_layer, write_clean_layer
-from freightstar.plans.incremental import append_orders, merge_customer_updates
-from freightstar.plans.star_load import StarLoad, refresh
-from freightstar.rules import DEFAULT_SEED
+from freightstar.plans.incremental import append_orders, apply_changes, merge_customer_updates
+from freightstar.plans.star_load import StarLoad, refresh, replace_star, restate
+from freightstar.plans.upload_load import load_uploads
+from freightstar.reports.scorecard import publish_scorecard
+from freightstar.rules import DEFAULT_RULES
 from freightstar.schemas import FACT_ORDERS
-from freightstar.session import build_session
-from freightstar.sources.raw import raw_tables, read_raw, write_raw
-from freightstar.synthetic.generator import Generator
+from freightstar.session import build_session, session_defaults
+from freightstar.sources.raw import raw_tables, read_raw
+from freightstar.sources.tables import optional_table
 from freightstar.warehouse.database import Warehouse
 from freightstar.warehouse.integrity import IntegrityError
 from freightstar.warehouse.supply_chain import save_views
@@ -34,8 +40,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     spark = build_session(args.master)
     try:
-        result = args.run(spark, args)
-    except (AnalysisException, FileNotFoundError, IntegrityError) as error:
+        with session_defaults(spark, _settings(spark, args)):
+            result = args.run(spark, args)
+    except (AnalysisException, FileNotFoundError, IntegrityError, ValueError) as error:
         print(f"freightstar: {str(error).splitlines()[0]}", file=sys.stderr)
         return 1
     if result is not None:
@@ -43,15 +50,25 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Write seven dirty raw tables to practise on."""
-    for name, rows in Generator(seed=args.seed).scaled(args.scale).tables(spark).items():
-        write_raw(rows, args.data_dir, name, args.format)
+def _settings(spark: SparkSession, args: argparse.Namespace) -> dict[str, str]:
+    """The session settings that the options stand for."""
+    calendar = {name: vars(args)[name] for name in ("calendar_start", "calendar_end")}
+    changes = {**calendar, "delivery_targets": dict(args.target)}
+    rules = args.rules | {name: value for name, value in changes.items() if value}
+    given = {
+        settings.RULES: json.dumps(rules, default=str) if rules else None,
+        settings.REPORT_DAY: args.report_date,
+        settings.MISSING_TOKENS: args.missing_tokens,
+    }
+    given = {key: str(value) for key, value in given.items() if value is not None}
+    if twice := [key for key in given if spark.conf.get(key, None) is not None]:
+        raise ValueError(f"{twice[0]} is given both by an option and in the Spark configuration")
+    return given
 
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the clean CSV outputs and the data quality report."""
-    return write_clean_layer(spark, args.data_dir, args.clean_dir)
+    return write_clean_layer(spark, args.data_dir, args.clean_dir, settings.session_rules(spark))
 
 
 def _stage(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -83,6 +100,46 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return control_totals.fact_totals(warehouse)
 
 
+def _replace(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Build a new star from the raw tables, and publish it in place of the old one when whole."""
+    rules = settings.session_rules(spark)
+    clean = traced_tables(raw_tables(spark, args.data_dir), rules)
+    warehouse = Warehouse.open(spark, args.database, args.root)
+    return control_totals.fact_totals(replace_star(warehouse, clean, rules, args.enforce_lengths))
+
+
+def _restate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Move a stored star to the given targets and calendar, and compare month by month."""
+    before = Warehouse.open(spark, args.database, args.root)
+    after = restate(before, settings.session_rules(spark, before.stored_rules() or DEFAULT_RULES))
+    return control_totals.restatement(before, after).orderBy("table_name", "year_month")
+
+
+def _apply_changes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Carry a folder's new orders and change messages through the stored star."""
+    raw = raw_tables(spark, args.data_dir)
+    names = "orders", "customer_updates", "shipment_updates"
+    batch = [optional_table(raw, name) for name in names]
+    if all(rows is None for rows in batch):
+        raise FileNotFoundError(f"found no orders and no messages in {args.data_dir}")
+    warehouse = Warehouse.open(spark, args.database, args.root)
+    apply_changes(warehouse, args.load_no, *batch)
+    return control_totals.fact_totals(warehouse)
+
+
+def _load_uploads(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load a folder's uploaded order and stock files, and account for their lines."""
+    warehouse = Warehouse.open(spark, args.database, args.root)
+    lines = read_raw(spark, args.data_dir, "csv_lines")
+    return load_uploads(warehouse, lines, args.load_no, settings.missing_tokens(spark))
+
+
+def _scorecard(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store each product's figures at the report date, from the stored star alone."""
+    warehouse = Warehouse.open(spark, args.database, args.root)
+    return publish_scorecard(warehouse, settings.report_date(spark))
+
+
 def _verify(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Count the stored rows that violate each key and required column."""
     return control_totals.constraint_report(Warehouse.open(spark, args.database, args.root))
@@ -104,7 +161,8 @@ def _merge_customers(spark: SparkSession, args: argparse.Namespace) -> DataFrame
 
 def _save_views(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store the joined views that reports read, so that each report need not build them."""
-    save_views(spark, raw_tables(spark, args.data_dir), args.views_dir)
+    raw = raw_tables(spark, args.data_dir)
+    save_views(spark, raw, args.views_dir, settings.session_rules(spark))
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
@@ -135,6 +193,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(argument, help=_ARGUMENTS[argument])
         if "database" in arguments:
             command.add_argument("--root", help="folder of its files (spark.sql.warehouse.dir)")
+        _add_settings(command)
         return command
 
     query = add("query", _query)
@@ -142,11 +201,6 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("data_dir", help=_ARGUMENTS["data_dir"])
     query.add_argument("--output", help="new folder to write the whole result to, as Parquet")
 
-    generate = add("generate", _generate, "data_dir")
-    generate.add_argument("--scale", type=float, default=1, help="1 gives 20,000 orders")
-    generate.add_argument("--seed", type=int, default=DEFAULT_SEED)
-    generate.add_argument("--format", choices=("csv", "parquet"), default="csv")
-
     add("clean", _clean, "data_dir", "clean_dir")
     add("stage", _stage, "clean_dir", "database")
     add("load-dimensions", _load_dimensions, "database")
@@ -154,15 +208,45 @@ def _parser() -> argparse.ArgumentParser:
 
     rebuild = add("refresh", _refresh, "data_dir", "database")
     rebuild.add_argument("--resume", action="store_true", help="finish a refresh that stopped")
-    rebuild.add_argument("--strict", action="store_true", help="refuse missing required values")
+    rebuild.add_argument("--strict", action="store_true", help="refuse nulls and overlong text")
+    replace = add("replace", _replace, "data_dir", "database")
+    replace.add_argument("--enforce-lengths", action="store_true", help="refuse overlong text")
+    add("restate", _restate, "database")
 
     add("verify", _verify, "database")
-    append = add("append-orders", _append_orders, "data_dir", "database")
-    append.add_argument("--load-no", type=int, required=True, help="number to record on new rows")
+    add("scorecard", _scorecard, "database")
+    for load in (
+        add("append-orders", _append_orders, "data_dir", "database"),
+        add("apply-changes", _apply_changes, "data_dir", "database"),
+        add("load-uploads", _load_uploads, "data_dir", "database"),
+    ):
+        load.add_argument("--load-no", type=int, required=True, help="number to record on orders")
     add("merge-customers", _merge_customers, "data_dir", "database")
     add("save-views", _save_views, "data_dir", "views_dir")
     return parser
 
 
+def _add_settings(command: argparse.ArgumentParser) -> None:
+    def target(text: str) -> tuple[str, int]:
+        region, days = text.rsplit("=", 1)
+        return region, int(days)
+
+    option = command.add_argument_group("settings").add_argument
+    day = {"type": date.fromisoformat, "metavar": "DAY"}
+    option("--calendar-start", **day, help="first day on which facts are admitted")
+    option("--calendar-end", **day, help="last day on which facts are admitted")
+    option("--report-date", **day, help="day on which reports take stock and backlog")
+    option(
+        "--target",
+        type=target,
+        action="append",
+        default=[],
+        metavar="REGION=DAYS",
+        help="days in transit that are on time; give it for each region that is to have one",
+    )
+    option("--rules", type=json.loads, default={}, metavar="JSON", help="any other fields of Rules")
+    option("--missing-tokens", metavar="A,B", help="CSV texts that mean a missing number or date")
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]

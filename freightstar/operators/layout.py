@@ -1,15 +1,19 @@
 """Arranging rows so that Parquet's min/max statistics can stand in for indexes."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _BITS = 12
 
 
 def cluster(
-    rows: DataFrame, folder_column: str, by: Sequence[str], tiebreak: str, files: int | None = None
+    rows: DataFrame,
+    folder_column: str,
+    by: Mapping[str, tuple[int, int]],
+    tiebreak: Column | str,
+    files: int | None = None,
 ) -> DataFrame:
     """Partition and sort rows for a write that is partitioned by ``folder_column``.
 
@@ -17,12 +21,15 @@ def cluster(
     spans a narrow range of each, and a filter on any one of them skips most files. The rows are cut
     into ranges of equal size, with the unique ``tiebreak`` last, so a busy folder or a hot key gets
     more files and not larger ones. Spark picks the number of ranges unless ``files`` is given.
+
+    ``by`` gives each column's expected lowest and highest value; others are placed at the edge.
     """
-    bounds = rows.agg(*(F.struct(F.min(name), F.max(name)) for name in by)).first()
-    cells = {}
-    for name, (low, high) in zip(by, bounds, strict=True):
-        low, high = low or 0, high or 0
-        cells[f"_cell_{name}"] = F.floor((F.col(name) - low) / (high - low + 1) * 2**_BITS)
+    cells = {
+        f"_cell_{name}": F.floor(
+            (F.greatest(F.least(name, F.lit(high)), F.lit(low)) - low) / (high - low + 1) * 2**_BITS
+        )
+        for name, (low, high) in by.items()
+    }
     interleaved = " | ".join(
         f"shiftleft({cell} & {1 << bit}, {bit * (len(by) - 1) + place})"
         for place, cell in enumerate(reversed(cells))

@@ -11,9 +11,13 @@ from freightstar.schemas import CLEAN, QUALITY_REPORT
 from freightstar.session import run_together
 from freightstar.sources.csv_files import read_csv, write_csv
 from freightstar.sources.folders import Location
-from freightstar.sources.raw import raw_tables
+from freightstar.sources.raw import read_raw
+from freightstar.sources.scratch import materialize
 from freightstar.sources.tables import LazyTables, Tables
 
+# The large tables that cleaning passes over several times. They are parsed once and stored.
+_READ_OFTEN = ("orders", "shipments")
+
 
 def write_clean_layer(
     spark: SparkSession, raw_dir: str, clean_dir: str, rules: Rules = DEFAULT_RULES
@@ -23,9 +27,13 @@ def write_clean_layer(
     The outputs are ``clean_<table>.csv`` and ``data_quality_report.csv``; a later run replaces
     them. The report is taken from the written files, so it describes what a reader will get.
     """
-    raw = raw_tables(spark, raw_dir)
+
+    def parsed(name: str) -> tuple[str, DataFrame]:
+        rows = read_raw(spark, raw_dir, name)
+        return name, materialize(rows) if name in _READ_OFTEN else rows
+
     # All inputs are opened first, so that a missing one leaves the earlier outputs whole.
-    run_together(spark, [partial(raw.get, name) for name in raw])
+    raw = dict(run_together(spark, [partial(parsed, name) for name in CLEAN]))
     clean = clean_tables(raw, rules)
     written = read_clean_layer(spark, clean_dir)
     Location(spark, clean_dir).make_folder()

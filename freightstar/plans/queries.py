@@ -8,16 +8,22 @@ import uuid
 from collections import ChainMap
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import replace
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightstar.cleaning.tables import clean_tables
+from freightstar.cleaning.tables import clean_folder
 from freightstar.operators.time_series import extent
 from freightstar.plans import control_totals
 from freightstar.plans.incremental import merge_customer_updates
-from freightstar.plans.star_load import StarLoad, refresh
+from freightstar.plans.star_load import StarLoad, refresh, restate
+from freightstar.plans.upload_load import load_uploads
+from freightstar.reports.scorecard import publish_scorecard
+from freightstar.rules import APAC, NORTH_AMERICA
 from freightstar.schemas import (
+    DIM_CARRIER,
     DIM_CUSTOMER,
     DIM_SUPPLIER,
     DIMENSIONS,
@@ -26,11 +32,20 @@ from freightstar.schemas import (
     Table,
 )
 from freightstar.session import run_together
-from freightstar.sources.raw import raw_tables
+from freightstar.settings import missing_tokens
+from freightstar.sources.raw import raw_tables, read_raw
 from freightstar.sources.scratch import scratch_folder
 from freightstar.warehouse.database import MONTH, Warehouse
 from freightstar.warehouse.staging import staged_tables
 
+# The settings that the trial restatement moves to, and the day of the trial scorecard.
+TRIAL_SETTINGS = {
+    "delivery_targets": {NORTH_AMERICA: 5, APAC: 14},
+    "calendar_start": date(2023, 7, 1),
+    "calendar_end": date(2027, 12, 31),
+}
+SCORECARD_DATE = date(2024, 9, 30)
+
 
 @contextmanager
 def scratch_database(spark: SparkSession) -> Iterator[tuple[str, str]]:
@@ -58,7 +73,7 @@ def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_tables(spark, data_dir)
     # Cleaning never changes a carrier, so the shipments need not be joined to their orders here.
     carriers = raw["shipments"].withColumnRenamed("carrier", "carrier_name")
-    staging = ChainMap({"shipments": carriers}, staged_tables(clean_tables(raw)))
+    staging = ChainMap({"shipments": carriers}, staged_tables(clean_folder(spark, data_dir)))
     with scratch_warehouse(spark) as warehouse:
         StarLoad(warehouse, staging=staging).load_dimensions()
         return control_totals.dimension_totals(warehouse, staging)
@@ -68,7 +83,7 @@ def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the three facts and reconcile staged, repeated, rejected and loaded rows."""
     with scratch_warehouse(spark) as warehouse:
         load = StarLoad(warehouse)
-        load.load_staging(clean_tables(raw_tables(spark, data_dir)))
+        load.load_staging(clean_folder(spark, data_dir))
         load.load_star()
         return control_totals.fact_totals(warehouse)
 
@@ -81,7 +96,7 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store orders and shipments by month, rewrite the latest month, and list every month."""
-    staging = staged_tables(clean_tables(raw_tables(spark, data_dir)))
+    staging = staged_tables(clean_folder(spark, data_dir))
     facts = (FACT_ORDERS, FACT_SHIPMENTS)
     with scratch_warehouse(spark) as warehouse:
         load = StarLoad(warehouse, staging=staging)
@@ -94,12 +109,36 @@ def cluster_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_dim_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the customer dimension, merge the change messages into it and return the result."""
     raw = raw_tables(spark, data_dir)
-    staging = staged_tables(clean_tables(raw))
+    staging = staged_tables(clean_folder(spark, data_dir))
     with scratch_warehouse(spark) as warehouse:
         StarLoad(warehouse, staging=staging).load_dimensions([DIM_CUSTOMER])
         return merge_customer_updates(warehouse, raw["customer_updates"])
 
 
+def restate_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star, move it to other targets and another calendar, and compare month by month."""
+    with scratch_database(spark) as (name, root):
+        before = refresh(spark, data_dir, name, root)
+        after = restate(before, replace(before.stored_rules(), **TRIAL_SETTINGS))
+        return control_totals.restatement(before, after)
+
+
+def publish_product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star, then store and return each product's figures from that alone."""
+    with scratch_database(spark) as (name, root):
+        return publish_scorecard(refresh(spark, data_dir, name, root), SCORECARD_DATE)
+
+
+def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the order and stock uploads into empty facts, and account for each file's lines."""
+    staging = staged_tables(clean_folder(spark, data_dir))
+    lines = read_raw(spark, data_dir, "csv_lines")
+    with scratch_warehouse(spark) as warehouse:
+        load = StarLoad(warehouse, staging=staging)
+        load.load_dimensions(table for table in DIMENSIONS if table is not DIM_CARRIER)
+        return load_uploads(warehouse, lines, load_no=1, null_tokens=missing_tokens(spark))
+
+
 def _rewrite_latest_month(warehouse: Warehouse, fact: Table) -> None:
     _, latest = extent(warehouse.read(fact), MONTH)
     if latest:

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightstar.cleaning.tables import clean_tables
+from freightstar.cleaning.tables import clean_folder
 from freightstar.operators.combine import stack_named
 from freightstar.quality import audits, checks, profile
-from freightstar.sources.raw import raw_tables
+from freightstar.schemas import RAW
+from freightstar.settings import session_rules
+from freightstar.sources.raw import raw_tables, read_untyped
 from freightstar.warehouse.supply_chain import SupplyChain
 
 
@@ -17,7 +19,7 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, null cells and repeated rows that cleaning would leave, with nothing written."""
-    return profile.quality_report(clean_tables(raw_tables(spark, data_dir)))
+    return profile.quality_report(clean_folder(spark, data_dir))
 
 
 def check_natural_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,12 +29,12 @@ def check_natural_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls that cleaning leaves in required columns. A strict refresh refuses to load them."""
-    return checks.required_values(clean_tables(raw_tables(spark, data_dir)))
+    return checks.required_values(clean_folder(spark, data_dir))
 
 
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that have no parent row and the dates that the calendar lacks."""
-    return checks.unresolved_values(raw_tables(spark, data_dir))
+    return checks.unresolved_values(raw_tables(spark, data_dir), session_rules(spark))
 
 
 def check_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,18 +44,19 @@ def check_text_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_value_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw values that their warehouse type cannot hold unchanged, such as half days."""
-    return checks.value_types(raw_tables(spark, data_dir))
+    return checks.value_types({name: read_untyped(spark, data_dir, name) for name in RAW})
 
 
 def repair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows each cleaning rule changes."""
-    return audits.repairs_by_rule(raw_tables(spark, data_dir))
+    return audits.repairs_by_rule(raw_tables(spark, data_dir), session_rules(spark))
 
 
 def stock_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each product's stock the supplier-grain inventory fact loses or repeats."""
     raw = raw_tables(spark, data_dir)
-    return audits.stock_fanout(SupplyChain.from_raw(raw).counts, raw["suppliers"])
+    counts = SupplyChain.from_raw(raw, session_rules(spark)).counts
+    return audits.stock_fanout(counts, raw["suppliers"])
 
 
 def stock_grid_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Declared schemas of the raw, clean and staging layers, and the star with its constraints."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -19,6 +20,7 @@ from pyspark.sql.types import (
 BIGINT = LongType()
 INT = IntegerType()
 DOUBLE = DoubleType()
+FLAG = BooleanType()
 TEXT = StringType()
 DAY = DateType()
 MOMENT = TimestampNTZType()
@@ -106,6 +108,8 @@ class Table:
         required: Columns that must not be null, beside the primary key.
         split_by: A ``yyyyMMdd`` column. Each of its months is stored in a folder of its own.
         cluster_by: Key columns whose near values are kept in the same files.
+        provenance: Columns that record how values came about. They are stored beside the declared
+            ones and read only on request.
     """
 
     name: str
@@ -117,6 +121,12 @@ class Table:
     foreign_keys: tuple[ForeignKey, ...] = ()
     split_by: str | None = None
     cluster_by: tuple[str, ...] = ()
+    provenance: StructType = field(default_factory=StructType)
+
+    @property
+    def traced_schema(self) -> StructType:
+        """The declared columns followed by the provenance."""
+        return schema_of(*self.schema, *self.provenance)
 
     @property
     def attributes(self) -> list[str]:
@@ -146,8 +156,16 @@ _STAGED = {
         inventory_date=DAY,
     ),
 }
+# What cleaning changed or dropped. It is null for rows that were staged from clean files.
+_PROVENANCE = {
+    "suppliers": schema_of(lead_time_missing=FLAG),
+    "orders": schema_of(price_filled=FLAG),
+    "shipments": schema_of(given_dates=schema_of(ship_date=DAY, delivery_date=DAY)),
+    "inventory": schema_of(counted_at=MOMENT, given_level=INT),
+}
 STAGING: Mapping[str, Table] = {
-    name: Table(f"stg_{name}", schema, source=name) for name, schema in _STAGED.items()
+    name: Table(f"stg_{name}", schema, source=name, provenance=_PROVENANCE.get(name, schema_of()))
+    for name, schema in _STAGED.items()
 }
 
 DIM_CUSTOMER = Table(
@@ -173,6 +191,7 @@ DIM_SUPPLIER = Table(
     primary_key="supplier_key",
     natural_key="supplier_id",
     required=("supplier_id", "product_id"),
+    provenance=_PROVENANCE["suppliers"],
 )
 DIM_WAREHOUSE = Table(
     "dim_warehouse",
@@ -246,6 +265,7 @@ FACT_ORDERS = Table(
     ),
     split_by="order_date_key",
     cluster_by=("customer_key", "product_key"),
+    provenance=_PROVENANCE["orders"],
 )
 FACT_SHIPMENTS = Table(
     "fact_shipments",
@@ -280,6 +300,7 @@ FACT_SHIPMENTS = Table(
     ),
     split_by="ship_date_key",
     cluster_by=("order_key", "warehouse_key"),
+    provenance=schema_of(date_source=TEXT),
 )
 FACT_INVENTORY = Table(
     "fact_inventory",
@@ -302,6 +323,24 @@ FACT_INVENTORY = Table(
         ForeignKey("supplier_key", DIM_SUPPLIER),
     ),
     split_by="date_key",
+    provenance=schema_of(file_id=BIGINT),
+)
+
+# The last count of each shelf on each day. Unlike the inventory fact, it can be summed.
+FACT_STOCK = Table(
+    "fact_stock",
+    schema_of(
+        date_key=INT,
+        product_key=BIGINT,
+        warehouse_key=BIGINT,
+        stock_quantity=INT,
+        reorder_level=INT,
+    ),
+    source="inventory",
+    required=("date_key", "product_key", "warehouse_key", "stock_quantity"),
+    foreign_keys=FACT_INVENTORY.foreign_keys[:3],
+    split_by="date_key",
+    provenance=schema_of(counted_at=MOMENT, stock_level=INT),
 )
 
 DIMENSIONS = (DIM_CUSTOMER, DIM_PRODUCT, DIM_SUPPLIER, DIM_WAREHOUSE, DIM_CARRIER, DIM_DATE)
@@ -309,23 +348,90 @@ FACTS = (FACT_ORDERS, FACT_SHIPMENTS, FACT_INVENTORY)
 
 # Staged rows that a load turned away, whole and with the reason.
 QUARANTINE: Mapping[str, Table] = {
-    name: Table(f"quarantine_{name}", schema_of(*STAGING[name].schema, reason=TEXT))
-    for name in ("suppliers", "orders", "shipments", "inventory")
+    name: Table(f"quarantine_{name}", schema_of(*_STAGED[name], reason=TEXT), provenance=traces)
+    for name, traces in _PROVENANCE.items()
 }
+OVERLONG_ROWS = Table(
+    "quarantine_overlong",
+    schema_of(table_name=TEXT, column_name=TEXT, record_id=BIGINT, record=TEXT),
+)
+REJECTED_LINES = Table("quarantine_lines", schema_of(*RAW_FEEDS["csv_lines"], reason=TEXT))
 
 QUALITY_REPORT = Table(
     "data_quality_report",
     schema_of(table_name=TEXT, row_count=BIGINT, null_count=BIGINT, duplicate_rows=BIGINT),
 )
 
-# Each customer's newest change message so far, which an older one must not overwrite.
+PRODUCT_SCORECARD = Table(
+    "product_scorecard",
+    schema_of(
+        report_date=DAY,
+        product_id=BIGINT,
+        order_count=BIGINT,
+        revenue=MONEY_TOTAL,
+        filled_price_count=BIGINT,
+        shipment_count=BIGINT,
+        on_time_count=BIGINT,
+        repaired_count=BIGINT,
+        stock_units=BIGINT,
+        at_risk_count=BIGINT,
+        supplier_count=BIGINT,
+        filled_lead_count=BIGINT,
+    ),
+)
+
+# What has arrived since the staging tables were filled. Every load reads it on top of them, so
+# loading again loses none of it. Of orders the latest offer stands, and of messages the newest.
+APPENDED_ORDERS = Table(
+    "appended_orders",
+    schema_of(*RAW["orders"], load_no=INT, offer_no=INT),
+    provenance=_PROVENANCE["orders"],
+)
+APPENDED_COUNTS = Table(
+    "appended_counts",
+    schema_of(*_STAGED["inventory"], file_id=BIGINT),
+    provenance=_PROVENANCE["inventory"],
+)
 MERGED_CUSTOMER_UPDATES = Table("merged_customer_updates", RAW_FEEDS["customer_updates"])
+MERGED_SHIPMENT_UPDATES = Table("merged_shipment_updates", RAW_FEEDS["shipment_updates"])
 
-ALL_TABLES = (
+# Every customer message seen, merged or not, for reports on how customers stood in the past.
+CUSTOMER_MESSAGES = Table("customer_messages", RAW_FEEDS["customer_updates"])
+
+# What became of the lines of each uploaded file.
+UPLOAD_LEDGER = Table(
+    "upload_ledger",
+    schema_of(
+        file_id=BIGINT,
+        feed=TEXT,
+        line_count=BIGINT,
+        malformed_lines=BIGINT,
+        rejected_lines=BIGINT,
+        repeated_lines=BIGINT,
+        loaded_lines=BIGINT,
+        token_count=BIGINT,
+        control_total=MONEY_TOTAL,
+    ),
+)
+
+# The tables that hold what the warehouse was given. All others can be made again from them.
+INPUT_TABLES = (
     *STAGING.values(),
+    APPENDED_ORDERS,
+    APPENDED_COUNTS,
+    MERGED_CUSTOMER_UPDATES,
+    MERGED_SHIPMENT_UPDATES,
+    CUSTOMER_MESSAGES,
+    UPLOAD_LEDGER,
+    REJECTED_LINES,
+    OVERLONG_ROWS,
+)
+ALL_TABLES = (
+    *INPUT_TABLES,
     *DIMENSIONS,
     *FACTS,
+    FACT_STOCK,
     *QUARANTINE.values(),
     QUALITY_REPORT,
-    MERGED_CUSTOMER_UPDATES,
+    PRODUCT_SCORECARD,
 )

@@ -23,3 +23,11 @@ class LazyTables(Mapping[str, DataFrame]):
 
     def __len__(self) -> int:
         return len(self._names)
+
+
+def optional_table(tables: Tables, name: str) -> DataFrame | None:
+    """A table, or ``None`` if it has no files."""
+    try:
+        return tables[name]
+    except FileNotFoundError:
+        return None

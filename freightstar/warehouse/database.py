@@ -1,15 +1,21 @@
 """The stored warehouse: Parquet tables that are written, checked and only then published."""
 
 import re
-from typing import Self
+from collections.abc import Iterator
+from contextlib import contextmanager
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from freightstar.functions.dates import month_label_of_key
+from freightstar.operators.combine import stack
 from freightstar.operators.layout import cluster
+from freightstar.rules import DEFAULT_RULES, Rules
 from freightstar.schemas import ALL_TABLES, TEXT, Table, schema_of
+from freightstar.session import is_local
+from freightstar.settings import agreed_rules
 from freightstar.sources.folders import Location
 from freightstar.sources.literal import literal_table
 from freightstar.sources.scratch import materialize
@@ -19,7 +25,15 @@ from freightstar.warehouse.integrity import IntegrityError, enforce
 MONTH = "year_month"
 BUILDS_SUFFIX = ".builds"
 
-_WITHDRAWN = "_WITHDRAWN"
+# A version without one of these marks is the whole table.
+_ADDS, _REPLACES_MONTHS, _WITHDRAWN = "_ADDS", "_REPLACES_MONTHS", "_WITHDRAWN"
+
+
+class _Part(NamedTuple):
+    """A version that holds current rows, and those of its months that a later one replaced."""
+
+    folder: str
+    replaced: tuple[str, ...]
 
 
 class Warehouse:
@@ -27,14 +41,17 @@ class Warehouse:
 
     Every rebuild gets a folder of its own, ``<root>/<database>.builds/<build>/<table>/<version>``,
     so the surrogate keys of two builds never meet. What is complete is recorded in those folders
-    and not only in the catalog, which lets a new application pick up where another stopped. Tables
-    are external: dropping one, or the database, removes no data.
+    and not only in the catalog, which lets a new application pick up where another stopped. A
+    published folder is never written to again: added rows and rewritten months are versions too,
+    and the catalog shows such a table as a view. Dropping a table or the database removes no data.
     """
 
     def __init__(self, spark: SparkSession, database: str, folder: str) -> None:
         self.spark = spark
         self.database = database
         self.folder = folder
+        self._in_catalog = False
+        self._row_counts: dict[Table, int] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, database: str, root: str | None = None) -> Self:
@@ -48,130 +65,211 @@ class Warehouse:
     def recreate(cls, spark: SparkSession, database: str, root: str | None = None) -> Self:
         """Drop the database, if it is there, and start an empty build."""
         builds = _builds(spark, database, root)
-        if spark.catalog.databaseExists(database):
-            tables = spark.catalog.listTables(database)
-            if managed := [table.name for table in tables if table.tableType == "MANAGED"]:
-                raise ValueError(f"dropping {database} would delete the data of {managed}")
-            spark.sql(f"DROP DATABASE `{database}` CASCADE")
+        _drop_database(spark, database)
         builds.start()
         return cls.open(spark, database, root)
 
-    def location(self, table: Table) -> str | None:
-        """The folder of a table's current version, or ``None`` if the table is not complete."""
-        path = self._versions(table).latest()
-        return path if path and not Location(self.spark, f"{path}/{_WITHDRAWN}").exists() else None
+    @contextmanager
+    def successor(self) -> Iterator[Self]:
+        """An empty build that nobody sees until the block ends well, when it replaces this one."""
+        builds = Versions(self.spark, self.folder.rpartition("/")[0])
+        successor = type(self)(self.spark, self.database, builds.draft())
+        yield successor
+        _drop_database(self.spark, self.database)
+        builds.publish(successor.folder)
+        successor._attach()
+
+    def stored_rules(self) -> Rules | None:
+        """The rules that this build was loaded under, once its loading has begun."""
+        return read_rules(self.spark, self.folder)
+
+    def adopt_rules(self, rules: Rules | None = None) -> Rules:
+        """The rules to load under. A build keeps its first ones, and refuses any others."""
+        stored = self.stored_rules()
+        rules = agreed_rules(self.spark, rules, stored)
+        if stored is None:
+            write_rules(self.spark, self.folder, rules)
+        return rules
 
     def has(self, table: Table) -> bool:
         """Whether a table is complete."""
-        return self.location(table) is not None
+        return bool(self._parts(table))
+
+    def read(self, table: Table, traced: bool = False) -> DataFrame:
+        """A table's rows, with their provenance if ``traced``.
 
-    def read(self, table: Table) -> DataFrame:
-        """A table's rows. Facts also have ``year_month``; a filter on it skips other months."""
-        if path := self.location(table):
-            return self._scan(table, path)
+        Facts also have ``year_month``; a filter on it skips other months.
+        """
+        if parts := self._parts(table):
+            return stack(self._scan(table, *part, traced=traced) for part in parts)
         raise FileNotFoundError(f"{self.database}.{table.name} has not been loaded")
 
-    def read_or_empty(self, table: Table) -> DataFrame:
+    def read_or_empty(self, table: Table, traced: bool = False) -> DataFrame:
         """A table's rows, or none if it has not been stored yet."""
-        return self.read(table) if self.has(table) else literal_table(self.spark, [], table.schema)
+        if self.has(table):
+            return self.read(table, traced)
+        return literal_table(self.spark, [], _stored_schema(table, traced))
 
     def store(self, table: Table, rows: DataFrame) -> None:
         """Replace a table, or raise ``IntegrityError`` and leave it as it was."""
-        draft = self.write_draft(table, rows)
-        enforce(table, self._scan(table, draft), self.read)
-        self._versions(table).publish(draft)
-        self._register(table, draft)
-
-    def write_draft(self, table: Table, rows: DataFrame) -> str:
-        """Write rows as a version that nobody reads yet, and return its folder."""
-        draft = self._versions(table).draft()
-        _writer(table, rows).parquet(draft)
-        return draft
+        self._publish(table, rows)
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Check rows with new keys and add them as new files, leaving the stored ones untouched.
+        """Check rows with new keys and add all of them or none, leaving stored files untouched."""
+        self._publish(table, rows, _ADDS)
 
-        A stop while Spark moves the files into place can leave only some of the rows added.
-        """
-        if not self.has(table):
-            self.store(table, rows)
-            return
-        enforce(table, rows, self.read)
-        _writer(table, rows).mode("append").parquet(self.location(table))
-        self.spark.catalog.recoverPartitions(self._name(table))
+    def replace_months(self, table: Table, rows: DataFrame) -> None:
+        """Put rows in place of all stored rows of their months, and touch no other month."""
+        self._publish(table, rows, _REPLACES_MONTHS)
 
     def rewrite_month(self, table: Table, month: str, rows: DataFrame | None = None) -> None:
-        """Replace one month (``yyyy-MM``) of a fact, and touch no other month's files.
+        """Replace one month (``yyyy-MM``) of a fact that has surrogate keys.
 
         Without ``rows`` the month's own rows are laid out afresh, which merges the small files of
         many appends. Corrected rows must keep their keys.
         """
-        stored = self.read(table).where(F.col(MONTH) == month)
-        rows = materialize((stored if rows is None else rows).to(table.schema))
+        stored = self.read(table, traced=True).where(F.col(MONTH) == month)
+        rows = materialize((stored if rows is None else rows).to(table.traced_schema))
         old = stored.select(table.primary_key, MONTH)
         new = rows.select(table.primary_key, month_label_of_key(table.split_by))
         if not old.exceptAll(new).union(new.exceptAll(old)).isEmpty():
             raise IntegrityError(f"the rows of {table.name} must keep their keys and month {month}")
-        enforce(table, rows, self.read)
-        writer = _writer(table, rows).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.location(table))
-        self.spark.catalog.recoverPartitions(self._name(table))
+        self.replace_months(table, rows)
+
+    def write_draft(self, table: Table, rows: DataFrame) -> str:
+        """Write rows as a version that nobody reads yet, and return its folder."""
+        draft = self._versions(table).draft()
+        self._writer(table, rows).parquet(draft)
+        return draft
 
     def withdraw(self, table: Table) -> None:
-        """Record that a table no longer counts, because the keys it points at are to change."""
-        if path := self.location(table):
-            Location(self.spark, f"{path}/{_WITHDRAWN}").mark()
-            self.spark.sql(f"DROP TABLE IF EXISTS {self._name(table)}")
+        """Record that a table no longer counts, because rows that it points at are to go."""
+        if parts := self._parts(table):
+            Location(self.spark, f"{parts[0].folder}/{_WITHDRAWN}").mark()
+            self._register(table)
+
+    def _publish(self, table: Table, rows: DataFrame, *marks: str) -> None:
+        draft = self.write_draft(table, rows)
+        row_count = enforce(table, self._scan(table, draft), self.read)
+        self._versions(table).publish(draft, *marks)
+        self._row_counts[table] = 0 if marks else row_count
+        self._register(table)
+
+    def _parts(self, table: Table) -> list[_Part]:
+        """The versions that make up a table, newest first."""
+        parts, replaced = [], ()
+        for folder, marks in reversed(self._versions(table).marks().items()):
+            if _WITHDRAWN in marks:
+                break
+            parts.append(_Part(folder, replaced))
+            if _REPLACES_MONTHS in marks:
+                replaced += self._months(folder)
+            elif _ADDS not in marks:
+                break
+        return parts
+
+    def _months(self, folder: str) -> tuple[str, ...]:
+        found = Location(self.spark, folder).glob(f"{MONTH}=*")
+        return tuple(path.rpartition("=")[2] for path in found)
+
+    def _writer(self, table: Table, rows: DataFrame) -> DataFrameWriter:
+        rows = rows.to(table.traced_schema)
+        if not table.split_by:
+            return rows.write
+        dated = rows.withColumns(
+            {MONTH: month_label_of_key(table.split_by), "_day": F.col(table.split_by) % 100}
+        )
+        # Keys run from 1, so their parents' sizes give their ranges without a pass over the rows.
+        ranges = {"_day": (1, 31)}
+        for key in table.foreign_keys:
+            if key.column in table.cluster_by:
+                size = self._row_counts.get(key.parent) or self.read(key.parent).count()
+                ranges[key.column] = (1, max(size, 1))
+        arranged = cluster(dated, MONTH, ranges, table.primary_key or F.xxhash64(*rows.columns))
+        return arranged.drop("_day").write.partitionBy(MONTH)
 
     def _attach(self) -> None:
         """Make the catalog show the complete tables of this build."""
         home = _quoted(f"{self.folder}/_database")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION {home}")
+        self._in_catalog = True
         begun = Location(self.spark, self.folder).glob("*")
         for table in ALL_TABLES:
-            if f"{self.folder}/{table.name}" in begun and (path := self.location(table)):
-                self._register(table, path)
-
-    def _register(self, table: Table, path: str) -> None:
-        name, columns = self._name(table), _stored_schema(table).toDDL()
-        split = f"PARTITIONED BY ({MONTH})" if table.split_by else ""
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(
-            f"CREATE TABLE {name} ({columns}) USING parquet {split} LOCATION {_quoted(path)}"
-        )
-        if table.split_by:
-            self.spark.catalog.recoverPartitions(name)
-
-    def _scan(self, table: Table, path: str) -> DataFrame:
-        return self.spark.read.schema(_stored_schema(table)).parquet(path)
+            if f"{self.folder}/{table.name}" in begun:
+                self._register(table)
 
-    def _name(self, table: Table) -> str:
-        return f"`{self.database}`.`{table.name}`"
+    def _register(self, table: Table) -> None:
+        if not self._in_catalog:
+            return
+        name, catalog = f"`{self.database}`.`{table.name}`", self.spark.catalog
+        if catalog.tableExists(name):
+            kind = "VIEW" if catalog.getTable(name).tableType == "VIEW" else "TABLE"
+            self.spark.sql(f"DROP {kind} {name}")
+        schema, parts = _stored_schema(table), self._parts(table)
+        if table.split_by and len(parts) > 1:
+            live = [part for part in parts if {*self._months(part.folder)} - {*part.replaced}]
+            parts = live or parts[:1]
+        if len(parts) > 1:
+            selects = (_select(schema, part) for part in parts)
+            self.spark.sql(f"CREATE VIEW {name} AS {' UNION ALL '.join(selects)}")
+        elif parts:
+            split = f"PARTITIONED BY ({MONTH})" if table.split_by else ""
+            place = f"LOCATION {_quoted(parts[0].folder)}"
+            self.spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {split} {place}")
+            if table.split_by:
+                catalog.recoverPartitions(name)
+
+    def _scan(
+        self, table: Table, folder: str, replaced: tuple[str, ...] = (), traced: bool = False
+    ) -> DataFrame:
+        rows = self.spark.read.schema(_stored_schema(table, traced)).parquet(folder)
+        return rows.where(~F.col(MONTH).isin(*replaced)) if replaced else rows
 
     def _versions(self, table: Table) -> Versions:
         return Versions(self.spark, f"{self.folder}/{table.name}")
 
 
+def write_rules(spark: SparkSession, folder: str, rules: Rules) -> None:
+    """Record the rules that the rows in a folder are made under."""
+    versions = Versions(spark, f"{folder}/_rules")
+    draft = versions.draft()
+    Location(spark, f"{draft}/rules.json").write_text(rules.to_json())
+    versions.publish(draft)
+
+
+def read_rules(spark: SparkSession, folder: str) -> Rules | None:
+    """The rules recorded for a folder, if any."""
+    latest = Versions(spark, f"{folder}/_rules").latest()
+    return latest and DEFAULT_RULES.updated(Location(spark, f"{latest}/rules.json").read_text())
+
+
 def _builds(spark: SparkSession, database: str, root: str | None) -> Versions:
     if not re.fullmatch(r"\w+", database, re.ASCII):
         raise ValueError(f"not a valid database name: {database!r}")
-    root = root or spark.conf.get("spark.sql.warehouse.dir")
+    if root is None:
+        root = Location(spark, spark.conf.get("spark.sql.warehouse.dir")).path
+        if root.startswith("file:") and not is_local(spark):
+            raise ValueError(f"{root} may not be shared by the executors; name a root that is")
     return Versions(spark, f"{root}/{database.lower()}{BUILDS_SUFFIX}")
 
 
-def _stored_schema(table: Table) -> StructType:
-    return schema_of(*table.schema, **{MONTH: TEXT}) if table.split_by else table.schema
+def _drop_database(spark: SparkSession, database: str) -> None:
+    if spark.catalog.databaseExists(database):
+        tables = spark.catalog.listTables(database)
+        if managed := [table.name for table in tables if table.tableType == "MANAGED"]:
+            raise ValueError(f"dropping {database} would delete the data of {managed}")
+        spark.sql(f"DROP DATABASE `{database}` CASCADE")
+
+
+def _stored_schema(table: Table, traced: bool = False) -> StructType:
+    schema = table.traced_schema if traced else table.schema
+    return schema_of(*schema, **{MONTH: TEXT}) if table.split_by else schema
 
 
-def _writer(table: Table, rows: DataFrame) -> DataFrameWriter:
-    rows = rows.to(table.schema)
-    if not table.split_by:
-        return rows.write
-    dated = rows.withColumns(
-        {MONTH: month_label_of_key(table.split_by), "_day": F.col(table.split_by) % 100}
-    )
-    arranged = cluster(dated, MONTH, ["_day", *table.cluster_by], table.primary_key)
-    return arranged.drop("_day").write.partitionBy(MONTH)
+def _select(schema: StructType, part: _Part) -> str:
+    months = ", ".join(map(_quoted, part.replaced))
+    current = f" WHERE {MONTH} NOT IN ({months})" if months else ""
+    return f"SELECT {', '.join(schema.names)} FROM parquet.`{part.folder}`{current}"
 
 
 def _quoted(text: str) -> str:

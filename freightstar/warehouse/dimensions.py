@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightstar.functions.dates import calendar_attributes
+from freightstar.operators.combine import stack
 from freightstar.operators.ordering import surrogate_keys
 from freightstar.rules import DEFAULT_RULES, Rules
 from freightstar.schemas import DIM_DATE, Table
@@ -27,7 +28,7 @@ def calendar(spark: SparkSession, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def members(table: Table, rows: DataFrame) -> DataFrame:
     """The distinct members of a dimension that occur in the rows, still without keys."""
-    return rows.select(*table.attributes).distinct()
+    return rows.to(table.traced_schema).drop(table.primary_key).distinct()
 
 
 def build_dimension(table: Table, rows: DataFrame) -> DataFrame:
@@ -49,4 +50,4 @@ def update_dimension(table: Table, stored: DataFrame, rows: DataFrame) -> DataFr
     untouched = stored.join(offered, same_member, "left_anti")
     replaced = offered.join(stored, same_member).select(key, "offered.*")
     added = surrogate_keys(offered.join(stored, same_member, "left_anti"), key, last_key + 1)
-    return untouched.unionByName(replaced).unionByName(added)
+    return stack([untouched, replaced, added])

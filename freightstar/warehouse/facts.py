@@ -1,9 +1,11 @@
 """Completing the foreign keys of admitted rows, which already carry those of their parents."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from freightstar.functions.dates import date_key
 from freightstar.operators.joins import fan_out
+from freightstar.warehouse.stock import closing_counts
 
 
 def order_facts(orders: DataFrame) -> DataFrame:
@@ -31,3 +33,11 @@ def inventory_facts(counts: DataFrame, suppliers: DataFrame) -> DataFrame:
     dated = counts.withColumn("date_key", date_key("inventory_date"))
     sources = suppliers.select("product_id", "supplier_key", "supplier_id")
     return fan_out(dated, sources, "product_id")
+
+
+def stock_facts(counts: DataFrame) -> DataFrame:
+    """The last of each day's counts of a shelf, which is given by its two surrogate keys."""
+    keys = {"warehouse_id": "warehouse_key", "product_id": "product_key"}
+    by_key = counts.withColumns({name: F.col(key) for name, key in keys.items()})
+    dated = by_key.withColumn("date_key", date_key("counted_at"))
+    return closing_counts(dated, ["date_key"]).withColumnsRenamed(keys)

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from freightstar.operators.combine import stack
 from freightstar.operators.constraints import key_violations, missing_values
 from freightstar.schemas import Table
 
@@ -18,25 +19,36 @@ def audit(table: Table, rows: DataFrame, read_parent: Callable[[Table], DataFram
 
     ``rule`` is ``required``, ``unique`` or ``foreign_key``.
     """
-    nulls = missing_values(rows, [table.primary_key, *table.required]).select(
-        F.lit("required").alias("rule"), "column_name", F.col("null_count").alias("violations")
-    )
-    unique = [key for key in (table.primary_key, table.natural_key) if key]
-    parent_keys = {
-        key.column: read_parent(key.parent).select(key.parent.primary_key)
-        for key in table.foreign_keys
-    }
-    return nulls.unionByName(key_violations(rows, unique, parent_keys))
+    return _findings(table, rows, read_parent).drop("row_count")
+
 
+def enforce(table: Table, rows: DataFrame, read_parent: Callable[[Table], DataFrame]) -> int:
+    """Raise ``IntegrityError`` unless the rows meet every constraint of the table.
 
-def enforce(table: Table, rows: DataFrame, read_parent: Callable[[Table], DataFrame]) -> None:
-    """Raise ``IntegrityError`` unless the rows meet every constraint of the table."""
-    if table.primary_key is None:
-        return
+    Returns the number of rows checked, which is 0 for a table without constraints.
+    """
+    if not (table.primary_key or table.foreign_keys):
+        return 0
+    findings = _findings(table, rows, read_parent).collect()
     broken = [
-        f"{result.rule} {result.column_name}: {result.violations} rows"
-        for result in audit(table, rows, read_parent).collect()
-        if result.violations
+        f"{found.rule} {found.column_name}: {found.violations} rows"
+        for found in findings
+        if found.violations
     ]
     if broken:
         raise IntegrityError(f"{table.name} violates {'; '.join(broken)}")
+    return max(found.row_count or 0 for found in findings)
+
+
+def _findings(
+    table: Table, rows: DataFrame, read_parent: Callable[[Table], DataFrame]
+) -> DataFrame:
+    required = [name for name in (table.primary_key, *table.required) if name]
+    nulls = missing_values(rows, required).withColumnRenamed("null_count", "violations")
+    unique = [key for key in (table.primary_key, table.natural_key) if key]
+    parent_keys = {
+        key.column: read_parent(key.parent).select(key.parent.primary_key)
+        for key in table.foreign_keys
+    }
+    keys = key_violations(rows, unique, parent_keys)
+    return stack([nulls.select(F.lit("required").alias("rule"), "*"), keys])

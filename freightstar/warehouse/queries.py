@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightstar.cleaning.tables import clean_tables
+from freightstar.cleaning.tables import clean_folder
 from freightstar.functions.dates import date_key
 from freightstar.operators.combine import stack_named
 from freightstar.operators.ordering import surrogate_keys
@@ -19,6 +19,7 @@ from freightstar.schemas import (
     QUARANTINE,
 )
 from freightstar.session import run_together
+from freightstar.settings import session_rules
 from freightstar.sources.raw import raw_tables, read_raw
 from freightstar.sources.scratch import scratch_folder
 from freightstar.sources.versioned import SnapshotTable
@@ -43,7 +44,8 @@ def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_supplier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The supplier dimension: suppliers that name a product, with filled lead times."""
-    return build_dimension(DIM_SUPPLIER, SupplyChain.open(spark, data_dir).suppliers)
+    suppliers = SupplyChain.open(spark, data_dir).suppliers
+    return build_dimension(DIM_SUPPLIER, suppliers).select(DIM_SUPPLIER.schema.names)
 
 
 def dim_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +63,8 @@ def fact_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order fact: each admitted order once, with the keys of its customer and product."""
     customers, products = _together(spark, data_dir, dim_customer, dim_product)
     orders = read_raw(spark, data_dir, "orders").distinct()
-    rows = facts.order_facts(screen_orders(orders, customers, products).accepted())
+    screening = screen_orders(orders, customers, products, session_rules(spark))
+    rows = facts.order_facts(screening.accepted())
     keys = ("order_id", "order_date_key", "customer_key", "product_key")
     values = ("customer_id", "product_id", "quantity", "unit_price", "revenue")
     return surrogate_keys(rows.select(*keys, *values), "order_key")
@@ -72,7 +75,8 @@ def fact_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     orders, warehouses, carriers = _together(
         spark, data_dir, _keyed_orders, dim_warehouse, dim_carrier
     )
-    shipments = admitted_shipments(read_raw(spark, data_dir, "shipments"), orders, warehouses)
+    shipments = read_raw(spark, data_dir, "shipments")
+    shipments = admitted_shipments(shipments, orders, warehouses, session_rules(spark))
     rows = facts.shipment_facts(shipments, carriers)
     keys = ("order_key", "ship_date_key", "delivery_date_key", "warehouse_key", "carrier_key")
     values = ("order_id", "warehouse_id", "carrier_name", "delivery_days", "on_time_flag")
@@ -84,8 +88,9 @@ def fact_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     products, warehouses, suppliers = _together(
         spark, data_dir, dim_product, dim_warehouse, dim_supplier
     )
-    counts = staged_tables(clean_tables(raw_tables(spark, data_dir)))["inventory"]
-    rows = facts.inventory_facts(screen_counts(counts, products, warehouses).accepted(), suppliers)
+    counts = staged_tables(clean_folder(spark, data_dir))["inventory"]
+    screening = screen_counts(counts, products, warehouses, session_rules(spark))
+    rows = facts.inventory_facts(screening.accepted(), suppliers)
     keys = ("date_key", "product_key", "warehouse_key", "supplier_key")
     values = ("product_id", "warehouse_id", "supplier_id", "stock_quantity", "reorder_level")
     return surrogate_keys(rows.select(*keys, *values), "inventory_key")
@@ -100,18 +105,20 @@ def fact_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every customer, with the period in which it was valid."""
-    customers = SupplyChain.open(spark, data_dir).customers
-    return customer_versions(customers, read_raw(spark, data_dir, "customer_updates"))
+    updates = read_raw(spark, data_dir, "customer_updates")
+    chain = SupplyChain.open(spark, data_dir)
+    return customer_versions(chain.customers, updates, chain.rules)
 
 
 def quarantine_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the orders and shipments that a load would reject, and list their ids and reasons."""
     raw = raw_tables(spark, data_dir)
-    chain = SupplyChain.from_raw(raw)
+    rules = session_rules(spark)
+    chain = SupplyChain.from_raw(raw, rules)
     folder = scratch_folder(spark, "quarantine")
-    orders = screen_orders(raw["orders"].distinct(), chain.customers, chain.products)
+    orders = screen_orders(raw["orders"].distinct(), chain.customers, chain.products, rules)
     verdicts = orders.judged().withColumn("order_loaded", F.col("reason").isNull()).drop("reason")
-    shipments = screen_raw_shipments(raw["shipments"].distinct(), verdicts, chain.warehouses)
+    shipments = screen_raw_shipments(raw["shipments"].distinct(), verdicts, chain.warehouses, rules)
 
     def set_aside(name: str, rejected: DataFrame, id_column: str) -> DataFrame:
         table = SnapshotTable(spark, f"{folder}/{name}", QUARANTINE[name].schema)

@@ -1,17 +1,15 @@
-"""A stored star schema in the shape that reports read, so that they see its latest loads.
+"""A stored star schema in the shape that reports read, so that they see its latest loads."""
 
-The star keeps no record of which values were repaired, nor of the time of a stock count. Reports
-that set repaired values apart therefore need the raw tables, and of several counts on one day the
-lowest stands here instead of the last.
-"""
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightstar.functions.dates import day_of_key
+from freightstar.operators.combine import stack
 from freightstar.operators.joins import lookup
-from freightstar.rules import Rules
 from freightstar.schemas import (
+    CUSTOMER_MESSAGES,
     DIM_CUSTOMER,
     DIM_DATE,
     DIM_PRODUCT,
@@ -19,36 +17,42 @@ from freightstar.schemas import (
     DIM_WAREHOUSE,
     FACT_ORDERS,
     FACT_SHIPMENTS,
+    FACT_STOCK,
     MOMENT,
-    RAW,
+    QUARANTINE,
     STAGING,
     Table,
 )
 from freightstar.sources.tables import LazyTables, Tables
 from freightstar.warehouse.database import MONTH, Warehouse
-from freightstar.warehouse.stock import admitted_counts
+from freightstar.warehouse.stock import SHELF
 
-_SHOWN = (DIM_CUSTOMER, DIM_PRODUCT, DIM_SUPPLIER, DIM_WAREHOUSE, FACT_ORDERS, FACT_SHIPMENTS)
+_MEMBERS = (DIM_CUSTOMER, DIM_PRODUCT, DIM_SUPPLIER, DIM_WAREHOUSE)
+_SHOWN = {table.source: table for table in (*_MEMBERS, FACT_ORDERS, FACT_SHIPMENTS, FACT_STOCK)}
 
 
-def star_views(warehouse: Warehouse, rules: Rules) -> Tables:
+def star_views(warehouse: Warehouse) -> Tables:
     """The views of a ``SupplyChain``, read from a warehouse."""
+    others = {"dispatches": _dispatches, "customer_updates": _customer_updates}
 
     def view(name: str) -> DataFrame:
-        if name != "inventory":
-            table = next(table for table in _SHOWN if table.source == name)
-            return _with_parents(warehouse, table).drop(table.primary_key)
-        # The inventory fact loses and repeats stock, so counts come from staging.
-        staged = warehouse.read(STAGING[name]).toDF(*RAW[name].names)
-        staged = staged.withColumn("inventory_date", F.col("inventory_date").cast(MOMENT))
-        return admitted_counts(staged, view("products"), view("warehouses"), rules)
+        if name in others:
+            return others[name](warehouse)
+        rows = _with_parents(warehouse, _SHOWN[name])
+        if name == "inventory":
+            return rows.withColumnRenamed("date", "count_date")
+        return rows.drop(_SHOWN[name].primary_key)
 
-    return LazyTables(RAW, view)
+    return LazyTables([*_SHOWN, *others], view)
 
 
 def _with_parents(warehouse: Warehouse, table: Table) -> DataFrame:
     """A table with each foreign key replaced by the columns that it leads to."""
-    rows = warehouse.read(table).drop(MONTH)
+    rows = warehouse.read(table, traced=True).drop(MONTH)
+    for name in table.provenance.names:
+        # Only a report that uses the column evaluates this.
+        complaint = f"{table.name} was staged from clean files, which do not tell {name}"
+        rows = rows.withColumn(name, F.coalesce(name, F.raise_error(complaint)))
     for key in table.foreign_keys:
         if key.parent is DIM_DATE:
             rows = rows.withColumn(key.column.removesuffix("_key"), day_of_key(key.column))
@@ -58,3 +62,18 @@ def _with_parents(warehouse: Warehouse, table: Table) -> DataFrame:
             parent = parent.withColumnRenamed("region", "warehouse_region")
         rows = lookup(rows, parent, key.column)
     return rows.drop(*(key.column for key in table.foreign_keys))
+
+
+def _dispatches(warehouse: Warehouse) -> DataFrame:
+    orders = stack([_with_parents(warehouse, FACT_ORDERS), warehouse.read(QUARANTINE["orders"])])
+    set_aside = warehouse.read(QUARANTINE["shipments"])
+    with_product = lookup(set_aside, orders.select("order_id", "product_id"), "order_id")
+    loaded = _with_parents(warehouse, FACT_SHIPMENTS)
+    return stack([loaded, with_product]).select(*SHELF, "ship_date")
+
+
+def _customer_updates(warehouse: Warehouse) -> DataFrame:
+    """All messages, after one with each customer's staged values, which a merge may replace."""
+    beginning = F.lit(datetime.min.isoformat()).cast(MOMENT)
+    firsts = warehouse.read(STAGING["customers"]).withColumn("updated_at", beginning)
+    return stack([warehouse.read_or_empty(CUSTOMER_MESSAGES), firsts])

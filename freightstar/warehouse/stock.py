@@ -41,7 +41,7 @@ def closing_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The last count of each product in each warehouse, within each group of ``by``.
 
     Of counts taken at the same moment the most cautious one stands: the lowest level, then the
-    highest reorder level.
+    highest reorder level. The result can be merged with further counts by the same call.
     """
     keys = list(dict.fromkeys([*SHELF, *by]))
     precedence = F.struct(
@@ -55,13 +55,14 @@ def closing_counts(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             "last.counted_at",
             clip_lower(F.bitwise_not("last.level_reversed")).alias("stock_quantity"),
             "last.reorder_level",
+            F.bitwise_not("last.level_reversed").alias("stock_level"),
         )
     )
 
 
 def snapshots(counts: DataFrame, attributes: Sequence[str] = ()) -> DataFrame:
     """One row per warehouse, product and ``count_date``, keeping the attributes asked for."""
-    return closing_counts(counts, ["count_date", *attributes]).drop("counted_at")
+    return closing_counts(counts, ["count_date", *attributes]).drop("counted_at", "stock_level")
 
 
 def positions(

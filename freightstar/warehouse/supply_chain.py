@@ -8,16 +8,18 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightstar.cleaning.tables import clean_customers, fill_lead_times
+from freightstar.cleaning.tables import clean_customers, date_source, fill_lead_times, repair_dates
+from freightstar.operators.joins import lookup
 from freightstar.rules import DEFAULT_RULES, Rules
 from freightstar.schemas import RAW
+from freightstar.settings import agreed_rules, session_rules
 from freightstar.sources.raw import raw_tables
-from freightstar.sources.tables import LazyTables, Tables
+from freightstar.sources.tables import LazyTables, Tables, optional_table
 from freightstar.sources.versioned import Versions
 from freightstar.warehouse.admission import screen_orders, screen_raw_shipments, screen_suppliers
-from freightstar.warehouse.database import BUILDS_SUFFIX, Warehouse
+from freightstar.warehouse.database import BUILDS_SUFFIX, Warehouse, read_rules, write_rules
 from freightstar.warehouse.star_views import star_views
-from freightstar.warehouse.stock import admitted_counts
+from freightstar.warehouse.stock import SHELF, admitted_counts
 
 
 @dataclass(frozen=True)
@@ -36,14 +38,25 @@ class SupplyChain:
         return cls(_raw_views(raw, rules, keep=lambda name, view: view), rules)
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> Self:
-        """Views of a folder of raw tables, of saved views, or of a warehouse's builds."""
+    def from_star(cls, warehouse: Warehouse, rules: Rules | None = None) -> Self:
+        """Views of a stored star. Rules other than those it was loaded under are refused."""
+        rules = agreed_rules(warehouse.spark, rules, warehouse.stored_rules())
+        return cls(star_views(warehouse), rules)
+
+    @classmethod
+    def open(cls, spark: SparkSession, folder: str, rules: Rules | None = None) -> Self:
+        """Views of a folder of raw tables, of saved views, or of a warehouse's builds.
+
+        The rules are by default the session's. Stored rows bring their own, and asking for others
+        raises ``RulesConflict``.
+        """
         name = PurePosixPath(folder)
         if name.suffix == BUILDS_SUFFIX and (build := Versions(spark, folder).latest()):
-            return cls(star_views(Warehouse(spark, name.stem, build), rules), rules)
+            return cls.from_star(Warehouse(spark, name.stem, build), rules)
         if saved := _saved_views(spark, folder).latest():
-            return cls(LazyTables(RAW, lambda view: spark.read.parquet(f"{saved}/{view}")), rules)
-        return cls.from_raw(raw_tables(spark, folder), rules)
+            views = LazyTables(RAW, lambda view: spark.read.parquet(f"{saved}/{view}"))
+            return cls(views, agreed_rules(spark, rules, read_rules(spark, saved)))
+        return cls.from_raw(raw_tables(spark, folder), rules or session_rules(spark))
 
     @property
     def customers(self) -> DataFrame:
@@ -77,9 +90,22 @@ class SupplyChain:
 
     @property
     def counts(self) -> DataFrame:
-        """Every admitted stock count, with the columns of its product and warehouse."""
+        """The admitted stock counts, with the columns of their product and warehouse.
+
+        From a stored star, these are only the last of each day, which all stock measures go by.
+        """
         return self.views["inventory"]
 
+    @property
+    def dispatches(self) -> DataFrame:
+        """The shelf and ``ship_date`` of every shipment of a known order, admitted or not."""
+        return self.views["dispatches"]
+
+    @property
+    def customer_updates(self) -> DataFrame:
+        """The messages by which customers changed."""
+        return self.views["customer_updates"]
+
 
 def save_views(spark: SparkSession, raw: Tables, folder: str, rules: Rules = DEFAULT_RULES) -> None:
     """Store the views, so that many reports pay for the deduplication and the joins only once."""
@@ -91,27 +117,21 @@ def save_views(spark: SparkSession, raw: Tables, folder: str, rules: Rules = DEF
         return spark.read.schema(view.schema).parquet(f"{draft}/{name}")
 
     # Asking for a view stores it, and the views that build on it then read the stored rows.
-    list(_raw_views(raw, rules, keep=store).values())
+    views = _raw_views(raw, rules, keep=store)
+    for name in (*RAW, "dispatches"):
+        views.get(name)
+    optional_table(views, "customer_updates")
+    write_rules(spark, draft, rules)
     versions.publish(draft)
 
 
 def admitted_shipments(
     shipments: DataFrame, orders: DataFrame, warehouses: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The raw shipments of admitted orders, once each, with how their dates came about.
-
-    ``date_source`` is ``delivery_filled``, ``reordered``, ``ship_filled`` or ``observed``,
-    whichever applies first. Only observed dates say how long a delivery really took.
-    """
+    """The raw shipments of admitted orders, once each, with their ``date_source``."""
     loaded = orders.withColumn("order_loaded", F.lit(True))
     admitted = screen_raw_shipments(shipments.distinct(), loaded, warehouses, rules).accepted()
-    date_source = (
-        F.when(F.col("delivery_date_filled"), "delivery_filled")
-        .when(F.col("dates_reordered"), "reordered")
-        .when(F.col("ship_date_filled"), "ship_filled")
-        .otherwise("observed")
-    )
-    return admitted.withColumn("date_source", date_source).drop(
+    return admitted.withColumn("date_source", date_source()).drop(
         "order_loaded", "delivery_date_filled", "dates_reordered", "ship_date_filled"
     )
 
@@ -132,6 +152,11 @@ def _raw_views(raw: Tables, rules: Rules, keep: Callable[[str, DataFrame], DataF
     def inventory() -> DataFrame:
         return admitted_counts(raw["inventory"], views["products"], views["warehouses"], rules)
 
+    def dispatches() -> DataFrame:
+        placed = raw["orders"].select("order_id", "order_date", "product_id").distinct()
+        sent = lookup(raw["shipments"].distinct(), placed, "order_id")
+        return repair_dates(sent, rules).select(*SHELF, "ship_date")
+
     builders = {
         "customers": lambda: clean_customers(raw["customers"], rules),
         "products": lambda: raw["products"].dropDuplicates(["product_id"]),
@@ -140,6 +165,8 @@ def _raw_views(raw: Tables, rules: Rules, keep: Callable[[str, DataFrame], DataF
         "orders": orders,
         "shipments": shipments,
         "inventory": inventory,
+        "dispatches": dispatches,
+        "customer_updates": lambda: raw["customer_updates"],
     }
     views = LazyTables(builders, lambda name: keep(name, builders[name]()))
     return views

@@ -13,9 +13,12 @@ from pyspark.sql.types import StructType
 
 from freightstar import plain_sql
 from freightstar.catalog import Query
+from freightstar.plans.star_load import refresh
 from freightstar.sources.literal import literal_table
+from freightstar.sources.scratch import scratch_folder
 
 DATASETS = ("sf0.01", "awkward", "empty")
+STORED_STAR = "star of awkward"
 
 
 def frame(spark: SparkSession, schema: StructType | str, rows: Iterable[Sequence]) -> DataFrame:
@@ -69,10 +72,13 @@ class Outcome:
         [(value,)] = self.sql(text, uses)
         return value
 
-    def assert_equals(self, statement: str, *, beside: Iterable[str] = ()) -> None:
-        """Check columns, types and rows against a statement that lacks the ``beside`` columns."""
+    def assert_equals(
+        self, truth: str | pa.Table, *, beside: Iterable[str] = (), tolerance: float = 1e-9
+    ) -> None:
+        """Check columns, types and rows against SQL or a table without the ``beside`` columns."""
         connection = self._connect()
-        connection.execute(f"CREATE TABLE expected AS {statement}")
+        read = connection.sql if isinstance(truth, str) else connection.from_arrow
+        read(truth).create("expected")
         expected = connection.table("expected")
         actual = connection.from_arrow(self.result.drop_columns(list(beside)))
         assert (actual.columns, actual.types) == (expected.columns, expected.types)
@@ -84,7 +90,7 @@ class Outcome:
         assert actual_rows or self.dataset == "empty"
         for got, wanted in zip(actual_rows, expected_rows):
             if got != wanted:
-                assert got == tuple(map(_within_float_error, wanted))
+                assert got == tuple(_within(value, tolerance) for value in wanted)
 
     def _connect(self) -> duckdb.DuckDBPyConnection:
         connection = duckdb.connect()
@@ -102,10 +108,11 @@ class QueryRunner:
         self._folders = folders
         self.outcomes: dict[tuple[Query, str], Future[Outcome]] = {}
         self.plans: list[str] = []
+        self._star: Future[str] | None = None
 
     def run_all(self, runs: Iterable[tuple[Query, str]]) -> None:
         """Run each query on its data set. A failure is raised when that outcome is asked for."""
-        write = DataFrameWriter.parquet
+        runs, write = [run for run in runs if run not in self.outcomes], DataFrameWriter.parquet
 
         def note_and_write(writer, *arguments, **options):
             self.plans.append(plan_of(writer._df))
@@ -113,13 +120,26 @@ class QueryRunner:
 
         with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
             patch.setattr(DataFrameWriter, "parquet", note_and_write)
+            if self._star is None and any(dataset == STORED_STAR for _, dataset in runs):
+                self._star = pool.submit(self._store_star)
             self.outcomes |= {run: pool.submit(self._run, *run) for run in runs}
 
+    def outcome(self, query: Query, dataset: str) -> Outcome:
+        """What a query returns on a data set, running it only if that has not been done."""
+        self.run_all([(query, dataset)])
+        return self.outcomes[query, dataset].result()
+
+    def _store_star(self) -> str:
+        root = scratch_folder(self._spark, "star")
+        refresh(self._spark, self._folders["awkward"], f"awkward_{id(self)}", root)
+        return f"{root}/awkward_{id(self)}.builds"
+
     def _run(self, query: Query, dataset: str) -> Outcome:
-        result = query(self._spark, self._folders[dataset])
+        folder = self._star.result() if dataset == STORED_STAR else self._folders[dataset]
+        result = query(self._spark, folder)
         self.plans.append(plan_of(result))
-        return Outcome(query.__name__, dataset, self._folders[dataset], result.toArrow())
+        return Outcome(query.__name__, dataset, folder, result.toArrow())
 
 
-def _within_float_error(value):
-    return pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value
+def _within(value, tolerance):
+    return pytest.approx(value, rel=tolerance, abs=tolerance) if isinstance(value, float) else value

@@ -1,16 +1,21 @@
 """The command line, from generated CSV files to a report on the stored star."""
 
 import pyarrow.parquet as pq
+import pytest
 
 from freightstar.catalog import find_queries
 from freightstar.cli import main
+from freightstar.sources.raw import write_raw
+from tests.generator import Generator
+from tests.worked_example import write_example
 
 
 def test_generated_files_are_cleaned_staged_loaded_and_reported_on(spark, tmp_path):
     raw, clean, report = (str(tmp_path / name) for name in ("raw", "clean", "report"))
     database = ["walkthrough", "--root", str(tmp_path)]
+    for name, rows in Generator().scaled(0.1).tables(spark).items():
+        write_raw(rows, raw, name, "csv")
     for command in (
-        ["generate", raw, "--scale", "0.1"],
         ["clean", raw, clean],
         ["stage", clean, *database],
         ["load-dimensions", *database],
@@ -25,6 +30,32 @@ def test_generated_files_are_cleaned_staged_loaded_and_reported_on(spark, tmp_pa
     assert totals.on_time_count["APAC"] == totals.shipment_count["APAC"]
     assert totals.on_time_count["North America"] < totals.shipment_count["North America"]
     assert spark.table("walkthrough.fact_inventory").count() == 4 * 8
+    with pytest.raises(Exception, match="staged from clean files"):
+        main(["query", "on_time_repair_bias", str(tmp_path / "walkthrough.builds")])
+
+
+def test_order_of_2027_is_loaded_reported_and_restated(spark, tmp_path, capsys):
+    raw, database = write_example(tmp_path), ["future", "--root", str(tmp_path)]
+    later = {"orders": "7,2027-03-01,1,1,150,1.00", "inventory": "1,1,120,5,2027-02-01 00:00:00"}
+    for name, line in later.items():
+        with open(tmp_path / f"raw_{name}.csv", "a") as file:
+            print(line, file=file)
+
+    def report(name, *options):
+        star, output = str(tmp_path / "future.builds"), str(tmp_path / name)
+        assert main(["query", name, star, "--output", output, *options]) == 0
+        return pq.read_table(output).to_pandas()
+
+    assert main(["refresh", raw, *database, "--calendar-end", "2027-12-31"]) == 0
+    waiting = report("backlog_allocation", "--report-date", "2027-06-30")
+    assert waiting[["order_id", "allocated_units"]].values.tolist() == [[7, 150]]
+
+    looser = ["--target", "North America=8", "--target", "APAC=13"]
+    assert main(["scorecard", *database, *looser]) == 1
+    assert "other delivery_targets" in capsys.readouterr().err
+    assert main(["restate", *database, *looser]) == 0
+    assert set(report("on_time_delivery", *looser).on_time_pct) == {100}
+    assert spark.table("future.fact_orders").where("year_month = '2027-03'").count() == 1
 
 
 def test_missing_input_is_reported_in_one_line(spark, tmp_path, capsys):

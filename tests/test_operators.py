@@ -65,6 +65,15 @@ def test_copies_of_one_row_are_joined_without_meeting_in_one_task(cluster, monke
     assert max(rows_per_task(joined)) < 500
 
 
+@pytest.mark.parametrize("partitions, is_crowded", [(8, False), (2000, True)])
+def test_more_partitions_make_a_smaller_id_crowded(cluster, monkeypatch, partitions, is_crowded):
+    monkeypatch.setattr(joins, "CROWD_ROWS", 100)
+    cluster.conf.set("spark.sql.shuffle.partitions", partitions)
+    rows = cluster.range(40_000).select(F.greatest("id", F.lit(200)).alias("id"))
+    joined = joins.lookup_with_copies(rows, cluster.range(500), "id")
+    assert ("BroadcastHashJoin" in plan_of(joined)) == is_crowded
+
+
 def test_as_of_lookup_finds_the_latest_earlier_state(cluster, dice):
     def day():
         return DAY_ZERO + timedelta(dice.randrange(60))
@@ -216,7 +225,8 @@ def test_clustered_files_are_even_and_narrow_in_every_column(spark):
         return F.when(F.col("id") % 3 == 0, 1).otherwise(F.floor(F.rand(seed) * 10**6))
 
     rows = spark.range(30_000).withColumns({"folder": F.lit("all"), "a": key(1), "b": key(2)})
-    files = cluster_rows(rows, "folder", ["a", "b"], "id", files=96).groupBy(F.spark_partition_id())
+    ranges = dict.fromkeys(["a", "b"], (0, 10**6))
+    files = cluster_rows(rows, "folder", ranges, "id", files=96).groupBy(F.spark_partition_id())
     holds = [(F.min(name) <= 400_000) & (F.max(name) >= 400_000) for name in ("a", "b")]
     _, sizes, by_a, by_b = zip(*files.agg(F.count("*"), *holds).collect())
     assert max(sizes) < 2 * 30_000 / 96

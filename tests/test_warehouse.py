@@ -3,34 +3,46 @@
 import shutil
 from datetime import date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from freightstar.cleaning.tables import clean_tables
+from freightstar.cleaning.tables import clean_tables, traced_tables
 from freightstar.plans import control_totals
-from freightstar.plans.incremental import ShipmentRegister, append_orders, merge_customer_updates
-from freightstar.plans.star_load import StarLoad, refresh
-from freightstar.reports.overview import executive_overview
+from freightstar.plans.incremental import (
+    ShipmentRegister,
+    append_orders,
+    apply_changes,
+    merge_customer_updates,
+)
+from freightstar.plans.star_load import StarLoad, refresh, replace_star
+from freightstar.plans.upload_load import load_uploads
+from freightstar.rules import Rules
 from freightstar.schemas import (
     DIM_CUSTOMER,
+    DIM_PRODUCT,
     DIM_SUPPLIER,
     DIMENSIONS,
     FACT_INVENTORY,
     FACT_ORDERS,
     FACT_SHIPMENTS,
+    FACT_STOCK,
     FACTS,
+    OVERLONG_ROWS,
     QUARANTINE,
     RAW,
     RAW_FEEDS,
+    REJECTED_LINES,
     STAGING,
     TEXT,
     schema_of,
 )
+from freightstar.settings import RulesConflict
 from freightstar.sources.raw import raw_tables
 from freightstar.warehouse.database import MONTH, Warehouse
 from freightstar.warehouse.integrity import IntegrityError
-from freightstar.warehouse.supply_chain import save_views
+from freightstar.warehouse.supply_chain import SupplyChain
 from tests.support import files_below, frame, rows_of
 
 TRACE = [
@@ -64,6 +76,23 @@ def warehouse(spark, built, root, tmp_path):
     spark.sql("DROP DATABASE copied CASCADE")
 
 
+def current_files(warehouse, table):
+    paths = (Path(uri.removeprefix("file:")) for uri in warehouse.read(table).inputFiles())
+    return {path: path.stat().st_mtime_ns for path in paths}
+
+
+def stopping_at(table_to_lose):
+    """A stand-in for ``write_draft`` that dies between writing one table and publishing it."""
+
+    def write_and_stop(self, table, rows, write=Warehouse.write_draft):
+        draft = write(self, table, rows)
+        if table is table_to_lose:
+            raise InterruptedError
+        return draft
+
+    return write_and_stop
+
+
 def test_refresh_creates_all_tables_with_their_declared_schemas(built):
     for table in (*STAGING.values(), *DIMENSIONS, *FACTS):
         declared = schema_of(*table.schema, year_month=TEXT) if table.split_by else table.schema
@@ -96,10 +125,10 @@ def test_keys_lead_to_the_right_members_and_break_no_constraint(built):
     ],
 )
 def test_rows_that_break_a_constraint_are_never_published(built, column, value, complaint):
-    before = built.location(FACT_ORDERS)
+    before = current_files(built, FACT_ORDERS)
     with pytest.raises(IntegrityError, match=complaint):
         built.store(FACT_ORDERS, built.read(FACT_ORDERS).withColumn(column, F.lit(value)))
-    assert built.location(FACT_ORDERS) == before
+    assert current_files(built, FACT_ORDERS) == before
 
 
 def test_refresh_refuses_bad_input_before_it_drops_or_writes(spark, folders, built, root):
@@ -125,15 +154,9 @@ def test_database_name_cannot_carry_sql(spark):
 
 
 def test_stopped_rebuild_resumes_without_redoing_or_mixing(spark, folders, warehouse, tmp_path):
-    def stop_before_publishing(self, table, rows, write=Warehouse.write_draft):
-        draft = write(self, table, rows)
-        if table is FACT_SHIPMENTS:
-            raise InterruptedError
-        return draft
-
     arguments = (spark, folders["example"], "copied", str(tmp_path))
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Warehouse, "write_draft", stop_before_publishing)
+        patch.setattr(Warehouse, "write_draft", stopping_at(FACT_SHIPMENTS))
         refresh(*arguments)
     assert not spark.catalog.tableExists("copied.fact_shipments")
     assert spark.catalog.tableExists("example.fact_shipments")
@@ -149,12 +172,42 @@ def test_stopped_rebuild_resumes_without_redoing_or_mixing(spark, folders, wareh
     refresh(*arguments, resume=True)
     assert files_below(str(tmp_path)) == finished
 
-
-def test_loading_again_keeps_dimension_keys_and_all_figures(warehouse):
-    before = [rows_of(warehouse.read(table)) for table in DIMENSIONS]
+    resumed.store(DIM_PRODUCT, resumed.read(DIM_PRODUCT).where("product_id > 1"))
+    with pytest.raises(IntegrityError, match="fact_orders violates foreign_key product_key: 2"):
+        refresh(*arguments, resume=True)
+
+
+def test_changes_pass_through_the_star_and_survive_a_reload_with_all_keys(spark, warehouse):
+    day, moment = date(2024, 8, 1), datetime(2024, 9, 1)
+    new_order = (77, day, 2, 1, 1, None)
+    customers = [(1, 99, "New", "Peru", None, moment), (2, 2, "Moved", "USA", None, moment)]
+    shipments = [(1, 1, 1, 1, day, day, None, moment), (2, 9, 4, 1, day, day, "Newcomer", moment)]
+    apply_changes(
+        warehouse,
+        2,
+        frame(spark, RAW["orders"], [new_order]),
+        frame(spark, RAW_FEEDS["customer_updates"], customers),
+        frame(spark, RAW_FEEDS["shipment_updates"], shipments),
+    )
+    figures = "order_id", "load_no", "region", "shipment_count", "on_time_count"
+    assert rows_of(control_totals.order_trace(warehouse), *figures) == [
+        (1, 1, "North America", 1, 0),
+        (2, 1, "North America", 2, 0),
+        (3, 1, "North America", 1, 1),
+        (4, 1, "APAC", 2, 2),
+        (5, 2, "APAC", 1, 1),
+        (77, 2, "North America", 1, 1),
+    ]
+
+    tables = (*DIMENSIONS, FACT_ORDERS, FACT_SHIPMENTS, FACT_STOCK, *QUARANTINE.values())
+    before = [rows_of(warehouse.read(table, traced=True)) for table in tables]
     StarLoad(warehouse).load_star()
-    assert [rows_of(warehouse.read(table)) for table in DIMENSIONS] == before
-    assert rows_of(control_totals.fact_totals(warehouse)) == FACT_TOTALS
+    assert [rows_of(warehouse.read(table, traced=True)) for table in tables] == before
+    assert rows_of(control_totals.fact_totals(warehouse)) == [
+        FACT_TOTALS[0],
+        ("fact_orders", 8, 1, 1, 6, Decimal("705.97")),
+        ("fact_shipments", 10, 1, 1, 8, 49),
+    ]
 
 
 def test_supplier_without_a_product_is_set_aside(spark, warehouse):
@@ -168,12 +221,12 @@ def test_one_month_is_read_and_rewritten_by_itself(warehouse):
     february = warehouse.spark.table("copied.fact_orders").where(F.col(MONTH) == "2023-02")
     assert all("=2023-02/" in path for path in february.inputFiles())
 
-    before = files_below(warehouse.location(FACT_ORDERS))
+    before = current_files(warehouse, FACT_ORDERS)
     warehouse.rewrite_month(FACT_ORDERS, "2023-02", february.withColumn("quantity", F.lit(9)))
-    changed = before.items() ^ files_below(warehouse.location(FACT_ORDERS)).items()
-    assert {name.partition("/")[0] for name, _ in changed} == {"year_month=2023-02"}
-    quantities = rows_of(warehouse.read(FACT_ORDERS), "order_id", "quantity")
-    assert quantities == [(1, 2), (2, 9), (3, 1), (4, 4)]
+    changed = before.items() ^ current_files(warehouse, FACT_ORDERS).items()
+    assert {path.parent.name for path, _ in changed} == {"year_month=2023-02"}
+    for orders in (warehouse.read(FACT_ORDERS), warehouse.spark.table("copied.fact_orders")):
+        assert rows_of(orders, "order_id", "quantity") == [(1, 2), (2, 9), (3, 1), (4, 4)]
 
     inventory = warehouse.read(FACT_INVENTORY)
     for too_many_or_few in (inventory, inventory.where("stock_quantity = 0")):
@@ -187,15 +240,22 @@ def test_append_adds_only_new_orders_and_rewrites_nothing(spark, warehouse):
     bad = (8, day, 1, 1, None, price)
     batch = frame(spark, RAW["orders"], [known, corrected, new, new, bad])
     stored = rows_of(warehouse.read(FACT_ORDERS))
-    files = files_below(warehouse.location(FACT_ORDERS))
+    files = current_files(warehouse, FACT_ORDERS)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Warehouse, "write_draft", stopping_at(FACT_ORDERS))
+        append_orders(warehouse, batch, load_no=2)
+    assert rows_of(spark.table("copied.fact_orders")) == rows_of(warehouse.read(FACT_ORDERS))
+    assert rows_of(warehouse.read(FACT_ORDERS)) == stored
 
     append_orders(warehouse, batch, load_no=2)
-    once = files_below(warehouse.location(FACT_ORDERS))
+    once = current_files(warehouse, FACT_ORDERS)
     append_orders(warehouse, batch, load_no=3)
 
     fact = warehouse.read(FACT_ORDERS)
-    assert files.items() < once.items() == files_below(warehouse.location(FACT_ORDERS)).items()
+    assert files.items() < once.items() == current_files(warehouse, FACT_ORDERS).items()
     assert rows_of(fact)[:4] == stored
+    assert rows_of(spark.table("copied.fact_orders")) == rows_of(fact)
     assert rows_of(fact, "order_key", "load_no")[4:] == [(5, 2), (6, 2)]
     assert rows_of(fact, "order_id")[4:] == [(5,), (7,)]
     assert rows_of(warehouse.read(QUARANTINE["orders"]), "order_id") == [(6,), (8,)]
@@ -239,9 +299,54 @@ def test_shipment_corrections_replace_guesses_in_any_order(spark, folders, tmp_p
     assert len(merged) == 9
 
 
-def test_raw_tables_saved_views_and_the_star_give_the_same_report(spark, folders, built, root):
-    save_views(spark, raw_tables(spark, folders["example"]), str(root / "views"))
-    from_raw = rows_of(executive_overview(spark, folders["example"]))
-    assert from_raw[-1][:5] == (True, None, Decimal("685.97"), 10, 210)
-    assert rows_of(executive_overview(spark, str(root / "views"))) == from_raw
-    assert rows_of(executive_overview(spark, str(root / "example.builds"))) == from_raw
+def test_uploads_are_accounted_for_loaded_once_and_kept_by_a_reload(spark, warehouse):
+    # The lines are made up for the test, the damaged ones too.
+    files = {
+        "orders": ["head", "7,2024-01-01,1,1,2,N/A", "7,2024-01-02,1,1,1,1", "1,2024-01-01,1,1,1,1",
+                   "NULL,2024-01-01,1,1,1,1", "8,2024-01-01,1,1,two,1"],
+        "inventory": ["head", "1,1,7,NA,2024-01-05", "1,3,9,1,2024-01-05", "1;1"],
+    }
+    numbered = [
+        (file_id, line_no, feed, line)
+        for file_id, feed in enumerate(files)
+        for line_no, line in enumerate(files[feed], start=1)
+    ]
+    lines = frame(spark, RAW_FEEDS["csv_lines"], [*numbered, (2, 1, "orders", "head")])
+    for _ in range(2):
+        assert rows_of(load_uploads(warehouse, lines, 2, ["NA", "N/A", "NULL"])) == [
+            (0, "orders", 5, 1, 1, 2, 1, 2, 20),
+            (1, "inventory", 3, 1, 1, 0, 1, 1, 14),
+            (2, "orders", 0, 0, 0, 0, 0, 0, 0),
+        ]
+    assert rows_of(warehouse.read(REJECTED_LINES), "reason", "line_no") == [
+        ("bad_shape", 4),
+        ("bad_value", 6),
+        ("no_order_id", 5),
+        ("no_supplier", 3),
+    ]
+
+    def sizes():
+        names = "orders", "inventory", "stock"
+        return [spark.table(f"copied.fact_{name}").count() for name in names]
+
+    assert sizes() == [5, 7, 6]
+    StarLoad(warehouse).load_stock()
+    assert sizes() == [5, 7, 6]
+
+
+def test_overlong_text_is_listed_and_leaves_the_star_as_it_was(spark, folders, warehouse):
+    clean = dict(traced_tables(raw_tables(spark, folders["example"])))
+    labels = F.when(F.col("product_id") == 1, "😀" * 50).otherwise(" " * 51)
+    clean["products"] = clean["products"].withColumn("category", labels)
+    with pytest.raises(IntegrityError, match="2 texts are too long"):
+        replace_star(warehouse, clean, enforce_lengths=True)
+    listed = rows_of(warehouse.read(OVERLONG_ROWS), "table_name", "column_name", "record_id")
+    assert listed == [("products", "category", 2), ("products", "category", 3)]
+    assert rows_of(spark.table("copied.dim_product"), "category")[0] == ("Electronics",)
+
+
+def test_other_rules_than_the_stored_ones_are_refused(built):
+    tighter = Rules(delivery_targets={"APAC": 1})
+    for use in (StarLoad, SupplyChain.from_star):
+        with pytest.raises(RulesConflict, match="delivery_targets"):
+            use(built, tighter)
