@@ -63,7 +63,7 @@ def best_widths(values: np.ndarray) -> list[int]:
 
 
 class Codes:
-    """Encoded values behind a function that reads ``(size, offset)``, such as a file's ``read_at``."""
+    """Encoded values behind a function of ``(size, offset)``, such as a file's ``read_at``."""
 
     def __init__(self, read: Callable[[int, int], bytes], offset: int = 0) -> None:
         self._read = read

@@ -8,9 +8,7 @@ are read back from their places and compared in full, so a digest alone never dr
 Everything is DataFrame and Structured Streaming code.
 """
 
-import re
 from collections.abc import Callable
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from freightstar.llm.frames import lookup_value
 from freightstar.operators.joins import broadcast_if_small
+from freightstar.sources.folders import exact_path
 from freightstar.sources.scratch import materialize, scratch_folder
 from freightstar.sources.versioned import BatchLog
 from freightstar.streaming.job import StreamJob
@@ -66,7 +65,8 @@ class ExactDedupStream(StreamJob):
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream takes a single file only if its name is given as a pattern.
         arriving = _located(reader.parquet(f"{parent or '.'}/{{{name}}}"))
-        self._sightings = arriving.select("doc_id", "locator", digest(F.col("text")).alias("digest"))
+        hashed = digest(F.col("text")).alias("digest")
+        self._sightings = arriving.select("doc_id", "locator", hashed)
 
         ledger = self.changes().schema.toNullable()
         self._ledger = BatchLog(spark, f"{folder}/ledger", ledger)
@@ -125,8 +125,7 @@ class ExactDedupStream(StreamJob):
         """Add the ``text`` at each ``locator``, reading only the files that are named."""
         places = materialize(places)
         per_file = dict(places.groupBy("locator.file").count().collect())
-        paths = (re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)) for file in per_file)
-        texts = self._scan(*paths).select("locator", "text")
+        texts = self._scan(*map(exact_path, per_file)).select("locator", "text")
         return texts.join(broadcast_if_small(places, sum(per_file.values())), "locator")
 
     def _scan(self, *paths: str) -> DataFrame:

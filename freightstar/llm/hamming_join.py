@@ -83,12 +83,14 @@ def _split_crowds(members: DataFrame, distance: int, crowd: int) -> DataFrame:
             break
         settled.append(sized.where(F.col("size") <= crowd))
         finer = F.explode(F.transform(parts, lambda part: part.bitwiseOR(F.col("mask"))))
-        sized = _with_sizes(crowded.select("fingerprint", finer.alias("mask"), "wildcard").distinct())
+        split = crowded.select("fingerprint", finer.alias("mask"), "wildcard")
+        sized = _with_sizes(split.distinct())
     return stack([*settled, sized]).drop("size")
 
 
 def _with_sizes(members: DataFrame) -> DataFrame:
-    members = materialize(members.withColumn("value", F.col("fingerprint").bitwiseAND(F.col("mask"))))
+    value = F.col("fingerprint").bitwiseAND(F.col("mask"))
+    members = materialize(members.withColumn("value", value))
     sizes = members.groupBy(_BUCKET).agg(F.count("*").alias("size")).where("size > 1")
     return materialize(lookup(members, sizes, _BUCKET))
 

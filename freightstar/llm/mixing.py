@@ -121,8 +121,9 @@ class Mix:
 def _source_targets(
     sized: DataFrame, weights: DataFrame, total: float, max_repeats: float
 ) -> DataFrame:
-    """Each source as a numbered ``party``, with its size, its place among all words and ``share``."""
-    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
+    """Each source as a numbered ``party``, with its size, its first word and its ``share``."""
+    sums = F.sum("size").alias("source_size"), F.count("*").alias("rows")
+    sizes = sized.groupBy("source").agg(*sums)
     given = weights.groupBy("source").agg(F.max("weight").cast("double").alias("weight"))
     parties = totals_before(
         lookup_value(sizes, given, "source", "left"),

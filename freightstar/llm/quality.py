@@ -13,7 +13,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freightstar.llm.text import WORD, let, whole_text, words
+from freightstar.functions import let
+from freightstar.llm.text import WORD, whole_text, words
 
 _SYMBOL = "[#*$%&|<>]"
 _REPEAT_WINDOW = 3

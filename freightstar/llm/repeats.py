@@ -23,11 +23,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from freightstar.functions import let
 from freightstar.llm.anchors import cut_pieces
 from freightstar.llm.column_bwt import LONGEST_STRING, build_indexes, shared_starts
 from freightstar.llm.files import Folder
 from freightstar.llm.frames import ROW_KEY, partition_count, row_key
-from freightstar.llm.text import let, whole_text
+from freightstar.llm.text import whole_text
 from freightstar.llm.workers import Batches, flat_bytes, map_batches, map_rows, runs_of
 from freightstar.operators.combine import stack
 from freightstar.operators.joins import lookup
@@ -117,7 +118,7 @@ def _candidates(anchors: DataFrame, crowd_pieces: int | None) -> DataFrame:
 
 
 def _distinct_pieces(texts: DataFrame, candidates: DataFrame, window: int) -> DataFrame:
-    """The candidates' bytes as texts of their own, each with its ``copies`` and one of its places."""
+    """The candidates' bytes as texts of their own, each with its ``copies`` and one place."""
 
     def with_bytes(data: Column, piece: Column) -> Column:
         first, size = piece.start - F.col("origin") + 1, piece.stop - piece.start + window - 1

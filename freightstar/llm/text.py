@@ -1,7 +1,5 @@
 """Column expressions over whole texts."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,12 +16,3 @@ def whole_text(name: str = "text") -> Column:
 def words(text: Column) -> Column:
     """The words of a text, in order."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once and give it to ``body``.
-
-    The optimiser may inline a column into an array function's lambda, where it would be computed
-    again for every element. A lambda variable is never inlined.
-    """
-    return F.transform(F.array(value), body)[0]

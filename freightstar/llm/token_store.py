@@ -92,7 +92,7 @@ class TokenStore:
         wanted = positions.select(position.cast("long")).distinct()
         wanted = wanted.withColumn("stretch", F.shiftright(position, _STRETCH_BITS))
         placed = lookup(wanted, listed, "stretch", "left", position.between(start, last))
-        in_order = placed.select("position", "file", "offset", "start").sortWithinPartitions(position)
+        in_order = placed.select(position, "file", "offset", start).sortWithinPartitions(position)
         return map_rows(
             in_order, partial(_read_tokens, self._folder), "position long, token_id long"
         )
@@ -117,7 +117,8 @@ def _write_shard(
             counts = {"n_documents": len(table), "n_tokens": len(tokens)}
             segments.append({"file": name, "offset": stream.tell(), **counts})
             codes = addressable_codes.encode(tokens)
-            stream.writelines([_HEADER.pack(_MAGIC, len(table), len(codes)), table.tobytes(), codes])
+            header = _HEADER.pack(_MAGIC, len(table), len(codes))
+            stream.writelines([header, table.tobytes(), codes])
     yield pa.RecordBatch.from_pylist(segments)
 
 

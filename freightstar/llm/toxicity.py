@@ -196,13 +196,14 @@ def _vectorise(examples: DataFrame, terms: Sequence[bytes]) -> DataFrame:
     cells = "struct<columns: array<int>, values: array<double>>"
     found = column_function(examples.sparkSession, sparse, cells)("text")
     vector = F.udf(partial(SparseVector, len(terms) + LENGTH_FEATURES), VectorUDT(), useArrow=False)
-    return examples.select("labels", "fold", vector(found["columns"], found["values"]).alias("inputs"))
+    inputs = vector(found["columns"], found["values"]).alias("inputs")
+    return examples.select("labels", "fold", inputs)
 
 
 def _fit_link(
     rows: DataFrame, place: int, tallies: np.ndarray, tasks: int, left_out: int | None
 ) -> tuple[np.ndarray, float, DataFrame]:
-    """Fit one category on all folds but ``left_out``, and append its probability to that fold's rows.
+    """Fit a category on all folds but ``left_out``, and add its probability to that fold's rows.
 
     A term is scaled by its log odds ratio in the training folds, so the penalty falls lightest on
     the most telling terms (Wang and Manning, "Baselines and bigrams", ACL 2012).

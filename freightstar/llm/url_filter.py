@@ -11,8 +11,9 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from freightstar.functions import let
 from freightstar.llm.bloom_cascade import BloomCascade
-from freightstar.llm.text import let, whole_text
+from freightstar.llm.text import whole_text
 from freightstar.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -21,7 +22,7 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
-    """Each page's ``page_id``, ``host`` and ``path``, the ``rule`` that decides and its ``verdict``.
+    """Each page's ``page_id``, ``host``, ``path``, deciding ``rule`` and ``verdict``.
 
     ``rules`` has ``action`` (``allow`` or ``block``), ``host`` and ``path``. A rule fits its host
     and all subdomains, ignoring the case of A-Z, if the URL's path starts with its own. The longest

@@ -111,8 +111,8 @@ def _parse_page(fields: Mapping[str, str], block: bytes) -> PageRecord:
         int(fields[name]) if name in fields else None
         for name in ("WARC-Page-ID", "WARC-Refers-To-Page-ID")
     )
-    bare_digest = digest.removeprefix("sha1:")
-    return PageRecord(page_id, fields["WARC-Target-URI"], kind, refers_to, size, bare_digest, payload)
+    url, bare_digest = fields["WARC-Target-URI"], digest.removeprefix("sha1:")
+    return PageRecord(page_id, url, kind, refers_to, size, bare_digest, payload)
 
 
 def _member(fields: Mapping[str, object], block: bytes) -> bytes:

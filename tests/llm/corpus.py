@@ -41,7 +41,7 @@ ODD_ROWS = [
 
 
 def documents_of(spark: SparkSession, rows: Iterable[Sequence], *clashing: str) -> DataFrame:
-    """Rows of ``doc_id`` and ``text`` in three partitions, with extra columns of the given names."""
+    """Rows of ``doc_id`` and ``text`` in three partitions, with extra columns of some names."""
     extra = {name: F.lit("extra") for name in clashing}
     return frame(spark, "doc_id long, text string", rows).repartition(3).withColumns(extra)
 

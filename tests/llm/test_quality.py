@@ -8,7 +8,7 @@ import pytest
 
 from freightstar.llm import queries
 from freightstar.llm.quality import LikelihoodRatio, judge_quality
-from tests.llm.corpus import ODD_ROWS, documents_of, in_order, prose, sample_folder, sample_rows
+from tests.llm.corpus import ODD_ROWS, documents_of, in_order, sample_folder, sample_rows
 from tests.support import plan_of, rows_of
 
 BASE = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"
@@ -48,7 +48,8 @@ def test_counts_of_odd_rows_equal_plain_python(spark):
 
 def test_score_is_the_mean_log_ratio_of_words_and_pairs(spark):
     buckets, good, bad = 5003, (1, "fine day"), (2, "buy buy")
-    raw, trusted = documents_of(spark, [good] * 300 + [bad] * 100), documents_of(spark, [good] * 300)
+    trusted = documents_of(spark, [good] * 300)
+    raw = trusted.union(documents_of(spark, [bad] * 100))
 
     def log_ratio(in_raw, in_trusted):
         share = (in_raw + 1) / (1200 + buckets)

@@ -51,11 +51,12 @@ def test_index_equals_sorting_all_suffixes(work, collections, prefix):
     indexes = list(build_indexes(collections, Folder(work.as_uri())))
     assert not list(work.iterdir())
     for strings, index in zip(collections, indexes, strict=True):
-        places = [(number, at) for number, text in enumerate(strings) for at in range(len(text) + 1)]
+        places = [(n, at) for n, text in enumerate(strings) for at in range(len(text) + 1)]
         suffixes = sorted((strings[number][at:], number, at) for number, at in places)
         texts = [suffix for suffix, _, _ in suffixes]
         assert index.bwt.tolist() == [at and strings[n][at - 1] + 1 for _, n, at in suffixes]
-        assert index.lcp.tolist() == [len(os.path.commonprefix(p)) for p in zip([b"", *texts], texts)]
+        neighbours = zip([b"", *texts], texts)
+        assert index.lcp.tolist() == [len(os.path.commonprefix(pair)) for pair in neighbours]
 
         counts = Counter(text[:prefix] for text in texts if len(text) >= prefix)
         runs = zip(*shared_starts(index, np.array(list(map(len, strings))), prefix))

@@ -81,7 +81,8 @@ def test_odd_rows_come_back_in_order_whole_and_by_position(spark, tmp_path):
     rows = [*ODD_ROWS, *((key, prose(key, 40)) for key in range(60, 0, -1))]
     documents = documents_of(spark, rows, "start", "n_tokens", "file")
     encoder = TextEncoder.from_file(BYTE_BPE, end_id=2)
-    store = TokenStore.write(documents, str(tmp_path / "a b"), encoder, shards=3, segment_tokens=500)
+    folder = str(tmp_path / "a b")
+    store = TokenStore.write(documents, folder, encoder, shards=3, segment_tokens=500)
 
     expected = list(expected_documents(rows))
     assert rows_of(store.documents()) == expected

@@ -20,13 +20,14 @@ def example(key):
     draw = random.Random(key)
     insult, threat = draw.random() < 0.2, draw.random() < 0.2
     text = f"{prose(key, draw.randint(0, 150))}{' Zorp!' * insult}{' “wham”' * threat}"
-    return (key, text), (key, int(insult), None if key % 9 == 0 else int(threat), int(insult or threat))
+    known_threat = int(threat) if key % 9 else None
+    return (key, text), (key, int(insult), known_threat, int(insult or threat))
 
 
 @pytest.fixture(scope="module")
 def chain(spark):
     documents, labels = zip(*map(example, range(600)))
-    odd_labels = [(None, 1, 1, 1), (1001, 0, 0, 0), (1005, 0, None, 0), (1005, 0, 0, 0), (-5, 1, 1, 1)]
+    odd_labels = [(None, 1, 1, 1), (-5, 1, 1, 1), (1001, 0, 0, 0), *[(1005, 0, None, 0)] * 2]
     return ClassifierChain.fit(
         documents_of(spark, [*documents, *ODD_ROWS], "fold", "labels", "toxic"),
         frame(spark, LABELS, [*labels, *odd_labels]),
@@ -74,6 +75,7 @@ def test_held_out_accuracy_on_the_sample_documents(spark):
     )
     fitted = ClassifierChain.fit(documents, labels.where("doc_id % 5 > 0"), ["quality", "toxic"])
     scored = fitted.score(documents.join(labels.where("doc_id % 5 = 0"), "doc_id"))
-    outcomes = Counter((toxic, p >= 0.5) for toxic, p in rows_of(scored, "toxic", "toxic_probability"))
+    judged = rows_of(scored, "toxic", "toxic_probability")
+    outcomes = Counter((toxic, chance >= 0.5) for toxic, chance in judged)
     assert outcomes[1, True] > 0.85 * (outcomes[1, True] + outcomes[1, False])
     assert outcomes[0, True] < 0.01 * outcomes[0, False]
