@@ -2,46 +2,40 @@
 
 A later model must learn how far to trust the earlier probabilities as they will be on new text.
 So it is trained on out-of-fold ones, each from a model that did not see that document. See Read
-et al., "Classifier chains for multi-label classification" (2011). The chain is fitted on a bounded
-sample of the labelled documents, and then scores a corpus in one pass with no shuffle.
+et al., "Classifier chains for multi-label classification" (2011).
+
+Spark draws a bounded sample of the labelled documents, picks the telling terms and turns the
+sample into sparse features. Only those reach the driver, where the chain is fitted. It then scores
+a corpus in one pass with no shuffle.
 """
 
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import ElementwiseProduct, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightstar.functions.draws import Draws
-from freightstar.llm.terms import LENGTH_FEATURES, as_lists, distinct_terms, term_features
+from freightstar.llm.logistic import chances, fit_logistic, margins
+from freightstar.llm.terms import LENGTH_FEATURES, Features, as_lists, distinct_terms, term_features
 from freightstar.llm.text import whole_text
 from freightstar.llm.workers import column_function
-from freightstar.operators.combine import stack
-from freightstar.session import run_together
-from freightstar.sources.scratch import materialize, temporary_table
+from freightstar.sources.scratch import temporary_table
 
-# The ridge penalty, against the summed loss, and the scale of the features that are not terms.
-_PENALTY = 0.1
-_PLAIN_SCALE = 5.0
-_MAX_ITERATIONS = 40
-_EXAMPLES_PER_TASK = 20_000
+# How large weights are expected to be: a term's per unit of its log odds ratio, and any other.
+_TERM_SCALE = 3.0
+_PLAIN_SCALE = 15.0
 
 
 class Link(NamedTuple):
-    """A category's weights for the text's features and then for the earlier probabilities."""
+    """A category's weights: of the text's features, the earlier probabilities and a constant 1."""
 
     category: str
     weights: np.ndarray
-    intercept: float
 
 
 @dataclass(frozen=True)
@@ -59,7 +53,7 @@ class ClassifierChain:
         categories: Sequence[str],
         *,
         max_examples: int = 30_000,
-        max_terms: int = 2048,
+        max_terms: int = 1024,
         folds: int = 3,
         seed: int = 0,
     ) -> "ClassifierChain":
@@ -67,23 +61,25 @@ class ClassifierChain:
 
         ``labels`` has ``doc_id`` and a 0/1 column per category. A null label is unknown, and of
         conflicting ones 1 counts. A shared id gives one example and a null id none. Each category
-        brings up to ``max_terms`` terms, those most clearly tied to it. A category without a
+        reads up to ``max_terms`` terms, those most clearly tied to it. A category without a
         positive example has probability 0, and one with nothing else has 1.
         """
-        spark, links = documents.sparkSession, []
-        sample = _sample(documents, labels, categories, max_examples, Draws(seed, "doc_id"), folds)
-        with temporary_table(spark, sample) as examples:
-            terms, tallies = _choose_terms(examples, len(categories), folds, max_terms)
-            tasks = math.ceil(max_examples / _EXAMPLES_PER_TASK)
-            rows = materialize(_vectorise(examples, terms).repartition(tasks))
-        for place, category in enumerate(categories):
-            left_out = range(folds) if place + 1 < len(categories) else ()
-            fit = partial(_fit_link, rows, place, tallies[:, place], tasks)
-            jobs = (partial(fit, fold) for fold in (None, *left_out))
-            (weights, intercept, _), *by_fold = run_together(spark, jobs)
-            links.append(Link(category, weights, intercept))
-            if by_fold:
-                rows = materialize(stack(extended for *_, extended in by_fold))
+        sample = _sample(documents, labels, categories, max_examples, Draws(seed, "doc_id"))
+        with temporary_table(documents.sparkSession, sample) as examples:
+            own_terms = _choose_terms(examples, len(categories), max_terms)
+            terms = sorted(set().union(*own_terms))
+            features, marks, fold_of = _gather(examples, terms, len(categories), folds)
+
+        links, earlier = [], np.ones((len(marks), 1))
+        for category, own, known in zip(categories, own_terms, marks.T):
+            reads = np.array([term in own for term in terms], bool)
+            links.append(Link(category, _fit_link(features, earlier, known, reads)))
+            if len(links) < len(categories):
+                unseen = np.zeros(len(marks))
+                for left_out in (fold_of == fold for fold in range(folds)):
+                    weights = _fit_link(features, earlier, np.where(left_out, np.nan, known), reads)
+                    unseen[left_out] = chances(margins(features, earlier, weights))[left_out]
+                earlier = np.insert(earlier, -1, unseen, axis=1)
         return cls(links, terms)
 
     def score(self, documents: DataFrame) -> DataFrame:
@@ -106,13 +102,12 @@ class ClassifierChain:
         return column_function(documents.sparkSession, self._predict, "array<double>")(whole_text())
 
     def _predict(self, texts: pa.Array) -> pa.Array:
-        rows, columns, values = term_features(texts, pa.array(self.terms, pa.large_binary()))
-        found = np.empty((len(texts), len(self.links)))
-        for place, (_, weights, intercept) in enumerate(self.links):
-            margin = intercept + np.bincount(rows, weights[columns] * values, len(texts))
-            margin += found[:, :place] @ weights[len(weights) - place :]
-            found[:, place] = np.exp(-np.logaddexp(0, -margin))
-        return as_lists(np.arange(found.size) // len(self.links), found.ravel(), len(texts))
+        features = term_features(texts, pa.array(self.terms, pa.large_binary()))
+        found = np.ones((len(texts), 1))
+        for link in self.links:
+            found = np.insert(found, -1, chances(margins(features, found, link.weights)), axis=1)
+        rows = np.repeat(np.arange(len(texts)), len(self.links))
+        return as_lists(rows, found[:, :-1].ravel(), len(texts))
 
 
 def _sample(
@@ -121,10 +116,9 @@ def _sample(
     categories: Sequence[str],
     max_examples: int,
     draws: Draws,
-    folds: int,
 ) -> DataFrame:
-    """The examples' ``text``, ``labels`` and ``fold``. Copies of a text are in the same fold."""
-    marks = F.array(*(F.max(F.col(name).cast("boolean").cast("int")) for name in categories))
+    """The examples' ``doc_id``, ``labels`` and ``text``."""
+    marks = F.array(*(F.max(F.col(name).cast("boolean").cast("double")) for name in categories))
     chosen = (
         labels.groupBy("doc_id")
         .agg(marks.alias("labels"))
@@ -138,42 +132,28 @@ def _sample(
         .join(F.broadcast(chosen), "doc_id")
         .groupBy("doc_id", "labels")
         .agg(F.min("text").alias("text"))
-        .select("text", "labels", F.pmod(F.hash("text"), F.lit(folds)).alias("fold"))
     )
 
 
-def _choose_terms(
-    examples: DataFrame, categories: int, folds: int, max_terms: int
-) -> tuple[list[bytes], np.ndarray]:
-    """The chosen terms, and their documents by term, category, fold and label.
-
-    One more row of those tallies, the last, counts all documents.
-    """
-    shape = categories, folds, 2
-    cells = {
-        cell: ((F.col("fold") == cell[1]) & (F.col("labels")[cell[0]] == cell[2]))
-        for cell in np.ndindex(shape)
-    }
-    tally = F.array(*map(F.count_if, cells.values())).alias("tally")
-    totals = np.reshape(examples.agg(tally).first()[0], shape)
+def _choose_terms(examples: DataFrame, categories: int, max_terms: int) -> list[set[bytes]]:
+    """For each category, the terms whose presence says the most about its label."""
+    cells = [F.col("labels")[at] == label for at in range(categories) for label in (0, 1)]
+    tally = F.array(*map(F.count_if, cells)).alias("tally")
+    totals = examples.agg(tally).first()[0]
     found = column_function(examples.sparkSession, distinct_terms, "array<binary>")("text")
     counted = examples.withColumn("term", F.explode_outer(found)).groupBy("term").agg(tally)
 
-    def evidence(category: int) -> Column:
-        places = np.arange(len(cells)).reshape(shape)[category].T.tolist()
-        with_term = [sum(F.col("tally")[place] for place in label) for label in places]
-        return _g_statistic(with_term, totals[category].sum(axis=0).tolist())
+    def evidence(at: int) -> Column:
+        # A term must earn twice the usual price of a parameter, since it is one of very many.
+        price = 2 * math.log(max(sum(totals[at : at + 2]), 2))
+        with_term = F.col("tally")[at], F.col("tally")[at + 1]
+        return _g_statistic(with_term, totals[at : at + 2]) - price
 
-    # Twice the usual price of a parameter, since terms are picked from very many.
-    least = 2 * math.log(max(totals.sum(axis=(1, 2)).max(), 2))
-    weighed = counted.withColumn("evidence", F.array(*map(evidence, range(categories))))
-    telling = weighed.where(F.col("term").isNotNull() & (F.array_max("evidence") >= least))
-    chosen = {}
-    with temporary_table(examples.sparkSession, telling) as stored:
-        for category in range(categories):
-            best = stored.orderBy(F.col("evidence")[category].desc(), "term").limit(max_terms)
-            chosen |= {bytes(row.term): row.tally for row in best.collect()}
-    return list(chosen), np.reshape([*chosen.values(), totals.ravel()], (-1, *shape))
+    weighed = counted.select("term", F.array(*map(evidence, range(0, len(cells), 2))).alias("gain"))
+    with temporary_table(examples.sparkSession, weighed.where(F.array_max("gain") > 0)) as telling:
+        gains = (F.col("gain")[category] for category in range(categories))
+        best = (telling.dropna().where(gain > 0).orderBy(gain.desc(), "term") for gain in gains)
+        return [{bytes(row.term) for row in ranked.take(max_terms)} for ranked in best]
 
 
 def _g_statistic(with_term: Sequence[Column], totals: Sequence[int]) -> Column:
@@ -183,51 +163,47 @@ def _g_statistic(with_term: Sequence[Column], totals: Sequence[int]) -> Column:
         return sum(count * F.log(F.greatest(count, F.lit(1))) for count in counts)
 
     without = [total - count for total, count in zip(totals, with_term)]
-    margins = spread(sum(with_term), sum(without), *map(F.lit, totals))
-    return 2 * (spread(*with_term, *without, F.lit(sum(totals))) - margins)
+    both_margins = spread(sum(with_term), sum(without), *map(F.lit, totals))
+    return 2 * (spread(*with_term, *without, F.lit(sum(totals))) - both_margins)
+
 
+def _gather(
+    examples: DataFrame, terms: Sequence[bytes], categories: int, folds: int
+) -> tuple[Features, np.ndarray, np.ndarray]:
+    """The examples' features, labels and folds. Copies of a text are in the same fold."""
 
-def _vectorise(examples: DataFrame, terms: Sequence[bytes]) -> DataFrame:
     def sparse(texts: pa.Array) -> pa.Array:
-        rows, *parts = term_features(texts, pa.array(terms, pa.large_binary()))
-        lists = [as_lists(rows, part, len(texts)) for part in parts]
+        rows, columns, values = term_features(texts, pa.array(terms, pa.large_binary()))
+        lists = [as_lists(rows, part, len(texts)) for part in (columns, values.astype(np.float32))]
         return pa.StructArray.from_arrays(lists, ["columns", "values"])
 
-    cells = "struct<columns: array<int>, values: array<double>>"
-    found = column_function(examples.sparkSession, sparse, cells)("text")
-    vector = F.udf(partial(SparseVector, len(terms) + LENGTH_FEATURES), VectorUDT(), useArrow=False)
-    inputs = vector(found["columns"], found["values"]).alias("inputs")
-    return examples.select("labels", "fold", inputs)
+    cells = "struct<columns: array<int>, values: array<float>>"
+    found = column_function(examples.sparkSession, sparse, cells)("text").alias("cells")
+    fold = F.pmod(F.hash("text"), F.lit(folds)).alias("fold")
+    table = examples.select("doc_id", found, "labels", fold).toArrow().sort_by("doc_id").flatten()
+    _, columns, values, labels, fold_of = (column.combine_chunks() for column in table.columns)
+    parts = columns.value_parent_indices(), columns.flatten().cast(pa.int64()), values.flatten()
+    marks = labels.flatten().to_numpy(zero_copy_only=False).reshape(-1, categories)
+    return Features(*(part.to_numpy() for part in parts)), marks, fold_of.to_numpy()
 
 
 def _fit_link(
-    rows: DataFrame, place: int, tallies: np.ndarray, tasks: int, left_out: int | None
-) -> tuple[np.ndarray, float, DataFrame]:
-    """Fit a category on all folds but ``left_out``, and add its probability to that fold's rows.
+    features: Features, earlier: np.ndarray, labels: np.ndarray, reads: np.ndarray
+) -> np.ndarray:
+    """One category's weights, from the examples whose label is not NaN.
 
-    A term is scaled by its log odds ratio in the training folds, so the penalty falls lightest on
-    the most telling terms (Wang and Manning, "Baselines and bigrams", ACL 2012).
+    A term may weigh the more, the larger its log odds ratio among those examples (Wang and Manning,
+    "Baselines and bigrams", ACL 2012).
     """
-    counts = np.delete(tallies, [] if left_out is None else [left_out], axis=1).sum(axis=1)
-    negatives, positives = counts[-1]
-    rates = np.log((counts[:-1] + 0.5) / (counts[-1] + 1))
-    scale = np.append(np.abs(rates[:, 1] - rates[:, 0]), [_PLAIN_SCALE] * (LENGTH_FEATURES + place))
-    scaler = ElementwiseProduct(scalingVec=scale, inputCol="inputs", outputCol="features")
-    scaled = scaler.transform(rows.coalesce(tasks)).withColumn("label", F.col("labels")[place])
-    is_left_out = F.col("fold").eqNullSafe(left_out)
-
-    if negatives and positives:
-        model = LogisticRegression(
-            regParam=_PENALTY / (negatives + positives),
-            standardization=False,
-            maxIter=_MAX_ITERATIONS,
-        ).fit(scaled.where(~is_left_out & F.col("label").isNotNull()))
-        weights, intercept = model.coefficients.toArray() * scale, model.intercept
-        judged = model.transform(scaled).withColumn("chance", vector_to_array("probability")[1])
-    else:
-        weights, intercept = np.zeros_like(scale), math.inf if positives else -math.inf
-        judged = scaled.withColumn("chance", F.lit(float(positives > 0)))
-    assembler = VectorAssembler(inputCols=["inputs", "chance"], outputCol="extended")
-    sized = judged.withMetadata("inputs", {"ml_attr": {"num_attrs": len(scale)}})
-    extended = assembler.transform(sized.where(is_left_out))
-    return weights, intercept, extended.select("labels", "fold", F.col("extended").alias("inputs"))
+    width = len(reads) + LENGTH_FEATURES + earlier.shape[1]
+    negative, positive = labels == 0, labels == 1
+    if not (negative.any() and positive.any()):
+        return np.append(np.zeros(width - 1), math.inf if positive.any() else -math.inf)
+
+    def log_rates(kind: np.ndarray) -> np.ndarray:
+        holders = np.bincount(features.columns, kind[features.rows], width)[: len(reads)]
+        return np.log((holders + 0.5) / (kind.sum() + 1))
+
+    scale = np.full(width, _PLAIN_SCALE)
+    scale[: len(reads)] = reads * _TERM_SCALE * np.abs(log_rates(positive) - log_rates(negative))
+    return fit_logistic(features, earlier, labels, scale)

@@ -51,7 +51,7 @@ def test_each_category_is_found_in_new_texts_and_feeds_the_last(spark, chain):
     assert [(key, *map(round, chances)) for key, *chances in found] == list(labels)
     widths = [len(link.weights) for link in chain.links]
     assert widths == [widths[0], widths[0] + 1, widths[0] + 2]
-    assert min(chain.links[-1].weights[-2:]) > 1
+    assert min(chain.links[-1].weights[-3:-1]) > 1
 
 
 def test_odd_rows_are_all_scored_and_clean_ones_kept_unchanged(spark, chain):
