@@ -96,9 +96,9 @@ def _with_sizes(members: DataFrame) -> DataFrame:
 
 
 def _deals(parts: int) -> Iterator[Column]:
-    """Ways to deal the bits into parts: by each digit of their position in that base."""
+    """Ways to deal the bits into parts, none of them empty: by a digit of their position."""
     place = 1
-    while parts > 1 and place < _BITS:
+    while 0 < place * (parts - 1) < _BITS:
         yield _masks(bit // place % parts for bit in range(_BITS))
         place *= parts
 
