@@ -24,39 +24,54 @@ def per_column(
     return rows.agg(F.array(*results).alias("columns")).select(F.inline("columns"))
 
 
-def key_violations(
-    rows: DataFrame, unique: Sequence[str], parent_keys: Mapping[str, DataFrame]
+def violations(
+    rows: DataFrame,
+    required: Sequence[str],
+    unique: Sequence[str],
+    parent_keys: Mapping[str, DataFrame],
 ) -> DataFrame:
-    """The rows that violate each key: ``rule``, ``column_name`` and the number of ``violations``.
+    """Each constraint's ``rule``, ``column_name`` and ``violations``, beside the ``row_count``.
 
-    The ``unique`` columns must repeat no value. Each other column in ``parent_keys`` must hold only
-    null or values of its one-column parent. All values are counted in one aggregation, so a table
-    with many keys is still read and shuffled only once.
+    Up to 63 ``required`` columns must hold no null, and the ``unique`` ones must repeat no value.
+    Each column in ``parent_keys`` must hold only null or values of its one-column parent. All key
+    values and each row's pattern of nulls are counted in one aggregation, so a table with many
+    constraints is still read and shuffled only once.
     """
-    columns = [*unique, *parent_keys]
-    types = {rows.schema[name].dataType for name in columns}
+    keys = [*unique, *parent_keys]
+    types = {rows.schema[name].dataType for name in keys}
     common = "bigint" if all(isinstance(kind, IntegralType) for kind in types) else "string"
-    values = F.posexplode(F.array(*(F.col(name).cast(common) for name in columns)))
-    sightings = [rows.select(values.alias("place", "value"), F.lit(1).alias("uses"))]
-    for name, parent in parent_keys.items():
-        place = F.lit(columns.index(name))
-        sightings.append(parent.select(place, parent[0].cast(common), F.lit(0)))
-
-    is_unique_key = F.col("place") < len(unique)
-    is_orphan = ~F.col("in_parent") & F.col("value").isNotNull()
-    offending = (
+    flags = (F.isnull(name).cast("bigint") * (1 << bit) for bit, name in enumerate(required))
+    values = [value.cast(common) for value in (*map(F.col, keys), sum(flags, F.lit(0)))]
+    own = F.posexplode(F.array(*values)).alias("place", "value")
+    sightings = [rows.select(own, F.lit(1).alias("uses"))]
+    for at, parent in enumerate(parent_keys.values(), len(unique)):
+        sightings.append(parent.select(F.lit(at), parent[0].cast(common), F.lit(0)))
+    counted = (
         reduce(DataFrame.union, sightings)
         .groupBy("place", "value")
-        .agg(F.sum("uses").alias("violations"), (F.min("uses") == 0).alias("in_parent"))
-        .where(F.when(is_unique_key, F.col("violations") > 1).otherwise(is_orphan))
+        .agg(F.sum("uses").alias("count"), (F.min("uses") == 0).alias("in_parent"))
     )
 
-    def measures(name: str) -> dict[str, Column]:
-        own = F.when(F.col("place") == columns.index(name), F.col("violations"))
-        rule = "unique" if name in unique else "foreign_key"
-        return {"rule": F.lit(rule), "violations": or_zero(F.sum(own))}
-
-    return per_column(offending, columns, measures)
+    def rows_at(at: int, condition: Column) -> Column:
+        return or_zero(F.sum(F.when(F.col("place") == at, F.when(condition, F.col("count")))))
+
+    def finding(rule: str, name: str, count: Column) -> Column:
+        labels = F.lit(rule).alias("rule"), F.lit(name).alias("column_name")
+        return F.struct(*labels, count.alias("violations"))
+
+    nulls, is_orphan = F.col("value").cast("bigint"), ~F.col("in_parent") & ~F.isnull("value")
+    findings = [
+        finding("required", name, rows_at(len(keys), nulls.bitwiseAND(1 << bit) > 0))
+        for bit, name in enumerate(required)
+    ]
+    for at, name in enumerate(keys):
+        if name in unique:
+            findings.append(finding("unique", name, rows_at(at, F.col("count") > 1)))
+        else:
+            findings.append(finding("foreign_key", name, rows_at(at, is_orphan)))
+    row_count = rows_at(len(keys), F.lit(True)).alias("row_count")
+    totals = counted.agg(F.array(*findings).alias("findings"), row_count)
+    return totals.select(F.inline("findings"), "row_count")
 
 
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:

@@ -3,10 +3,8 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from freightstar.operators.combine import stack
-from freightstar.operators.constraints import key_violations, missing_values
+from freightstar.operators.constraints import violations
 from freightstar.schemas import Table
 
 
@@ -44,11 +42,9 @@ def _findings(
     table: Table, rows: DataFrame, read_parent: Callable[[Table], DataFrame]
 ) -> DataFrame:
     required = [name for name in (table.primary_key, *table.required) if name]
-    nulls = missing_values(rows, required).withColumnRenamed("null_count", "violations")
     unique = [key for key in (table.primary_key, table.natural_key) if key]
     parent_keys = {
         key.column: read_parent(key.parent).select(key.parent.primary_key)
         for key in table.foreign_keys
     }
-    keys = key_violations(rows, unique, parent_keys)
-    return stack([nulls.select(F.lit("required").alias("rule"), "*"), keys])
+    return violations(rows, required, unique, parent_keys)

@@ -16,7 +16,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "6g",
         # Tests run thousands of short stages, which gain nothing from the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "8",
         # No result may depend on the zone, and this one skips an hour each spring.
         "spark.sql.session.timeZone": "America/Los_Angeles",

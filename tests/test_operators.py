@@ -205,11 +205,13 @@ def test_screening_gives_the_first_reason_and_takes_null_for_unmet(spark):
 def test_key_violations_are_counted_per_constraint(spark):
     values = [(1, "a", 1), (1, "b", 9), (2, None, 9), (3, "c", None)]
     rows = frame(spark, "key bigint, name string, parent int", values)
-    found = constraints.key_violations(rows, ["key", "name"], {"parent": spark.range(3)})
-    assert rows_of(found) == [
-        ("key", "unique", 2),
-        ("name", "unique", 0),
-        ("parent", "foreign_key", 2),
+    keys = ["key", "name"]
+    assert rows_of(constraints.violations(rows, keys, keys, {"parent": spark.range(3)})) == [
+        ("foreign_key", "parent", 2, 4),
+        ("required", "key", 0, 4),
+        ("required", "name", 1, 4),
+        ("unique", "key", 2, 4),
+        ("unique", "name", 0, 4),
     ]
 
 
