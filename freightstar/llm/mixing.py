@@ -3,11 +3,11 @@
 Each source's documents are laid end to end in a seeded order and closed into a ring. The mix is a
 number of blocks, which Sainte-Laguë apportionment hands to the sources one at a time; consecutive
 blocks make a shard, so every shard has a whole-number quota of each source, near its share. A
-source fills its quota with the blocks that follow a seeded point on its ring, going round again
+source fills its quota with the blocks that follow a seeded point on its ring, for a second lap
 where it is upsampled. So no word is taken twice before all are taken once, and at most two
 documents of a source are taken in part.
 
-Everything is DataFrame code, and only single numbers reach the driver.
+Everything is DataFrame code, and only single numbers are collected.
 """
 
 import math

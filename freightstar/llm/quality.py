@@ -18,6 +18,7 @@ from freightstar.llm.text import WORD, whole_text, words
 
 _SYMBOL = "[#*$%&|<>]"
 _REPEAT_WINDOW = 3
+_SMOOTHING = 10
 
 # Log ratios are whole millionths, so that a sum is exact in whatever order it is taken.
 _UNIT = 1_000_000
@@ -33,18 +34,16 @@ class LikelihoodRatio:
     def fit(cls, raw: DataFrame, trusted: DataFrame, buckets: int = 65_536) -> "LikelihoodRatio":
         """Count the words and word pairs of every ``text`` of both tables.
 
-        The trusted counts are smoothed towards the raw distribution, by a few sightings a bucket.
-        So little trusted text gives ratios near 0, and none gives exactly 0.
+        Raw counts are scaled to the size of the trusted text, and both get the same few sightings
+        more in every bucket. So a rarely seen bucket has a log ratio near 0, and all are exactly 0
+        if there is no trusted text.
         """
         raw_counts, trusted_counts = (_count_buckets(rows, buckets) for rows in (raw, trusted))
-        prior = 4 * buckets
-        raw_total = sum(raw_counts.values()) + buckets
-        trusted_total = sum(trusted_counts.values()) + prior
+        scale = sum(trusted_counts.values()) / max(sum(raw_counts.values()), 1)
 
         def log_ratio(bucket: int) -> int:
-            raw_share = (raw_counts.get(bucket, 0) + 1) / raw_total
-            trusted_share = (trusted_counts.get(bucket, 0) + prior * raw_share) / trusted_total
-            return round(_UNIT * math.log(trusted_share / raw_share))
+            seen, expected = trusted_counts.get(bucket, 0), scale * raw_counts.get(bucket, 0)
+            return round(_UNIT * math.log((seen + _SMOOTHING) / (expected + _SMOOTHING)))
 
         return cls([log_ratio(bucket) for bucket in range(buckets)])
 

@@ -5,8 +5,8 @@ So it is trained on out-of-fold ones, each from a model that did not see that do
 et al., "Classifier chains for multi-label classification" (2011).
 
 Spark draws a bounded sample of the labelled documents, picks the telling terms and turns the
-sample into sparse features. Only those reach the driver, where the chain is fitted. It then scores
-a corpus in one pass with no shuffle.
+sample into sparse features. Only those are collected to fit the chain, which then scores a
+corpus in one pass with no shuffle.
 """
 
 import math

@@ -76,14 +76,14 @@ def page_record(page: Page, payload: bytes, date: str, original: Page | None = N
     head = _head("HTTP/1.1 200 OK", http)
     if not original:
         return _member(fields, head + payload)
-    reference = {
+    link = {
         "WARC-Profile": _SAME_PAYLOAD,
         "WARC-Refers-To": original.record_id,
         "WARC-Refers-To-Target-URI": original.target,
         "WARC-Refers-To-Date": date,
         "WARC-Refers-To-Page-ID": original.page_id,
     }
-    return _member(fields | reference, head)
+    return _member(fields | link, head)
 
 
 def read_page_records(stream: BinaryIO) -> Iterator[PageRecord]:

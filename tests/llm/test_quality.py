@@ -52,8 +52,7 @@ def test_score_is_the_mean_log_ratio_of_words_and_pairs(spark):
     raw = trusted.union(documents_of(spark, [bad] * 100))
 
     def log_ratio(in_raw, in_trusted):
-        share = (in_raw + 1) / (1200 + buckets)
-        return math.log((in_trusted + 4 * buckets * share) / (900 + 4 * buckets) / share)
+        return math.log((in_trusted + 10) / (in_raw * 900 / 1200 + 10))
 
     model = LikelihoodRatio.fit(raw, trusted, buckets)
     judged = judge_quality(documents_of(spark, [good, bad]), model, threshold=0, min_words=1)
