@@ -3,7 +3,7 @@
 Once the carrier and warehouse effects are fixed, a customer's effect is just its damped mean
 residual. Putting that in leaves a linear system in carriers and warehouses alone, which conjugate
 gradients solve with one pass over the data per step. Its vectors are tables with a row per
-``slot``, so there may be any number of members; only dot products reach the driver.
+``slot``, so there may be any number of members; only dot products are collected.
 """
 
 from collections.abc import Callable
