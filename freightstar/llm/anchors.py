@@ -18,7 +18,8 @@ class Pieces(NamedTuple):
     """For each piece: its text, the range of its windows' starts there, and their anchor.
 
     ``hits`` counts the places in the piece at which the anchor was chosen. Two equal windows
-    always make two hits, whether in one piece or in two.
+    always make two hits, whether in one piece or in two. With a single hit, ``place`` is the offset
+    in the piece of the anchor's substring, which all its windows then hold; otherwise it is -1.
     """
 
     text: np.ndarray
@@ -26,45 +27,47 @@ class Pieces(NamedTuple):
     stop: np.ndarray
     anchor: np.ndarray
     hits: np.ndarray
+    place: np.ndarray
 
 
 def cut_pieces(data: np.ndarray, bounds: np.ndarray, window: int, choices: int) -> Pieces:
     """Put every window of the texts between ``bounds`` into one piece of under 2 * ``choices``."""
     if len(data) < window:
-        return Pieces(*np.empty((5, 0), np.int64))
-    changes, anchors = _anchor_runs(data, window, choices)
+        return Pieces(*np.empty((len(Pieces._fields), 0), np.int64))
+    changes, places, anchors = _anchor_runs(data, window, choices)
     ends = np.maximum(bounds[1:] - window + 1, bounds[:-1])
     cuts = np.unique(np.concatenate([changes, bounds, ends]))
     text = np.searchsorted(bounds, cuts[:-1], "right") - 1
     inside = cuts[:-1] < ends[text]
     text, start, stop = text[inside], cuts[:-1][inside], cuts[1:][inside]
-    anchor = anchors[np.searchsorted(changes, start, "right") - 1]
+    run = np.searchsorted(changes, start, "right") - 1
+    anchor, place = anchors[run], places[run] - start
     start, stop = start - bounds[text], stop - bounds[text]
 
     # Text with a short period would give a piece per period, so runs with one anchor are merged.
     labels = np.stack([text, anchor, start // choices])
     first = np.flatnonzero(np.diff(labels, prepend=-1).any(axis=0))
     hits = np.diff(first, append=len(text))
-    return Pieces(text[first], start[first], stop[first + hits - 1], anchor[first], hits)
+    place = np.where(hits == 1, place[first], -1)
+    return Pieces(text[first], start[first], stop[first + hits - 1], anchor[first], hits, place)
 
 
-def _anchor_runs(data: np.ndarray, window: int, choices: int) -> tuple[np.ndarray, np.ndarray]:
-    """The windows at which the place of the anchor changes, and the anchors from there on."""
+def _anchor_runs(data: np.ndarray, window: int, choices: int) -> np.ndarray:
+    """The windows at which the anchor's place changes, and its place and value from there on."""
     place_bits = (_BLOCK_WINDOWS + choices).bit_length()
     places = np.arange(_BLOCK_WINDOWS + choices, dtype=np.uint64)
     place_mask = np.uint64((1 << place_bits) - 1)
-    changes, anchors, last_place = [], [], -1
+    runs, last_place = [], -1
     for offset in range(0, len(data) - window + 1, _BLOCK_WINDOWS):
         block = data[offset : offset + _BLOCK_WINDOWS + window - 1]
         hashes = _rolling_hashes(block, window - choices + 1, _BLOCK_WINDOWS + window)
         least = _sliding_minimum(hashes & ~place_mask | places[: len(hashes)], choices)
         starts = np.flatnonzero(np.concatenate([[True], least[1:] != least[:-1]]))
         chosen = (least[starts] & place_mask).astype(np.int64)
-        is_new = offset + chosen != last_place
-        changes.append(offset + starts[is_new])
-        anchors.append(hashes[chosen[is_new]].view(np.int64))
+        found = np.stack([offset + starts, offset + chosen, hashes[chosen].view(np.int64)])
+        runs.append(found[:, offset + chosen != last_place])
         last_place = offset + chosen[-1]
-    return np.concatenate(changes), np.concatenate(anchors)
+    return np.concatenate(runs, axis=1)
 
 
 def _rolling_hashes(block: np.ndarray, length: int, longest_block: int) -> np.ndarray:

@@ -48,14 +48,15 @@ def build_indexes(collections: Sequence[Sequence[bytes]], folder: Folder) -> Ite
                 yield _read(source, builder.size)
 
 
-def shared_starts(index: Index, lengths: np.ndarray, prefix: int) -> tuple[np.ndarray, ...]:
+def shared_starts(
+    index: Index, lengths: np.ndarray, prefix: int | np.ndarray
+) -> tuple[np.ndarray, ...]:
     """The runs of suffixes that share ``prefix`` symbols with another, as string, start and stop.
 
-    Such a suffix shares them with the row above or below. Rows are traced to their places by
-    walking the transform backwards from the ends of all strings at once.
+    ``prefix`` may be given per string. A suffix shares the most with the row above or below. Rows
+    are traced to their places by walking the transform back from the ends of all strings at once.
     """
-    shared = index.lcp >= prefix
-    shared[:-1] |= shared[1:]
+    most_shared = np.maximum(index.lcp, np.append(index.lcp[1:], _LCP.type(0)))
     longer = np.empty(len(index.bwt), np.int64)
     longer[np.argsort(index.bwt, kind="stable")] = np.arange(len(index.bwt))
 
@@ -63,7 +64,7 @@ def shared_starts(index: Index, lengths: np.ndarray, prefix: int) -> tuple[np.nd
     rows = np.arange(len(lengths))
     for length in range(1, lengths.max() + 1):
         rows = longer[rows]
-        by_length[:, length] = shared[rows] & (length <= lengths)
+        by_length[:, length] = (most_shared[rows] >= prefix) & (length <= lengths)
     string, edge = np.nonzero(by_length[:, 1:] != by_length[:, :-1])
     offset = lengths[string] - edge
     return string[::2], offset[1::2], offset[::2]

@@ -17,6 +17,7 @@ from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import chain, groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,12 +42,23 @@ _TEXT_KEY = [*ROW_KEY, "origin"]
 _WINDOWS = [*ROW_KEY, "start", "stop"]
 
 _COLLECTION_PIECES = 512
-_COLLECTIONS_PER_FILE = 8
+_FILE_PIECES = 10_000
+
+# UTF-8 uses no byte from this one on, which leaves ten for the digits of a tag.
+_FIRST_NON_TEXT_BYTE = 0xF5
 
 # Every step is stored, so its shuffle files can go as soon as it ends.
 _PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
+class _Entry(NamedTuple):
+    """A string to index, the length of a window in it, and the piece that it stands for."""
+
+    string: bytes
+    window: int
+    piece: dict
+
+
 def remove_repeats(
     documents: DataFrame, min_bytes: int = 400, *, crowd_pieces: int = 4096
 ) -> DataFrame:
@@ -67,7 +79,7 @@ def remove_repeats(
         F.col("doc_id").cast("long"), *row_key(), whole_text().cast("binary").alias("data")
     )
     whole = {"origin": F.lit(0).cast("long"), "copies": F.lit(1).cast("long")}
-    choices = sorted({max(min_bytes // 2, 1), max(min_bytes // 25, 1), 1}, reverse=True)
+    choices = sorted({max(min_bytes * 3 // 8, 1), max(min_bytes // 25, 1), 1}, reverse=True)
     with session_defaults(documents.sparkSession, _PROMPT_CLEANUP):
         windows = _repeated_windows(keyed.withColumns(whole), min_bytes, choices, crowd_pieces)
 
@@ -88,7 +100,8 @@ def _repeated_windows(
     anchored = map_batches(
         texts.select(*_TEXT_KEY, "copies", "data"),
         partial(_anchor, window, choices[0]),
-        "row_id long, row_hash long, origin long, start long, stop long, anchor long, hits long",
+        "row_id long, row_hash long, origin long, start long, stop long,"
+        " anchor long, hits long, place long",
     )
     with temporary_table(spark, anchored) as anchors:
         candidates = materialize(_candidates(anchors, crowd_pieces if choices[1:] else None))
@@ -97,7 +110,7 @@ def _repeated_windows(
         single = pieces.where("copies = 1").select(*ROW_KEY, F.col("origin").alias("start"))
         places = candidates.select(*ROW_KEY, F.inline("pieces")).select(_WINDOWS)
         identical = places.join(single, [*ROW_KEY, "start"], "left_anti")
-        indexed = _index(pieces.where("NOT crowded"), window)
+        indexed = _index(pieces.where("NOT crowded"), window, choices[0])
         found = [materialize(identical.unionByName(indexed))]
         if not pieces.where("crowded AND copies = 1").isEmpty():
             crowded = pieces.where("crowded")
@@ -113,7 +126,7 @@ def _candidates(anchors: DataFrame, crowd_pieces: int | None) -> DataFrame:
         .agg(F.sum("hits").alias("all_hits"), crowded.alias("crowded"))
         .where("all_hits > 1")
     )
-    pieces = F.collect_set(F.struct("start", "stop", "anchor", "crowded")).alias("pieces")
+    pieces = F.collect_set(F.struct("start", "stop", "anchor", "place", "crowded")).alias("pieces")
     return lookup(anchors, shared, "anchor").groupBy(_TEXT_KEY).agg(pieces)
 
 
@@ -130,16 +143,16 @@ def _distinct_pieces(texts: DataFrame, candidates: DataFrame, window: int) -> Da
         .join(candidates, _TEXT_KEY)
         .select(*ROW_KEY, "copies", F.inline(cut))
         .withColumnRenamed("start", "origin")
-        .groupBy("anchor", "crowded", "data")
+        .groupBy("anchor", "place", "crowded", "data")
         .agg(F.sum("copies").alias("copies"), *(F.first(name).alias(name) for name in _TEXT_KEY))
     )
 
 
-def _index(pieces: DataFrame, window: int) -> DataFrame:
+def _index(pieces: DataFrame, window: int, choices: int) -> DataFrame:
     spark = pieces.sparkSession
     return map_rows(
         pieces.repartition(partition_count(spark), "anchor").sortWithinPartitions("anchor"),
-        partial(_find_shared, scratch_folder(spark, "suffixes"), window),
+        partial(_find_shared, scratch_folder(spark, "suffixes"), window, choices),
         "row_id long, row_hash long, start long, stop long",
     )
 
@@ -150,24 +163,44 @@ def _anchor(window: int, choices: int, batches: Batches) -> Batches:
         texts = {name: batch[name].to_numpy()[pieces.text] for name in (*_TEXT_KEY, "copies")}
         hits, origin = pieces.hits * texts.pop("copies"), texts["origin"]
         windows = {"start": origin + pieces.start, "stop": origin + pieces.stop}
-        yield pa.record_batch({**texts, **windows, "anchor": pieces.anchor, "hits": hits})
+        anchors = {"anchor": pieces.anchor, "hits": hits, "place": pieces.place}
+        yield pa.record_batch(texts | windows | anchors)
 
 
-def _find_shared(folder: str, window: int, pieces: Iterator[dict]) -> Iterator[tuple]:
+def _find_shared(folder: str, window: int, choices: int, pieces: Iterator[dict]) -> Iterator[tuple]:
     """Index the anchors that still have a piece in doubt, and give those pieces' shared windows."""
     groups = (list(group) for _, group in groupby(pieces, itemgetter("anchor")))
     in_doubt = (group for group in groups if any(piece["copies"] == 1 for piece in group))
-    collections = (list(chain(*run)) for run in runs_of(in_doubt, _COLLECTION_PIECES, len))
-    for together in runs_of(collections, _COLLECTION_PIECES * _COLLECTIONS_PER_FILE, len):
-        strings = [[piece["data"] for piece in collection] for collection in together]
-        for index, collection in zip(build_indexes(strings, Folder(folder)), together):
-            lengths = np.array([len(piece["data"]) for piece in collection])
-            for at, start, stop in np.transpose(shared_starts(index, lengths, window)).tolist():
-                if (piece := collection[at])["copies"] == 1:
+    for together in runs_of(in_doubt, _FILE_PIECES, len):
+        entries = [_entries(group, at, window, choices) for at, group in enumerate(together)]
+        entries.sort(key=lambda group: max(len(entry.string) for entry in group))
+        collections = [list(chain(*run)) for run in runs_of(entries, _COLLECTION_PIECES, len)]
+        strings = [[entry.string for entry in collection] for collection in collections]
+        for index, collection in zip(build_indexes(strings, Folder(folder)), collections):
+            lengths, prefixes = np.transpose([(len(one.string), one.window) for one in collection])
+            for at, start, stop in np.transpose(shared_starts(index, lengths, prefixes)).tolist():
+                if (piece := collection[at].piece)["copies"] == 1:
                     row_id, row_hash, origin = itemgetter(*_TEXT_KEY)(piece)
                     yield row_id, row_hash, origin + start, origin + stop
 
 
+def _entries(group: list[dict], number: int, window: int, choices: int) -> list[_Entry]:
+    """An anchor's pieces as strings to index, with the bytes that they all share made short.
+
+    The work grows with the square of a string's length, and most of a piece is its anchor's
+    substring. Where that is the same in all pieces, a tag of the group stands in for it. No text
+    holds a tag's bytes, so exactly the same windows are equal as before.
+    """
+    size, cut = window - choices + 1, list(map(itemgetter("data", "place"), group))
+    if len({data[at : at + size] for data, at in cut}) > 1 or any(at < 0 for _, at in cut):
+        return [_Entry(piece["data"], window, piece) for piece in group]
+    tag = bytes(_FIRST_NON_TEXT_BYTE + int(digit) for digit in f"{number:04d}")
+    return [
+        _Entry(data[:at] + tag + data[at + size :], window - size + len(tag), piece)
+        for (data, at), piece in zip(cut, group)
+    ]
+
+
 def _cut_out(window: int, documents: Iterator[dict]) -> Iterator[tuple]:
     for doc_id, data, windows in map(itemgetter("doc_id", "data", "windows"), documents):
         edges: list[int] = []

@@ -69,7 +69,8 @@ def test_index_equals_sorting_all_suffixes(work, collections, prefix):
 def test_every_window_is_in_one_piece_and_equal_windows_share_their_anchor(choices):
     texts = [t.encode() for t in (prose(1, 6000), "", "ab" * 300, "short", "x" + prose(1, 6000))]
     anchors, covered = defaultdict(set), []
-    for text, start, stop, anchor, _ in zip(*cut_pieces(*flat_bytes(pa.array(texts)), 20, choices)):
+    pieces = cut_pieces(*flat_bytes(pa.array(texts)), 20, choices)
+    for text, start, stop, anchor, *_ in zip(*pieces):
         assert stop - start < 2 * choices
         for at in range(start, stop):
             anchors[texts[text][at : at + 20]].add(anchor)
