@@ -4,6 +4,7 @@ A document's ids travel as one binary value of little-endian unsigned 32-bit int
 """
 
 import os
+import string
 from dataclasses import dataclass, field
 from functools import lru_cache
 from itertools import chain
@@ -13,22 +14,31 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from freightstar.llm.workers import cut_bytes, flat_bytes, runs_of
+from freightstar.llm.workers import cut_bytes, flat_bytes
 
 TOKEN = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 1 << 19
 _LONGEST_REMEMBERED = 32
-_BYTES_PER_CALL = 1 << 16
+_STRETCHES_PER_CALL = 256
+
+# Kinds of bytes. A wide lead starts a character from U+00C0 to U+07FF, none of which is blank.
+_UNKNOWN, _BLANK, _WIDE_LEAD, _PRINTABLE, _LETTER, _MARK = range(6)
+_KINDS = np.full(256, _UNKNOWN, np.uint8)
+_KINDS[list(b" \n")] = _BLANK
+_KINDS[0xC3:0xE0] = _WIDE_LEAD
+_KINDS[0x21:0x7F] = _PRINTABLE
+_KINDS[list(string.ascii_letters.encode())] = _LETTER
+_KINDS[list(b'!"#$%&()*,.:;?')] = _MARK
 
 
 @dataclass(frozen=True)
 class TextEncoder:
     """A tokenizer, and the id that ends each document. It is small enough to send with a task.
 
-    With ``by_word``, texts are cut before each space that follows a word, and a worker encodes
-    each distinct stretch once. That is several times faster. It gives the same ids for tokenizers
-    that never merge across such a space, as is usual for byte-level and word-end BPE.
+    With ``by_word``, texts are cut where words end, and a worker encodes each distinct stretch
+    once. That is several times faster. It gives the same ids for tokenizers that keep letters,
+    punctuation and the white space after them apart, as the usual byte-level and word-end BPE do.
     """
 
     definition: str = field(repr=False)
@@ -68,7 +78,8 @@ class _Vocabulary:
         texts = stretches.to_numpy(zero_copy_only=False).tolist()
         encoded = list(map(self._known.get, texts))
         missing = [at for at, ids in enumerate(encoded) if ids is None]
-        for run in runs_of(missing, _BYTES_PER_CALL, lambda at: len(texts[at])):
+        for first in range(0, len(missing), _STRETCHES_PER_CALL):
+            run = missing[first : first + _STRETCHES_PER_CALL]
             for at, ids in zip(run, self._encode_anew([texts[at].decode() for at in run])):
                 encoded[at] = ids
                 if len(self._known) < _REMEMBERED_WORDS and len(texts[at]) <= _LONGEST_REMEMBERED:
@@ -87,9 +98,12 @@ _vocabulary = lru_cache(maxsize=1)(_Vocabulary)
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
-    """Mark the spaces that follow printable ASCII or U+00C0 to U+07FF, none of which is blank."""
-    spaces = np.flatnonzero(data[2:] == 0x20) + 2
-    last, lead = data[spaces - 1], data[spaces - 2]
+    """Mark where a word or mark meets white space, a word its mark, or a lone line break a word."""
+    kinds = _KINDS.take(data)
+    kinds[np.flatnonzero(kinds == _WIDE_LEAD) + 1] = _PRINTABLE
     marks = np.zeros(len(data) + 1, bool)
-    marks[spaces] = (last > 0x20) & (last < 0x7F) | (lead >= 0xC3) & (lead <= 0xDF)
+    before, after = kinds[:-1], kinds[1:]
+    marks[1:-1] = (before >= _PRINTABLE) & (after == _BLANK)
+    marks[1:-1] |= (before == _LETTER) & (after == _MARK)
+    marks[1:-1] |= marks[:-2] & (data[:-1] == ord("\n")) & (after == _LETTER)
     return marks

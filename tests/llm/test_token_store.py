@@ -26,7 +26,7 @@ from tests.llm.corpus import (
 from tests.support import frame, rows_of
 
 BYTE_BPE = "byte_bpe_50k.json"
-FRAGMENTS = [*" \n\t \u0085 a'é́ΣΑ1.!語🙂", "  ", "'s", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t \u0085 a'é́ΣΑ1.!,#(×語🙂", "  ", "'s", "the", "<|endoftext|>"]
 
 
 @cache
@@ -44,7 +44,7 @@ def expected_documents(rows):
 
 @pytest.mark.parametrize("name", [BYTE_BPE, "word_bpe_49k.json"])
 @given(texts=st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1))
-@settings(deadline=None, database=None, max_examples=200)
+@settings(deadline=None, database=None, max_examples=300)
 def test_encoding_word_by_word_equals_encoding_whole_texts(name, texts):
     encoder, plain = encoders(name)
     ids, bounds = encoder.encode(pa.array(texts))
