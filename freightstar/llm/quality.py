@@ -8,6 +8,7 @@ Everything is DataFrame code.
 
 import json
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -47,15 +48,17 @@ class LikelihoodRatio:
 
         return cls([log_ratio(bucket) for bucket in range(buckets)])
 
-    def score(self, all_words: Column) -> Column:
-        """The mean log ratio of a text's words and word pairs, in nats; 0 if it has no words."""
+    def score(self, hashes: Column) -> Column:
+        """The mean log ratio of a text, in nats, from its words' ``hash``; 0 without words."""
         table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<long>")
-        total = F.aggregate(
-            _buckets(all_words, len(self.log_ratios)),
-            F.lit(0).cast("long"),
-            lambda so_far, bucket: so_far + F.get(table, bucket),
-        )
-        return total / F.greatest(2 * F.size(all_words) - 1, F.lit(1)) / _UNIT
+
+        def with_next(word: Column, at: Column) -> Column:
+            single, pair = _buckets(word, F.get(hashes, at + 1), len(self.log_ratios))
+            return F.get(table, single) + F.coalesce(F.get(table, pair), F.lit(0))
+
+        parts = F.transform(hashes, with_next)
+        total = F.aggregate(parts, F.lit(0).cast("long"), lambda so_far, part: so_far + part)
+        return total / F.greatest(2 * F.size(hashes) - 1, F.lit(1)) / _UNIT
 
 
 def judge_quality(
@@ -81,19 +84,23 @@ def judge_quality(
     """
     text = whole_text()
 
-    def measure(all_words: Column) -> Column:
+    def measure(all_words: Column, hashes: Column) -> Column:
         counts = {
             "n_words": F.size(all_words),
             "word_chars": F.length(F.array_join(all_words, "")),
             "n_symbols": F.regexp_count(text, F.lit(_SYMBOL)),
             "n_dup_lines": _duplicate_lines(text),
-            "n_repeat_words": _repeated_words(all_words),
+            "n_repeat_words": _repeated_words(all_words, hashes),
         }
         fields = (count.cast("long").alias(name) for name, count in counts.items())
-        return F.struct(*fields, model.score(all_words).alias("score"))
+        return F.struct(*fields, model.score(hashes).alias("score"))
+
+    def hash_and_measure(all_words: Column) -> Column:
+        hashes = F.transform(all_words, lambda word: F.hash(word))
+        return let(hashes, lambda hashed: measure(all_words, hashed))
 
     # A generator, unlike a plain column, is not computed again for each later use or filter.
-    measures = F.inline(F.transform(F.array(words(text)), measure))
+    measures = F.inline(F.transform(F.array(words(text)), hash_and_measure))
     measured = documents.drop(*documents.select(measures).columns).select("*", measures)
     n_words = F.col("n_words")
     failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
@@ -102,20 +109,22 @@ def judge_quality(
 
 
 def _count_buckets(documents: DataFrame, buckets: int) -> dict[int, int]:
-    features = F.explode(_buckets(words(whole_text()), buckets)).alias("bucket")
-    return dict(documents.select(features).groupBy("bucket").count().collect())
+    neighbours = F.arrays_zip("words", F.slice("words", 2, F.size("words")))
+    following = F.when(F.col("next").isNotNull(), F.hash("next"))
+    counts = (
+        documents.select(words(whole_text()).alias("words"))
+        .select(F.inline(neighbours).alias("word", "next"))
+        .select(F.explode(F.array(*_buckets(F.hash("word"), following, buckets))).alias("bucket"))
+        .groupBy("bucket")
+        .count()
+    )
+    return dict(counts.dropna().collect())
 
 
-def _buckets(all_words: Column, buckets: int) -> Column:
-    """The bucket of each word, then of each pair of neighbouring words."""
-
-    def with_pairs(hashes: Column) -> Column:
-        count = F.greatest(F.size(hashes) - 1, F.lit(0))
-        neighbours = F.slice(hashes, 1, count), F.slice(hashes, 2, count)
-        return F.concat(hashes, F.zip_with(*neighbours, lambda left, right: F.hash(left, right)))
-
-    hashes = let(F.transform(all_words, lambda word: F.hash(word)), with_pairs)
-    return F.transform(hashes, lambda value: F.pmod(value, F.lit(buckets)))
+def _buckets(word: Column, following: Column, buckets: int) -> tuple[Column, Column]:
+    """The buckets of a hashed word and of the pair that it starts, which is null for the last."""
+    pair = F.when(following.isNotNull(), F.hash(word, following))
+    return F.pmod(word, F.lit(buckets)), F.pmod(pair, F.lit(buckets))
 
 
 def _duplicate_lines(text: Column) -> Column:
@@ -123,21 +132,38 @@ def _duplicate_lines(text: Column) -> Column:
     return let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found)))
 
 
-def _repeated_words(all_words: Column) -> Column:
-    """Sort the text's windows, so that equal ones are neighbours, and count the words in those."""
+def _repeated_words(all_words: Column, hashes: Column) -> Column:
+    """The number of words in windows that occur twice.
 
-    def window(_: Column, at: Column) -> Column:
-        parts = (F.get(all_words, at + step) for step in range(_REPEAT_WINDOW))
-        return F.struct(F.concat_ws(" ", *parts).alias("words"), at.alias("at"))
+    Windows are first sorted as numbers that hold a hash and a position. Only those that share their
+    hash are sorted again, by their words.
+    """
+    steps = range(_REPEAT_WINDOW)
 
-    def repeated(ordered: Column) -> Column:
-        def has_twin(one: Column, rank: Column) -> Column:
-            before, after = (F.get(ordered, rank + step)["words"] for step in (-1, 1))
-            return (one["words"] == before) | (one["words"] == after)
+    def as_number(_: Column, at: Column) -> Column:
+        hashed = F.hash(*(F.get(hashes, at + step) for step in steps))
+        return F.shiftleft(hashed.cast("long"), 32).bitwiseOR(at)
 
-        return F.filter(ordered, has_twin)["at"]
+    def as_words(number: Column) -> Column:
+        at = number.bitwiseAND(2**32 - 1).cast("int")
+        joined = F.array_join(F.slice(all_words, at + 1, _REPEAT_WINDOW), " ")
+        return F.struct(joined.alias("words"), at.alias("at"))
 
-    count = F.greatest(F.size(all_words) - _REPEAT_WINDOW + 1, F.lit(0))
-    starts = let(F.sort_array(F.transform(F.slice(all_words, 1, count), window)), repeated)
+    firsts = F.slice(hashes, 1, F.greatest(F.size(hashes) - _REPEAT_WINDOW + 1, F.lit(0)))
+    suspects = _with_twins(F.transform(firsts, as_number), lambda number: F.shiftright(number, 32))
+    starts = _with_twins(F.transform(suspects, as_words), lambda window: window["words"])["at"]
     covered = F.transform(starts, lambda at: F.sequence(at, at + _REPEAT_WINDOW - 1))
     return F.size(F.array_distinct(F.flatten(covered)))
+
+
+def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their key with another. Items must sort by their key first."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(item: Column, rank: Column) -> Column:
+            before, after = (key(F.get(ordered, rank + step)) for step in (-1, 1))
+            return (key(item) == before) | (key(item) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(items), among)
