@@ -14,7 +14,7 @@ from freightstar.schemas import BIGINT, DAY, INT, RAW, TEXT, schema_of
 from freightstar.session import run_together
 from freightstar.sources.bucket_log import BucketLog
 from freightstar.sources.scratch import temporary_table
-from freightstar.sources.versioned import BatchLog, KeyedTable, SnapshotTable, id_bucket
+from freightstar.sources.versioned import BatchLog, SnapshotTable, id_bucket
 from freightstar.streaming.job import StreamJob
 from freightstar.warehouse.history import MESSAGE_ORDER
 
@@ -22,6 +22,7 @@ _ORDERS = schema_of(order_id=BIGINT, order_date=DAY, customer_id=BIGINT)
 _SEEN = schema_of(*_ORDERS, shipment_id=BIGINT)
 _WAITING = schema_of(shipment_id=BIGINT, order_id=BIGINT, ship_date=DAY, delivery_date=DAY)
 _FLAGGED = schema_of(*_WAITING, delivery_days=INT, region=TEXT, on_time_flag=INT)
+_STATUSES = schema_of(*RAW["shipments"], batch_id=BIGINT)
 _OPEN_COUNTS = schema_of(
     carrier=TEXT,
     warehouse_id=BIGINT,
@@ -97,13 +98,15 @@ class OpenShipmentStream(StreamJob):
 
     A message can move a shipment to another group, and an oldest date cannot be taken back by
     subtraction. So counts are kept per bucket of shipments, and a batch recounts those it touched.
+    It writes only its own shipments, and superseded statuses are merged away now and then.
     """
 
     def __init__(self, messages: DataFrame, folder: str) -> None:
         super().__init__(messages.sparkSession, folder)
         self._messages = messages
-        bucket = id_bucket("shipment_id")
-        self._shipments = KeyedTable(self.spark, f"{folder}/shipments", RAW["shipments"], bucket)
+        self._bucket = bucket = id_bucket("shipment_id")
+        newest = partial(last_per_key, keys=["shipment_id"], order=["batch_id"])
+        self._shipments = BucketLog(self.spark, f"{folder}/shipments", _STATUSES, bucket, newest)
         self._bucket_counts = SnapshotTable(
             self.spark, f"{folder}/bucket_counts", schema_of(*_OPEN_COUNTS, bucket=INT)
         )
@@ -113,11 +116,12 @@ class OpenShipmentStream(StreamJob):
         return last_per_key(self._messages, ["shipment_id"], MESSAGE_ORDER)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self._shipments.upsert(batch, ["shipment_id"])
+        touched = self._shipments.buckets_of(batch)
+        self._shipments.append(batch.withColumn("batch_id", F.lit(batch_id)), batch_id, touched)
         is_open = F.col("delivery_date").isNull()
         recounted = (
-            self._shipments.read(touched)
-            .groupBy("carrier", "warehouse_id", self._shipments.bucket.alias("bucket"))
+            self._shipments.read_before(batch_id + 1, touched)
+            .groupBy("carrier", "warehouse_id", self._bucket.alias("bucket"))
             .agg(
                 F.count("*").alias("shipment_count"),
                 F.count_if(is_open).alias("open_count"),

@@ -1,6 +1,6 @@
 """Each stream must end with the batch answer, however its rows arrive and wherever it fails."""
 
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,7 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from freightstar.plain_sql import statement
-from freightstar.schemas import RAW
+from freightstar.schemas import RAW, RAW_FEEDS
 from freightstar.sources.raw import stream_raw
 from freightstar.streaming.orders import DailyRevenueStream, OrderFactStream
 from freightstar.streaming.shipments import OpenShipmentStream, ShipmentFlagStream
@@ -99,6 +99,21 @@ def test_newest_count_stands_and_one_count_writes_one_row(replay, assert_equals,
     assert (1, 0, datetime(2025, 12, 31), 0, 5, "stockout") in rows_of(job.read())
 
 
-def test_shipments_count_only_in_the_group_of_their_newest_message(replay, assert_equals):
+def test_shipments_count_only_in_the_group_of_their_newest_message(replay, assert_equals, tmp_path):
     job = replay(OpenShipmentStream, ["shipment_updates"])
     assert_equals(job.read(), statement("open_shipments"))
+
+    stored = files_below(f"{job.folder}/shipments")
+    total = sum(row.shipment_count for row in job.read().collect())
+    known = pq.read_table(tmp_path / "shipment_updates/0.parquet").to_pylist()[0]
+    moved = {"carrier": "Barge", "ship_date": date(2025, 1, 2), "delivery_date": None}
+    message = {**known, **moved, "updated_at": datetime(2099, 1, 1)}
+    feed = RAW_FEEDS["shipment_updates"]
+    arriving = frame(job.spark, feed, [tuple(message[name] for name in feed.names)])
+    pq.write_table(arriving.toArrow(), tmp_path / "shipment_updates/3.parquet")
+    job.catch_up()
+    [added] = files_below(f"{job.folder}/shipments").keys() - stored
+    assert pq.read_metadata(f"{job.folder}/shipments/{added}").num_rows == 1
+    groups = rows_of(job.read())
+    assert ("Barge", known["warehouse_id"], 1, 1, date(2025, 1, 2)) in groups
+    assert sum(group[2] for group in groups) == total
