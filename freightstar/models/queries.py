@@ -50,8 +50,8 @@ def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stockout_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that a warehouse will be out of a product at its next stock count."""
-    counts = SupplyChain.open(spark, data_dir).counts
-    return stockouts.stockout_probabilities(counts, TRAINING_CUTOFF)
+    snapshots = SupplyChain.open(spark, data_dir).snapshots()
+    return stockouts.stockout_probabilities(snapshots, TRAINING_CUTOFF)
 
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

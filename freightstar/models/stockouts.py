@@ -9,7 +9,7 @@ from freightstar.functions.dates import date_key
 from freightstar.functions.numbers import ratio
 from freightstar.models.additive import AdditiveModel
 from freightstar.sources.scratch import materialize
-from freightstar.warehouse.stock import SHELF, snapshots
+from freightstar.warehouse.stock import SHELF
 
 _FEATURES = {
     "cover": ["cover"],
@@ -21,13 +21,13 @@ _FEATURES = {
 }
 
 
-def stockout_probabilities(counts: DataFrame, cutoff: date) -> DataFrame:
+def stockout_probabilities(snapshots: DataFrame, cutoff: date) -> DataFrame:
     """For each snapshot from the cutoff on, the chance that the next finds the shelf empty.
 
     The model learns from snapshots whose outcome was known before the cutoff. ``next_empty`` is
     what happened, or null if no count has followed.
     """
-    described = materialize(_describe(snapshots(counts)))
+    described = materialize(_describe(snapshots))
     training = described.where(F.col("next_date") < F.lit(cutoff))
     model = AdditiveModel.fit(training, _FEATURES, F.col("next_empty"), "binomial", prior=0.5)
     recent = described.where(F.col("count_date") >= F.lit(cutoff))

@@ -22,7 +22,7 @@ def overview(chain: SupplyChain, by: Sequence[str] = ("category",)) -> DataFrame
     delivered = punctuality(chain.shipments, by).drop("on_time_pct")
     flows = materialize(stack([sales(chain.orders, by), delivered]))
     period = Period.covering(flows)
-    held = average_stock(chain.counts, period, by)
+    held = average_stock(chain.snapshots(by), period, by)
     groups = materialize(side_by_side(by, flows.drop("first_day", "last_day"), held))
     total = side_by_side([], groups.drop(*by)).withColumn("is_total", F.lit(True))
     rows = stack([groups.withColumn("is_total", F.lit(False)), total])

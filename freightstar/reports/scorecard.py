@@ -9,7 +9,6 @@ from freightstar.functions.numbers import money_sum
 from freightstar.operators.combine import side_by_side
 from freightstar.schemas import PRODUCT_SCORECARD
 from freightstar.warehouse.database import Warehouse
-from freightstar.warehouse.stock import positions
 from freightstar.warehouse.supply_chain import SupplyChain
 
 
@@ -31,7 +30,7 @@ def product_scorecard(chain: SupplyChain, as_of: date) -> DataFrame:
             F.sum("on_time_flag").alias("on_time_count"),
             F.count_if(F.col("date_source") != "observed").alias("repaired_count"),
         ),
-        positions(chain.counts, as_of)
+        chain.positions(as_of)
         .groupBy("product_id")
         .agg(
             F.sum(stock).alias("stock_units"),

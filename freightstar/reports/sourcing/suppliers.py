@@ -53,7 +53,7 @@ def risk_scores(
     its stock positions that are at or below their reorder level.
     """
     by = ["product_id"]
-    products = side_by_side(by, punctuality(chain.shipments, by), at_risk(chain.counts, by, as_of))
+    products = side_by_side(by, punctuality(chain.shipments, by), at_risk(chain, by, as_of))
     shortest, longest = extent(chain.suppliers, F.col("lead_time_days").cast("double"))
     parts = {
         "lead_score": ratio(F.col("lead_time_days") - shortest, F.lit(longest) - shortest),

@@ -10,7 +10,6 @@ from freightstar.functions.numbers import quotient, ratio
 from freightstar.operators.time_series import extent
 from freightstar.rules import REPORT_DATE
 from freightstar.sources.scratch import materialize
-from freightstar.warehouse.stock import positions
 from freightstar.warehouse.supply_chain import SupplyChain
 
 
@@ -44,7 +43,7 @@ def reorder_policy(
         )
     )
     levels = (
-        positions(chain.counts, as_of)
+        chain.positions(as_of)
         .groupBy("product_id")
         .agg(F.sum(F.greatest("reorder_level", F.lit(0))).alias("reorder_units"))
     )

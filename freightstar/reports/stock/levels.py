@@ -14,16 +14,16 @@ from freightstar.operators.time_series import extent, levels_from_changes
 from freightstar.rules import REPORT_DATE
 from freightstar.schemas import MONEY_TOTAL
 from freightstar.sources.scratch import materialize
-from freightstar.warehouse.stock import SHELF, closing_counts, positions, snapshots
+from freightstar.warehouse.stock import SHELF, closing_counts
 from freightstar.warehouse.supply_chain import SupplyChain
 
 
-def at_risk(counts: DataFrame, by: Sequence[str], as_of: date = REPORT_DATE) -> DataFrame:
+def at_risk(chain: SupplyChain, by: Sequence[str], as_of: date = REPORT_DATE) -> DataFrame:
     """Each group's positions: all, empty, and at or below their reorder level, and by how much."""
     stock, reorder = F.col("stock_quantity"), F.col("reorder_level")
     shortfall = F.when(stock <= reorder, reorder - stock)
     return (
-        positions(counts, as_of, by)
+        chain.positions(as_of, by)
         .groupBy(*by)
         .agg(
             F.count("*").alias("position_count"),
@@ -34,17 +34,21 @@ def at_risk(counts: DataFrame, by: Sequence[str], as_of: date = REPORT_DATE) ->
     )
 
 
-def month_end_value(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+def month_end_value(chain: SupplyChain, by: Sequence[str]) -> DataFrame:
     """Each group's positions, units and list value at the end of every month.
 
     A position holds its last count however old that is. Only the changes between counts are
     summed, so positions are not repeated for the months in which nothing happened to them.
     """
-    dated = counts.withColumn("month", month_index("count_date"))
+
+    def month_ends(counts: DataFrame, attributes: Sequence[str]) -> DataFrame:
+        dated = counts.withColumn("month", month_index("count_date"))
+        return closing_counts(dated, ["month", *attributes])
+
     earlier = F.lag("stock_quantity").over(Window.partitionBy(*SHELF).orderBy("month"))
     added = F.col("stock_quantity") - or_zero("earlier")
     changes = materialize(
-        closing_counts(dated, ["month", "base_price", *by])
+        chain.reduce_counts(month_ends, ["base_price", *by])
         .withColumn("earlier", earlier)
         .groupBy(*by, "month")
         .agg(
@@ -57,7 +61,7 @@ def month_end_value(counts: DataFrame, by: Sequence[str]) -> DataFrame:
     return levels.select(month_label("month").alias("year_month"), "*").drop("month")
 
 
-def empty_spells(counts: DataFrame) -> DataFrame:
+def empty_spells(chain: SupplyChain) -> DataFrame:
     """Each run of snapshots that found a shelf empty, and when stock was next found there.
 
     The empty snapshots of one run are exactly those that wait for the same restocking.
@@ -65,7 +69,7 @@ def empty_spells(counts: DataFrame) -> DataFrame:
     day, has_stock = F.col("count_date"), F.col("stock_quantity") > 0
     from_here_on = Window.partitionBy(*SHELF).orderBy(day.desc())
     return (
-        snapshots(counts)
+        chain.snapshots()
         .withColumn("restock_date", F.min(F.when(has_stock, day)).over(from_here_on))
         .where(~has_stock)
         .groupBy(*SHELF, "restock_date")
@@ -85,7 +89,9 @@ def idle(chain: SupplyChain, as_of: date = REPORT_DATE, days: int = 180) -> Data
     The days count from the last shipment, whether the warehouse admits it or not, or from the
     shelf's first count if that is later.
     """
-    events = stack([chain.dispatches, chain.counts.select(*SHELF, "count_date")])
+    first_day = F.min("count_date").alias("count_date")
+    first_counts = chain.reduce_counts(lambda counts, _: counts.groupBy(*SHELF).agg(first_day))
+    events = stack([chain.dispatches, first_counts])
     history = (
         events.where(F.coalesce("ship_date", "count_date") <= F.lit(as_of))
         .groupBy(*SHELF)
@@ -94,7 +100,7 @@ def idle(chain: SupplyChain, as_of: date = REPORT_DATE, days: int = 180) -> Data
     stock = F.col("stock_quantity")
     idle_days = F.datediff(F.lit(as_of), F.greatest("last_ship_date", "first_counted"))
     return (
-        positions(chain.counts, as_of, ["base_price"])
+        chain.positions(as_of, ["base_price"])
         .join(history, list(SHELF))
         .where((stock > 0) & (idle_days >= days))
         .select(
@@ -120,7 +126,7 @@ def reconciliation(chain: SupplyChain) -> DataFrame:
     shipped = F.col("shipped_so_far") - F.lag("shipped_so_far").over(in_order)
     change = F.col("closing_units").cast("bigint") - F.col("opening_units")
     return (
-        stack([snapshots(chain.counts), leaving])
+        stack([chain.snapshots(), leaving])
         .groupBy(*SHELF, F.coalesce("count_date", "ship_date").alias("to_date"))
         .agg(
             F.max("stock_quantity").alias("closing_units"),
@@ -145,7 +151,7 @@ def at_shipment(chain: SupplyChain) -> DataFrame:
     """Each shipment with the last count of its shelf, and whether that covered the order."""
     matched = lookup_as_of(
         chain.shipments,
-        snapshots(chain.counts),
+        chain.snapshots(),
         SHELF,
         day="ship_date",
         since="count_date",

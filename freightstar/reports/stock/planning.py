@@ -12,7 +12,6 @@ from freightstar.operators.ordering import running_totals
 from freightstar.reports.stock.turnover import Period
 from freightstar.rules import REPORT_DATE
 from freightstar.sources.scratch import materialize
-from freightstar.warehouse.stock import positions
 from freightstar.warehouse.supply_chain import SupplyChain
 
 
@@ -23,7 +22,7 @@ def purchases(chain: SupplyChain, as_of: date = REPORT_DATE, days: int = 90) ->
     """
     recent_units = f"units_{days}d"
     held = (
-        positions(chain.counts, as_of)
+        chain.positions(as_of)
         .groupBy("product_id")
         .agg(
             F.sum("stock_quantity").alias("stock_units"),
@@ -93,7 +92,7 @@ def reserves(orders: DataFrame, suppliers: DataFrame, z_score: float = 1.65) ->
     )
 
 
-def transfers(counts: DataFrame, as_of: date = REPORT_DATE) -> DataFrame:
+def transfers(chain: SupplyChain, as_of: date = REPORT_DATE) -> DataFrame:
     """Moves from warehouses above their reorder level to those below it, the largest first.
 
     Lay a product's surpluses end to end along a line, and its needs along the same line. Each
@@ -104,7 +103,7 @@ def transfers(counts: DataFrame, as_of: date = REPORT_DATE) -> DataFrame:
     gives, site = F.col("gives"), F.col("warehouse_id")
     in_turn = Window.partitionBy("product_id", gives).orderBy(F.desc("units"), site)
     ends = (
-        positions(counts, as_of)
+        chain.positions(as_of)
         .where((F.col("reorder_level") >= 0) & (balance != 0))
         .withColumns({"gives": balance > 0, "units": F.abs(balance)})
         .repartition("product_id")
@@ -137,7 +136,7 @@ def allocation(chain: SupplyChain, as_of: date = REPORT_DATE) -> DataFrame:
 
     suppliers = chain.suppliers.where(F.col("lead_time_days") >= 0)
     products = (
-        stack([queue, positions(chain.counts, as_of), suppliers])
+        stack([queue, chain.positions(as_of), suppliers])
         .groupBy("product_id")
         .agg(
             (F.min("ahead") + or_zero(F.sum("stock_quantity"))).alias("covered"),

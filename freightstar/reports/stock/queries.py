@@ -23,19 +23,18 @@ def stock_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every warehouse's stock-outs and positions at or below their reorder level."""
     chain = SupplyChain.open(spark, data_dir)
     by = ["warehouse_id"]
-    at_risk = levels.at_risk(chain.counts, by, report_date(spark))
+    at_risk = levels.at_risk(chain, by, report_date(spark))
     return side_by_side(by, chain.warehouses.select(*by), at_risk)
 
 
 def month_end_stock_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units held and their list value at each month end, per warehouse and category."""
-    counts = SupplyChain.open(spark, data_dir).counts
-    return levels.month_end_value(counts, ["warehouse_id", "category"])
+    return levels.month_end_value(SupplyChain.open(spark, data_dir), ["warehouse_id", "category"])
 
 
 def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each period in which a warehouse was out of a product, and how long refilling took."""
-    return levels.empty_spells(SupplyChain.open(spark, data_dir).counts)
+    return levels.empty_spells(SupplyChain.open(spark, data_dir))
 
 
 def dead_stock(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +60,7 @@ def safety_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfers that move surplus stock to the warehouses below their reorder level."""
-    return planning.transfers(SupplyChain.open(spark, data_dir).counts, report_date(spark))
+    return planning.transfers(SupplyChain.open(spark, data_dir), report_date(spark))
 
 
 def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

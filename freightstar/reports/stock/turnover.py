@@ -17,7 +17,7 @@ from freightstar.functions.dates import quarter_index, quarter_label, quarter_st
 from freightstar.functions.numbers import money_sum, ratio
 from freightstar.operators.combine import side_by_side
 from freightstar.sources.scratch import materialize
-from freightstar.warehouse.stock import SHELF, snapshots
+from freightstar.warehouse.stock import SHELF
 from freightstar.warehouse.supply_chain import SupplyChain
 
 
@@ -49,15 +49,14 @@ def sales(orders: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def average_stock(counts: DataFrame, period: Period, by: Sequence[str]) -> DataFrame:
+def average_stock(snapshots: DataFrame, period: Period, by: Sequence[str]) -> DataFrame:
     """The ``avg_units_held`` of each warehouse and product, labelled by ``by`` and ready to sum."""
     day, units = F.col("count_date"), F.col("stock_quantity")
     mean_within = F.avg(F.when(day.between(period.first, period.last), units))
     last_known = F.max_by(units, F.when(day <= period.last, day))
     held = F.coalesce(mean_within, last_known, F.lit(0))
     return (
-        snapshots(counts, by)
-        .groupBy(*dict.fromkeys([*SHELF, *by]))
+        snapshots.groupBy(*dict.fromkeys([*SHELF, *by]))
         .agg(held.alias("avg_units_held"))
         .select(*by, "avg_units_held")
     )
@@ -82,7 +81,7 @@ def turnover(chain: SupplyChain, by: Sequence[str], period: Period | None = None
         by,
         chain.products.select(*by),
         sold.select(*by, "units_sold"),
-        average_stock(chain.counts.where(F.col("count_date") <= period.last), period, by),
+        average_stock(chain.snapshots(by).where(F.col("count_date") <= period.last), period, by),
     )
     return with_stock_ratios(totals, period.days)
 
@@ -93,7 +92,7 @@ def quarterly_turnover(chain: SupplyChain, by: Sequence[str]) -> DataFrame:
     by_quarter = chain.orders.groupBy(*by, quarter_index("order_date").alias("year_quarter"))
     sold = materialize(by_quarter.agg(F.sum("quantity").alias("units_sold")))
     quarters = F.lit(sold.agg(F.collect_set(quarter)).first()[0]).cast("array<int>")
-    held = _held_per_quarter(chain.counts, by, F.array_max(quarters))
+    held = _held_per_quarter(chain.snapshots(by), by, F.array_max(quarters))
     totals = side_by_side(
         [*by, "year_quarter"],
         chain.products.select(*by).distinct().withColumn("year_quarter", F.explode(quarters)),
@@ -104,14 +103,13 @@ def quarterly_turnover(chain: SupplyChain, by: Sequence[str]) -> DataFrame:
     return with_stock_ratios(totals, days).withColumn("year_quarter", quarter_label(quarter))
 
 
-def _held_per_quarter(counts: DataFrame, by: Sequence[str], last: Column) -> DataFrame:
+def _held_per_quarter(snapshots: DataFrame, by: Sequence[str], last: Column) -> DataFrame:
     """Average stock by quarter. Closing stock is summed before it is carried into quiet ones."""
     counted, units = F.col("counted"), F.col("stock_quantity")
     next_counted = F.lead(counted).over(Window.partitionBy(*SHELF).orderBy(counted))
     held = F.when(F.col("year_quarter") == counted, F.col("mean")).otherwise(F.col("closing"))
     return (
-        snapshots(counts, by)
-        .withColumn("counted", quarter_index("count_date"))
+        snapshots.withColumn("counted", quarter_index("count_date"))
         .where(counted <= last)
         .groupBy(*dict.fromkeys([*SHELF, *by]), counted)
         .agg(F.avg(units).alias("mean"), F.max_by(units, "count_date").alias("closing"))

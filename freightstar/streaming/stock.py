@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightstar.operators.dedupe import last_per_key
-from freightstar.operators.screening import Screening
 from freightstar.rules import DEFAULT_RULES, Rules
 from freightstar.schemas import BIGINT, INT, MOMENT, TEXT, schema_of
 from freightstar.sources.bucket_log import BucketLog
 from freightstar.sources.versioned import id_bucket
 from freightstar.streaming.job import StreamJob
-from freightstar.warehouse.admission import count_requirements, screen_counts
-from freightstar.warehouse.stock import SHELF, as_counts, closing_counts
+from freightstar.warehouse.admission import screen_shelves
+from freightstar.warehouse.stock import SHELF, closing_counts, usable_counts
 
 _POSITIONS = schema_of(
     warehouse_id=BIGINT,
@@ -50,12 +49,10 @@ class StockPositionStream(StreamJob):
         self._positions = BucketLog(self.spark, f"{folder}/positions", _POSITIONS, bucket, newest)
 
     def changes(self) -> DataFrame:
-        counts = Screening(as_counts(self._inventory), count_requirements(self.rules))
-        return closing_counts(counts.accepted())
+        return closing_counts(usable_counts(self._inventory, self.rules))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        dated = batch.withColumn("inventory_date", F.to_date("counted_at"))
-        known = screen_counts(dated, self._products, self._warehouses, self.rules).accepted()
+        known = screen_shelves(batch, self._products, self._warehouses).accepted()
         stock = F.col("stock_quantity")
         alert = F.when(stock == 0, "stockout").when(stock <= F.col("reorder_level"), "reorder")
         changed = known.withColumns({"alert": alert.otherwise("ok"), "batch_id": F.lit(batch_id)})

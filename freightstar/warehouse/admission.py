@@ -71,13 +71,17 @@ def screen_counts(
     counts: DataFrame, products: DataFrame, warehouses: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> Screening:
     """A staged stock count needs a known product and warehouse, a quantity and a calendar day."""
+    shelves = screen_shelves(counts, products, warehouses, lookup_with_copies)
+    return shelves.also(**count_requirements(rules))
+
+
+def screen_shelves(
+    rows: DataFrame, products: DataFrame, warehouses: DataFrame, join: Callable = lookup
+) -> Screening:
+    """A shelf needs a known product and warehouse. The default join suits rows without copies."""
     return Screening(
-        _link_warehouse(_link(counts, products, "product", lookup_with_copies), warehouses),
-        {
-            "unknown_product": _is_known("product"),
-            "unknown_warehouse": _is_known("warehouse"),
-            **count_requirements(rules),
-        },
+        _link_warehouse(_link(rows, products, "product", join), warehouses),
+        {"unknown_product": _is_known("product"), "unknown_warehouse": _is_known("warehouse")},
     )
 
 

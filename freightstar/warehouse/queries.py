@@ -28,7 +28,7 @@ from freightstar.warehouse.admission import screen_counts, screen_orders, screen
 from freightstar.warehouse.dimensions import build_dimension
 from freightstar.warehouse.history import customer_versions
 from freightstar.warehouse.staging import staged_tables
-from freightstar.warehouse.stock import SHELF, snapshots
+from freightstar.warehouse.stock import SHELF
 from freightstar.warehouse.supply_chain import SupplyChain, admitted_shipments
 
 
@@ -98,7 +98,7 @@ def fact_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock fact: the last count of each product in each warehouse on each counted day."""
-    return snapshots(SupplyChain.open(spark, data_dir).counts).select(
+    return SupplyChain.open(spark, data_dir).snapshots().select(
         *SHELF, date_key("count_date").alias("date_key"), "stock_quantity", "reorder_level"
     )
 

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightstar.functions.numbers import clip_lower
+from freightstar.operators.screening import Screening
 from freightstar.rules import DEFAULT_RULES, REPORT_DATE, Rules
-from freightstar.warehouse.admission import screen_counts
+from freightstar.warehouse.admission import count_requirements, screen_counts
 
 SHELF = ("warehouse_id", "product_id")
 
@@ -29,6 +30,12 @@ def as_counts(inventory: DataFrame) -> DataFrame:
     )
 
 
+def usable_counts(inventory: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The raw counts that have a level and a calendar day, whether their shelf is known or not."""
+    usable = Screening(as_counts(inventory), count_requirements(rules)).accepted()
+    return usable.withColumnRenamed("inventory_date", "count_date")
+
+
 def admitted_counts(
     inventory: DataFrame, products: DataFrame, warehouses: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -1,7 +1,8 @@
 """The cleaned and admitted data under its natural ids, which all reports and models read."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 from pathlib import PurePosixPath
 from typing import Self
 
@@ -10,16 +11,21 @@ from pyspark.sql import functions as F
 
 from freightstar.cleaning.tables import clean_customers, date_source, fill_lead_times, repair_dates
 from freightstar.operators.joins import lookup
-from freightstar.rules import DEFAULT_RULES, Rules
+from freightstar.rules import DEFAULT_RULES, REPORT_DATE, Rules
 from freightstar.schemas import RAW
 from freightstar.settings import agreed_rules, session_rules
 from freightstar.sources.raw import raw_tables
 from freightstar.sources.tables import LazyTables, Tables, optional_table
 from freightstar.sources.versioned import Versions
-from freightstar.warehouse.admission import screen_orders, screen_raw_shipments, screen_suppliers
+from freightstar.warehouse.admission import (
+    screen_orders,
+    screen_raw_shipments,
+    screen_shelves,
+    screen_suppliers,
+)
 from freightstar.warehouse.database import BUILDS_SUFFIX, Warehouse, read_rules, write_rules
 from freightstar.warehouse.star_views import star_views
-from freightstar.warehouse.stock import SHELF, admitted_counts
+from freightstar.warehouse.stock import SHELF, admitted_counts, positions, snapshots, usable_counts
 
 
 @dataclass(frozen=True)
@@ -31,11 +37,12 @@ class SupplyChain:
 
     views: Tables
     rules: Rules = DEFAULT_RULES
+    reads_raw: bool = False
 
     @classmethod
     def from_raw(cls, raw: Tables, rules: Rules = DEFAULT_RULES) -> Self:
         """Views that clean and join the raw tables as they are read."""
-        return cls(_raw_views(raw, rules, keep=lambda name, view: view), rules)
+        return cls(_raw_views(raw, rules, keep=lambda name, view: view), rules, reads_raw=True)
 
     @classmethod
     def from_star(cls, warehouse: Warehouse, rules: Rules | None = None) -> Self:
@@ -106,6 +113,30 @@ class SupplyChain:
         """The messages by which customers changed."""
         return self.views["customer_updates"]
 
+    def snapshots(self, attributes: Sequence[str] = ()) -> DataFrame:
+        """Each shelf's last count of each day, with these columns of its product and warehouse."""
+        return self.reduce_counts(snapshots, attributes)
+
+    def positions(self, as_of: date = REPORT_DATE, attributes: Sequence[str] = ()) -> DataFrame:
+        """Each shelf's last known stock at the end of a day, with these columns of its parents."""
+        return self.reduce_counts(lambda counts, kept: positions(counts, as_of, kept), attributes)
+
+    def reduce_counts(
+        self,
+        reduce: Callable[[DataFrame, Sequence[str]], DataFrame],
+        attributes: Sequence[str] = (),
+    ) -> DataFrame:
+        """What ``reduce(counts, attributes)`` makes of the admitted counts, shelf by shelf.
+
+        Raw counts are reduced before they meet their product and warehouse. So fewer rows are
+        joined, and none is a copy, which spares the pass that looks for crowded products.
+        """
+        if not self.reads_raw:
+            return reduce(self.counts, attributes)
+        reduced = reduce(self.views["usable_counts"], ())
+        known = screen_shelves(reduced, self.products, self.warehouses).accepted()
+        return known.select(*dict.fromkeys([*reduced.columns, *attributes]))
+
 
 def save_views(spark: SparkSession, raw: Tables, folder: str, rules: Rules = DEFAULT_RULES) -> None:
     """Store the views, so that many reports pay for the deduplication and the joins only once."""
@@ -165,6 +196,7 @@ def _raw_views(raw: Tables, rules: Rules, keep: Callable[[str, DataFrame], DataF
         "orders": orders,
         "shipments": shipments,
         "inventory": inventory,
+        "usable_counts": lambda: usable_counts(raw["inventory"], rules),
         "dispatches": dispatches,
         "customer_updates": lambda: raw["customer_updates"],
     }

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from freightstar.models import demand, effects, prices, queries, segments, stockouts, transit
 from freightstar.models.additive import AdditiveModel
 from freightstar.plain_sql import standalone
+from freightstar.warehouse.stock import snapshots
 from freightstar.warehouse.supply_chain import SupplyChain
 from tests.support import frame, outcomes_of, rows_of
 
@@ -237,7 +238,7 @@ def test_stockout_predictions_ignore_later_counts(spark, folders):
     early = counts.where(F.col("counted_at") < datetime(2024, 12, 1))
     from_all, from_early = (
         {row[:3]: row[-1] for row in rows_of(stockouts.stockout_probabilities(rows, CUTOFF))}
-        for rows in (counts, early)
+        for rows in map(snapshots, (counts, early))
     )
     assert 0 < len(from_early) < len(from_all)
     assert from_early == pytest.approx({snapshot: from_all[snapshot] for snapshot in from_early})

@@ -71,10 +71,23 @@ def test_stock_is_averaged_per_shelf_and_carried_through_quiet_periods(chain_of)
     ]
 
 
+def test_positions_come_from_admitted_counts_with_no_pass_in_advance(chain_of, spark):
+    noon, later = datetime(2024, 1, 1, 12), datetime(2024, 2, 1)
+    copies, recount = [(1, FOOD, 9, 0, noon)] * 3, (1, FOOD, 4, 0, noon)
+    unfit = [(1, FOOD, None, 0, later), (1, 99, 7, 0, later), (99, FOOD, 7, 0, later)]
+    chain = chain_of(inventory=[*copies, recount, *unfit])
+
+    jobs_so_far = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = set(jobs_so_far())
+    held = chain.positions(attributes=["category"])
+    assert set(jobs_so_far()) <= before
+    assert rows_of(held, "warehouse_id", "category", "stock_quantity") == [(1, "Food", 4)]
+
+
 def test_largest_need_is_met_first_from_the_largest_surplus(chain_of):
     stock = {1: 16, 2: 14, 3: 3, 4: 5, 5: 9}
     inventory = [(site, FOOD, units, 10, datetime(2024, 1, 1)) for site, units in stock.items()]
-    moves = planning.transfers(chain_of(inventory=inventory).counts)
+    moves = planning.transfers(chain_of(inventory=inventory))
     assert rows_of(moves) == [(FOOD, 1, 3, 6), (FOOD, 2, 3, 1), (FOOD, 2, 4, 3)]
 
 
