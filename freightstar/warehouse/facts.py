@@ -24,14 +24,15 @@ def shipment_facts(shipments: DataFrame, carriers: DataFrame) -> DataFrame:
     )
 
 
-def inventory_facts(counts: DataFrame, suppliers: DataFrame) -> DataFrame:
+def inventory_facts(counts: DataFrame, suppliers: DataFrame, *carried: str) -> DataFrame:
     """Stock counts with the key of their day, repeated for each supplier of their product.
 
     Every supplier carries the whole count, and a product without one has no rows. The fact answers
-    "what stock depends on this supplier?"; it must not be summed across suppliers.
+    "what stock depends on this supplier?"; it must not be summed across suppliers. ``carried``
+    names further columns to take from the suppliers.
     """
     dated = counts.withColumn("date_key", date_key("inventory_date"))
-    sources = suppliers.select("product_id", "supplier_key", "supplier_id")
+    sources = suppliers.select("product_id", "supplier_key", "supplier_id", *carried)
     return fan_out(dated, sources, "product_id")
 
 

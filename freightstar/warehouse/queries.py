@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from freightstar.cleaning.tables import clean_folder
 from freightstar.functions.dates import date_key
 from freightstar.operators.combine import stack_named
+from freightstar.operators.joins import lookup
 from freightstar.operators.ordering import surrogate_keys
+from freightstar.operators.screening import Screening
 from freightstar.schemas import (
     DIM_CARRIER,
     DIM_CUSTOMER,
@@ -24,7 +26,7 @@ from freightstar.sources.raw import raw_tables, read_raw
 from freightstar.sources.scratch import scratch_folder
 from freightstar.sources.versioned import SnapshotTable
 from freightstar.warehouse import facts
-from freightstar.warehouse.admission import screen_counts, screen_orders, screen_raw_shipments
+from freightstar.warehouse.admission import count_requirements, screen_orders, screen_raw_shipments
 from freightstar.warehouse.dimensions import build_dimension
 from freightstar.warehouse.history import customer_versions
 from freightstar.warehouse.staging import staged_tables
@@ -84,13 +86,18 @@ def fact_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inventory fact: each admitted stock count, repeated for every supplier of its product."""
+    """The inventory fact: each admitted stock count, repeated for every supplier of its product.
+
+    Product keys come by way of the suppliers, which spares the counts a join with the products.
+    """
     products, warehouses, suppliers = _together(
         spark, data_dir, dim_product, dim_warehouse, dim_supplier
     )
     counts = staged_tables(clean_folder(spark, data_dir))["inventory"]
-    screening = screen_counts(counts, products, warehouses, session_rules(spark))
-    rows = facts.inventory_facts(screening.accepted(), suppliers)
+    usable = Screening(counts, count_requirements(session_rules(spark))).accepted()
+    supplying = lookup(suppliers, products.select("product_id", "product_key"), "product_id")
+    repeated = facts.inventory_facts(usable, supplying, "product_key")
+    rows = lookup(repeated, warehouses, "warehouse_id")
     keys = ("date_key", "product_key", "warehouse_key", "supplier_key")
     values = ("product_id", "warehouse_id", "supplier_id", "stock_quantity", "reorder_level")
     return surrogate_keys(rows.select(*keys, *values), "inventory_key")
