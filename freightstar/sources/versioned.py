@@ -139,7 +139,7 @@ class KeyedTable:
         self._spark = spark
         self._schema = schema
         self._versions = Versions(spark, folder)
-        self.bucket = bucket
+        self._bucket = bucket
 
     def read(self, buckets: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all buckets or of some."""
@@ -162,23 +162,13 @@ class KeyedTable:
         ``combine(stored, changes)`` gives the new rows of those buckets. It may add and replace
         rows but not delete them. The changes are read twice, so pass stored or cached rows.
         """
-        touched = {row[0] for row in changes.select(self.bucket).distinct().collect()}
+        touched = {row[0] for row in changes.select(self._bucket).distinct().collect()}
         if touched:
             self._write_buckets(combine(self.read(touched), changes))
         return touched
 
-    def upsert(self, changes: DataFrame, keys: Collection[str]) -> set[int]:
-        """Put rows in place of the stored ones with equal keys, where null equals null."""
-
-        def replace(stored: DataFrame, new: DataFrame) -> DataFrame:
-            same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
-            kept = stored.alias("old").join(new.alias("new"), same_key, "left_anti")
-            return kept.unionByName(new.select(*kept.columns))
-
-        return self.merge(changes, replace)
-
     def _write_buckets(self, rows: DataFrame) -> None:
-        bucketed = rows.to(self._schema).withColumn("bucket", self.bucket)
+        bucketed = rows.to(self._schema).withColumn("bucket", self._bucket)
         self._versions.write(bucketed.hint("rebalance", "bucket").write.partitionBy("bucket"))
 
 

@@ -155,11 +155,12 @@ def test_replayed_batch_is_stored_once(spark, tmp_path):
     assert rows_of(log.read_last(), "id") == [(10,)]
 
 
-def test_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+def test_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), NOTES, id_bucket("id", run_length=10))
     table.create(frame(spark, NOTES, [(1, "old"), (11, "old"), (12, "old")]))
     before = files_below(str(tmp_path))
-    table.upsert(frame(spark, NOTES, [(12, "new"), (35, "new")]), ["id"])
+    changes = frame(spark, NOTES, [(12, "new"), (35, "new")])
+    table.merge(changes, lambda stored, new: stored.join(new, "id", "left_anti").union(new))
     after = files_below(str(tmp_path))
     assert rows_of(table.read()) == [(1, "old"), (11, "old"), (12, "new"), (35, "new")]
     assert before.items() <= after.items()
