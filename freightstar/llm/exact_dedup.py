@@ -65,8 +65,8 @@ class ExactDedupStream(StreamJob):
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A stream takes a single file only if its name is given as a pattern.
         arriving = _located(reader.parquet(f"{parent or '.'}/{{{name}}}"))
-        hashed = digest(F.col("text")).alias("digest")
-        self._sightings = arriving.select("doc_id", "locator", hashed)
+        self._digest = digest(F.col("text")).alias("digest")
+        self._sightings = arriving.select("doc_id", "locator", self._digest)
 
         ledger = self.changes().schema.toNullable()
         self._ledger = BatchLog(spark, f"{folder}/ledger", ledger)
@@ -84,8 +84,8 @@ class ExactDedupStream(StreamJob):
         hits = batch.where("group_size > 1").select("digest", F.col("witness").alias("locator"))
         arrived = batch.where("locator IS NOT NULL").select("digest", "locator")
         suspects = lookup_value(arrived, hits.select("digest"), "digest", "left_semi").union(hits)
-        texts = self._with_texts(suspects).select("digest", "text").distinct()
-        collisions = texts.groupBy("digest").count().where("count > 1")
+        texts = self._read_back(suspects).select("text").distinct()
+        collisions = texts.groupBy(self._digest).count().where("count > 1")
         self._collisions.append(collisions, batch_id)
         self._ledger.append(batch, batch_id)
 
@@ -108,7 +108,8 @@ class ExactDedupStream(StreamJob):
         )
         judged = lookup_value(rows, groups, "digest")
         if not collisions.isEmpty():
-            mixed = self._with_texts(lookup_value(rows, collisions, "digest", "left_semi"))
+            doubtful = lookup_value(rows, collisions, "digest", "left_semi")
+            mixed = doubtful.join(self._read_back(doubtful), "locator")
             regrouped = lookup_value(mixed, mixed.groupBy("text").agg(*_group_facts()), "text")
             sound = lookup_value(judged, collisions, "digest", "left_anti")
             judged = sound.unionByName(regrouped.drop("text"))
@@ -121,12 +122,18 @@ class ExactDedupStream(StreamJob):
             "locator",
         )
 
-    def _with_texts(self, places: DataFrame) -> DataFrame:
-        """Add the ``text`` at each ``locator``, reading only the files that are named."""
-        places = materialize(places)
-        per_file = dict(places.groupBy("locator.file").count().collect())
-        texts = self._scan(*map(exact_path, per_file)).select("locator", "text")
-        return texts.join(broadcast_if_small(places, sum(per_file.values())), "locator")
+    def _read_back(self, places: DataFrame) -> DataFrame:
+        """Each given ``locator`` with its ``text``, reading only the files that are named.
+
+        A file's name makes a locator too wide to broadcast, so rows are picked by its hash. That
+        may let in another row of the same files, but never leaves one out.
+        """
+        place = F.xxhash64("locator").alias("place")
+        places = materialize(places.select("locator.file", place))
+        per_file = dict(places.groupBy("file").count().collect())
+        wanted = broadcast_if_small(places.select("place"), sum(per_file.values()))
+        texts = self._scan(*map(exact_path, per_file)).select("locator", "text", place)
+        return texts.join(wanted, "place", "left_semi").drop("place")
 
     def _scan(self, *paths: str) -> DataFrame:
         reader = self.spark.read.schema(self._schema).option("recursiveFileLookup", True)

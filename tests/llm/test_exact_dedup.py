@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from freightstar.llm import queries
 from freightstar.llm.exact_dedup import ExactDedupStream, drop_exact_copies
+from freightstar.operators import joins
 from tests.llm.corpus import ODD_ROWS, by_plain_sql, documents_of, in_order, sample_folder
 from tests.support import rows_of
 
@@ -54,6 +55,17 @@ def test_batch_that_is_replayed_after_a_crash_counts_once(spark, tmp_path):
     assert rows_of(stream.read(), *VERDICT) == in_order(by_grouping(LATE))
 
 
+def test_texts_are_still_compared_when_hits_are_too_many_to_broadcast(
+    cluster, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 0)
+    inbox, folder = str(tmp_path / "inbox"), str(tmp_path / "job")
+    documents_of(cluster, EARLY + LATE, "place", "file").write.parquet(inbox)
+    stream = ExactDedupStream(cluster, inbox, folder, digest=lambda text: text.substr(1, 1))
+    stream.catch_up()
+    assert rows_of(stream.read(), *VERDICT) == in_order(by_grouping(EARLY + LATE))
+
+
 def test_kept_rows_have_all_their_columns(spark):
     last = {text or "": (doc_id, text, "extra", "extra") for doc_id, text in in_order(EARLY)}
     kept = drop_exact_copies(documents_of(spark, EARLY, "row", "locator"))
