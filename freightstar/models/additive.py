@@ -27,6 +27,9 @@ Features = Mapping[str, Sequence[Column | str]]
 # Each coefficient is held back as if by this many more rows with an average outcome.
 _PENALTY = 10
 
+# The solver stops once its last twenty steps together gain less than this share of the first loss.
+_TOLERANCE = 1e-3
+
 
 @dataclass(frozen=True)
 class AdditiveModel:
@@ -54,7 +57,7 @@ class AdditiveModel:
         else:
             regression = LinearRegression()
         regression.setParams(
-            weightCol="weight", regParam=_PENALTY / count, standardization=False, tol=1e-4
+            weightCol="weight", regParam=_PENALTY / count, standardization=False, tol=_TOLERANCE
         )
         encoder = CountVectorizer(inputCol="_terms", outputCol="features", vocabSize=INT_MAX)
         return cls(features, Pipeline(stages=[encoder, regression]).fit(cells), prior)
@@ -70,10 +73,11 @@ class AdditiveModel:
 
 
 def _by_outcome(cells: DataFrame) -> DataFrame:
-    """Split each cell's weight between the labels 0 and 1."""
+    """Split each cell's weight between those of the labels 0 and 1 that occur in it."""
     outcome = F.explode(F.lit([0.0, 1.0])).alias("outcome")
     weight = F.col("weight") * (1 - F.abs(F.col("outcome") - F.col("label")))
-    return cells.select("*", outcome).withColumns({"weight": weight, "label": F.col("outcome")})
+    seen = cells.select("*", outcome).where(weight > 0)
+    return seen.withColumns({"weight": weight, "label": F.col("outcome")})
 
 
 def _terms(features: Features) -> Column:
