@@ -2,15 +2,16 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from freightstar.cleaning.tables import clean_tables
-from freightstar.quality.profile import quality_report
+from freightstar.quality.profile import REPORTED_TABLES, quality_report
 from freightstar.rules import DEFAULT_RULES, Rules
 from freightstar.schemas import CLEAN, QUALITY_REPORT
 from freightstar.session import run_together
 from freightstar.sources.csv_files import read_csv, write_csv
 from freightstar.sources.folders import Location
+from freightstar.sources.literal import literal_table
 from freightstar.sources.raw import read_raw
 from freightstar.sources.scratch import materialize
 from freightstar.sources.tables import LazyTables, Tables
@@ -38,13 +39,15 @@ def write_clean_layer(
     written = read_clean_layer(spark, clean_dir)
     Location(spark, clean_dir).make_folder()
 
-    def export(name: str) -> tuple[str, DataFrame]:
+    def export(name: str) -> tuple[str, Row | None]:
+        """Write a table and take its line of the report, without waiting for the other tables."""
         write_csv(clean[name], _clean_path(clean_dir, name), mode="overwrite")
-        return name, written[name]
+        return name, quality_report(written, [name]).first() if name in REPORTED_TABLES else None
 
-    exported = dict(run_together(spark, [partial(export, name) for name in clean]))
+    lines = dict(run_together(spark, [partial(export, name) for name in clean]))
+    report = literal_table(spark, map(lines.get, REPORTED_TABLES), QUALITY_REPORT.schema)
     report_path = f"{clean_dir}/{QUALITY_REPORT.name}.csv"
-    write_csv(quality_report(exported).coalesce(1), report_path, mode="overwrite")
+    write_csv(report.coalesce(1), report_path, mode="overwrite")
     return read_csv(spark, report_path, QUALITY_REPORT.schema)
 
 

@@ -1,5 +1,7 @@
 """What tables hold: rows, missing values, repeats and distinct values."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
@@ -31,9 +33,9 @@ def table_summary(rows: DataFrame, *further: Column) -> DataFrame:
     )
 
 
-def quality_report(clean: Tables) -> DataFrame:
-    """The rows, null cells and repeated rows that cleaning left in each table that it changes."""
-    summaries = stack_named({name.title(): table_summary(clean[name]) for name in REPORTED_TABLES})
+def quality_report(clean: Tables, names: Sequence[str] = REPORTED_TABLES) -> DataFrame:
+    """The rows, null cells and repeated rows that cleaning left in each of the named tables."""
+    summaries = stack_named({name.title(): table_summary(clean[name]) for name in names})
     duplicate_rows = (F.col("row_count") - F.col("distinct_rows")).alias("duplicate_rows")
     return summaries.select("table_name", "row_count", "null_count", duplicate_rows)
 
