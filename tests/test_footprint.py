@@ -3,10 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from freightstar.operators import constraints
+from freightstar.operators import constraints, dedupe
 from freightstar.operators.screening import Screening
 from freightstar.sources import sizing
 from freightstar.sources.scratch import materialize
+from tests.support import rows_of
 
 PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 SPLIT = "spark.sql.files.maxPartitionBytes"
@@ -41,3 +42,15 @@ def test_partitions_follow_the_input_and_the_session_gets_its_settings_back(clus
             assert settings == [str(128 * gigabytes), str(16 << 20), "1MB"]
     settings = [cluster.conf.get(key, None) for key in (PARTITIONS, SPLIT, ADVISED)]
     assert settings == [None, "1g", "1MB"]
+
+
+@pytest.mark.parametrize("words", [1, 1 << 19])
+@pytest.mark.parametrize("key", ["id", None])
+def test_dropping_copies_is_exact_even_with_a_full_filter(cluster, monkeypatch, key, words):
+    monkeypatch.setattr(dedupe, "_FILTER_WORDS", words)
+    odd = cluster.createDataFrame([(None, 1), (None, 1), (None, 2), (7, None)], "id long, n long")
+    plain = cluster.range(5000).withColumn("n", F.col("id") % 3)
+    rows = plain.union(plain.where("id % 10 = 0")).union(odd)
+    assert rows_of(dedupe.without_copies(rows, key)) == rows_of(rows.distinct())
+    suspects = dedupe.mark_copies(rows, key).where(dedupe.MAY_REPEAT).count()
+    assert suspects > 5000 if words == 1 else suspects < 1020
