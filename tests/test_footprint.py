@@ -3,11 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from freightstar.operators import constraints, dedupe
+from freightstar.operators import constraints, dedupe, layout
 from freightstar.operators.screening import Screening
 from freightstar.sources import sizing
 from freightstar.sources.scratch import materialize
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 
 PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 SPLIT = "spark.sql.files.maxPartitionBytes"
@@ -54,3 +54,17 @@ def test_dropping_copies_is_exact_even_with_a_full_filter(cluster, monkeypatch,
     assert rows_of(dedupe.without_copies(rows, key)) == rows_of(rows.distinct())
     suspects = dedupe.mark_copies(rows, key).where(dedupe.MAY_REPEAT).count()
     assert suspects > 5000 if words == 1 else suspects < 1020
+
+
+def test_clustering_shuffles_no_derived_column_and_follows_the_curve(spark):
+    grid = spark.range(256).select((F.col("id") % 16).alias("x"), F.expr("id div 16").alias("y"))
+    ranges = {"x": (0, 15), "y": (0, 15)}
+    derived = {"folder": F.expr("x div 16")}
+    arranged = layout.cluster(materialize(grid), "folder", ranges, "x", 1, derived)
+    assert "_curve" not in plan_of(arranged).partition("Exchange")[2].partition("Scan")[0]
+
+    def place(cell):
+        return [(cell[0] >> bit & 1, cell[1] >> bit & 1) for bit in reversed(range(4))]
+
+    cells = [(row.x, row.y) for row in arranged.collect()]
+    assert cells == sorted(((x, y) for x in range(16) for y in range(16)), key=place)
