@@ -1,12 +1,18 @@
 """What jobs shuffle, write and hold in one task, and that saving on it changes no result."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from freightstar.cleaning.tables import traced_tables
 from freightstar.operators import constraints, dedupe, layout
 from freightstar.operators.screening import Screening
+from freightstar.plans import queries as plans
+from freightstar.plans.star_load import replace_star
 from freightstar.sources import sizing
+from freightstar.sources.raw import raw_tables
 from freightstar.sources.scratch import materialize
+from freightstar.warehouse.integrity import IntegrityError
 from tests.support import plan_of, rows_of
 
 PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -14,6 +20,20 @@ SPLIT = "spark.sql.files.maxPartitionBytes"
 ADVISED = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
+@pytest.fixture
+def sized_writes(monkeypatch):
+    """Treats every input as large, and lists whether each Parquet write ran in bounded tasks."""
+    monkeypatch.setattr(sizing, "SMALL_INPUT_BYTES", 0)
+    write, seen = DataFrameWriter.parquet, []
+
+    def noting(writer, *args, **options):
+        seen.append(writer._spark.conf.get(PARTITIONS, None) is not None)
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return seen
+
+
 @pytest.mark.parametrize(
     "extra", [None, (63, 0, 1), (-1, 0, 1), (None, 0, 1), (5, 1, 1), (5, -2, 1), (5, 0, None)]
 )
@@ -68,3 +88,10 @@ def test_clustering_shuffles_no_derived_column_and_follows_the_curve(spark):
 
     cells = [(row.x, row.y) for row in arranged.collect()]
     assert cells == sorted(((x, y) for x in range(16) for y in range(16)), key=place)
+
+
+def test_a_strict_load_runs_in_bounded_tasks(spark, folders, sized_writes):
+    clean = traced_tables(raw_tables(spark, folders["awkward"]))
+    with plans.scratch_warehouse(spark) as warehouse, pytest.raises(IntegrityError):
+        replace_star(warehouse, clean, enforce_lengths=True)
+    assert set(sized_writes) == {True}
