@@ -125,6 +125,7 @@ def restate_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
         return control_totals.restatement(before, after)
 
 
+@sized_to_input
 def publish_product_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star, then store and return each product's figures from that alone."""
     with scratch_database(spark) as (name, root):

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from freightstar.functions.numbers import money_sum
 from freightstar.operators.combine import side_by_side
-from freightstar.schemas import PRODUCT_SCORECARD
+from freightstar.schemas import DIM_CARRIER, DIM_CUSTOMER, PRODUCT_SCORECARD
+from freightstar.sources.sizing import bounded_tasks, file_bytes
 from freightstar.warehouse.database import Warehouse
 from freightstar.warehouse.supply_chain import SupplyChain
 
@@ -45,6 +46,8 @@ def product_scorecard(chain: SupplyChain, as_of: date) -> DataFrame:
 
 def publish_scorecard(warehouse: Warehouse, as_of: date) -> DataFrame:
     """Store the scorecard of a star in its database, reading nothing else, and read it back."""
-    scorecard = product_scorecard(SupplyChain.from_star(warehouse), as_of)
-    warehouse.store(PRODUCT_SCORECARD, scorecard.withColumn("report_date", F.lit(as_of)))
+    chain = SupplyChain.from_star(warehouse, without=(DIM_CUSTOMER, DIM_CARRIER))
+    scorecard = product_scorecard(chain, as_of)
+    with bounded_tasks(warehouse.spark, file_bytes(scorecard)):
+        warehouse.store(PRODUCT_SCORECARD, scorecard.withColumn("report_date", F.lit(as_of)))
     return warehouse.read(PRODUCT_SCORECARD).drop("report_date")

@@ -1,5 +1,6 @@
 """A stored star schema in the shape that reports read, so that they see its latest loads."""
 
+from collections.abc import Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -31,14 +32,18 @@ _MEMBERS = (DIM_CUSTOMER, DIM_PRODUCT, DIM_SUPPLIER, DIM_WAREHOUSE)
 _SHOWN = {table.source: table for table in (*_MEMBERS, FACT_ORDERS, FACT_SHIPMENTS, FACT_STOCK)}
 
 
-def star_views(warehouse: Warehouse) -> Tables:
-    """The views of a ``SupplyChain``, read from a warehouse."""
+def star_views(warehouse: Warehouse, without: Collection[Table] = ()) -> Tables:
+    """The views of a ``SupplyChain``, read from a warehouse.
+
+    ``without`` names dimensions whose columns are not needed. Keys were checked when they were
+    stored, so leaving out those joins changes no row, but Spark cannot know that.
+    """
     others = {"dispatches": _dispatches, "customer_updates": _customer_updates}
 
     def view(name: str) -> DataFrame:
         if name in others:
             return others[name](warehouse)
-        rows = _with_parents(warehouse, _SHOWN[name])
+        rows = _with_parents(warehouse, _SHOWN[name], without)
         if name == "inventory":
             return rows.withColumnRenamed("date", "count_date")
         return rows.drop(_SHOWN[name].primary_key)
@@ -46,7 +51,7 @@ def star_views(warehouse: Warehouse) -> Tables:
     return LazyTables([*_SHOWN, *others], view)
 
 
-def _with_parents(warehouse: Warehouse, table: Table) -> DataFrame:
+def _with_parents(warehouse: Warehouse, table: Table, without: Collection[Table] = ()) -> DataFrame:
     """A table with each foreign key replaced by the columns that it leads to."""
     rows = warehouse.read(table, traced=True).drop(MONTH)
     for name in table.provenance.names:
@@ -57,7 +62,9 @@ def _with_parents(warehouse: Warehouse, table: Table) -> DataFrame:
         if key.parent is DIM_DATE:
             rows = rows.withColumn(key.column.removesuffix("_key"), day_of_key(key.column))
             continue
-        parent = _with_parents(warehouse, key.parent)
+        if key.parent in without:
+            continue
+        parent = _with_parents(warehouse, key.parent, without)
         if key.parent is DIM_WAREHOUSE:
             parent = parent.withColumnRenamed("region", "warehouse_region")
         rows = lookup(rows, parent, key.column)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from freightstar.cleaning.tables import clean_customers, date_source, fill_lead_times, repair_dates
 from freightstar.operators.joins import lookup
 from freightstar.rules import DEFAULT_RULES, REPORT_DATE, Rules
-from freightstar.schemas import RAW
+from freightstar.schemas import RAW, Table
 from freightstar.settings import agreed_rules, session_rules
 from freightstar.sources.raw import raw_tables
 from freightstar.sources.tables import LazyTables, Tables, optional_table
@@ -45,10 +45,15 @@ class SupplyChain:
         return cls(_raw_views(raw, rules, keep=lambda name, view: view), rules, reads_raw=True)
 
     @classmethod
-    def from_star(cls, warehouse: Warehouse, rules: Rules | None = None) -> Self:
-        """Views of a stored star. Rules other than those it was loaded under are refused."""
+    def from_star(
+        cls, warehouse: Warehouse, rules: Rules | None = None, without: Sequence[Table] = ()
+    ) -> Self:
+        """Views of a stored star. Rules other than those it was loaded under are refused.
+
+        The facts come ``without`` the columns of the dimensions named, which spares those joins.
+        """
         rules = agreed_rules(warehouse.spark, rules, warehouse.stored_rules())
-        return cls(star_views(warehouse), rules)
+        return cls(star_views(warehouse, without), rules)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str, rules: Rules | None = None) -> Self:

@@ -9,6 +9,7 @@ from freightstar.operators import constraints, dedupe, layout
 from freightstar.operators.screening import Screening
 from freightstar.plans import queries as plans
 from freightstar.plans.star_load import replace_star
+from freightstar.reports import scorecard
 from freightstar.sources import sizing
 from freightstar.sources.raw import raw_tables
 from freightstar.sources.scratch import materialize
@@ -95,3 +96,16 @@ def test_a_strict_load_runs_in_bounded_tasks(spark, folders, sized_writes):
     with plans.scratch_warehouse(spark) as warehouse, pytest.raises(IntegrityError):
         replace_star(warehouse, clean, enforce_lengths=True)
     assert set(sized_writes) == {True}
+
+
+def test_the_scorecard_joins_no_dimension_that_it_does_not_show(spark, folders, monkeypatch):
+    build, files = scorecard.product_scorecard, []
+
+    def noting(chain, as_of):
+        files.extend(build(chain, as_of).inputFiles())
+        return build(chain, as_of)
+
+    monkeypatch.setattr(scorecard, "product_scorecard", noting)
+    plans.publish_product_scorecard(spark, folders["example"])
+    assert any("/dim_product/" in file for file in files)
+    assert not any("/dim_customer/" in file or "/dim_carrier/" in file for file in files)
