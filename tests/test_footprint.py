@@ -9,6 +9,7 @@ from freightstar.operators import constraints, dedupe, layout
 from freightstar.operators.screening import Screening
 from freightstar.plans import queries as plans
 from freightstar.plans.star_load import replace_star
+from freightstar.quality.profile import table_summary
 from freightstar.reports import scorecard
 from freightstar.sources import sizing
 from freightstar.sources.raw import raw_tables
@@ -109,3 +110,11 @@ def test_the_scorecard_joins_no_dimension_that_it_does_not_show(spark, folders,
     plans.publish_product_scorecard(spark, folders["example"])
     assert any("/dim_product/" in file for file in files)
     assert not any("/dim_customer/" in file or "/dim_carrier/" in file for file in files)
+
+
+def test_a_summary_compares_only_suspected_rows_and_stays_exact(cluster):
+    nan = float("nan")
+    values = [(1, 0.0), (1, -0.0), (2, nan), (2, nan), (None, None), (None, None), (3, None)]
+    summary = table_summary(cluster.createDataFrame([*values, (4, 1.0)], "id long, n double"))
+    assert rows_of(summary) == [(8, 5, 5)]
+    assert "hashpartitioning(id" not in plan_of(summary)
