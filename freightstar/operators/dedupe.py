@@ -6,7 +6,7 @@ with very many rows sends one row per task through the shuffle. They also work o
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAY_REPEAT = "_may_repeat"
@@ -31,6 +31,11 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return rows.groupBy(*keys).agg(last).select(*keys, "_last.*")
 
 
+def short_hash(*columns: str) -> Column:
+    """A hash of 40 bits: cheap to shuffle, and seldom shared by different rows."""
+    return F.shiftrightunsigned(F.xxhash64(*columns), 24)
+
+
 def mark_copies(rows: DataFrame, key: str | None = None) -> DataFrame:
     """Add ``MAY_REPEAT``, which is true for every row that has a copy, and for a few others.
 
@@ -38,8 +43,7 @@ def mark_copies(rows: DataFrame, key: str | None = None) -> DataFrame:
     occur twice set a bit in a filter of bounded size, which is broadcast. The fuller that gets, the
     more rows are marked in vain; none is missed. ``rows`` is read twice, so it should be a scan.
     """
-    fingerprint = F.col(key) if key else F.shiftrightunsigned(F.xxhash64(*rows.columns), 24)
-    printed = rows.withColumn("_print", fingerprint)
+    printed = rows.withColumn("_print", F.col(key) if key else short_hash(*rows.columns))
     word = F.pmod(F.shiftright(F.xxhash64("_print"), 6), F.lit(_FILTER_WORDS))
     bit = F.expr("shiftleft(1L, int(xxhash64(_print) & 63))")
     repeated = printed.groupBy("_print").count().where(F.col("count") > 1)

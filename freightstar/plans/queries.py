@@ -80,6 +80,7 @@ def load_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
         return control_totals.dimension_totals(warehouse, staging)
 
 
+@sized_to_input
 def load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the three facts and reconcile staged, repeated, rejected and loaded rows."""
     with scratch_warehouse(spark) as warehouse:

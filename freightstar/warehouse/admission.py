@@ -47,7 +47,7 @@ def screen_staged_shipments(
     """
     ship, delivery = F.col("ship_date"), F.col("delivery_date")
     return Screening(
-        _link(_link_warehouse(shipments, warehouses), orders, "order"),
+        _link_warehouse(_link(shipments, orders, "order"), warehouses),
         {
             "unknown_order": _is_known("order"),
             "rejected_order": F.col("order_loaded"),

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightstar.functions.dates import date_key
+from freightstar.functions.numbers import clip_lower
+from freightstar.operators.dedupe import MAY_REPEAT, mark_copies, short_hash
 from freightstar.operators.joins import fan_out
 from freightstar.warehouse.stock import closing_counts
 
@@ -37,8 +39,14 @@ def inventory_facts(counts: DataFrame, suppliers: DataFrame, *carried: str) -> D
 
 
 def stock_facts(counts: DataFrame) -> DataFrame:
-    """The last of each day's counts of a shelf, which is given by its two surrogate keys."""
+    """The last of each day's counts of a shelf, which is given by its two surrogate keys.
+
+    A shelf's only count of a day stands as it is, so only suspected recounts are shuffled.
+    """
     keys = {"warehouse_id": "warehouse_key", "product_id": "product_key"}
     by_key = counts.withColumns({name: F.col(key) for name, key in keys.items()})
     dated = by_key.withColumn("date_key", date_key("counted_at"))
-    return closing_counts(dated, ["date_key"]).withColumnsRenamed(keys)
+    marked = mark_copies(dated.withColumn("_cell", short_hash(*keys, "date_key")), "_cell")
+    settled = closing_counts(marked.where(F.col(MAY_REPEAT)), ["date_key"])
+    only = marked.where(~F.col(MAY_REPEAT)).withColumn("stock_quantity", clip_lower("stock_level"))
+    return settled.union(only.select(settled.columns)).withColumnsRenamed(keys)

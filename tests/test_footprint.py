@@ -14,6 +14,7 @@ from freightstar.reports import scorecard
 from freightstar.sources import sizing
 from freightstar.sources.raw import raw_tables
 from freightstar.sources.scratch import materialize
+from freightstar.warehouse.admission import screen_staged_shipments
 from freightstar.warehouse.integrity import IntegrityError
 from tests.support import plan_of, rows_of
 
@@ -118,3 +119,12 @@ def test_a_summary_compares_only_suspected_rows_and_stays_exact(cluster):
     summary = table_summary(cluster.createDataFrame([*values, (4, 1.0)], "id long, n double"))
     assert rows_of(summary) == [(8, 5, 5)]
     assert "hashpartitioning(id" not in plan_of(summary)
+
+
+def test_shipments_meet_their_orders_without_the_columns_of_their_warehouse(cluster):
+    days = dict.fromkeys(["ship_date", "delivery_date"], F.to_date(F.lit("2024-01-02")))
+    ids = cluster.range(9).selectExpr("id AS order_id", "id AS warehouse_id", "'A' AS carrier_name")
+    orders = cluster.range(9).selectExpr("id AS order_id", "true AS order_loaded")
+    sites = F.broadcast(cluster.range(9).selectExpr("id AS warehouse_id"))
+    plan = plan_of(screen_staged_shipments(ids.withColumns(days), orders, sites).judged())
+    assert plan.index("BroadcastHashJoin") < plan.index("SortMergeJoin")
