@@ -14,6 +14,7 @@ from freightstar.sources.folders import Location
 from freightstar.sources.literal import literal_table
 from freightstar.sources.raw import read_raw
 from freightstar.sources.scratch import materialize
+from freightstar.sources.sizing import bounded_tasks, folder_bytes
 from freightstar.sources.tables import LazyTables, Tables
 
 # The large tables that cleaning passes over several times. They are parsed once and stored.
@@ -26,12 +27,17 @@ def write_clean_layer(
     """Clean the tables of ``raw_dir`` into ``clean_dir`` and return the quality report.
 
     The outputs are ``clean_<table>.csv`` and ``data_quality_report.csv``; a later run replaces
-    them. The report is taken from the written files, so it describes what a reader will get.
+    them. A table is a folder of headed CSV files, each compressed with gzip. The report is taken
+    from the written files, so it describes what a reader will get.
     """
+    with bounded_tasks(spark, folder_bytes(spark, raw_dir)):
+        return _write_layer(spark, raw_dir, clean_dir, rules)
 
+
+def _write_layer(spark: SparkSession, raw_dir: str, clean_dir: str, rules: Rules) -> DataFrame:
     def parsed(name: str) -> tuple[str, DataFrame]:
         rows = read_raw(spark, raw_dir, name)
-        return name, materialize(rows) if name in _READ_OFTEN else rows
+        return name, materialize(rows, compact=True) if name in _READ_OFTEN else rows
 
     # All inputs are opened first, so that a missing one leaves the earlier outputs whole.
     raw = dict(run_together(spark, [partial(parsed, name) for name in CLEAN]))
@@ -41,7 +47,7 @@ def write_clean_layer(
 
     def export(name: str) -> tuple[str, Row | None]:
         """Write a table and take its line of the report, without waiting for the other tables."""
-        write_csv(clean[name], _clean_path(clean_dir, name), mode="overwrite")
+        write_csv(clean[name], _clean_path(clean_dir, name), mode="overwrite", gzip=True)
         return name, quality_report(written, [name]).first() if name in REPORTED_TABLES else None
 
     lines = dict(run_together(spark, [partial(export, name) for name in clean]))

@@ -1,5 +1,7 @@
 """What jobs shuffle, write and hold in one task, and that saving on it changes no result."""
 
+import gzip
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
@@ -8,9 +10,11 @@ from freightstar.cleaning.tables import traced_tables
 from freightstar.operators import constraints, dedupe, layout
 from freightstar.operators.screening import Screening
 from freightstar.plans import queries as plans
+from freightstar.plans.clean_layer import write_clean_layer
 from freightstar.plans.star_load import replace_star
 from freightstar.quality.profile import table_summary
 from freightstar.reports import scorecard
+from freightstar.schemas import CLEAN
 from freightstar.sources import sizing
 from freightstar.sources.raw import raw_tables
 from freightstar.sources.scratch import materialize
@@ -128,3 +132,12 @@ def test_shipments_meet_their_orders_without_the_columns_of_their_warehouse(clus
     sites = F.broadcast(cluster.range(9).selectExpr("id AS warehouse_id"))
     plan = plan_of(screen_staged_shipments(ids.withColumns(days), orders, sites).judged())
     assert plan.index("BroadcastHashJoin") < plan.index("SortMergeJoin")
+
+
+def test_clean_tables_are_compressed_headed_csv(spark, folders, tmp_path):
+    report = write_clean_layer(spark, folders["example"], str(tmp_path))
+    parts = (tmp_path / "clean_orders.csv").glob("part-*")
+    files = [gzip.decompress(part.read_bytes()).decode().splitlines() for part in parts]
+    assert {lines[0] for lines in files} == {",".join(CLEAN["orders"].names)}
+    row_count = report.where("table_name = 'Orders'").first().row_count
+    assert sum(len(lines) - 1 for lines in files) == row_count > 0
