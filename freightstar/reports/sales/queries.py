@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freightstar.functions.numbers import percent
 from freightstar.reports.sales import baskets, estimates, revenue, trends
+from freightstar.sources.sizing import sized_to_input
 from freightstar.warehouse.dimensions import calendar
 from freightstar.warehouse.history import as_of_order_date
 from freightstar.warehouse.supply_chain import SupplyChain
@@ -28,6 +29,7 @@ def revenue_by_calendar_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.on_calendar(chain.orders, calendar(spark, chain.rules))
 
 
+@sized_to_input
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and buyers for every dashboard slice of region, segment, category and quarter."""
     return revenue.cube(_orders(spark, data_dir))

@@ -14,6 +14,7 @@ from freightstar.plans.clean_layer import write_clean_layer
 from freightstar.plans.star_load import replace_star
 from freightstar.quality.profile import table_summary
 from freightstar.reports import scorecard
+from freightstar.reports.sales import queries as sales
 from freightstar.schemas import CLEAN
 from freightstar.sources import sizing
 from freightstar.sources.raw import raw_tables
@@ -141,3 +142,17 @@ def test_clean_tables_are_compressed_headed_csv(spark, folders, tmp_path):
     assert {lines[0] for lines in files} == {",".join(CLEAN["orders"].names)}
     row_count = report.where("table_name = 'Orders'").first().row_count
     assert sum(len(lines) - 1 for lines in files) == row_count > 0
+
+
+SIZED_QUERIES = [
+    sales.revenue_cube,
+]
+
+
+@pytest.mark.parametrize("query", SIZED_QUERIES)
+def test_a_large_input_gives_the_same_rows_in_bounded_tasks(request, cluster, folders, query):
+    expected = rows_of(query(cluster, folders["awkward"]))
+    writes = request.getfixturevalue("sized_writes")
+    assert rows_of(query(cluster, folders["awkward"])) == expected
+    assert set(writes) == {True}
+    assert cluster.conf.get(PARTITIONS, None) is None
