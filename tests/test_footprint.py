@@ -11,7 +11,7 @@ from freightstar.operators import constraints, dedupe, layout
 from freightstar.operators.screening import Screening
 from freightstar.plans import queries as plans
 from freightstar.plans.clean_layer import write_clean_layer
-from freightstar.plans.star_load import replace_star
+from freightstar.plans.star_load import StarLoad, replace_star
 from freightstar.quality.profile import table_summary
 from freightstar.reports import scorecard
 from freightstar.reports.sales import queries as sales
@@ -156,3 +156,10 @@ def test_a_large_input_gives_the_same_rows_in_bounded_tasks(request, cluster, fo
     assert rows_of(query(cluster, folders["awkward"])) == expected
     assert set(writes) == {True}
     assert cluster.conf.get(PARTITIONS, None) is None
+
+
+def test_staging_runs_in_bounded_tasks(spark, folders, sized_writes):
+    clean = traced_tables(raw_tables(spark, folders["awkward"]))
+    with plans.scratch_warehouse(spark) as warehouse:
+        StarLoad(warehouse).load_staging(clean, ["products", "inventory"])
+    assert sized_writes == [True, True]
