@@ -34,7 +34,7 @@ from freightstar.schemas import (
 from freightstar.session import run_together
 from freightstar.settings import missing_tokens
 from freightstar.sources.raw import raw_tables, read_raw
-from freightstar.sources.scratch import scratch_folder
+from freightstar.sources.scratch import materialize, scratch_folder
 from freightstar.sources.sizing import sized_to_input
 from freightstar.warehouse.database import MONTH, Warehouse
 from freightstar.warehouse.staging import staged_tables
@@ -97,9 +97,12 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         return control_totals.monthly_totals(refresh(spark, data_dir, name, root))
 
 
+@sized_to_input
 def cluster_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store orders and shipments by month, rewrite the latest month, and list every month."""
-    staging = staged_tables(clean_folder(spark, data_dir))
+    staged = staged_tables(clean_folder(spark, data_dir))
+    # Cleaning the shipments takes two joins, and both the carriers and the fact read them.
+    staging = ChainMap({"shipments": materialize(staged["shipments"], compact=True)}, staged)
     facts = (FACT_ORDERS, FACT_SHIPMENTS)
     with scratch_warehouse(spark) as warehouse:
         load = StarLoad(warehouse, staging=staging)

@@ -163,3 +163,15 @@ def test_staging_runs_in_bounded_tasks(spark, folders, sized_writes):
     with plans.scratch_warehouse(spark) as warehouse:
         StarLoad(warehouse).load_staging(clean, ["products", "inventory"])
     assert sized_writes == [True, True]
+
+
+def test_laying_out_facts_cleans_the_shipments_once(spark, folders, monkeypatch):
+    write, readers = DataFrameWriter.parquet, []
+
+    def noting(writer, *args, **options):
+        readers.append(any("raw_shipments" in file for file in writer._df.inputFiles()))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    plans.cluster_facts(spark, folders["example"])
+    assert sum(readers) == 1
