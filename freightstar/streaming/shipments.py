@@ -14,6 +14,7 @@ from freightstar.schemas import BIGINT, DAY, INT, RAW, TEXT, schema_of
 from freightstar.session import run_together
 from freightstar.sources.bucket_log import BucketLog
 from freightstar.sources.scratch import temporary_table
+from freightstar.sources.sizing import bounded_tasks, file_bytes
 from freightstar.sources.versioned import BatchLog, SnapshotTable, id_bucket
 from freightstar.streaming.job import StreamJob
 from freightstar.warehouse.history import MESSAGE_ORDER
@@ -67,11 +68,13 @@ class ShipmentFlagStream(StreamJob):
         seen = self._seen.read_before(batch_id, buckets)
         once_each = batch.withColumn("key", key).dropDuplicates(["key"])
         unseen = once_each.join(seen.select(key.alias("key")), "key", "left_anti").drop("key")
+        waiting = self._waiting.read_before(batch_id, buckets)
 
-        with temporary_table(self.spark, unseen) as new:
+        sized = bounded_tasks(self.spark, file_bytes(batch, seen, waiting))
+        with sized, temporary_table(self.spark, unseen) as new:
             orders = stack([seen, new]).where(is_order).select(_ORDERS.names)
             arrived = new.where(~is_order).select(_WAITING.names)
-            shipments = stack([self._waiting.read_before(batch_id, buckets), arrived])
+            shipments = stack([waiting, arrived])
             too_early = lookup(shipments, orders, "order_id", "left_anti")
             matched = lookup(shipments, orders, "order_id")
             located = lookup(matched, self._regions, "customer_id", "left")

@@ -19,6 +19,7 @@ from freightstar.schemas import CLEAN
 from freightstar.sources import sizing
 from freightstar.sources.raw import raw_tables
 from freightstar.sources.scratch import materialize
+from freightstar.streaming.shipments import ShipmentFlagStream
 from freightstar.warehouse.admission import screen_staged_shipments
 from freightstar.warehouse.integrity import IntegrityError
 from tests.support import plan_of, rows_of
@@ -175,3 +176,12 @@ def test_laying_out_facts_cleans_the_shipments_once(spark, folders, monkeypatch)
     monkeypatch.setattr(DataFrameWriter, "parquet", noting)
     plans.cluster_facts(spark, folders["example"])
     assert sum(readers) == 1
+
+
+def test_a_batch_of_shipments_is_matched_in_bounded_tasks(spark, folders, tmp_path, sized_writes):
+    raw = raw_tables(spark, folders["awkward"])
+    customers = traced_tables(raw)["customers"]
+    job = ShipmentFlagStream(raw["shipments"], raw["orders"], customers, str(tmp_path))
+    job.apply(job.changes(), 0)
+    assert set(sized_writes) == {True}
+    assert not job.read().isEmpty()
