@@ -8,6 +8,7 @@ from freightstar.quality import audits, checks, profile
 from freightstar.schemas import RAW
 from freightstar.settings import session_rules
 from freightstar.sources.raw import raw_tables, read_untyped
+from freightstar.sources.sizing import sized_to_input
 from freightstar.warehouse.supply_chain import SupplyChain
 
 
@@ -32,6 +33,7 @@ def check_required_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.required_values(clean_folder(spark, data_dir))
 
 
+@sized_to_input
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that have no parent row and the dates that the calendar lacks."""
     return checks.unresolved_values(raw_tables(spark, data_dir), session_rules(spark))

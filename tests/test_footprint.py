@@ -12,6 +12,7 @@ from freightstar.operators.screening import Screening
 from freightstar.plans import queries as plans
 from freightstar.plans.clean_layer import write_clean_layer
 from freightstar.plans.star_load import StarLoad, replace_star
+from freightstar.quality import queries as quality
 from freightstar.quality.profile import table_summary
 from freightstar.reports import scorecard
 from freightstar.reports.sales import queries as sales
@@ -147,6 +148,7 @@ def test_clean_tables_are_compressed_headed_csv(spark, folders, tmp_path):
 
 SIZED_QUERIES = [
     sales.revenue_cube,
+    quality.check_references,
 ]
 
 
