@@ -5,43 +5,51 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from freightstar.models import demand, effects, prices, segments, stockouts, transit
+from freightstar.sources.sizing import sized_to_input
 from freightstar.warehouse.supply_chain import SupplyChain
 
 TRAINING_CUTOFF = date(2024, 7, 1)
 FORECAST_QUARTER = (date(2024, 10, 1), date(2024, 12, 31))
 
 
+@sized_to_input
 def late_shipment_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance, at the time of shipping, that a shipment misses its delivery target."""
     return transit.late_probabilities(SupplyChain.open(spark, data_dir).shipments, TRAINING_CUTOFF)
 
 
+@sized_to_input
 def delivery_days_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learned transit times, which can replace the fixed guesses on repaired shipments."""
     chain = SupplyChain.open(spark, data_dir)
     return transit.predicted_days(chain.shipments, TRAINING_CUTOFF, chain.rules)
 
 
+@sized_to_input
 def transit_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that each carrier, warehouse and customer adds, so hard routes are judged fairly."""
     return effects.transit_effects(SupplyChain.open(spark, data_dir).shipments)
 
 
+@sized_to_input
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders whose price is probably mistyped."""
     return prices.outliers(SupplyChain.open(spark, data_dir).orders)
 
 
+@sized_to_input
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How order size responds to discounts, per product category and customer segment."""
     return prices.elasticity(SupplyChain.open(spark, data_dir).orders, ["category", "segment"])
 
 
+@sized_to_input
 def intermittent_demand_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's current daily demand by Croston's smoothing."""
     return demand.croston(SupplyChain.open(spark, data_dir).orders, ["product_id"])
 
 
+@sized_to_input
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's daily units a quarter ahead, beside what was then sold."""
     orders = SupplyChain.open(spark, data_dir).orders
@@ -54,6 +62,7 @@ def stockout_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return stockouts.stockout_probabilities(snapshots, TRAINING_CUTOFF)
 
 
+@sized_to_input
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers in five clusters by how recently, how often and how much they order."""
     return segments.rfm_clusters(SupplyChain.open(spark, data_dir).orders)

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freightstar.functions.dates import month_index, month_label
 from freightstar.reports.logistics import delivery, fulfilment
+from freightstar.sources.sizing import sized_to_input
 from freightstar.warehouse.supply_chain import SupplyChain
 
 
+@sized_to_input
 def on_time_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of shipments that met their target, by customer region and month of shipping."""
     by = ["region", month_index("ship_date").alias("year_month")]
@@ -14,43 +16,51 @@ def on_time_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return rates.withColumn("year_month", month_label("year_month"))
 
 
+@sized_to_input
 def on_time_repair_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much guessed and repaired dates raise the on-time rate."""
     return delivery.repair_bias(_shipments(spark, data_dir))
 
 
+@sized_to_input
 def logistics_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carriers and warehouses compared by volume, late shipments and transit time."""
     return delivery.scorecard(_shipments(spark, data_dir))
 
 
+@sized_to_input
 def shipping_lanes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transit time and punctuality from each warehouse to each customer country."""
     return delivery.lanes(_shipments(spark, data_dir))
 
 
+@sized_to_input
 def daily_in_transit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shipments under way on each day, per warehouse and carrier."""
     return delivery.in_transit(_shipments(spark, data_dir), ["warehouse_id", "carrier_name"])
 
 
+@sized_to_input
 def audit_sample_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
     """200 shipments drawn at random from each warehouse, the same ones on every run."""
     return delivery.audit_sample(_shipments(spark, data_dir))
 
 
+@sized_to_input
 def order_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order from its placement to its last delivery."""
     chain = SupplyChain.open(spark, data_dir)
     return fulfilment.order_progress(chain.orders, chain.shipments)
 
 
+@sized_to_input
 def order_backlog_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders and revenue still waiting to ship at each month end, by age."""
     chain = SupplyChain.open(spark, data_dir)
     return fulfilment.backlog(chain.orders, chain.shipments)
 
 
+@sized_to_input
 def linked_consignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shipments grouped by shared orders and loads: the reach of a recall or a damage claim."""
     return fulfilment.consignments(_shipments(spark, data_dir))

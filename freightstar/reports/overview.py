@@ -10,6 +10,7 @@ from freightstar.operators.combine import side_by_side, stack
 from freightstar.reports.logistics.delivery import punctuality
 from freightstar.reports.stock.turnover import Period, average_stock, sales, with_stock_ratios
 from freightstar.sources.scratch import materialize
+from freightstar.sources.sizing import sized_to_input
 from freightstar.warehouse.supply_chain import SupplyChain
 
 
@@ -39,6 +40,7 @@ def overview(chain: SupplyChain, by: Sequence[str] = ("category",)) -> DataFrame
     )
 
 
+@sized_to_input
 def executive_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overview of a data folder per product category, with a grand total."""
     return overview(SupplyChain.open(spark, data_dir))

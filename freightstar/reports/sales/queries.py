@@ -10,6 +10,7 @@ from freightstar.warehouse.history import as_of_order_date
 from freightstar.warehouse.supply_chain import SupplyChain
 
 
+@sized_to_input
 def revenue_by_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders, units and revenue by customer region and month."""
     return trends.monthly(_orders(spark, data_dir), ["region"])
@@ -23,6 +24,7 @@ def revenue_by_segment_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.monthly(orders, by).select("year_month", *by, "order_count", "revenue")
 
 
+@sized_to_input
 def revenue_by_calendar_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's sales beside its calendar attributes, with no day missing."""
     chain = SupplyChain.open(spark, data_dir)
@@ -35,21 +37,25 @@ def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.cube(_orders(spark, data_dir))
 
 
+@sized_to_input
 def revenue_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month-, quarter- and year-to-date revenue per product category and day."""
     return trends.to_date(_orders(spark, data_dir), ["category"])
 
 
+@sized_to_input
 def revenue_period_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's monthly revenue against the month before and the year before."""
     return trends.period_change(_orders(spark, data_dir), ["product_id"])
 
 
+@sized_to_input
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each category's yearly change in revenue is volume, price or product range."""
     return trends.yearly_bridge(_orders(spark, data_dir), ["category"])
 
 
+@sized_to_input
 def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each month's new customers order again in each of the following months."""
     return trends.retention(_orders(spark, data_dir))
@@ -60,6 +66,7 @@ def rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.trailing(_orders(spark, data_dir), ["customer_id"], days=30)
 
 
+@sized_to_input
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers with the most revenue in each region and quarter, with their share."""
     top = revenue.quarterly_leaders(
@@ -68,11 +75,13 @@ def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return top.withColumn("share_pct", percent("revenue", "group_total")).drop("group_total")
 
 
+@sized_to_input
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products in classes A, B and C by cumulative share of revenue, to focus stock control."""
     return revenue.abc_classes(_orders(spark, data_dir), "product_id")
 
 
+@sized_to_input
 def price_realisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices charged against list prices, by product category and customer segment."""
     return revenue.price_realisation(_orders(spark, data_dir), ["category", "segment"])
@@ -83,16 +92,19 @@ def products_ordered_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.frequent_pairs(_orders(spark, data_dir))
 
 
+@sized_to_input
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated distinct buyers of each category per month, quarter and year."""
     return estimates.active_customers(_orders(spark, data_dir), ["category"])
 
 
+@sized_to_input
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated median, 90th and 99th percentile of order revenue by region and category."""
     return estimates.order_value_quantiles(_orders(spark, data_dir), ["region", "category"])
 
 
+@sized_to_input
 def approx_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most often ordered products of each quarter.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from freightstar.reports.sourcing import suppliers
 from freightstar.settings import report_date
+from freightstar.sources.sizing import sized_to_input
 from freightstar.warehouse.supply_chain import SupplyChain
 
 
@@ -12,11 +13,13 @@ def supplier_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return suppliers.lead_times(SupplyChain.open(spark, data_dir).suppliers, ["country"])
 
 
+@sized_to_input
 def supplier_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suppliers scored and ranked by lead time, late shipments and stock at risk."""
     return suppliers.risk_scores(SupplyChain.open(spark, data_dir), as_of=report_date(spark))
 
 
+@sized_to_input
 def sourcing_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue that depends on products with no supplier, one supplier or one country."""
     return suppliers.exposure(SupplyChain.open(spark, data_dir))

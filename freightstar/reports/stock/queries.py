@@ -6,14 +6,17 @@ from freightstar.operators.combine import side_by_side
 from freightstar.reports.stock import backtest, levels, planning
 from freightstar.reports.stock.turnover import quarterly_turnover, turnover
 from freightstar.settings import report_date
+from freightstar.sources.sizing import sized_to_input
 from freightstar.warehouse.supply_chain import SupplyChain
 
 
+@sized_to_input
 def inventory_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each product's average stock was sold between the first order and the last."""
     return turnover(SupplyChain.open(spark, data_dir), ["product_id"]).drop("days_of_inventory")
 
 
+@sized_to_input
 def days_of_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days of sales the average stock would cover, per category and quarter."""
     return quarterly_turnover(SupplyChain.open(spark, data_dir), ["category"]).drop("turnover")
@@ -37,21 +40,25 @@ def stockout_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return levels.empty_spells(SupplyChain.open(spark, data_dir))
 
 
+@sized_to_input
 def dead_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock that has not shipped from its warehouse for half a year, and its list value."""
     return levels.idle(SupplyChain.open(spark, data_dir), report_date(spark))
 
 
+@sized_to_input
 def stock_at_shipment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shipment with the last known stock of its product in its warehouse."""
     return levels.at_shipment(SupplyChain.open(spark, data_dir))
 
 
+@sized_to_input
 def replenishment_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that will be below their reorder level before a supplier could deliver."""
     return planning.purchases(SupplyChain.open(spark, data_dir), report_date(spark))
 
 
+@sized_to_input
 def safety_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's safety stock and reorder point."""
     chain = SupplyChain.open(spark, data_dir)
@@ -63,16 +70,19 @@ def stock_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.transfers(SupplyChain.open(spark, data_dir), report_date(spark))
 
 
+@sized_to_input
 def stock_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Successive stock counts against the units shipped between them: receipts and losses."""
     return levels.reconciliation(SupplyChain.open(spark, data_dir))
 
 
+@sized_to_input
 def backlog_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock on hand shared among unshipped orders, and when each could be filled."""
     return planning.allocation(SupplyChain.open(spark, data_dir), report_date(spark))
 
 
+@sized_to_input
 def reorder_policy_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fill rate and stock that today's reorder levels would have given on real demand."""
     return backtest.reorder_policy(SupplyChain.open(spark, data_dir), report_date(spark))

@@ -149,6 +149,7 @@ def test_clean_tables_are_compressed_headed_csv(spark, folders, tmp_path):
 SIZED_QUERIES = [
     sales.revenue_cube,
     quality.check_references,
+    sales.top_customers,
 ]
 
 
