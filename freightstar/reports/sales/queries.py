@@ -61,6 +61,7 @@ def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.retention(_orders(spark, data_dir))
 
 
+@sized_to_input
 def rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's revenue over the trailing 30 days, on each day that it ordered."""
     return trends.trailing(_orders(spark, data_dir), ["customer_id"], days=30)

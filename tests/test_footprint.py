@@ -150,6 +150,7 @@ SIZED_QUERIES = [
     sales.revenue_cube,
     quality.check_references,
     sales.top_customers,
+    sales.rolling_revenue,
 ]
 
 
