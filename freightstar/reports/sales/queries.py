@@ -88,6 +88,7 @@ def price_realisation(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.price_realisation(_orders(spark, data_dir), ["category", "segment"])
 
 
+@sized_to_input
 def products_ordered_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of products that customers often order on the same day, to be stocked together."""
     return baskets.frequent_pairs(_orders(spark, data_dir))

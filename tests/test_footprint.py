@@ -151,6 +151,7 @@ SIZED_QUERIES = [
     quality.check_references,
     sales.top_customers,
     sales.rolling_revenue,
+    sales.products_ordered_together,
 ]
 
 
