@@ -16,6 +16,7 @@ def revenue_by_region_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.monthly(_orders(spark, data_dir), ["region"])
 
 
+@sized_to_input
 def revenue_by_segment_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue by the segment and region that each customer had when it ordered."""
     chain = SupplyChain.open(spark, data_dir)

@@ -152,6 +152,7 @@ SIZED_QUERIES = [
     sales.top_customers,
     sales.rolling_revenue,
     sales.products_ordered_together,
+    sales.revenue_by_segment_as_of,
 ]
 
 
