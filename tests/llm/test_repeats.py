@@ -15,7 +15,7 @@ from freightstar.llm import queries
 from freightstar.llm.anchors import cut_pieces
 from freightstar.llm.column_bwt import build_indexes, shared_starts
 from freightstar.llm.files import Folder
-from freightstar.llm.repeats import remove_repeats
+from freightstar.llm.repeats import _entries, remove_repeats
 from freightstar.llm.workers import flat_bytes
 from tests.llm.corpus import ODD_ROWS, documents_of, in_order, prose, sample_folder, sample_rows
 from tests.support import rows_of
@@ -98,6 +98,14 @@ def test_result_equals_counting_all_windows(spark, crowd_pieces):
     assert rows_of(result) == in_order(by_counting_windows(rows, 50))
 
 
+def test_only_bytes_that_another_piece_agrees_with_are_indexed():
+    texts = [b"xxabc-ANCHOR-defyy", b"zabc-ANCHOR-defz", b"qqqqc-ANCHOR-dqqqq"]
+    group = [{"data": text, "place": text.index(b"-")} for text in texts]
+    entries = _entries(group, 0, window=13, choices=6)
+    tagged = b"abc" + b"\xf5" * 4 + b"def"
+    assert [(entry.string, entry.skipped) for entry in entries] == [(tagged, 2), (tagged, 1)]
+
+
 def test_empty_table_gives_no_rows(spark):
     assert remove_repeats(documents_of(spark, [])).collect() == []
 
