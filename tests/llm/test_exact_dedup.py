@@ -1,6 +1,9 @@
 """Exact deduplication as a stream."""
 
+from pathlib import Path
+
 import pytest
+from pyspark import SparkFiles
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
@@ -72,6 +75,13 @@ def test_kept_rows_have_all_their_columns(spark):
     assert rows_of(kept) == in_order(last.values())
 
 
+def test_no_state_store_stays_open_after_a_single_batch(spark):
+    local = Path(SparkFiles.getRootDirectory()).parent
+    earlier = set(local.glob("StateStoreId*"))
+    assert drop_exact_copies(documents_of(spark, LATE)).count() == 5
+    assert set(local.glob("StateStoreId*")) <= earlier
+
+
 def test_empty_table_gives_no_rows(spark):
     assert drop_exact_copies(documents_of(spark, [])).collect() == []
 
